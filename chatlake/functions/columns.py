@@ -45,5 +45,6 @@ def descending(value: Column | str) -> Column:
 
 
 def content_id(*names: str) -> Column:
-    """A 128-bit id derived from the columns, so a retried task hands out the same ids again."""
-    return F.substring(F.sha2(F.to_json(F.struct(*names)), 256), 1, 32)
+    """A 128-bit id derived from non-null columns, so a retried task hands out the same ids again."""
+    content = F.concat_ws(":", *(F.hex(F.col(name).cast("string")) for name in names))
+    return F.substring(F.sha2(content, 256), 1, 32)

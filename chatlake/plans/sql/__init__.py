@@ -14,3 +14,8 @@ def statement(name: str) -> str:
     """The SQL in ``<name>.sql``, with the files that it uses filled in."""
     text = (resources.files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{statement(used[1])})", text)
+
+
+def has_statement(name: str) -> bool:
+    """Estimates and learned results have none."""
+    return (resources.files(__name__) / f"{name}.sql").is_file()
