@@ -6,7 +6,7 @@ WITH cut AS (
     coalesce(year(moment) >= 1970 AND strftime(moment, '%Y%m%d-%H%M%S.%g') = part.clock, false) AS sound
   FROM cut
 )
-SELECT store, row_key, col_family, qualifier, CASE WHEN sound THEN part.salt::INTEGER END AS bucket,
+SELECT store, row_key, col_family, qualifier, CASE WHEN sound THEN try_cast(part.salt AS INTEGER) END AS bucket,
   CASE WHEN sound THEN part.owner END AS bj_id, CASE WHEN sound THEN epoch_ms(moment) END AS key_ms,
   CASE WHEN NOT sound THEN 'bad_key' WHEN key_ms <> ts_ms THEN 'time_differs' ELSE 'ok' END AS verdict
 FROM checked
