@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.analytics.gifts import donor_totals
-from chatlake.analytics.records import activity, complete, tagged_union
+from chatlake.analytics.records import activity, complete
 from chatlake.functions.columns import descending, present
-from chatlake.functions.times import DAY_MS, MINUTE_MS, floor_div, monday_of, utc_date, week_of
+from chatlake.functions.times import DAY_MS, MINUTE_MS, elapsed, floor_div, monday_of, utc_date, week_of
 from chatlake.operators.graphs import page_rank
-from chatlake.operators.ordered import ordered_groups
+from chatlake.operators.ordered import ordered_groups, previous
 from chatlake.operators.overlap import overlapping_sets
 from chatlake.operators.ranking import zip_by_position
 from chatlake.schemas import BROADCAST, PARTICIPANT
@@ -74,7 +74,7 @@ def sessions(chat: DataFrame, gifts: DataFrame, gap_ms: int = 30 * MINUTE_MS) ->
         )
     )
     in_time = Window.partitionBy(*pair).orderBy("slot")
-    after_pause = F.col("start_ms") - F.lag("end_ms").over(in_time) > gap_ms
+    after_pause = elapsed(F.lag("end_ms").over(in_time), "start_ms") > gap_ms
     totals = (F.sum(name).alias(name) for name in ("message_count", "gift_count", "balloons"))
     return (
         slots.withColumn("after_pause", after_pause)
@@ -88,7 +88,8 @@ def sessions(chat: DataFrame, gifts: DataFrame, gap_ms: int = 30 * MINUTE_MS) ->
 def retention(chat: DataFrame, gifts: DataFrame) -> DataFrame:
     """For the users first seen at a broadcaster in some week, how many are active there in each later week."""
     pair = ["bj_id", "user_id"]
-    active = complete(activity(chat, gifts), [*pair, "time_ms"]).select(*pair, week_of("time_ms").alias("week")).distinct()
+    events = complete(activity(chat, gifts), [*pair, "time_ms"])
+    active = events.select(*pair, week_of("time_ms").alias("week")).distinct()
     # Both windows hold at most one row per week of the calendar.
     cohorts = active.withColumn("cohort", F.min("week").over(Window.partitionBy(*pair)))
     cohort_size = F.max("count").over(Window.partitionBy("bj_id", "cohort"))
@@ -110,11 +111,16 @@ def channel_sets(chat: DataFrame, gifts: DataFrame, home: str, page_size: int =
 
     ``chatted`` and ``gifted`` are the two sets, with their union ``all_channels`` and difference
     ``chat_only``. ``other_channels`` leaves out ``home``, ``gifted_first`` puts the supported ones
-    in front, and ``second_page`` is the second ``page_size`` of all.
+    in front, and ``second_page`` is the second ``page_size`` of all. However much a user writes,
+    only one entry per broadcaster is gathered.
     """
-    visits = complete(activity(chat, gifts), ["user_id", "bj_id", "is_gift"]).groupBy("user_id", "bj_id")
-    visits = visits.agg(F.bool_or(~F.col("is_gift")).alias("chats"), F.bool_or("is_gift").alias("gives"))
-    listed = visits.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("bj_id", "chats", "gives"))).alias("all"))
+    listed = (
+        complete(activity(chat, gifts), ["user_id", "bj_id", "is_gift"])
+        .groupBy("user_id", "bj_id")
+        .agg(F.bool_or(~F.col("is_gift")).alias("chats"), F.bool_or("is_gift").alias("gives"))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("bj_id", "chats", "gives"))).alias("all"))
+    )
     channels = F.col("all.bj_id")
     gifted = F.filter("all", lambda visit: visit["gives"])["bj_id"]
     chat_only = F.filter("all", lambda visit: ~visit["gives"])["bj_id"]
@@ -155,8 +161,8 @@ def shared_audiences(chat: DataFrame) -> DataFrame:
 def chatter_moves(chat: DataFrame) -> DataFrame:
     """How often a user's next message went to another broadcaster, as edges ``(source, target, weight)``."""
     messages = complete(chat, ["user_id", "bj_id", "chat_now", "chat_id"])
-    steps = ordered_groups(messages, ["user_id"], ["chat_now", "chat_id"], drop_copies=True).previous("before", "bj_id")
-    moves = steps.rows().select(F.col("before.bj_id").alias("source"), F.col("bj_id").alias("target"))
+    histories = ordered_groups(messages, ["user_id"], ["chat_now", "chat_id"], drop_copies=True)
+    moves = histories.add(before=previous("bj_id")).rows().select("before.bj_id", "bj_id").toDF("source", "target")
     return moves.where("source != target").groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
@@ -179,8 +185,6 @@ def distinct_chatters(sketches: DataFrame) -> DataFrame:
     """Estimate each broadcaster's chatters per day and per week from the daily sketches alone."""
     day = F.col("chat_day")
     monday = monday_of(week_of(F.unix_date(day).cast("bigint") * DAY_MS))
-    spans = tagged_union(
-        "span", {span: sketches.withColumn("span_start", start) for span, start in (("day", day), ("week", monday))}
-    )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return spans.groupBy("bj_id", "span", "span_start").agg(estimate.alias("chatter_count"))
+    spans = F.explode(F.create_map(F.lit("day"), day, F.lit("week"), monday)).alias("span", "span_start")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("chatter_count")
+    return sketches.select("bj_id", "sketch", spans).groupBy("bj_id", "span", "span_start").agg(estimate)

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.analytics.cells import gifts_to_cells
+from chatlake.analytics.lookups import with_cell_column
 from chatlake.analytics.records import complete, tagged_union
 from chatlake.functions.columns import once
 from chatlake.functions.keys import broadcast_hash, hash_bucket, key_broadcaster, key_bucket, key_time
-from chatlake.functions.payloads import unpack_int
+from chatlake.functions.payloads import INT_BYTES, first_message, unpack_int, unpack_messages
 from chatlake.functions.text import tab_tokens
-from chatlake.functions.times import MINUTE_MS
+from chatlake.functions.times import MINUTE_MS, elapsed
 from chatlake.operators.ordered import ordered_groups, running_max
-from chatlake.schemas import BROADCAST, CELL_ADDRESS, PARTICIPANT
+from chatlake.schemas import BROADCAST, CELL_ADDRESS, CELL_COLUMN, PARTICIPANT
 
 
 def file_inventory(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,21 +71,65 @@ def key_verdicts(stores: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def payload_health(chat_cells: DataFrame, gift_cells: DataFrame) -> DataFrame:
+    """Per store and family, how many payloads are intact, damaged but still readable, or unreadable.
+
+    A damaged payload is readable if its first message or its amount is. Lookups still show such a
+    cell, but a full export sets it aside.
+    """
+    checks = {
+        "chat": (chat_cells, F.isnotnull(unpack_messages("payload")), first_message("payload")),
+        "gift": (gift_cells, F.length("payload") == INT_BYTES, unpack_int("payload")),
+    }
+    judged = {}
+    for store, (cells, intact, value) in checks.items():
+        state = F.when(intact, "intact").when(value.isNotNull(), "readable").otherwise("unreadable")
+        judged[store] = cells.select("col_family", state.alias("state"))
+    states = ("intact", "readable", "unreadable")
+    counts = (F.count_if(F.col("state") == state).alias(f"{state}_count") for state in states)
+    return tagged_union("store", judged).groupBy("store", "col_family").agg(*counts)
+
+
+def index_gaps(index: DataFrame, cells: DataFrame) -> DataFrame:
+    """The users and families on which the nickname index and the chat store disagree.
+
+    The ``verdict`` is ``not_indexed`` for cells that no lookup can reach, and ``no_cells`` for
+    entries that have outlived theirs.
+    """
+    sides = {"index": with_cell_column(index).select(*CELL_COLUMN), "store": cells.select(*CELL_COLUMN)}
+    is_entry = F.col("side") == "index"
+    return (
+        tagged_union("side", sides)
+        .groupBy("col_family", F.col("qualifier").alias("user_id"))
+        .agg(F.count_if(is_entry).alias("entry_count"), F.count_if(~is_entry).alias("cell_count"))
+        .where("entry_count = 0 or cell_count = 0")
+        .withColumn("verdict", F.when(F.col("entry_count") == 0, "not_indexed").otherwise("no_cells"))
+    )
+
+
 def bucket_balance(chat: DataFrame, bucket_counts: Sequence[int]) -> DataFrame:
     """The rows and broadcasts that each bucket would get under each bucket count, empty buckets included."""
     choice = F.explode(F.lit(sorted(set(bucket_counts)))).alias("bucket_count")
-    broadcasts = complete(chat, BROADCAST).groupBy(*BROADCAST).count().withColumn("hash", once(broadcast_hash(*BROADCAST)))
-    filled = broadcasts.select("hash", "count", choice).withColumn("bucket", hash_bucket(F.col("hash"), F.col("bucket_count")))
-    every = chat.sparkSession.range(max(bucket_counts)).select(F.col("id").cast("int").alias("bucket"), choice)
+    every_bucket = (
+        chat.sparkSession.range(max(bucket_counts), numPartitions=1)
+        .select(F.col("id").cast("int").alias("bucket"), choice)
+        .where("bucket < bucket_count")
+    )
     return (
-        filled.unionByName(every.where("bucket < bucket_count"), allowMissingColumns=True)
+        complete(chat, BROADCAST)
+        .groupBy(*BROADCAST)
+        .count()
+        .withColumn("hash", once(broadcast_hash(*BROADCAST)))
+        .select("hash", "count", choice)
+        .withColumn("bucket", hash_bucket(F.col("hash"), F.col("bucket_count")))
+        .unionByName(every_bucket, allowMissingColumns=True)
         .groupBy("bucket_count", "bucket")
         .agg(F.zeroifnull(F.sum("count")).alias("record_count"), F.count("count").alias("broadcast_count"))
     )
 
 
 def reconcile_gifts(gifts: DataFrame, cells: DataFrame, buckets: int = 1) -> DataFrame:
-    """Per family, the addresses that only the log or only the store has, and whether the amounts of the others agree."""
+    """Per family, the addresses that only the log or only the store has, and whether the others' amounts agree."""
 
     def amounts(side: DataFrame, name: str) -> DataFrame:
         return side.select(*CELL_ADDRESS, F.struct(unpack_int("payload").alias("amount")).alias(name))
@@ -105,7 +150,11 @@ def overwrite_loss(gifts: DataFrame) -> DataFrame:
         complete(gifts, [*cell, "gift_id", "balloon_num"])
         .distinct()
         .groupBy(*cell)
-        .agg(F.count("*").alias("gifts"), F.sum("balloon_num").alias("given"), F.max_by("balloon_num", "gift_id").alias("kept"))
+        .agg(
+            F.count("*").alias("gifts"),
+            F.sum("balloon_num").alias("given"),
+            F.max_by("balloon_num", "gift_id").alias("kept"),
+        )
         .groupBy(*BROADCAST)
         .agg(
             F.sum("gifts").alias("gift_count"),
@@ -122,10 +171,10 @@ def late_arrivals(chat: DataFrame, late_after_ms: int = MINUTE_MS) -> DataFrame:
     A record's delay is how far the broadcaster's chat had already advanced past it when it arrived.
     """
     rows = complete(chat, ["bj_id", "chat_id"], ["chat_now"])
-    delay = F.col("advanced_to") - F.col("chat_now")
+    delay = elapsed("chat_now", "advanced_to")
     records = (
         ordered_groups(rows, ["bj_id"], ["chat_id"], drop_copies=True)
-        .running(advanced_to=running_max("chat_now"))
+        .add(advanced_to=running_max("chat_now"))
         .rows()
         .groupBy("bj_id")
         .agg(

@@ -40,7 +40,8 @@ def gifts_to_cells(gifts: DataFrame, buckets: int = 1) -> DataFrame:
 
 def resalt_cells(cells: DataFrame, buckets: int) -> DataFrame:
     """The cells keyed for another bucket count. ``old_row_key`` lets holders of an old key find theirs."""
-    return cells.withColumns({"old_row_key": F.col("row_key"), "row_key": once(resalt_key("row_key", "col_family", buckets))})
+    new_key = resalt_key("row_key", "col_family", buckets)
+    return cells.withColumns({"old_row_key": F.col("row_key"), "row_key": once(new_key)})
 
 
 def cells_to_chat(cells: DataFrame) -> Checked:
@@ -57,7 +58,8 @@ def cells_to_messages(cells: DataFrame) -> Checked:
     """A row for every message of every intact cell. A damaged cell is rejected whole."""
     intact, damaged = _decode(cells, "messages", unpack_messages("payload"))
     messages = F.posexplode("messages").alias("message_pos", "chat_text")
-    return Checked(intact.select("row_key", "col_family", F.col("qualifier").alias("user_id"), messages, "ts_ms"), damaged)
+    rows = intact.select("row_key", "col_family", F.col("qualifier").alias("user_id"), messages, "ts_ms")
+    return Checked(rows, damaged)
 
 
 def _address(time: str, buckets: int) -> list[Column]:

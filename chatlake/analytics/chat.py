@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from chatlake.analytics.records import complete
 from chatlake.functions.columns import descending, once
 from chatlake.functions.text import characters
-from chatlake.functions.times import MINUTE_MS, SECOND_MS, floor_div
-from chatlake.operators.ordered import OrderedGroups, ordered_groups
+from chatlake.functions.times import MINUTE_MS, SECOND_MS, elapsed, floor_div, start_of
+from chatlake.operators.ordered import OrderedGroups, following, ordered_groups
 from chatlake.operators.ranking import number_rows, top_k
 from chatlake.operators.sketches import frequent_items
 from chatlake.operators.temporal import range_sum, sliding
@@ -21,7 +21,8 @@ _IN_TIME = ("chat_now", "chat_id")
 def same_millisecond_messages(chat: DataFrame) -> DataFrame:
     """Count and join what a user sent in one millisecond of a broadcast. Copies count each time, as in a cell."""
     moment = [*PARTICIPANT, "chat_now"]
-    texts = ordered_groups(complete(chat, moment, ["chat_id", "chat_text"]), moment, ["chat_id"]).lists(texts="chat_text")
+    messages = complete(chat, moment, ["chat_id", "chat_text"])
+    texts = ordered_groups(messages, moment, ["chat_id"]).lists(texts="chat_text")
     return texts.select(
         *moment, F.size("texts").cast("bigint").alias("message_count"), F.array_join("texts", "").alias("joined_text")
     )
@@ -31,14 +32,14 @@ def next_messages(chat: DataFrame) -> DataFrame:
     """Each message with the same user's next one in that broadcast, and the time between them."""
     return (
         _conversations(chat)
-        .following("next", "chat_id", "chat_text", "chat_now")
+        .add(next=following("chat_id", "chat_text", "chat_now"))
         .rows()
         .select(
             "chat_id",
             "chat_text",
             F.col("next.chat_id").alias("next_chat_id"),
             F.col("next.chat_text").alias("next_text"),
-            (F.col("next.chat_now") - F.col("chat_now")).alias("gap_ms"),
+            elapsed("chat_now", "next.chat_now").alias("gap_ms"),
         )
     )
 
@@ -57,8 +58,8 @@ def transcripts(chat: DataFrame, page_size: int | None = None, separator: str =
 
 def numbered_records(chat: DataFrame) -> DataFrame:
     """Gapless positions for all records in order of broadcaster, time and id, with nulls last."""
-    records = chat.select("chat_id", "bj_id", "chat_now", F.isnull("bj_id").alias("unowned"), F.isnull("chat_now").alias("untimed"))
-    numbered = number_rows(records, ["unowned", "bj_id", "untimed", *_IN_TIME], "record_pos", drop_copies=True)
+    order = ["bj_id", *_IN_TIME]
+    numbered = number_rows(chat.select(*order).distinct(), [F.asc_nulls_last(name) for name in order], "record_pos")
     return numbered.select("chat_id", "record_pos", "bj_id", "chat_now")
 
 
@@ -85,9 +86,9 @@ def floods(chat: DataFrame, messages: int = 5, within_ms: int = 10 * SECOND_MS)
     """
     per_ms = complete(chat, [*PARTICIPANT, *_IN_TIME]).distinct().groupBy(*PARTICIPANT, "chat_now").count()
     reach = within_ms - 1
-    bursts = sliding(per_ms, PARTICIPANT, "chat_now", reach, 0, lambda axis: {"burst": range_sum("count", axis, -reach, 0)})
     return (
-        bursts.where(F.col("burst") >= messages)
+        sliding(per_ms, PARTICIPANT, "chat_now", reach, 0, lambda axis: {"burst": range_sum("count", axis, -reach, 0)})
+        .where(F.col("burst") >= messages)
         .groupBy(*PARTICIPANT)
         .agg(
             F.max("burst").alias("max_burst"),
@@ -102,28 +103,36 @@ def highlights(chat: DataFrame, peaks: int = 3, window_ms: int = MINUTE_MS, step
 
     Windows start at every multiple of ``step_ms``. A peak is a window that beats all windows that
     overlap it, the earlier one winning a tie, so one outburst is reported once.
+
+    A window whose last step is silent loses to the one before it. So only the windows that end in a
+    step with messages are counted, and of a candidate's other rivals only the earliest can matter.
     """
     steps, remainder = divmod(window_ms, step_ms)
-    if remainder or not steps:
-        raise ValueError("the window must be a whole number of steps")
-    messages = complete(chat, [*BROADCAST, *_IN_TIME]).withColumn("chat_now", floor_div("chat_now", step_ms))
-    per_step = messages.withColumnRenamed("chat_now", "step").distinct().groupBy(*BROADCAST, "step").count()
-    windows = (
-        per_step.withColumn("start", F.explode(F.sequence(F.col("step") - (steps - 1), "step")))
-        .groupBy(*BROADCAST, "start")
-        .agg(F.sum("count").alias("message_count"))
-        .withColumn("standing", F.struct(descending("message_count"), "start"))
-    )
+    if remainder or steps < 2:
+        raise ValueError("the window must be a whole number of steps, and at least two")
     reach = steps - 1
-    compared = sliding(
-        windows, BROADCAST, "start", reach, reach, lambda axis: {"best": F.min("standing").over(axis.rangeBetween(-reach, reach))}
+
+    def windows_ending_here(axis: WindowSpec) -> dict[str, Column]:
+        return {
+            "message_count": range_sum("count", axis, -reach, 0),
+            "earliest_rival": range_sum("count", axis, -2 * reach, -reach),
+            "best": F.min(F.struct(descending("message_count"), "step")).over(axis.rangeBetween(-reach, reach)),
+        }
+
+    per_step = (
+        complete(chat, [*BROADCAST, *_IN_TIME])
+        .groupBy(*BROADCAST, floor_div("chat_now", step_ms).alias("step"))
+        .agg(F.count_distinct("chat_id").alias("count"))
     )
-    ranked = top_k(compared.where("standing = best"), BROADCAST, [F.desc("message_count"), "start"], peaks, "peak_rank")
-    return ranked.select(*BROADCAST, "peak_rank", (F.col("start") * step_ms).alias("window_start_ms"), "message_count")
+    windows = sliding(per_step, BROADCAST, "step", 2 * reach, reach, windows_ending_here)
+    unbeaten = windows.where("step = best.step and message_count > earliest_rival")
+    ranked = top_k(unbeaten, BROADCAST, [F.desc("message_count"), "step"], peaks, "peak_rank")
+    window_start = start_of(F.col("step") - reach, step_ms).alias("window_start_ms")
+    return ranked.select(*BROADCAST, "peak_rank", window_start, "message_count")
 
 
 def length_groups(chat: DataFrame) -> DataFrame:
-    """For each text length, the number of rows and of distinct texts, and the commonest text. Copies count each time."""
+    """For each text length, its rows, its distinct texts and the commonest of them. Copies count each time."""
     texts = complete(chat, ["chat_text"]).groupBy("chat_text").count()
     return texts.groupBy(F.length("chat_text").alias("text_length")).agg(
         F.sum("count").alias("message_count"),
@@ -144,7 +153,7 @@ def character_counts(chat: DataFrame) -> DataFrame:
     )
 
 
-def frequent_words(chat: DataFrame, share: float = 0.002, error: float = 0.0001) -> DataFrame:
+def frequent_words(chat: DataFrame, share: float = 0.002, error: float = 0.0004) -> DataFrame:
     """The space-separated words that make up at least ``share`` of all chat, counted to within ``error`` of it."""
     words = chat.select(F.explode(F.split("chat_text", " ")).alias("word")).where(F.col("word") != "")
     return frequent_items(words, share, error).toDF("word", "occurrences", "total_words")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.analytics.records import complete, tagged_union
@@ -36,11 +36,11 @@ def top_donors(gifts: DataFrame, count: int = 10) -> DataFrame:
 
 
 def gift_lists(gifts: DataFrame, large_above: int = 5) -> DataFrame:
-    """Each donor's gifts in a broadcast, in time order: amounts, running totals, the large ones and the nicknames used."""
+    """Each donor's gifts in a broadcast, in time order: amounts, running totals, large ones and nicknames used."""
     given = complete(gifts, [*PARTICIPANT, *_IN_TIME, "balloon_num"], ["user_nick"])
     return (
         ordered_groups(given, PARTICIPANT, _IN_TIME, drop_copies=True)
-        .running(total=running_sum("balloon_num"))
+        .add(total=running_sum("balloon_num"))
         .lists(amounts="balloon_num", running_totals="total", nicks="user_nick")
         .select(
             *PARTICIPANT,
@@ -53,36 +53,39 @@ def gift_lists(gifts: DataFrame, large_above: int = 5) -> DataFrame:
     )
 
 
-def total_slices(gifts: DataFrame) -> DataFrame:
+def total_slices(gifts: DataFrame, page_size: int | None = None) -> DataFrame:
     """The donor-by-broadcaster table of totals, cut into its rows and its columns.
 
     ``entries`` lists the other side and the total, sorted by id; ``map_from_entries`` makes it a map.
+    Where a broadcaster has more donors than one row should hold, give a ``page_size``: each row then
+    has that many entries at most, and a ``page_no``.
     """
-    totals = materialize(donor_totals(gifts))
-    sides = {"user": ("user_id", "bj_id"), "broadcaster": ("bj_id", "user_id")}
-    entries = tagged_union(
-        "axis",
-        {axis: totals.select(*ids, "balloons").toDF("slice_id", "other_id", "balloons") for axis, ids in sides.items()},
-    ).withColumn("entry", F.struct("other_id", "balloons"))
-    return ordered_groups(entries, ["axis", "slice_id"], ["other_id"]).lists(entries="entry")
+
+    def seen_from(axis: str, own: str, other: str) -> Column:
+        return F.struct(F.lit(axis).alias("axis"), F.col(own).alias("slice_id"), F.col(other).alias("other_id"))
+
+    both_axes = F.array(seen_from("user", "user_id", "bj_id"), seen_from("broadcaster", "bj_id", "user_id"))
+    entries = materialize(donor_totals(gifts)).select(F.inline(both_axes), "balloons")
+    entries = entries.withColumn("entry", F.struct("other_id", "balloons"))
+    slices = ordered_groups(entries, ["axis", "slice_id"], ["other_id"])
+    return slices.pages("page_no", page_size, entries="entry") if page_size else slices.lists(entries="entry")
 
 
 def last_gift_maps(earlier: DataFrame, newer: DataFrame, stale_before_ms: int) -> DataFrame:
     """Each donor's map from broadcaster to the second of their last gift, updated and pruned.
 
     An entry from the ``newer`` gifts overrides one from the ``earlier`` even if its time is smaller.
-    Entries before ``stale_before_ms`` are then removed, and counted in ``removed_count``.
+    Entries before ``stale_before_ms`` are then removed, and counted in ``removed_count``. All of that
+    happens entry by entry, so only what stays is gathered into a map.
     """
-    versions = {"old": earlier, "new": newer}
-    given = tagged_union("version", {name: complete(log, ["user_id", "bj_id", "now_time"]) for name, log in versions.items()})
-    last_times = (F.max(F.when(F.col("version") == name, F.col("now_time"))).alias(name) for name in versions)
-    maps = given.groupBy("user_id", "bj_id").agg(*last_times).groupBy("user_id")
-    overridden = F.map_zip_with(collect_map("bj_id", "old"), collect_map("bj_id", "new"), lambda _, old, new: F.coalesce(new, old))
-    fresh = F.map_filter("updated", lambda _, ms: ms >= stale_before_ms)
-    return maps.agg(overridden.alias("updated")).select(
-        "user_id",
-        F.transform_values(fresh, lambda _, ms: second_of(ms)).alias("entries"),
-        (F.size("updated") - F.size(fresh)).cast("bigint").alias("removed_count"),
+    needed = ["user_id", "bj_id", "now_time"]
+    given = tagged_union("version", {"old": complete(earlier, needed), "new": complete(newer, needed)})
+    last_new = F.max(F.when(F.col("version") == "new", F.col("now_time")))
+    entries = given.groupBy("user_id", "bj_id").agg(F.coalesce(last_new, F.max("now_time")).alias("last_ms"))
+    stale = F.col("last_ms") < stale_before_ms
+    return entries.groupBy("user_id").agg(
+        collect_map("bj_id", F.when(~stale, second_of("last_ms"))).alias("entries"),
+        F.count_if(stale).alias("removed_count"),
     )
 
 

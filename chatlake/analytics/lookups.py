@@ -7,12 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from chatlake.analytics.scans import COLUMN, scan, scan_columns, with_text
+from chatlake.analytics.scans import scan, scan_columns, with_text
 from chatlake.functions.text import fold_nick, has_word
 from chatlake.functions.times import second_of
 from chatlake.operators.fuzzy import within_one_edit
-from chatlake.operators.intervals import interval_join, merge_overlapping, nearest_interval
-from chatlake.operators.joins import lookup_join, measure
+from chatlake.operators.intervals import interval_join, merge_overlapping
+from chatlake.operators.joins import lookup_join, materialize_measured, measure
+from chatlake.operators.nearest import nearest_interval
+from chatlake.schemas import CELL_COLUMN
 from chatlake.sources.scratch import materialize
 
 
@@ -30,7 +32,7 @@ def for_each_entry(entries: DataFrame, action: Callable[[Row], None]) -> None:
 
 def said_in_broadcasts(index: DataFrame, cells: DataFrame, nick: str) -> DataFrame:
     """All that the holders of a nickname said in the broadcasts where they used it, under any nickname."""
-    found = with_text(scan_columns(cells, _as_columns(search(index, "user_nick", nick))))
+    found = with_text(scan_columns(cells, with_cell_column(search(index, "user_nick", nick))))
     return found.select("user_id", "col_family", "row_key", "ts_ms", "chat_text")
 
 
@@ -39,7 +41,9 @@ def first_by_user(messages: DataFrame, limit: int = 3) -> DataFrame:
     return messages.orderBy("user_id", "col_family", "row_key").limit(limit)
 
 
-def said_while_named(index: DataFrame, cells: DataFrame, nick: str, family: str, last_second: bool = False) -> DataFrame:
+def said_while_named(
+    index: DataFrame, cells: DataFrame, nick: str, family: str, last_second: bool = False
+) -> DataFrame:
     """What the holders of a nickname said in one family while they carried it, once per index entry.
 
     Times are compared in whole seconds. The second in which a window ends is left out, unless
@@ -64,11 +68,11 @@ def answer_requests(requests: DataFrame, index: DataFrame, cells: DataFrame) ->
     the join, so the far larger result needs no de-duplication.
     """
     size = measure(requests)
-    hits = _as_columns(lookup_join(index, requests.select("user_nick").distinct(), ["user_nick"], "semi", size))
-    windows = materialize(merge_overlapping(hits, ["user_nick", *COLUMN], "nick_start_ms", "nick_end_ms"))
-    found = with_text(interval_join(cells, windows, COLUMN, "ts_ms", "nick_start_ms", "nick_end_ms"))
+    hits = with_cell_column(lookup_join(index, requests, ["user_nick"], "semi", at_most=size))
+    windows = materialize(merge_overlapping(hits, ["user_nick", *CELL_COLUMN], "nick_start_ms", "nick_end_ms"))
+    found = with_text(interval_join(cells, windows, CELL_COLUMN, "ts_ms", "nick_start_ms", "nick_end_ms"))
     columns = ["user_id", "col_family", "row_key", "ts_ms", "chat_text"]
-    answers = lookup_join(found.select("user_nick", *columns), requests, ["user_nick"], size=size)
+    answers = lookup_join(found.select("user_nick", *columns), requests, ["user_nick"], at_most=size)
     return answers.select("request_id", *columns)
 
 
@@ -80,19 +84,20 @@ def similar_nicks(requests: DataFrame, index: DataFrame) -> DataFrame:
     asked = requests.select("request_id", fold_nick("user_nick").alias("wanted")).where(F.col("wanted") != "")
     nicks = index.groupBy("user_nick").agg(F.count_distinct("user_id").alias("user_count"))
     nicks = materialize(nicks.withColumn("known", fold_nick("user_nick")).where(F.col("known") != ""))
-    matches = materialize(within_one_edit(asked.select("wanted"), nicks.select("known")).join(nicks, "known"))
-    return lookup_join(asked, matches, ["wanted"]).select("request_id", "user_nick", "distance", "user_count")
+    similar = within_one_edit(asked.select("wanted"), nicks.select("known"))
+    matches, size = materialize_measured(similar.join(nicks, "known"))
+    answers = lookup_join(asked, matches, ["wanted"], at_most=size)
+    return answers.select("request_id", "user_nick", "distance", "user_count")
 
 
 def gift_nicks(gift_cells: DataFrame, index: DataFrame) -> DataFrame:
     """Give each stored gift the nickname of its donor's nearest index window in that broadcast."""
-    gifts = gift_cells.select("row_key", *COLUMN, "ts_ms")
-    named = nearest_interval(gifts, _as_columns(index), COLUMN, "ts_ms", "nick_start_ms", "nick_end_ms", "user_nick")
-    return named.select(
-        "row_key", "col_family", F.col("qualifier").alias("user_id"), "user_nick", F.col("distance").alias("distance_ms")
-    )
+    gifts, windows = gift_cells.select("row_key", *CELL_COLUMN, "ts_ms"), with_cell_column(index)
+    named = nearest_interval(gifts, windows, CELL_COLUMN, "ts_ms", "nick_start_ms", "nick_end_ms", "user_nick")
+    named = named.withColumnsRenamed({"qualifier": "user_id", "distance": "distance_ms"})
+    return named.select("row_key", "col_family", "user_id", "user_nick", "distance_ms")
 
 
-def _as_columns(entries: DataFrame) -> DataFrame:
+def with_cell_column(entries: DataFrame) -> DataFrame:
     """Index entries with the cell column that they point to."""
     return entries.withColumns({"col_family": F.col("b_start_time").cast("string"), "qualifier": F.col("user_id")})

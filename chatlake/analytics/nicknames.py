@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chatlake.analytics.records import complete
 from chatlake.operators.graphs import connected_components, hop_distances
 from chatlake.operators.intervals import interval_join, merge_overlapping
-from chatlake.operators.joins import lookup_join
-from chatlake.operators.ordered import ordered_groups, running_sum
+from chatlake.operators.joins import lookup_join, materialize_measured
+from chatlake.operators.ordered import following, ordered_groups, previous, running_sum
 from chatlake.schemas import NICK_KEY
 from chatlake.sources.scratch import materialize
 
@@ -35,11 +35,8 @@ def nick_lists(index: DataFrame) -> DataFrame:
     entries = complete(index, ["user_nick"], ["user_id", "b_start_time", "nick_start_ms", "entry_id"])
     order = ["b_start_time", "untimed", "nick_start_ms", "user_nick", "entry_id"]
     entries = entries.withColumn("untimed", F.isnull("nick_start_ms"))
-    every = ordered_groups(entries, ["user_id"], order).lists(nicks="user_nick")
-    # array_distinct is quadratic on strings, so first appearances are found by aggregation.
-    first_uses = entries.groupBy("user_id", "user_nick").agg(F.min(F.struct(*order)).alias("use"))
-    distinct = F.sort_array(F.collect_list("use"))["user_nick"].alias("distinct_nicks")
-    return every.join(first_uses.groupBy("user_id").agg(distinct), "user_id")
+    listed = ordered_groups(entries, ["user_id"], order).lists(nicks="user_nick")
+    return listed.withColumn("distinct_nicks", F.array_distinct("nicks"))
 
 
 def nick_periods(chat: DataFrame) -> DataFrame:
@@ -52,9 +49,8 @@ def nick_periods(chat: DataFrame) -> DataFrame:
     replaced_at = F.when(F.col("after.user_nick") != F.col("user_nick"), F.col("after.chat_now"))
     return (
         ordered_groups(messages, ["user_id"], ["chat_now", "chat_id"], drop_copies=True)
-        .previous("before", "user_nick")
-        .running(period_no=running_sum(changed.cast("int")))
-        .following("after", "user_nick", "chat_now")
+        .add(before=previous("user_nick"), after=following("user_nick", "chat_now"))
+        .add(period_no=running_sum(changed.cast("int")))
         .rows()
         .groupBy("user_id", "period_no", "user_nick")
         .agg(
@@ -73,9 +69,8 @@ def simultaneous_holders(index: DataFrame) -> DataFrame:
     pairing all holders of a popular nickname. A user's own windows are merged first, so that they
     do not meet each other.
     """
-    windows = materialize(
-        merge_overlapping(index.where(F.col("user_nick") != ""), ["user_nick", "user_id"], "nick_start_ms", "nick_end_ms")
-    )
+    entries = index.where(F.col("user_nick") != "")
+    windows = materialize(merge_overlapping(entries, ["user_nick", "user_id"], "nick_start_ms", "nick_end_ms"))
     later = windows.toDF("user_nick", "later_user", "later_start", "later_end")
     return (
         interval_join(later, windows, ["user_nick"], "later_start", "nick_start_ms", "nick_end_ms")
@@ -93,17 +88,18 @@ def alias_groups(sightings: DataFrame) -> DataFrame:
     """Group the users that chains of shared nicknames connect.
 
     Each user gets the group's smallest user id as ``component_id``, and its numbers of users and
-    nicknames. A nickname links its users to the smallest of them, a star instead of all pairs.
+    nicknames. A nickname links its users to the smallest of them, its owner: a star instead of all pairs.
     """
     pairs = materialize(_named(sightings).distinct())
-    owners = materialize(pairs.groupBy("user_nick").agg(F.min("user_id").alias("owner"), F.count("*").alias("users")))
-    links = lookup_join(pairs, owners.where("users > 1"), ["user_nick"]).select("user_id", "owner").toDF("a", "b")
-    labels = connected_components(links).withColumnRenamed("node", "user_id")
-
-    owned = owners.select(F.col("owner").alias("user_id"), F.lit(1).alias("owns"))
-    users = pairs.select("user_id").unionByName(owned, allowMissingColumns=True).groupBy("user_id")
-    members = users.agg(F.count("owns").alias("nicks")).join(labels, "user_id", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "user_id")))
+    owners, owners_size = materialize_measured(
+        pairs.groupBy("user_nick").agg(F.min("user_id").alias("owner"), F.count("*").alias("users"))
+    )
+    links = lookup_join(pairs, owners.where("users > 1"), ["user_nick"], at_most=owners_size)
+    labels = connected_components(links.select("user_id", "owner").toDF("a", "b")).toDF("user_id", "component")
+
+    owned = owners.groupBy(F.col("owner").alias("user_id")).agg(F.count("*").alias("nicks"))
+    users = pairs.select("user_id").distinct().join(owned, "user_id", "left").join(labels, "user_id", "left")
+    members = materialize(users.withColumn("component", F.coalesce("component", "user_id")))
     groups = members.groupBy("component").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("user_count"), F.sum("nicks").alias("nick_count")
     )

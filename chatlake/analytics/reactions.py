@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from chatlake.analytics.records import activity, complete
-from chatlake.functions.times import SECOND_MS, second_of
+from chatlake.functions.times import SECOND_MS, elapsed, second_of, start_of
 from chatlake.operators.temporal import as_of_join, band_join, count_onwards, range_sum, sliding
 from chatlake.schemas import BROADCAST, PARTICIPANT
 from chatlake.sources.scratch import materialize
@@ -25,7 +25,7 @@ def placed_messages(chat: DataFrame) -> DataFrame:
 
 
 def pair_nearby(gifts: DataFrame, messages: DataFrame, before_s: int, after_s: int) -> DataFrame:
-    """Pair distinct placed gifts with their donor's distinct placed messages at offsets ``-before_s`` to ``after_s``."""
+    """Pair gifts with their donor's messages at offsets ``-before_s`` to ``after_s``. Neither may have copies."""
     gifts = gifts.withColumn("gift_s", second_of("now_time"))
     messages = messages.withColumn("chat_s", second_of("chat_now"))
     offset = (F.col("chat_s") - F.col("gift_s")).cast("int").alias("offset_s")
@@ -42,14 +42,13 @@ def donor_last_words(chat: DataFrame, gifts: DataFrame) -> DataFrame:
     """Every gift with the last thing that its donor had said in the broadcast, however long before."""
     given = placed_gifts(gifts).drop("balloon_num")
     joined = as_of_join(given, placed_messages(chat), PARTICIPANT, ("now_time", "gift_id"), ("chat_now", "chat_id"))
-    return joined.select("gift_id", "chat_id", "chat_text", (F.col("now_time") - F.col("chat_now")).alias("gap_ms"))
+    return joined.select("gift_id", "chat_id", "chat_text", elapsed("chat_now", "now_time").alias("gap_ms"))
 
 
 def donor_messages_onwards(chat: DataFrame, gifts: DataFrame, lookback_s: int = 20) -> DataFrame:
-    """For every gift, how much its donor said in the broadcast from ``lookback_s`` before it onwards, and when first."""
-    given = placed_gifts(gifts).select(
-        *PARTICIPANT, "gift_id", ((second_of("now_time") - lookback_s) * SECOND_MS).alias("from_ms")
-    )
+    """For every gift, how much its donor said in the broadcast from ``lookback_s`` before it on, and when first."""
+    from_ms = start_of(second_of("now_time") - lookback_s, SECOND_MS)
+    given = placed_gifts(gifts).select(*PARTICIPANT, "gift_id", from_ms.alias("from_ms"))
     counted = count_onwards(given, placed_messages(chat), PARTICIPANT, ("from_ms", "gift_id"), ("chat_now", "chat_id"))
     return counted.select("gift_id", "onward_count", "onward_first").toDF("gift_id", "message_count", "first_chat_ms")
 

@@ -10,8 +10,7 @@ from chatlake.functions.payloads import first_message, unpack_int
 from chatlake.functions.times import SECOND_MS, instant, second_of
 from chatlake.operators.joins import lookup_join
 from chatlake.operators.temporal import join_onwards
-
-COLUMN = ("col_family", "qualifier")
+from chatlake.schemas import CELL_COLUMN
 
 
 def scan(cells: DataFrame, family: str, user: str | None = None) -> DataFrame:
@@ -22,17 +21,20 @@ def scan(cells: DataFrame, family: str, user: str | None = None) -> DataFrame:
 
 def scan_columns(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """The cells of the ``(col_family, qualifier)`` columns listed in a table; none if it is empty."""
-    return lookup_join(cells, columns.select(*COLUMN).distinct(), COLUMN, "semi")
+    return lookup_join(cells, columns, CELL_COLUMN, "semi")
 
 
 def first_rows(cells: DataFrame, limit: int) -> DataFrame:
     """All cells under the ``limit`` smallest row keys."""
-    return cells.join(cells.select("row_key").distinct().orderBy("row_key").limit(limit), "row_key", "semi")
+    last_key = cells.select("row_key").distinct().orderBy("row_key").limit(limit).agg(F.max("row_key"))
+    return cells.where(F.col("row_key") <= last_key.scalar())
 
 
-def between_seconds(cells: DataFrame, start_s: int, end_s: int) -> DataFrame:
-    """The cells from the epoch second ``start_s`` up to, but not including, ``end_s``."""
-    return cells.where((F.col("ts_ms") >= start_s * SECOND_MS) & (F.col("ts_ms") < end_s * SECOND_MS))
+def between_seconds(cells: DataFrame, start_s: int | None, end_s: int | None) -> DataFrame:
+    """The cells from the epoch second ``start_s`` up to, but not including, ``end_s``. Either end may be open."""
+    if start_s is not None:
+        cells = cells.where(F.col("ts_ms") >= start_s * SECOND_MS)
+    return cells if end_s is None else cells.where(F.col("ts_ms") < end_s * SECOND_MS)
 
 
 def at_second(cells: DataFrame, second: int) -> DataFrame:
@@ -57,29 +59,28 @@ def column_view(cells: DataFrame, family: str, user: str) -> DataFrame:
 
 def user_activity(chat_cells: DataFrame, gift_cells: DataFrame, family: str, user: str) -> DataFrame:
     """One user's cells of both stores in one list; ``kind`` is ``star`` for gifts and ``chat`` for messages."""
-    stores = {"star": gift_cells, "chat": chat_cells}
-    return tagged_union(
-        "kind", {kind: scan(cells, family, user).select("row_key", "ts_ms", "payload") for kind, cells in stores.items()}
-    )
+    columns = ["row_key", "ts_ms", "payload"]
+    gifts, chat = (scan(cells, family, user).select(*columns) for cells in (gift_cells, chat_cells))
+    return tagged_union("kind", {"star": gifts, "chat": chat})
 
 
 def gifts_with_later_chat(chat_cells: DataFrame, gift_cells: DataFrame, lookback_s: int = 20) -> DataFrame:
     """Pair each gift cell with all chat cells of the same column from ``lookback_s`` seconds before it onwards."""
     gifts = with_amount(gift_cells).select(
-        *COLUMN,
+        *CELL_COLUMN,
         F.col("row_key").alias("gift_key"),
         F.col("ts_ms").alias("gift_ms"),
         "balloon_num",
         (second_of("ts_ms") - lookback_s).alias("from_s"),
     )
     chat = with_text(chat_cells).select(
-        *COLUMN,
+        *CELL_COLUMN,
         F.col("row_key").alias("chat_key"),
         F.col("ts_ms").alias("chat_ms"),
         "chat_text",
         second_of("ts_ms").alias("chat_s"),
     )
-    pairs = join_onwards(gifts, chat, COLUMN, ("from_s", "gift_key"), ("chat_s", "chat_key"))
+    pairs = join_onwards(gifts, chat, CELL_COLUMN, ("from_s", "gift_key"), ("chat_s", "chat_key"))
     return pairs.select("gift_key", "chat_key", "gift_ms", "chat_ms", "balloon_num", "chat_text")
 
 

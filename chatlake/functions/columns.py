@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -15,14 +15,9 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
-
-
 def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return reduce(and_, map(F.isnotnull, names))
 
 
 def once(value: Column) -> Column:
@@ -39,6 +34,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def sorted_distinct(values: Column) -> Column:
+    """An array of non-null values in order and without repeats. On structs ``array_distinct`` takes quadratic time."""
+
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, place: ~value.eqNullSafe(F.get(ordered, place - 1)))
+
+    return bind(F.sort_array(values), without_repeats)
+
+
 def descending(value: Column | str) -> Column:
     """An integer whose ascending order is the descending order of ``value``; never overflows."""
     return F.bitwise_not(value)

@@ -29,6 +29,8 @@ def parse_as(text: Column | str, data_type: str) -> Column:
     text = column(text)
     if data_type == "string":
         return text
+    if data_type not in TYPE_FORMS:
+        raise ValueError(f"cannot read {data_type}; the types are {', '.join(TYPE_FORMS)} and string")
     return F.when(text.rlike(rf"\A{TYPE_FORMS[data_type]}\z"), text.try_cast(data_type))
 
 

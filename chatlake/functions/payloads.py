@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from chatlake.functions import modified_utf8
 from chatlake.functions.columns import bind, column
 
+INT_BYTES = 4
 MAX_MESSAGE_BYTES = 65535
 
-_COUNT_BYTES = 4
 _LENGTH_BYTES = 2
 _MESSAGES_PER_BLOCK = 256
 
@@ -29,8 +29,8 @@ def pack_int(value: Column | str) -> Column:
 
 def unpack_int(payload: Column | str) -> Column:
     """The first four bytes as a signed integer; null if there are fewer."""
-    signed = F.shiftright(F.shiftleft(_unsigned(payload, 0, _COUNT_BYTES), 32), 32)
-    return F.when(F.length(payload) >= _COUNT_BYTES, signed.cast("int"))
+    signed = F.shiftright(F.shiftleft(_unsigned(payload, 0, INT_BYTES), 32), 32)
+    return F.when(F.length(payload) >= INT_BYTES, signed.cast("int"))
 
 
 def fits_cell(text: Column | str) -> Column:
@@ -55,8 +55,8 @@ def pack_messages(texts: Column | str) -> Column:
 def first_message(payload: Column | str) -> Column:
     """The first message of a chat payload, whatever its count says and whatever follows."""
     payload = column(payload)
-    start = _COUNT_BYTES + _LENGTH_BYTES
-    length = _message_length(payload, _COUNT_BYTES)
+    start = INT_BYTES + _LENGTH_BYTES
+    length = _message_length(payload, INT_BYTES)
     text = modified_utf8.decode(F.substring(payload, start + 1, length))
     return F.when(F.length(payload) >= length + start, text)
 
@@ -91,9 +91,9 @@ def _split_messages(payload: Column) -> Column:
             messages = F.least(count - block * _MESSAGES_PER_BLOCK, F.lit(_MESSAGES_PER_BLOCK))
             return _walk(start, messages - 1, following)
 
-        blocks = _walk(F.lit(_COUNT_BYTES), ((count - 1) / _MESSAGES_PER_BLOCK).cast("int"), next_block)
+        blocks = _walk(F.lit(INT_BYTES), ((count - 1) / _MESSAGES_PER_BLOCK).cast("int"), next_block)
         possible = count.between(2, size / _LENGTH_BYTES)
-        return F.when(count == 1, F.lit([_COUNT_BYTES])).when(possible, F.flatten(F.transform(blocks, in_block)))
+        return F.when(count == 1, F.lit([INT_BYTES])).when(possible, F.flatten(F.transform(blocks, in_block)))
 
     def messages(starts: Column) -> Column:
         cut = F.transform(starts, lambda at: F.substring(payload, at + _LENGTH_BYTES + 1, _message_length(payload, at)))

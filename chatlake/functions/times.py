@@ -19,6 +19,7 @@ MAX_TIME_MS = 253402300799999
 
 # 1 January 1970 was a Thursday.
 _EPOCH_WEEKDAY = 3
+_MIN_BIGINT, _MAX_BIGINT = -(2**63), 2**63 - 1
 
 
 def floor_div(value: Column | str, divisor: int) -> Column:
@@ -27,6 +28,16 @@ def floor_div(value: Column | str, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 
 
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """``end - start``, held within 64 bits so that one absurd time cannot fail a job."""
+    return F.coalesce(F.try_subtract(end, start), _extreme(column(end) > column(start)))
+
+
+def start_of(period: Column | str, length_ms: int) -> Column:
+    """The first millisecond of a period numbered by :func:`floor_div`, held within 64 bits."""
+    return F.coalesce(F.try_multiply(period, F.lit(length_ms)), _extreme(column(period) > 0))
+
+
 def second_of(ms: Column | str) -> Column:
     """The epoch second that holds the time."""
     return floor_div(ms, SECOND_MS)
@@ -53,6 +64,10 @@ def monday_of(week: Column | str) -> Column:
     return _date_of_day(column(week) * 7 - _EPOCH_WEEKDAY)
 
 
+def _extreme(positive: Column) -> Column:
+    return F.when(positive, _MAX_BIGINT).when(~positive, _MIN_BIGINT)
+
+
 def _date_of_day(day: Column) -> Column:
     in_calendar = day.between(MIN_TIME_MS // DAY_MS, MAX_TIME_MS // DAY_MS)
     return F.when(in_calendar, F.date_from_unix_date(day.cast("int")))

@@ -46,12 +46,13 @@ def with_library_names(export: DataFrame) -> DataFrame:
 
 
 def _export_records(checked: Checked, target: str) -> Written:
-    return _export(checked._replace(accepted=checked.accepted.withColumnsRenamed(EXPORT_NAMES)), target, ["key", "userId"])
+    renamed = checked._replace(accepted=checked.accepted.withColumnsRenamed(EXPORT_NAMES))
+    return _export(renamed, target, ["key", "userId"])
 
 
 def _export(checked: Checked, target: str, order: list[str]) -> Written:
     table = Table(checked.accepted.sparkSession, target, key=order, compression="gzip")
     table.overwrite(set_aside(checked, table))
     written = report(table, "records")
-    logger.info("%s was written in %d partitions", table.root, len(written.rows.inputFiles()))
+    logger.info("%s was written in %d partitions", *table.folders(), len(written.rows.inputFiles()))
     return written

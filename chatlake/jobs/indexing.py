@@ -16,7 +16,7 @@ from chatlake.sources.csv import infer_columns, parse_csv
 from chatlake.sources.logs import CHAT, GIFT, parse_log
 from chatlake.sources.scratch import materialize
 from chatlake.sources.stores import nick_index_table
-from chatlake.sources.table import INCOMING, Table
+from chatlake.sources.table import INCOMING, PINNED, Table
 
 # The fields of a film catalogue file, in order.
 FILM_COLUMNS = {
@@ -29,8 +29,6 @@ FILM_COLUMNS = {
     "subtitled": "boolean",
 }
 
-_REFILL_FROM = "refill_from"
-
 
 def with_entry_ids(entries: DataFrame) -> DataFrame:
     """Give nickname entries with distinct keys their ids."""
@@ -40,7 +38,7 @@ def with_entry_ids(entries: DataFrame) -> DataFrame:
 def store_nick_index(entries: DataFrame, target: str) -> Written:
     """Make the nickname index at ``target`` hold exactly these entries."""
     index = nick_index_table(entries.sparkSession, target)
-    index.overwrite(entries, **{_REFILL_FROM: []})
+    index.overwrite(entries, **{PINNED: []})
     return report(index, "entries")
 
 
@@ -59,7 +57,8 @@ def build_gift_index(lines: DataFrame, target: str) -> Written:
 def merge_windows(index: Table, windows: DataFrame) -> None:
     """Widen the stored windows by new ones. A stored entry keeps its id, and merging twice changes nothing."""
     stored_id = F.min(F.when(~F.col(INCOMING), F.col("entry_id")))
-    index.merge(with_entry_ids(windows), F.struct(F.coalesce(stored_id, F.min("entry_id")).alias("entry_id"), *_widest()))
+    entry = F.struct(F.coalesce(stored_id, F.min("entry_id")).alias("entry_id"), *_widest())
+    index.merge(with_entry_ids(windows), entry)
 
 
 def merge_chat_index(lines: DataFrame, target: str) -> DataFrame:
@@ -86,16 +85,21 @@ def compacted(entries: DataFrame) -> DataFrame:
     return groups.agg(F.min("entry_id").alias("entry_id"), *_widest()).select(*entries.columns)
 
 
+def clear_index(spark: SparkSession, target: str) -> None:
+    """Delete all entries of an index. It stays readable, with its schema."""
+    Table(spark, target).clear(**{PINNED: []})
+
+
 def compact_index(spark: SparkSession, target: str) -> Written:
     """Clear the nickname index and refill it without the copies that reruns left behind.
 
-    The cleared index records the version that holds its entries, so after a stop between the two
+    The cleared index pins the version that holds its entries, so after a stop between the two
     steps the next run refills it from there.
     """
     index = nick_index_table(spark, target)
     current = index.version()
-    sources = [*current.properties.get(_REFILL_FROM, []), current.number]
-    index.clear(**{_REFILL_FROM: sources})
+    sources = [*current.properties.get(PINNED, []), current.number]
+    index.clear(**{PINNED: sources})
     entries = reduce(DataFrame.unionByName, (index.read(version=index.version(number)) for number in sources))
     return store_nick_index(compacted(entries), target)
 

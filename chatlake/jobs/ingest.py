@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.jobs.common import Written, logger, report, set_aside
-from chatlake.operators.joins import lookup_join
+from chatlake.operators.joins import lookup_join, total_bytes
 from chatlake.sources.logs import LogFormat, parse_log
 from chatlake.sources.scratch import materialize
 from chatlake.sources.stores import quarantine_of
@@ -29,8 +29,9 @@ def ingest_log(lines: DataFrame, log: LogFormat, target: str, strict: bool = Fal
 
 
 def quarantine_unloadable(logs: Mapping[LogFormat, DataFrame], target: str) -> Written:
-    """Write every line that a cell store would refuse to a table, with the reason, and log the counts per source."""
-    rejected = reduce(DataFrame.unionByName, (parse_log(lines, log, for_cells=True).rejected for log, lines in logs.items()))
+    """Write every line that a cell store would refuse to a table, with the reason. Logs the counts per source."""
+    checked = [parse_log(lines, log, for_cells=True) for log, lines in logs.items()]
+    rejected = reduce(DataFrame.unionByName, (one.rejected for one in checked))
     table = Table(rejected.sparkSession, target)
     table.overwrite(rejected)
     stored = table.read()
@@ -41,8 +42,14 @@ def quarantine_unloadable(logs: Mapping[LogFormat, DataFrame], target: str) -> W
     return Written(table, stored, sum(counts.values()))
 
 
+def waiting_files(files: DataFrame, target: str) -> DataFrame:
+    """The rows whose ``file_name`` the ledger of the typed table at ``target`` does not list yet."""
+    ledger = _ledger_of(Table(files.sparkSession, target))
+    return files.join(ledger.read(), "file_name", "anti") if ledger.exists() else files
+
+
 def append_new_files(lines: DataFrame, log: LogFormat, target: str, max_files: int | None = None) -> int:
-    """Append the files that the typed table's ledger does not list yet; return how many.
+    """Append the :func:`waiting_files` to the typed table at ``target``; return how many there were.
 
     ``max_files`` ends the run early and leaves the rest to the next one. The ledger is written
     last and numbers the runs, so a run that stopped is repeated under its own number, and that
@@ -50,14 +57,14 @@ def append_new_files(lines: DataFrame, log: LogFormat, target: str, max_files: i
     """
     table = Table(lines.sparkSession, target)
     ledger = _ledger_of(table)
-    finished = ledger.version()
-    waiting = lines.select("file_name").distinct()
-    if finished.number:
-        waiting = waiting.join(ledger.read(version=finished), "file_name", "anti")
-    files = materialize(waiting if max_files is None else waiting.orderBy("file_name").limit(max_files))
-    count, run = files.count(), finished.number + 1
-    if count or not finished.number:
-        checked = parse_log(lookup_join(lines, files, ["file_name"], "semi"), log)
+    run = ledger.version().number
+    files = waiting_files(lines.select("file_name").distinct(), target)
+    if max_files is not None:
+        files = files.orderBy("file_name").limit(max_files)
+    files = materialize(files)
+    count, size = files.agg(F.count("*"), total_bytes(files)).first()
+    if count or not run:
+        checked = parse_log(lookup_join(lines, files, ["file_name"], "semi", at_most=size), log)
         table.append(checked.accepted, run)
         quarantine_of(table).append(checked.rejected, run)
         ledger.append(files, run)
@@ -66,15 +73,15 @@ def append_new_files(lines: DataFrame, log: LogFormat, target: str, max_files: i
 
 
 def loaded_gift_files(spark: SparkSession, target: str) -> DataFrame:
-    """What :func:`append_new_files` has stored for each finished gift file."""
+    """What :func:`append_new_files` has stored for each gift file."""
     table = Table(spark, target)
-    loaded = table.read().groupBy("file_name").agg(
-        F.count("*").alias("loaded_count"), F.sum("balloon_num").alias("balloons"), F.max("now_time").alias("last_gift_ms")
+    lines = table.read().unionByName(quarantine_of(table).read(), allowMissingColumns=True)
+    return lines.groupBy("file_name").agg(
+        F.count_if(F.isnull("reason")).alias("loaded_count"),
+        F.count("reason").alias("rejected_count"),
+        F.zeroifnull(F.sum("balloon_num")).alias("balloons"),
+        F.max("now_time").alias("last_gift_ms"),
     )
-    rejected = quarantine_of(table).read().groupBy("file_name").agg(F.count("*").alias("rejected_count"))
-    files = _ledger_of(table).read().join(loaded, "file_name", "left").join(rejected, "file_name", "left")
-    counts = (F.zeroifnull(name).alias(name) for name in ("loaded_count", "rejected_count", "balloons"))
-    return files.select("file_name", *counts, "last_gift_ms")
 
 
 def _ledger_of(table: Table) -> Table:

@@ -62,17 +62,19 @@ def upsert_chat(lines: DataFrame, target: str, family: str | None = None, bucket
     staging.overwrite(chat_to_cells(chat, buckets, family))
     staged = staging.read()
     content = F.struct(*(name for name in before.columns if name not in CELL_ADDRESS))
-    store.merge(staged, F.max_by(content, F.struct("ts_ms", INCOMING)))
-
-    def times(cells: DataFrame, name: str) -> DataFrame:
-        return cells.select(*CELL_ADDRESS, F.col("ts_ms").alias(name))
-
-    address = list(CELL_ADDRESS)
-    compared = store.read().join(times(before, "old_ms"), address, "left").join(times(staged, "new_ms"), address, "left")
-    outcome = F.when(F.isnull("old_ms"), "inserted").when(F.col("new_ms") >= F.col("old_ms"), "replaced").otherwise("kept")
-    return compared.select(*before.columns, outcome.alias("outcome"))
+    store.merge(staged, F.max_by(content, F.struct("ts_ms", INCOMING)), staging.days())
+    return _with_outcomes(store.read(), before, staged)
 
 
 def resalt(cells: DataFrame, target: str, buckets: int) -> Written:
     """Rewrite cells under another bucket count, so that writes and scans spread. ``target`` may be their own store."""
     return store_cells(resalt_cells(cells, buckets), target, buckets)
+
+
+def _with_outcomes(after: DataFrame, before: DataFrame, staged: DataFrame) -> DataFrame:
+    compared = after
+    for name, cells in {"old_ms": before, "new_ms": staged}.items():
+        compared = compared.join(cells.select(*CELL_ADDRESS, F.col("ts_ms").alias(name)), list(CELL_ADDRESS), "left")
+    overtaken = F.col("new_ms") >= F.col("old_ms")
+    outcome = F.when(F.isnull("old_ms"), "inserted").when(overtaken, "replaced").otherwise("kept")
+    return compared.select(*before.columns, outcome.alias("outcome"))

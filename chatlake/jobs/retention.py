@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.analytics.records import tagged_union
-from chatlake.operators.joins import lookup_join, measure
+from chatlake.operators.joins import lookup_join, materialize_measured, measure
 from chatlake.sources.scratch import materialize
 from chatlake.sources.stores import CellStore, nick_index_table
 from chatlake.sources.table import Table
@@ -62,18 +62,25 @@ def erase_users(requests: DataFrame, index: str, chat_store: str, gift_store: st
     users = erasure.read().select("user_id")
     size, days = measure(users), erasure.version().properties
     for name, (table, owner) in places.items():
-        table.rewrite(days[name], partial(lookup_join, lookup=users.toDF(owner), keys=[owner], how="anti", size=size))
+        without_users = partial(lookup_join, lookup=users.toDF(owner), keys=[owner], how="anti", at_most=size)
+        table.rewrite(days[name], without_users)
     return erasure.read()
 
 
 def _plan_erasure(requests: DataFrame, places: Mapping[str, tuple[Table, str]], erasure: Table) -> None:
     """Record the users with their row counts and, as properties, the days to rewrite in each table."""
-    entries = places["entry_count"][0].read().select("user_nick", "user_id")
-    named = lookup_join(entries, requests.select("user_nick").distinct(), ["user_nick"], "semi")
-    users = materialize(named.select("user_id").distinct())
-    owners = {name: table.read().select(owner, table.day).toDF("user_id", "day") for name, (table, owner) in places.items()}
-    theirs = lookup_join(tagged_union("place", owners), users, ["user_id"], "semi")
+    index, _ = places["entry_count"]
+    named = lookup_join(index.read().select("user_nick", "user_id"), requests, ["user_nick"], "semi")
+    users, size = materialize_measured(named.select("user_id").distinct())
+    owners = {
+        name: table.read().select(owner, table.day).toDF("user_id", "day") for name, (table, owner) in places.items()
+    }
+    theirs = lookup_join(tagged_union("place", owners), users, ["user_id"], "semi", at_most=size)
+
+    def only_in(place: str, value: str) -> Column:
+        return F.when(F.col("place") == place, F.col(value))
+
     found = materialize(theirs.groupBy("user_id", "place", "day").count())
-    days = dict(found.groupBy("place").agg(F.collect_set("day")).collect())
-    counts = (F.sum(F.when(F.col("place") == name, F.col("count")).otherwise(0)).alias(name) for name in places)
-    erasure.overwrite(found.groupBy("user_id").agg(*counts), **{name: days.get(name, []) for name in places})
+    days = found.agg(*(F.collect_set(only_in(place, "day")).alias(place) for place in places)).first()
+    counts = (F.zeroifnull(F.sum(only_in(place, "count"))).alias(place) for place in places)
+    erasure.overwrite(found.groupBy("user_id").agg(*counts), **days.asDict())

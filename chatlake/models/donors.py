@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.analytics.records import activity, complete
-from chatlake.functions.times import DAY_MS, WEEK_MS, floor_div
+from chatlake.functions.times import DAY_MS, WEEK_MS, elapsed, floor_div
 from chatlake.sources.scratch import materialize
 
 _WEEK = 7
@@ -29,41 +29,48 @@ def score_donors(chat: DataFrame, gifts: DataFrame, cut_ms: int) -> DataFrame:
     """For each user who chatted before ``cut_ms``, the probability ``score`` of a gift in the week from then.
 
     A logistic regression learns from the last week before the cut, as seen from that week's start,
-    and is then applied at the cut. Later records only fill the column ``gave``, the true outcome.
+    and is then applied at the cut. No later record is read.
     """
-    events = complete(activity(chat, gifts.where("balloon_num > 0")), ["user_id", "time_ms"], ["is_gift", "record_id"])
+    events = complete(activity(chat, _paid(gifts)), ["user_id", "time_ms"], ["is_gift", "record_id"])
     days = materialize(
-        events.where(F.col("time_ms") < cut_ms + WEEK_MS)
-        .select("user_id", "is_gift", "record_id", floor_div(F.col("time_ms") - cut_ms, DAY_MS).alias("day"))
+        events.where(F.col("time_ms") < cut_ms)
+        .select("user_id", "is_gift", "record_id", floor_div(elapsed(F.lit(cut_ms), "time_ms"), DAY_MS).alias("day"))
         .distinct()
         .groupBy("user_id", "day")
         .agg(F.count_if(~F.col("is_gift")).alias("messages"), F.count_if("is_gift").alias("gifts"))
     )
     # A percentile, because a few records carry times from decades ago.
-    first_day = days.where("day < 0").agg(F.percentile_approx("day", 0.02)).first()[0] or -1
+    first_day = days.agg(F.percentile("day", 0.02)).first()[0] or -1
 
-    training, current = materialize(_examples(days, first_day, -_WEEK)), _examples(days, first_day, 0)
-    users, donors = training.agg(F.count("*"), F.count_if("gave")).first()
+    training, current = materialize(_examples(days, first_day, today=-_WEEK)), _examples(days, first_day, today=0)
+    users, donors = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if donors in (0, users):
-        return current.select("user_id", F.lit((donors + 1) / (users + 2)).alias("score"), "gave")
+        return current.select("user_id", F.lit((donors + 1) / (users + 2)).alias("score"))
+    model = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4).fit(training)
+    return model.transform(current).select("user_id", vector_to_array(F.col("probability"))[1].alias("score"))
 
-    def for_model(examples: DataFrame) -> DataFrame:
-        return examples.withColumns({"features": array_to_vector(F.col("features")), "label": F.col("gave").cast("double")})
 
-    scored = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4).fit(for_model(training)).transform(for_model(current))
-    return scored.select("user_id", vector_to_array(F.col("probability"))[1].alias("score"), "gave")
+def with_outcome(scores: DataFrame, gifts: DataFrame, cut_ms: int) -> DataFrame:
+    """The scores with ``gave``: whether the user did give in the week from ``cut_ms``."""
+    in_week = _paid(gifts).where(F.col("now_time").between(cut_ms, cut_ms + WEEK_MS - 1))
+    donors = in_week.select("user_id", F.lit(True).alias("gave")).distinct()
+    return scores.join(donors, "user_id", "left").fillna({"gave": False})
 
 
-def quality(scores: DataFrame) -> Quality:
-    """Judge the result of :func:`score_donors` by what happened in the week."""
-    scores = scores.withColumn("label", F.col("gave").cast("double"))
-    error, constant_error = scores.agg(F.avg((F.col("score") - F.col("label")) ** 2), F.var_pop("label")).first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scores) if constant_error else None
+def quality(judged: DataFrame) -> Quality:
+    """Compare the scores and outcomes of :func:`with_outcome`."""
+    judged = judged.withColumn("label", F.col("gave").cast("double"))
+    error, constant_error = judged.agg(F.avg((F.col("score") - F.col("label")) ** 2), F.var_pop("label")).first()
+    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged) if constant_error else None
     return Quality(area, error, constant_error)
 
 
-def _examples(days: DataFrame, first_day: int, today: int) -> DataFrame:
-    """Each known chatter's features before ``today``, and whether they gave in the week from it.
+def _paid(gifts: DataFrame) -> DataFrame:
+    return gifts.where(F.col("balloon_num") > 0)
+
+
+def _examples(days: DataFrame, first_day: float, today: int) -> DataFrame:
+    """Each known chatter's ``features`` before ``today``, and as ``label`` whether they gave from then on.
 
     Counts over the whole history are taken per week, so they mean the same when it is longer.
     """
@@ -79,8 +86,8 @@ def _examples(days: DataFrame, first_day: int, today: int) -> DataFrame:
     return (
         days.groupBy("user_id")
         .agg(
-            F.array(*habits, *last_week).alias("features"),
-            (total(F.col("gifts"), age.between(1 - _WEEK, 0)) > 0).alias("gave"),
+            array_to_vector(F.array(*habits, *last_week)).alias("features"),
+            F.signum(total(F.col("gifts"), age <= 0)).alias("label"),
             total(F.col("messages"), age > 0).alias("messages"),
         )
         .where("messages > 0")

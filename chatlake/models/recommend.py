@@ -1,64 +1,80 @@
-"""Suggesting broadcasters from shared audiences: item-based nearest neighbours."""
+"""Suggesting broadcasters to a user from where the other regulars of their favourite one go.
 
-from __future__ import annotations
+Each visit counts in two charts, and each user reads only the top of two. The work is therefore
+linear in the visits: no user's broadcasters are paired with each other, and no user is scored
+against all broadcasters.
+"""
 
-from itertools import permutations
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.functions.columns import descending, present
-from chatlake.operators.joins import lookup_join
-from chatlake.operators.overlap import overlapping_sets
-from chatlake.operators.ranking import number_rows, top_k
+from chatlake.operators.joins import lookup_join, materialize_measured
+from chatlake.operators.ordered import ordered_groups, position
+from chatlake.operators.ranking import top_k
 from chatlake.sources.scratch import materialize
 
 _VISIT = ["user_id", "bj_id"]
+_CHART = ["site_wide", "home"]
 
 
-def recommend(chat: DataFrame, cut_ms: int, count: int = 5, neighbours: int = 50) -> DataFrame:
+def recommend(chat: DataFrame, cut_ms: int, count: int = 5) -> DataFrame:
     """For every user who chatted before ``cut_ms``, the ``count`` best broadcasters they have not chatted with.
 
-    The model is each broadcaster's ``neighbours`` most similar ones, by the cosine of their
-    audiences (Deshpande and Karypis, 2004). A candidate scores the sum of its similarities to the
-    user's broadcasters. Candidates without a score follow in order of popularity, so every user
-    gets a full list as long as there are broadcasters left.
+    A user's home is the broadcaster most of whose broadcasts they joined, where a small channel
+    weighs more than one that everybody visits. Candidates rank by how many users with the same home
+    chat with them. The site-wide chart follows, so every user gets a full list as long as there are
+    broadcasters left.
     """
-    visits = materialize(_visits(chat.where(F.col("chat_now") < cut_ms)))
-    pairs = overlapping_sets(visits.select("bj_id", "user_id").toDF("set_id", "member"))
-    both_ways = F.array(*(F.struct(F.col(a).alias("known"), F.col(b).alias("bj_id")) for a, b in permutations(["set_a", "set_b"])))
-    similar = pairs.select(F.inline(both_ways), (F.col("shared") / F.sqrt(F.col("size_a") * F.col("size_b"))).alias("score"))
-    model = materialize(top_k(similar, ["known"], [F.desc("score"), "bj_id"], neighbours, "place").drop("place"))
-    scored = lookup_join(visits.withColumnRenamed("bj_id", "known"), model, ["known"]).drop("known")
+    history = _attributable(chat).where(F.col("chat_now") < cut_ms)
+    visits, size = materialize_measured(history.select(*_VISIT, "b_start_time").distinct().groupBy(*_VISIT).count())
+    audiences = visits.groupBy("bj_id").agg(F.count("*").alias("audience"))
+    weighted = materialize(lookup_join(visits, audiences, ["bj_id"], at_most=size))
+    attachment = F.col("count") * F.log(visits.count() / F.col("audience"))
+    users, users_size = materialize_measured(
+        weighted.groupBy("user_id").agg(
+            F.max(F.struct(attachment, "bj_id"))["bj_id"].alias("home"), F.count("*").alias("known")
+        )
+    )
+    charts, charts_size = _charts(lookup_join(weighted, users, ["user_id"], at_most=users_size))
 
+    # Among the first n + count places of a chart, at least count are new to a user who knows n broadcasters.
+    places = F.explode(F.sequence(F.lit(0), F.col("known") + (count - 1)))
+    wanted = _in_both_charts(users).withColumn("place", places)
     candidates = (
-        scored.unionByName(_popular_enough(visits, count), allowMissingColumns=True)
-        .unionByName(visits.withColumn("visited", F.lit(True)), allowMissingColumns=True)
+        lookup_join(wanted, charts, [*_CHART, "place"], at_most=charts_size)
         .groupBy(*_VISIT)
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.max("visited").alias("visited"))
-        .where(F.isnull("visited"))
+        .agg(F.min(F.struct("site_wide", "place")).alias("standing"))
+        .join(visits, _VISIT, "anti")
     )
-    best = top_k(candidates, ["user_id"], [F.desc(F.round("score", 9)), F.asc_nulls_last("place"), "bj_id"], count, "rec_rank")
-    return best.select("user_id", "rec_rank", "bj_id")
+    return top_k(candidates, ["user_id"], ["standing"], count, "rec_rank").select("user_id", "rec_rank", "bj_id")
 
 
 def hit_rate(suggestions: DataFrame, chat: DataFrame, cut_ms: int) -> float | None:
     """Of the known users who went on to a known broadcaster new to them, the share to whom one such was suggested."""
-    history = materialize(_visits(chat.where(F.col("chat_now") < cut_ms)))
-    new = _visits(chat.where(F.col("chat_now") >= cut_ms)).join(history, _VISIT, "anti")
+    visits, size = materialize_measured(_attributable(chat).groupBy(*_VISIT).agg(F.min("chat_now").alias("first_ms")))
+    old, new = visits.where(F.col("first_ms") < cut_ms), visits.where(F.col("first_ms") >= cut_ms)
     for side in _VISIT:
-        new = lookup_join(new, history.select(side).distinct(), [side], "semi")
+        new = lookup_join(new, old, [side], "semi", at_most=size)
     users = new.join(suggestions, _VISIT, "left").groupBy("user_id").agg(F.signum(F.count("rec_rank")).alias("hit"))
     return users.agg(F.avg("hit")).first()[0]
 
 
-def _visits(chat: DataFrame) -> DataFrame:
-    return chat.where(present("bj_id") & (F.col("user_id") != "")).select(*_VISIT).distinct()
+def _attributable(chat: DataFrame) -> DataFrame:
+    return chat.where(present("bj_id") & (F.col("user_id") != ""))
+
+
+def _in_both_charts(rows: DataFrame) -> DataFrame:
+    """Each row once for the chart of its ``home`` and once for the ``site_wide`` one."""
+    doubled = rows.withColumn("site_wide", F.explode(F.lit([False, True])))
+    return doubled.withColumn("home", F.when(F.col("site_wide"), "").otherwise(F.col("home")))
 
 
-def _popular_enough(visits: DataFrame, count: int) -> DataFrame:
-    """For a user with n broadcasters, the n + ``count`` most popular ones: enough of those must be new."""
-    audiences = materialize(visits.groupBy("bj_id").agg(descending(F.count("*")).alias("standing")))
-    chart = materialize(number_rows(audiences, ["standing", "bj_id"], "place").drop("standing"))
-    places = F.explode(F.sequence(F.lit(0), F.col("count") + (count - 1))).alias("place")
-    return lookup_join(visits.groupBy("user_id").count().select("user_id", places), chart, ["place"])
+def _charts(visits: DataFrame) -> tuple[DataFrame, int]:
+    """Each broadcaster's ``place`` in the charts in which it has a visitor, and the measured size of that table."""
+    votes = _in_both_charts(visits).groupBy(*_CHART, "bj_id")
+    standings = votes.agg(descending(F.count("*")).alias("by_votes"), descending(F.max("audience")).alias("by_size"))
+    ranked = ordered_groups(materialize(standings), _CHART, ["by_votes", "by_size", "bj_id"]).add(place=position())
+    return materialize_measured(ranked.rows().select(*_CHART, "place", "bj_id"))

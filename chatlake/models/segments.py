@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.analytics.records import activity, complete
-from chatlake.sources.scratch import cached, materialize
+from chatlake.sources.scratch import materialize
 
 _MEASURES = ("message_count", "channel_count", "gift_count")
 
@@ -33,14 +33,18 @@ def segment_users(chat: DataFrame, gifts: DataFrame, segments: int = 4, starts:
     Measures are compared on a logarithmic scale. Many users have the same ones, so the model is
     fitted on the distinct points, weighted by their users. The best of ``starts`` fits is kept.
     """
-    point = array_to_vector(F.array(*map(F.log1p, _MEASURES)))
     users = materialize(user_measures(chat, gifts))
-    with cached(materialize(users.groupBy(*_MEASURES).count()).withColumn("features", point)) as points:
-        if points.isEmpty():
-            return users.withColumn("segment", F.lit(0))
-        fits = [KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=2e-3).fit(points) for seed in range(starts)]
+    point = array_to_vector(F.array(*map(F.log1p, _MEASURES)))
+    points = materialize(users.groupBy(*_MEASURES).count().withColumn("features", point))
+    # Spark's k-means fails unless its start finds k different points, and each step of the start may find only one.
+    k = min(segments, points.count())
+    if k < 2:
+        return users.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=k, initSteps=k, weightCol="count", maxIter=100, tol=2e-3)
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
+
     levels = [centre.sum() for centre in model.clusterCenters()]
     by_level = sorted(range(len(levels)), key=levels.__getitem__)
-    segment = F.array_position(F.lit(by_level), F.col("prediction")) - 1
-    return model.transform(users.withColumn("features", point)).select(*users.columns, segment.cast("int").alias("segment"))
+    segment = (F.array_position(F.lit(by_level), F.col("prediction")) - 1).cast("int")
+    return model.transform(users.withColumn("features", point)).select(*users.columns, segment.alias("segment"))

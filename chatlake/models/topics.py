@@ -26,7 +26,7 @@ def broadcast_topics(
     iterations: int = 20,
     label_words: int = 8,
 ) -> DataFrame:
-    """One row per broadcast with words and ``topic``: its ``share`` in the broadcast, and the ``top_words`` that label it.
+    """For each broadcast with words and each ``topic``, its ``share`` there and the ``top_words`` that label it.
 
     A chat line is too short to have topics of its own, so a broadcast's whole chat is one document
     for latent Dirichlet allocation. Words found in more than ``max_spread`` of the broadcasts say
@@ -35,9 +35,8 @@ def broadcast_topics(
     """
     spark = chat.sparkSession
     messages = complete(chat, [*BROADCAST, "chat_text", "chat_id"]).distinct()
-    counts = materialize(
-        messages.select(*BROADCAST, F.explode(words(F.lower("chat_text"))).alias("word")).groupBy(*BROADCAST, "word").count()
-    )
+    spoken = messages.select(*BROADCAST, F.explode(words(F.lower("chat_text"))).alias("word"))
+    counts = materialize(spoken.groupBy(*BROADCAST, "word").count())
     broadcast_count = counts.select(*BROADCAST).distinct().count()
     spread = counts.groupBy("word").agg(F.count("*").alias("spread"))
     telling = spread.where(F.col("spread") <= max(max_spread * broadcast_count, 1))
@@ -59,13 +58,19 @@ def broadcast_topics(
 
     described = model.describeTopics(label_words).orderBy("topic").collect()
     labels = F.lit([[vocabulary[term] for term in topic.termIndices] for topic in described])
-    mixes = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    return model.transform(documents).select(*BROADCAST, mixes).withColumn("top_words", labels[F.col("topic")])
+    mixed = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+    # The model gives all zeros to a broadcast without any word of the vocabulary.
+    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / topics), topics))
+    shares = mixed.select(*BROADCAST, F.posexplode(mix).alias("topic", "share"))
+    return shares.withColumn("top_words", labels[F.col("topic")])
 
 
 def _sparse_vector(entries: Column, size: int) -> Column:
     """A sparse ML vector from sorted ``(term, weight)`` entries. JSON is the one way there that needs no UDF."""
     stored = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), entries["term"].alias("indices"), entries["weight"].alias("values")
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["term"].alias("indices"),
+        entries["weight"].alias("values"),
     )
     return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]

@@ -29,7 +29,8 @@ def within_one_edit(wanted: DataFrame, known: DataFrame) -> DataFrame:
     replaced = F.when(deletable, F.xxhash64(place, shortened))
     deleted = F.when(deletable, F.xxhash64(F.lit(_WHOLE), shortened))
     inserted = F.xxhash64(place, text)
-    matches = keyed(wanted, "wanted", whole, replaced, deleted, inserted).join(keyed(known, "known", whole, replaced), "key")
+    probes = keyed(wanted, "wanted", whole, replaced, deleted, inserted)
+    matches = probes.join(keyed(known, "known", whole, replaced), "key")
     # The bounded distance is -1 beyond its bound, which also weeds out hash collisions.
     measured = matches.select("wanted", "known").distinct().withColumn("distance", F.levenshtein("wanted", "known", 1))
     return measured.where(F.col("distance") >= 0)

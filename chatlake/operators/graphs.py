@@ -1,16 +1,18 @@
-"""Iterative graph algorithms. Every step is written to scratch space, so a lost executor costs one step."""
+"""Iterative graph algorithms. Their state is written to scratch space as they go, so a lost executor costs little."""
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.operators.joins import lookup_join, measure
+from chatlake.operators.joins import lookup_join, materialize_measured
+from chatlake.session import broadcast_bytes
 from chatlake.sources.scratch import materialize
 
+_ITERATIONS_PER_WRITE = 7
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` on an edge ``(a, b)`` between different nodes a ``component`` label.
@@ -20,20 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of steps is logarithmic, and each works on a smaller graph (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    edges = materialize(_simple(edges))
-    merges = []
-    for step in count():
-        merge = materialize(_choose_representatives(edges, step))
-        size = measure(merge)
-        if not size:
-            break
-        merges.append((merge, size))
+    edges, edges_size = materialize_measured(_simple(edges))
+    # No table of labels has more rows than the edges have ends.
+    size, merges = 2 * edges_size, []
+    while not edges.isEmpty():
+        merge = materialize(_choose_representatives(edges, seed=len(merges)))
         edges = materialize(_simple(_relabel(_relabel(edges, "a", merge, size), "b", merge, size)))
+        merges.append(merge)
 
-    labels, size = merge, 0
-    for merge, merge_size in reversed(merges):
-        labels, size = materialize(_relabel(merge, "component", labels, size)) if size else merge, merge_size
-    return labels
+    labels = merges.pop() if merges else edges.toDF("node", "component")
+    for merge in reversed(merges):
+        labels = materialize(_relabel(merge, "component", labels, size))
+    return labels.select("node", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -42,18 +42,20 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _choose_representatives(edges: DataFrame, step: int) -> DataFrame:
+def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("priority"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("priority"), F.col(node).alias("node"))
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("offer"))
+    offer = F.least(priority("a"), priority("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame, size: int) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     renaming = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
-    return lookup_join(rows, renaming, [name], "left", size).withColumn(name, F.coalesce("_label", name)).drop("_label")
+    labelled = lookup_join(rows, renaming, [name], "left", at_most=size)
+    return labelled.withColumn(name, F.coalesce("_label", name)).drop("_label")
 
 
 def hop_distances(memberships: DataFrame, source_group: str) -> DataFrame:
@@ -61,48 +63,64 @@ def hop_distances(memberships: DataFrame, source_group: str) -> DataFrame:
 
     Returns each reachable ``member``, its ``hops`` from the members of ``source_group``, and the
     smallest group ``via`` which it is reached at that distance. Groups are crossed as nodes of
-    their own and never expanded into pairs.
+    their own and never expanded into pairs. While the frontier is small, a hop only scans the
+    memberships and does not shuffle them.
     """
-    memberships = materialize(memberships.select("member", "group").distinct())
-    frontier = memberships.where(F.col("group") == source_group).select(
-        "member", F.lit(0).alias("hops"), F.col("group").alias("via")
-    )
-    levels = [frontier]
-    while size := measure(frontier):
-        groups = lookup_join(memberships, frontier.select("member"), ["member"], "semi", size).select("group")
-        reached = lookup_join(memberships, groups.distinct(), ["group"], "semi")
-        reached = reached.select("member", F.lit(len(levels)).alias("hops"), F.col("group").alias("via"))
+
+    def at_distance(rows: DataFrame, hops: int) -> DataFrame:
+        return rows.select("member", F.lit(hops).alias("hops"), F.col("group").alias("via"))
+
+    memberships, size = materialize_measured(memberships.select("member", "group").distinct())
+    levels = [at_distance(memberships.where(F.col("group") == source_group), 0)]
+    while not levels[-1].isEmpty():
+        groups = lookup_join(memberships, levels[-1], ["member"], "semi", at_most=size)
+        reached = lookup_join(memberships, groups, ["group"], "semi", at_most=size)
         # A neighbour of the frontier that is not new lies in one of the last two levels.
-        seen = reduce(DataFrame.unionByName, levels[-2:], reached)
+        seen = reduce(DataFrame.unionByName, levels[-2:], at_distance(reached, len(levels)))
         nearest = seen.groupBy("member").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
-        frontier = materialize(nearest.where(F.col("hops") == len(levels)))
-        levels.append(frontier)
+        levels.append(materialize(nearest.where(F.col("hops") == len(levels))))
     return reduce(DataFrame.unionByName, levels)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, over edges ``(source, target, weight)``.
 
-    A node without outgoing edges sends its score equally to all nodes.
+    Scores start out equal. A node without outgoing edges sends its score equally to all nodes.
+    Scores that are small enough to broadcast are only written after every few iterations.
+    """
+    nodes, size = materialize_measured(nodes.select(F.array("node").alias("node"), F.lit(0.0).alias("score")))
+    edges = edges.select(F.array("source").alias("node"), F.array("target").alias("target"), "weight")
+    shares = materialize(_shares_with_hub(nodes.drop("score"), materialize(edges), damping, size))
+    per_write = _ITERATIONS_PER_WRITE if size <= broadcast_bytes(nodes.sparkSession) else 1
+
+    # With the whole score in the hub, its shares are the equal start.
+    scores = shares.where(F.size("node") == 0).select("target", "share").toDF("node", "score")
+    for iteration in range(1, iterations + 1):
+        sent = lookup_join(shares, scores, ["node"], at_most=size)
+        scores = sent.groupBy("target").agg(F.sum(F.col("score") * F.col("share"))).toDF("node", "score")
+        if iteration % per_write == 0:
+            scores = materialize(scores)
+    return scores.select(F.explode("node").alias("node"), "score")
+
+
+def _shares_with_hub(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
+    """The ``share`` of its score that each ``node`` sends to each ``target``. Both are arrays of one id.
+
+    What is spread evenly passes through a hub, the empty array, so an iteration is one join and
+    one sum. The hub has to hand out its score in the same iteration in which the nodes give it up.
+    It is therefore filled ahead: whoever sends to a node also sends the hub what that node will give up.
     """
-    nodes = materialize(nodes.select("node"))
-    node_count, size = nodes.count(), measure(nodes.withColumn("score", F.lit(0.0)))
-    scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
-    if not node_count:
-        return scores
-
-    edges = materialize(edges)
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup_join(edges, totals, ["source"], size=size).select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("total")).alias("share")
+    totals = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total")))
+    along_edges = lookup_join(edges, totals, ["node"], at_most=size).select(
+        "node", "target", (F.col("weight") / F.col("total") * damping).alias("share")
+    )
+    from_hub = nodes.toDF("target").withColumns({"node": F.array(), "share": F.lit(1 / max(nodes.count(), 1))})
+    to_nodes = along_edges.unionByName(from_hub)
+
+    given_up = F.when(F.isnull("total"), 1.0).otherwise(1 - damping)
+    to_hub = (
+        lookup_join(to_nodes, totals.toDF("target", "total"), ["target"], "left", at_most=size)
+        .groupBy("node")
+        .agg(F.array().alias("target"), F.sum(F.col("share") * given_up).alias("share"))
     )
-    # An empty share to itself keeps a node that nothing points to in every iteration.
-    shares = materialize(shares.unionByName(nodes.withColumns({"target": F.col("node"), "share": F.lit(0.0)})))
-    for _ in range(iterations):
-        sent = lookup_join(shares, scores, ["node"], size=size)
-        received = materialize(sent.groupBy("target").agg(F.sum(F.col("score") * F.col("share")).alias("amount")))
-        # Scores add up to 1, so whatever did not travel along an edge is spread evenly.
-        remainder = 1 - damping * received.agg(F.sum("amount")).first()[0]
-        score = F.col("amount") * damping + remainder / node_count
-        scores = received.select(F.col("target").alias("node"), score.alias("score"))
-    return scores
+    return to_nodes.unionByName(to_hub)

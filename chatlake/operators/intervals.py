@@ -8,19 +8,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.functions.columns import descending, present
-from chatlake.operators.joins import lookup_join, row_bytes
-from chatlake.operators.ordered import ordered_groups, running_max, running_min
+from chatlake.functions.columns import present
+from chatlake.functions.times import elapsed
+from chatlake.operators.joins import lookup_join, total_bytes
+from chatlake.operators.ordered import ordered_groups, running_max
 from chatlake.sources.scratch import materialize
 
-# Up to this many intervals under a key, trying each one is cheaper than indexing them.
+# Up to this many intervals under a key, trying each one is cheaper than filing them by time.
 FEW_INTERVALS = 32
 
 
-class _Profile(NamedTuple):
+class Crowding(NamedTuple):
+    """The number of intervals under the fullest key, and the measured size of all."""
+
     most_per_key: int
     size: int
-    bin_levels: list[int]
 
 
 def interval_join(
@@ -28,154 +30,58 @@ def interval_join(
 ) -> DataFrame:
     """Pair each point with the intervals of its key for which ``start <= at <= end``.
 
-    If some key has many intervals, each interval is filed under a few time bins of about its own
-    length, and a point looks only into its own bin of each width. The work then follows the size
+    If some key has many intervals, each interval is filed under a few time blocks of about its own
+    length, and a point looks only into its own block of each width. The work then follows the size
     of the result, for intervals of a millisecond and of fifty years alike.
     """
     intervals = intervals.where(present(*keys) & (F.col(start) <= F.col(end)))
     inside = F.col(at).between(F.col(start), F.col(end))
-    profile = _profile(intervals, keys, start, end)
-    if profile.most_per_key <= FEW_INTERVALS:
-        return lookup_join(points, intervals, keys, size=profile.size).where(inside)
+    most_per_key, size = crowding(intervals, keys)
+    if most_per_key <= FEW_INTERVALS:
+        return lookup_join(points, intervals, keys, at_most=size).where(inside)
 
-    level = F.col("_level")
-    filed = intervals.withColumn("_level", _bin_level(start, end))
-    filed = filed.withColumn("_bin", F.explode(F.sequence(_block(start, level), _block(end, level))))
-    probes = lookup_join(points, intervals.select(*keys).distinct(), keys, "semi")
-    probes = probes.withColumn("_level", F.explode(F.lit(profile.bin_levels))).withColumn("_bin", _block(at, level))
-    return lookup_join(probes, filed, [*keys, "_level", "_bin"]).where(inside).drop("_level", "_bin")
+    # With every fourth level in use, blocks are from a quarter of the interval's length to four times that.
+    fitting_level = F.least(length_bits(start, end) + 1, F.lit(60)).bitwiseAND(~3)
+    filed = intervals.withColumn("_level", fitting_level)
+    filed = filed.withColumn("_block", F.explode(F.sequence(block_of(start), block_of(end))))
+    points = lookup_join(points, intervals, keys, "semi", at_most=size)
+    return join_blocks(points, filed, keys, at).where(inside)
 
 
 def merge_overlapping(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Unite the intervals of a key that share a moment, so that no moment lies in two of them."""
     valid = intervals.where(F.col(start) <= F.col(end)).select(*keys, start, end)
-    opens = ~F.coalesce(F.col(start) <= F.col("_before._reach"), F.lit(False))
+    opens = F.isnull("_reach") | (F.col(start) > F.col("_reach"))
     return (
         ordered_groups(valid, keys, [start, end], drop_copies=True)
-        .running(_reach=running_max(end))
-        .previous("_before", "_reach")
-        .running(_opened=running_max(F.when(opens, F.col(start))))
+        .add(_reach=running_max(end, including_own=False))
+        .add(_opened=running_max(F.when(opens, F.col(start))))
         .rows()
         .groupBy(*keys, F.col("_opened").alias(start))
         .agg(F.max(end).alias(end))
     )
 
 
-def nearest_interval(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: str, end: str, label: str
-) -> DataFrame:
-    """Add to each point the ``label`` of its key's nearest interval, and the ``distance`` to it.
-
-    The distance is the greatest of ``start - at``, ``at - end`` and 0. Ties go to the later start,
-    then to the smaller label. Both columns are null if the key has no interval.
-    """
-    intervals = intervals.where(present(*keys, start, end, label))
-    interval = F.struct(F.col(start).alias("start"), F.col(end).alias("end"), F.col(label).alias("label"))
-    profile = _profile(intervals.select(*keys, start, end, label), keys, start, end)
-    intervals = intervals.select(*keys, interval.alias("_interval"))
-
-    if profile.most_per_key <= FEW_INTERVALS:
-        points = points.withColumn("_indexed", F.lit(None))
-    else:
-        crowded = intervals.groupBy(*keys).count().where(F.col("count") > FEW_INTERVALS).select(*keys)
-        moments = lookup_join(points.select(*keys, at), crowded, keys, "semi").distinct()
-        indexed = _nearest_by_index(moments, lookup_join(intervals, crowded, keys, "semi").distinct(), keys, at)
-        points = lookup_join(points, indexed, [*keys, at], "left")
-        intervals = lookup_join(intervals, crowded, keys, "anti")
-
-    few = intervals.groupBy(*keys).agg(F.collect_list("_interval").alias("_few"))
-    best = F.coalesce(F.array_min(F.transform("_few", lambda one: _closeness(one, at))), F.col("_indexed"))
-    return (
-        lookup_join(points, few, keys, "left", size=profile.size)
-        .withColumn("_best", best)
-        .withColumns({label: F.col("_best.label"), "distance": F.col("_best.distance")})
-        .drop("_few", "_indexed", "_best")
-    )
-
-
-def _nearest_by_index(moments: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """The best :func:`_closeness` of each moment, from a logarithmic number of candidates."""
-    moments, intervals = materialize(moments), materialize(intervals)
-    candidates = _beside(moments, intervals, keys, at).unionByName(_around(moments, intervals, keys, at))
-    best = F.min(_closeness(F.col("_interval"), at)).alias("_indexed")
-    return materialize(candidates.groupBy(*keys, at).agg(best))
-
-
-def _beside(moments: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """Of the intervals centred before a moment the one that ends last, and of the rest the one that starts first."""
-    interval = F.col("_interval")
-    start, end, label = interval["start"], interval["end"], interval["label"]
-    # Rounding the centre down and sorting moments first keeps a half-way centre on the right side.
-    centre = start.bitwiseAND(end) + F.shiftright(start.bitwiseXOR(end), 1)
-    timeline = moments.unionByName(intervals.withColumn(at, centre), allowMissingColumns=True)
-
-    def preferred(*rank: Column) -> Column:
-        return F.when(interval.isNotNull(), F.struct(*rank, label, interval))
-
-    sides = (
-        ordered_groups(timeline, keys, [at, "_interval"])
-        .running(_left=running_min(preferred(descending(end), descending(start))))
-        .running(backwards=True, _right=running_min(preferred(start)))
-        .rows()
-        .where(interval.isNull())
-    )
-    both = F.array_compact(F.array("_left._interval", "_right._interval"))
-    return sides.select(*keys, at, F.explode(both).alias("_interval"))
-
-
-def _around(moments: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """Candidates among the intervals that hold a moment, as in a segment tree.
-
-    An interval is covered by its first and last whole block of each size 2^level. Each block keeps
-    only its best interval, and a moment lies in one block of each size.
-    """
-    interval, level = F.col("_interval"), F.col("_level")
-    start, end = interval["start"], interval["end"]
-    top_level = _length_bits(start, end)
-    first = _block(start, level) + (_block_start(start, level) != start).cast("int")
-    last = _block(end, level) - (_block_start(F.bitwise_not(end), level) != F.bitwise_not(end)).cast("int")
-    blocks = materialize(
-        intervals.withColumn("_level", F.explode(F.sequence(F.lit(0), top_level)))
-        .where(first <= last)
-        .withColumn("_block", F.explode(F.array(first, last)))
-        .groupBy(*keys, "_level", "_block")
-        .agg(F.min_by(interval, F.struct(descending(start), interval["label"])).alias("_interval"))
-    )
-    levels = blocks.agg(F.collect_set(level)).first()[0]
-    probes = moments.withColumn("_level", F.explode(F.lit(levels or [0]))).withColumn("_block", _block(at, level))
-    return lookup_join(probes, blocks, [*keys, "_level", "_block"]).select(*keys, at, "_interval")
-
-
-def _closeness(interval: Column, at: str) -> Column:
-    """A struct that is least for the interval to choose."""
-    distance = F.greatest(interval["start"] - F.col(at), F.col(at) - interval["end"], F.lit(0))
-    return F.struct(
-        distance.alias("distance"), descending(interval["start"]).alias("age"), interval["label"].alias("label")
-    )
-
-
-def _profile(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> _Profile:
-    level_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _bin_level(start, end))
-    per_key = intervals.groupBy(*keys).agg(
-        F.count("*").alias("_count"), F.sum(row_bytes(intervals)).alias("_size"), F.bit_or(level_bit).alias("_levels")
-    )
-    most, size, bits = (value or 0 for value in per_key.agg(F.max("_count"), F.sum("_size"), F.bit_or("_levels")).first())
-    return _Profile(most, size, [level for level in range(63) if bits >> level & 1])
-
-
-def _bin_level(start: str, end: str) -> Column:
-    """Bins are 2^level wide, from a quarter of the interval's length to four times that."""
-    return F.least(_length_bits(F.col(start), F.col(end)) + 1, F.lit(60)).bitwiseAND(~3)
+def crowding(intervals: DataFrame, keys: Sequence[str]) -> Crowding:
+    """Measure a table of intervals."""
+    per_key = intervals.groupBy(*keys).agg(F.count("*").alias("_count"), total_bytes(intervals).alias("_size"))
+    most, size = per_key.agg(F.max("_count"), F.sum("_size")).first()
+    return Crowding(most or 0, size or 0)
 
 
-def _length_bits(start: Column, end: Column) -> Column:
-    """The number of binary digits in an interval's length, at most 63."""
-    return F.least(F.length(F.bin(F.try_subtract(end, start))), F.lit(63))
+def join_blocks(points: DataFrame, filed: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """Pair each point with the rows filed under a ``_level`` and a ``_block`` that holds it."""
+    filed = materialize(filed)
+    (levels,) = filed.agg(F.collect_set("_level")).first()
+    probes = points.withColumn("_level", F.explode(F.lit(sorted(levels) or [0]))).withColumn("_block", block_of(at))
+    return lookup_join(probes, filed, [*keys, "_level", "_block"]).drop("_level", "_block")
 
 
-def _block(value: Column | str, level: Column) -> Column:
-    return F.call_function("shiftright", value, level)
+def block_of(time: Column | str) -> Column:
+    """The number of the block that holds the time, where blocks are 2 to the power of the column ``_level`` long."""
+    return F.call_function("shiftright", time, "_level")
 
 
-def _block_start(value: Column, level: Column) -> Column:
-    return F.call_function("shiftleft", _block(value, level), level)
+def length_bits(start: Column | str, end: Column | str) -> Column:
+    """The number of binary digits in an interval's length."""
+    return F.length(F.bin(elapsed(start, end)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from math import isqrt
 
@@ -11,50 +10,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from chatlake.session import broadcast_bytes, shuffle_partitions, task_rows
+from chatlake.sources.scratch import materialize
+
+# A key outside the hottest 4096 has at most 1/4096 of the rows, which adaptive execution evens out.
+MAX_HOT_KEYS = 4096
 
-# A key outside the hottest 1024 has under 0.1% of the rows, which adaptive execution evens out.
-_MAX_HOT_KEYS = 1024
 _SAMPLES_PER_TASK = 32
+_SALTS_PER_TASK = 4
 _ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 12
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """About how much memory each row takes in a broadcast."""
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: about how much memory the rows take in a broadcast; 0 only if there are none."""
 
-    def field_bytes(field: StructField) -> Column | int:
+    def content_bytes(field: StructField) -> Column:
         if isinstance(field.dataType, StringType | BinaryType):
-            return F.zeroifnull(F.octet_length(field.name)) + 12
+            return F.zeroifnull(F.octet_length(field.name))
         if isinstance(field.dataType, AtomicType):
-            return 8
-        return F.zeroifnull(F.octet_length(F.to_json(field.name))) + 32
+            return F.lit(0)
+        return F.zeroifnull(F.octet_length(F.to_json(field.name)))
 
-    return sum(map(field_bytes, rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema)).cast("bigint")
+    return F.coalesce(F.sum(sum(map(content_bytes, rows.schema), fixed)), F.lit(0))
 
 
 def measure(rows: DataFrame) -> int:
-    """The summed :func:`row_bytes`; 0 only if there are no rows."""
-    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+    """The rows' :func:`total_bytes`."""
+    return rows.agg(total_bytes(rows)).first()[0]
+
+
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, materialized, and their :func:`total_bytes`."""
+    stored = materialize(rows)
+    return stored, measure(stored)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join on the columns ``keys``.
 
-    The lookup table is measured first, unless its ``size`` is known. If it is small it is
-    broadcast, and ``rows`` is not shuffled at all. Otherwise the hot keys of ``rows`` are salted,
-    and their partners copied to each salt.
+    The lookup table is measured first, unless it is known to take ``at_most`` so many bytes that it
+    must be small. If it is small it is broadcast, and ``rows`` is not shuffled at all. Otherwise the
+    hot keys of ``rows`` are salted, and their partners copied to each salt.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if (measure(lookup) if size is None else size) <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = _salt_counts(rows, keys)
-    if salts is None:
-        return rows.join(lookup, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    keys, only_filters, limit = list(keys), how in ("semi", "anti"), broadcast_bytes(rows.sparkSession)
+    if only_filters:
+        lookup = lookup.select(*keys)
+    if (at_most is not None and at_most <= limit) or measure(lookup) <= limit:
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    if only_filters:
+        lookup = lookup.distinct()
+    hot, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
+    # A salt taken from the row's content is the same when a lost task is run again.
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def tile_rows(spark: SparkSession) -> int:
@@ -72,17 +87,11 @@ def tiled_join(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFr
     return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), list(tile))
 
 
-def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The number of tasks that each key deserves, judging by a sample; None if one always does."""
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more rows than one task should get, judging by a sample, and the ``_salts`` that each deserves."""
     spark = rows.sparkSession
     per_task = min(_SAMPLES_PER_TASK, task_rows(spark))
-    # Hashing the text makes the two sides agree even where one has int keys and the other bigint.
-    key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
-    sampled = rows.select(*keys).sample(per_task / task_rows(spark), seed=0).groupBy(key).count()
-    hottest = sampled.where(F.col("count") >= 2 * per_task).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    keys_by_salts = defaultdict(list)
-    for hashed, count in hottest:
-        keys_by_salts[min(2 ** (count // per_task).bit_length(), 4 * shuffle_partitions(spark))].append(hashed)
-    if not keys_by_salts:
-        return None
-    return F.coalesce(*(F.when(key.isin(hashes), salts) for salts, hashes in keys_by_salts.items()), F.lit(1))
+    sampled = rows.select(*keys).sample(per_task / task_rows(spark), seed=0).groupBy(*keys).count()
+    hottest = sampled.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    tasks = F.least(F.col("count") / per_task, F.lit(shuffle_partitions(spark)))
+    return materialize(hottest.select(*keys, (tasks * _SALTS_PER_TASK).cast("int").alias("_salts")))

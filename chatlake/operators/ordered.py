@@ -1,11 +1,13 @@
-"""Window operations over ordered groups of any size.
+"""Windows over ordered groups of any size.
 
-A plain window gives each group to one task. Here a sample of fixed size finds the groups that are
-too large for that, and cuts them into consecutive segments. Windows run per segment, and what a
-segment needs to know about the ones before it travels as one summary row each. The data is
-shuffled once, and without a hot group the plan is the plain window.
+A plain window gives each group to one task. Here a sample of bounded size finds the groups that are
+too large for that, and cuts them into consecutive segments. The window runs per segment, and what a
+segment needs to know about the others travels as one summary row each. The data is shuffled once,
+and without a hot group the plan is the plain window::
 
-The cuts are constants in the plan. They decide where work runs, never what it returns, and a
+    ordered_groups(chat, ["user_id"], ["chat_now", "chat_id"]).add(before=previous("bj_id")).rows()
+
+The cuts are stored before they are used. They decide where work runs, never what it returns, and a
 recomputed task sends every row to the same place again.
 """
 
@@ -17,51 +19,90 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from chatlake.functions.columns import all_of, column, once
+from chatlake.functions.columns import column
 from chatlake.functions.times import floor_div
 from chatlake.session import shuffle_partitions, task_rows
+from chatlake.sources.scratch import materialize
 
-# Bounds the cuts in the plan and the summary rows that are broadcast, whatever the size of the data.
+# Bounds the cuts and the summary rows that are broadcast, whatever the size of the data.
 MAX_SEGMENTS = 16384
 
 _SEGMENTS_PER_TASK = 8
-_SAMPLES_PER_SEGMENT = 32
+_SAMPLES_PER_SEGMENT = 16
+_HOT = "_hot"
 _SEGMENT = "_segment"
-_CARRY = "_carry"
 
 
-class Running(NamedTuple):
-    """An aggregate over a row and the rows before it."""
+class Step(NamedTuple):
+    """A window column, stated so that it can be put together from segments.
+
+    ``own`` computes it within a segment, and ``summary`` aggregates a whole segment, given the order
+    of its rows. ``inherited`` takes what a segment needs from a window over its group's summaries,
+    and ``combine`` makes the result from the own and the inherited value.
+    """
 
-    value: Column
-    aggregate: Callable[[Column], Column]
+    own: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    inherited: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
-    ignores_copies: bool
+    backwards: bool = False
+    counts_copies: bool = False
+
+
+def running_sum(value: Column | str, backwards: bool = False) -> Step:
+    """The sum over the row and all before it, or all after it if ``backwards``; 0 without a value."""
+    step = _running(column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), backwards)
+    return step._replace(counts_copies=True)
+
+
+def running_min(value: Column | str, backwards: bool = False) -> Step:
+    """The least value in the row and all before it, or all after it if ``backwards``."""
+    return _running(column(value), F.min, F.least, backwards)
+
+
+def running_max(value: Column | str, including_own: bool = True) -> Step:
+    """The greatest value in the rows before and, unless told otherwise, the row itself."""
+    return _running(column(value), F.max, F.greatest, last_row=0 if including_own else -1)
 
 
-def running_sum(value: Column | str) -> Running:
-    """The sum so far; 0 before the first value."""
-    return Running(column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), False)
+def position() -> Step:
+    """The row's gapless position in its group, from 0."""
+    counted = running_sum(F.lit(1))
+    return counted._replace(combine=lambda own, inherited: counted.combine(own, inherited) - 1)
 
 
-def running_max(value: Column | str) -> Running:
-    """The greatest value so far, ignoring nulls."""
-    return Running(column(value), F.max, F.greatest, True)
+def previous(*columns: str) -> Step:
+    """A struct of the preceding row's columns; null for a group's first row."""
+    return _neighbour(F.struct(*columns), F.lag, F.max_by)
 
 
-def running_min(value: Column | str) -> Running:
-    """The least value so far, ignoring nulls."""
-    return Running(column(value), F.min, F.least, True)
+def following(*columns: str) -> Step:
+    """A struct of the next row's columns; null for a group's last row."""
+    return _neighbour(F.struct(*columns), F.lead, F.min_by)
+
+
+def _running(value: Column, aggregate: Callable, combine: Callable, backwards: bool = False, last_row: int = 0) -> Step:
+    return Step(
+        own=lambda rows: aggregate(value).over(rows.rowsBetween(Window.unboundedPreceding, last_row)),
+        summary=lambda _: aggregate(value),
+        inherited=lambda summary, others: aggregate(summary).over(others.rowsBetween(Window.unboundedPreceding, -1)),
+        combine=combine,
+        backwards=backwards,
+    )
+
+
+def _neighbour(value: Column, shift: Callable, outermost: Callable) -> Step:
+    return Step(
+        own=lambda rows: shift(value).over(rows),
+        summary=lambda order: outermost(value, order),
+        inherited=lambda summary, others: shift(summary).over(others),
+        combine=F.coalesce,
+    )
 
 
 def ordered_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    drop_copies: bool = False,
-    segment_rows: int | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False
 ) -> OrderedGroups:
     """Group rows by ``keys`` and order each group by ``order``, ascending with nulls first.
 
@@ -70,54 +111,50 @@ def ordered_groups(
     copies of one row that they have to go before it. The rows are read more than once, so
     materialize them if they are costly.
     """
-    spark = rows.sparkSession
     groups = OrderedGroups(rows, tuple(keys), tuple(order), segmented=False, has_copies=drop_copies)
     total = rows.count()
-    most = min(_SEGMENTS_PER_TASK * shuffle_partitions(spark), MAX_SEGMENTS)
-    segments = min(total // (segment_rows or task_rows(spark)), most)
-    if segments < 2:
+    if total <= task_rows(rows.sparkSession):
         return groups
-
-    positions = rows.select(*keys, *order)
-    stride = min(_SAMPLES_PER_SEGMENT, total // segments)
-    sample = positions.sample(stride * segments / total, seed=0)
-    chosen = sample.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    cuts = F.collect_set(F.struct(*keys, *order))
-    found = chosen.where(F.col("_place") % stride == 0).agg(F.count("*"), F.size(cuts), F.to_json(cuts))
-    chosen_count, cut_count, cuts_json = found.first()
-    if not cut_count:
+    cuts = materialize(_choose_cuts(rows, keys, order, total))
+    repeats = F.array_distinct("_cuts") != F.col("_cuts")
+    most_cuts, hot_copies = cuts.agg(F.max(F.size("_cuts")), F.bool_or(repeats)).first()
+    if not most_cuts:
         return groups
-    if drop_copies and chosen_count > cut_count:
+    if drop_copies and hot_copies:
         rows, drop_copies = rows.distinct(), False
-    constant = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(positions.schema.toNullable())))
-    rows = _with_segment(rows, keys, order, constant, cut_count)
+    rows = _number_segments(rows.join(F.broadcast(cuts), list(keys), "left"), order, most_cuts)
     return replace(groups, frame=rows, segmented=True, has_copies=drop_copies)
 
 
-def _with_segment(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, count: int) -> DataFrame:
-    """Number the segments of the groups that have cuts, in order; other groups get null.
-
-    A binary search, unrolled so that it stays in generated code, counts the cuts up to each row.
-    The last segment of one group and the first of the next lie between the same two cuts, and are
-    told apart as even and odd.
-    """
-    rows = rows.withColumns({"_position": F.struct(*keys, *order), "_passed": F.lit(0)})
-    passed = F.col("_passed")
-    for bit in reversed(range(count.bit_length())):
-        reached = F.get(cuts, passed + (2**bit - 1)) <= F.col("_position")
-        rows = rows.withColumn("_passed", F.when(reached, passed + 2**bit).otherwise(passed))
-
-    def cuts_own_group(index: Column) -> Column:
-        cut = F.get(cuts, index)
-        return cut.isNotNull() & all_of(cut[key].eqNullSafe(F.col(key)) for key in keys)
-
-    segment = F.when(cuts_own_group(passed), passed * 2 + 1).when(cuts_own_group(passed - 1), passed * 2)
-    return rows.withColumn(_SEGMENT, once(segment)).drop("_position", "_passed")
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> DataFrame:
+    """For each group of more than about one segment, the sorted places ``_cuts`` at which a new segment starts."""
+    spark = rows.sparkSession
+    tasks = min(total / task_rows(spark), shuffle_partitions(spark))
+    segments = min(int(tasks * _SEGMENTS_PER_TASK), MAX_SEGMENTS, total)
+    stride = min(_SAMPLES_PER_SEGMENT, total // segments)
+    return (
+        rows.select(*keys, *order)
+        .sample(stride * segments / total, seed=0)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_place") % stride == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    )
+
+
+def _number_segments(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Count the ``_cuts`` up to each row by a binary search, unrolled so that it stays in generated code."""
+    rows = rows.withColumns({_HOT: F.isnotnull("_cuts"), _SEGMENT: F.lit(0)})
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col(_SEGMENT) + 2**bit
+        reached = F.get("_cuts", further - 1) <= F.struct(*order)
+        rows = rows.withColumn(_SEGMENT, F.when(reached, further).otherwise(F.col(_SEGMENT)))
+    return rows.drop("_cuts")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows prepared by :func:`ordered_groups`. Steps can be chained and share one shuffle."""
+    """Rows prepared by :func:`ordered_groups`."""
 
     frame: DataFrame
     keys: tuple[str, ...]
@@ -125,34 +162,20 @@ class OrderedGroups:
     segmented: bool
     has_copies: bool
 
+    def add(self, **steps: Step) -> OrderedGroups:
+        """Add a column for each step. Each call reads the hot groups once more, so give independent steps together."""
+        windows = {name: step.own(self._window(step.backwards)) for name, step in steps.items()}
+        rows = self._distinct().withColumns(windows)
+        if self.segmented:
+            rows = rows.join(F.broadcast(self._inheritance(steps)), list(self._partition), "left")
+        else:
+            rows = rows.withColumn("_inherited", F.struct(*(F.lit(None).alias(name) for name in steps)))
+        combined = {name: step.combine(F.col(name), F.col("_inherited")[name]) for name, step in steps.items()}
+        return replace(self, frame=rows.withColumns(combined).drop("_inherited"), has_copies=False)
+
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._distinct().drop(_SEGMENT)
-
-    def running(self, backwards: bool = False, **columns: Running) -> OrderedGroups:
-        """Add aggregates over each row and all before it, or all after it if ``backwards``."""
-        so_far = self._window(backwards).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        earlier = self._segment_window(backwards).rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._with_carry(
-            local={name: step.aggregate(step.value).over(so_far) for name, step in columns.items()},
-            summary={name: step.aggregate(step.value) for name, step in columns.items()},
-            carry={name: step.aggregate(F.col(name)).over(earlier) for name, step in columns.items()},
-            ignores_copies=all(step.ignores_copies for step in columns.values()),
-        )
-        return self._next(rows, {name: step.combine(F.col(name), F.col(_CARRY)[name]) for name, step in columns.items()})
-
-    def previous(self, name: str, *columns: str) -> OrderedGroups:
-        """Add a struct of the preceding row's columns; null for a group's first row."""
-        return self._neighbour(name, columns, backwards=False)
-
-    def following(self, name: str, *columns: str) -> OrderedGroups:
-        """Add a struct of the next row's columns; null for a group's last row."""
-        return self._neighbour(name, columns, backwards=True)
-
-    def positions(self, name: str) -> OrderedGroups:
-        """Add each row's gapless position in its group, from 0."""
-        counted = self.running(**{name: running_sum(F.lit(1))})
-        return replace(counted, frame=counted.frame.withColumn(name, F.col(name) - 1))
+        return self._distinct().drop(_HOT, _SEGMENT)
 
     def lists(self, **columns: str) -> DataFrame:
         """One row per group: its keys and, for each named column, its values in order.
@@ -163,26 +186,26 @@ class OrderedGroups:
         rows = self._distinct()
         if not self.segmented:
             return self._collect(rows, self.keys, columns)
-        whole = self._collect(rows.where(F.col(_SEGMENT).isNull()), self._partition, columns)
-        parts = self._collect(rows.where(F.col(_SEGMENT).isNotNull()), self._partition, columns)
-        joined = parts.groupBy(*self.keys).agg(F.sort_array(F.collect_list(F.struct(_SEGMENT, *columns))).alias("_all"))
-        flat = joined.select(*self.keys, *(F.flatten(f"_all.{name}").alias(name) for name in columns))
-        return whole.drop(_SEGMENT).unionByName(flat)
+        whole = self._collect(rows.where(~F.col(_HOT)), self._partition, columns).drop(_HOT, _SEGMENT)
+        pieced = (
+            self._collect(rows.where(_HOT), self._partition, columns)
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list(F.struct(_SEGMENT, *columns))).alias("_parts"))
+            .select(*self.keys, *(F.flatten(f"_parts.{name}").alias(name) for name in columns))
+        )
+        return whole.unionByName(pieced)
 
     def pages(self, page: str, size: int, **columns: str) -> DataFrame:
         """Like :meth:`lists`, but cut into rows of at most ``size`` values, numbered from 0 in ``page``."""
-        paged = self.positions(page).rows().withColumn(page, floor_div(page, size))
+        paged = self.add(**{page: position()}).rows().withColumn(page, floor_div(page, size))
         return self._collect(paged, (*self.keys, page), columns)
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return (*self.keys, _SEGMENT) if self.segmented else self.keys
+        return (*self.keys, _HOT, _SEGMENT) if self.segmented else self.keys
 
     def _window(self, backwards: bool = False) -> WindowSpec:
-        return Window.partitionBy(*self._partition).orderBy(*map(F.desc if backwards else F.asc, self.order))
-
-    def _segment_window(self, backwards: bool) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(F.desc(_SEGMENT) if backwards else F.asc(_SEGMENT))
+        return _window(self._partition, self.order, backwards)
 
     def _distinct(self) -> DataFrame:
         if not self.has_copies:
@@ -190,37 +213,22 @@ class OrderedGroups:
         is_first = F.row_number().over(self._window()) == F.rank().over(self._window())
         return self.frame.withColumn("_first", is_first).where("_first").drop("_first")
 
-    def _neighbour(self, name: str, columns: Sequence[str], backwards: bool) -> OrderedGroups:
-        value = F.struct(*columns)
-        shift, outermost = (F.lead, F.min_by) if backwards else (F.lag, F.max_by)
-        rows = self._with_carry(
-            local={name: shift(value).over(self._window())},
-            summary={name: outermost(value, F.struct(*self.order))},
-            carry={name: F.lag(name).over(self._segment_window(backwards))},
-            ignores_copies=True,
+    def _inheritance(self, steps: Mapping[str, Step]) -> DataFrame:
+        """One row per segment of a hot group, with the struct ``_inherited`` of what it needs from the others."""
+        rows = self._distinct() if any(step.counts_copies for step in steps.values()) else self.frame
+        summaries = (step.summary(F.struct(*self.order)).alias(name) for name, step in steps.items())
+        inherited = (
+            step.inherited(F.col(name), _window(self.keys, [_SEGMENT], step.backwards)).alias(name)
+            for name, step in steps.items()
         )
-        return self._next(rows, {name: F.coalesce(name, F.col(_CARRY)[name])})
-
-    def _with_carry(
-        self,
-        local: Mapping[str, Column],
-        summary: Mapping[str, Column],
-        carry: Mapping[str, Column],
-        ignores_copies: bool,
-    ) -> DataFrame:
-        """Add the ``local`` columns, and a struct of what each segment inherits from the others."""
-        rows = self._distinct().withColumns(dict(local))
-        if not self.segmented:
-            return rows.withColumn(_CARRY, F.struct(*(F.lit(None).alias(name) for name in carry)))
-        hot = (self.frame if ignores_copies else self._distinct()).where(F.col(_SEGMENT).isNotNull())
-        summaries = hot.groupBy(*self._partition).agg(*(value.alias(name) for name, value in summary.items()))
-        inherited = F.struct(*(value.alias(name) for name, value in carry.items()))
-        return rows.join(F.broadcast(summaries.select(_SEGMENT, inherited.alias(_CARRY))), _SEGMENT, "left")
-
-    def _next(self, rows: DataFrame, finished: Mapping[str, Column]) -> OrderedGroups:
-        return replace(self, frame=rows.withColumns(dict(finished)).drop(_CARRY), has_copies=False)
+        segments = rows.where(_HOT).groupBy(*self._partition).agg(*summaries)
+        return segments.select(*self._partition, F.struct(*inherited).alias("_inherited"))
 
     def _collect(self, rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         item = F.struct(*dict.fromkeys([*self.order, *columns.values()]))
         collected = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("_items"))
         return collected.select(*keys, *(F.col(f"_items.{source}").alias(name) for name, source in columns.items()))
+
+
+def _window(keys: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*map(F.desc if backwards else F.asc, order))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.operators.joins import lookup_join, measure, tile_rows, tiled_join
+from chatlake.operators.joins import lookup_join, materialize_measured, tile_rows, tiled_join
 from chatlake.sources.scratch import materialize
 
 
@@ -19,20 +19,19 @@ def overlapping_sets(memberships: DataFrame) -> DataFrame:
     with two common members still meet through the less widespread of them. Of the members held
     back, only the less widespread one can be common, and one lookup settles that.
     """
-    memberships = materialize(memberships.select("set_id", "member").distinct())
+    memberships, size = materialize_measured(memberships.select("set_id", "member").distinct())
     spread = memberships.groupBy("member").agg(F.count("*").alias("spread"))
-    weighted = materialize(lookup_join(memberships, spread, ["member"]))
-    sets = materialize(
+    weighted = materialize(lookup_join(memberships, spread, ["member"], at_most=size))
+    sets, sets_size = materialize_measured(
         weighted.groupBy("set_id").agg(F.count("*").alias("size"), F.max(F.struct("spread", "member")).alias("held"))
     )
-    sets_size = measure(sets)
     shareable = weighted.where(F.col("spread") > 1)
-    offered = lookup_join(shareable, sets, ["set_id"], size=sets_size).where(F.col("member") != F.col("held.member"))
+    offered = lookup_join(shareable, sets, ["set_id"], at_most=sets_size).where("member != held.member")
 
     pairs = materialize(_meetings(offered.select("set_id", "member", "spread")).groupBy("set_a", "set_b").count())
     for side in "ab":
         described = sets.toDF(f"set_{side}", f"size_{side}", f"held_{side}")
-        pairs = lookup_join(pairs, described, [f"set_{side}"], size=sets_size)
+        pairs = lookup_join(pairs, described, [f"set_{side}"], at_most=sets_size)
     other_set = F.when(F.col("held_a") <= F.col("held_b"), F.col("set_b")).otherwise(F.col("set_a"))
     pairs = pairs.withColumns({"member": F.least("held_a", "held_b")["member"], "set_id": other_set})
     shared = F.col("count") + F.col("spread").isNotNull().cast("int")

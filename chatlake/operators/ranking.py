@@ -1,16 +1,18 @@
-"""Ranks and positions within groups."""
+"""Ranks and positions, within groups and over whole tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.operators.ordered import ordered_groups
+from chatlake.operators.ordered import ordered_groups, position
+from chatlake.sources.scratch import materialize
 
-# A whole table is one group, so it is worth spreading long before it would overload a task.
-_TABLE_SEGMENT_ROWS = 500
+# monotonically_increasing_id counts a partition's rows in its low bits, below the partition's number.
+_ROW_BITS = 33
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
@@ -23,14 +25,23 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return ranked.where(F.col(rank) <= k)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], position: str, drop_copies: bool = False) -> DataFrame:
-    """Add gapless positions from 0 over the whole table, without bringing it into one task."""
-    return ordered_groups(rows, [], order, drop_copies, _TABLE_SEGMENT_ROWS).positions(position).rows()
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add gapless positions from 0 over the whole table, without bringing it into one task.
+
+    Each range of the sorted table numbers its own rows and is stored. Only the ranges' row counts
+    are gathered, one per shuffle partition, to tell where each range starts.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    range_number = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(ranges.groupBy(range_number).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return ranges.withColumn(name, F.lit(list(starts))[range_number] + F.col(name) % 2**_ROW_BITS)
 
 
-def zip_by_position(keys: Sequence[str], position: str, *tables: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+def zip_by_position(keys: Sequence[str], name: str, *tables: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """Lay tables side by side within each key, as far as the shortest reaches. Each comes with its order."""
-    first, *others = (ordered_groups(rows, keys, order).positions(position).rows() for rows, order in tables)
+    first, *others = (ordered_groups(rows, keys, order).add(**{name: position()}).rows() for rows, order in tables)
     for other in others:
-        first = first.join(other, [*keys, position])
+        first = first.join(other, [*keys, name])
     return first

@@ -2,48 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.sources.scratch import materialize
 
+# A sketch that tracks n items misses or miscounts one by less than 6 / n of its input.
+_SKETCH_ERROR = 6
+_MERGING_TASKS = 256
+
 
 def frequent_items(items: DataFrame, share: float, error: float) -> DataFrame:
-    """The strings of a one-column table that make up at least ``share`` of it, as ``(item, count, total)``.
+    """The values of a one-column table that make up at least ``share`` of it, as ``(item, count, total)``.
 
-    No such item is missed, and none below ``share - error`` is reported. ``count`` falls short by
-    at most ``error * total``, and ``total`` is exact. Each task keeps a Misra-Gries summary of
-    ``1 / error`` counters, so the long tail is never shuffled (Agarwal et al., "Mergeable
-    summaries", 2012).
+    No such item is missed, and none below ``share - 2 * error`` is reported. ``count`` is off by at
+    most ``error * total``, and ``total`` is exact. Each task keeps a frequent-items sketch, so the
+    long tail is never shuffled, and the sketches are merged on many tasks.
     """
-    if not 0 < error < share:
-        raise ValueError("the error must be positive and smaller than the share")
-    counters = ceil(1 / error)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, counts, total = None, np.zeros(0, np.int64), 0
-        for batch in batches:
-            arrived = batch.column(0)
-            total += len(arrived)
-            encoded = (arrived if kept is None else pa.concat_arrays([kept, arrived])).dictionary_encode()
-            weights = np.concatenate([counts, np.ones(len(arrived), np.int64)])
-            counts = np.bincount(encoded.indices.to_numpy(), weights).astype(np.int64)
-            if len(counts) > counters:
-                counts -= np.partition(counts, -counters - 1)[-counters - 1]
-            kept, counts = encoded.dictionary.filter(counts > 0), counts[counts > 0]
-        if kept is not None:
-            # The null item carries the task's exact total.
-            with_total = pa.concat_arrays([kept, pa.nulls(1, kept.type)])
-            yield pa.record_batch([with_total, np.append(counts, total)], names=["item", "count"])
-
-    item = F.col("item")
-    summaries = items.toDF("item").where(item.isNotNull()).mapInArrow(summarize, "item string, count bigint")
-    merged = materialize(summaries.groupBy(item).agg(F.sum("count").alias("count")))
-    total = merged.where(item.isNull()).agg(F.sum("count")).first()[0] or 0
-    frequent = merged.where(item.isNotNull() & (F.col("count") >= (share - error) * total))
-    return frequent.withColumn("total", F.lit(total).cast("bigint"))
+    if not 0 < 2 * error < share:
+        raise ValueError("the error must be positive and less than half the share")
+    tracked = F.lit(ceil(_SKETCH_ERROR / error))
+    sketches = materialize(
+        items.toDF("item")
+        .where(F.isnotnull("item"))
+        .withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("merger")
+        .agg(F.call_function("approx_top_k", "item", tracked, tracked).alias("found"), F.count("*").alias("seen"))
+    )
+    (total,) = sketches.agg(F.sum("seen")).first()
+    return (
+        sketches.select(F.inline("found"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"), F.lit(total).cast("bigint").alias("total"))
+        .where(F.col("count") >= F.col("total") * (share - error))
+    )

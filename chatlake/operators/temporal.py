@@ -41,7 +41,7 @@ def as_of_join(
     values = [*right_order, *(name for name in right.columns if name not in (*keys, *right_order))]
     latest = running_max(F.when(F.col("_side") == 0, F.struct(*values)))
     timeline = _timeline(right, right_order, left, left_order)
-    joined = ordered_groups(timeline, keys, _TIMELINE_ORDER, drop_copies=True).running(_latest=latest).rows()
+    joined = ordered_groups(timeline, keys, _TIMELINE_ORDER, drop_copies=True).add(_latest=latest).rows()
     return joined.where(F.col("_side") == 1).select(*left.columns, "_latest.*")
 
 
@@ -54,10 +54,9 @@ def count_onwards(
     """
     is_right = F.col("_side") == 1
     timeline = _timeline(left, left_order, right.select(*keys, *right_order), right_order)
-    counted = ordered_groups(timeline, keys, _TIMELINE_ORDER, drop_copies=True).running(
-        backwards=True,
-        onward_count=running_sum(is_right.cast("int")),
-        onward_first=running_min(F.when(is_right, F.col("_at"))),
+    counted = ordered_groups(timeline, keys, _TIMELINE_ORDER, drop_copies=True).add(
+        onward_count=running_sum(is_right.cast("int"), backwards=True),
+        onward_first=running_min(F.when(is_right, F.col("_at")), backwards=True),
     )
     return counted.rows().where(~is_right).select(*left.columns, "onward_count", "onward_first")
 
@@ -74,8 +73,7 @@ def join_onwards(
     is_right = F.col("_side") == 1
     numbered = materialize(
         ordered_groups(_timeline(left, left_order, right, right_order), keys, _TIMELINE_ORDER)
-        .running(_lefts=running_sum((~is_right).cast("int")))
-        .running(backwards=True, _rights=running_sum(is_right.cast("int")))
+        .add(_lefts=running_sum((~is_right).cast("int")), _rights=running_sum(is_right.cast("int"), backwards=True))
         .rows()
     )
 
@@ -102,9 +100,9 @@ def sliding(
 ) -> DataFrame:
     """Add window columns that look at most ``before`` back and ``after`` ahead on the integer axis ``at``.
 
-    ``columns`` gets a window ordered along the axis and sets range frames on it. The axis is cut
-    into chunks, and rows near a border are lent to the next chunk. With one row per key and
-    ``at``, that bounds every window partition, however hot the key.
+    ``columns`` gets a window ordered along the axis and sets range frames on it; a column may build
+    on earlier ones. The axis is cut into chunks, and rows near a border are lent to the next chunk.
+    With one row per key and ``at``, that bounds every window partition, however hot the key.
     """
     length = 32 * (before + after + 1)
     place = F.pmod(F.col(at), F.lit(length))
@@ -112,8 +110,9 @@ def sliding(
     lent = rows.withColumn("_shift", F.explode(shifts)).withColumns(
         {"_chunk": floor_div(at, length) + F.col("_shift"), "_place": place - F.col("_shift") * length}
     )
-    window = Window.partitionBy(*keys, "_chunk").orderBy("_place")
-    return lent.withColumns(dict(columns(window))).where(F.col("_shift") == 0).drop("_shift", "_chunk", "_place")
+    for name, value in columns(Window.partitionBy(*keys, "_chunk").orderBy("_place")).items():
+        lent = lent.withColumn(name, value)
+    return lent.where(F.col("_shift") == 0).drop("_shift", "_chunk", "_place")
 
 
 def range_sum(value: str, window: WindowSpec, low: int, high: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.analytics import audits
 from chatlake.analytics.lookups import search
-from chatlake.jobs import indexing, ingest
+from chatlake.jobs import indexing, ingest, reports
 from chatlake.sources.csv import infer_types
 from chatlake.sources.datasets import read_dataset
 from chatlake.sources.logs import CHAT, GIFT
@@ -15,12 +15,14 @@ from chatlake.sources.scratch import scratch_path
 
 def ingest_chat_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The typed table of the well-formed chat lines."""
-    return ingest.ingest_log(read_dataset(spark, data_dir, "chat_lines"), CHAT, scratch_path(spark, "chat"), strict).rows
+    lines = read_dataset(spark, data_dir, "chat_lines")
+    return ingest.ingest_log(lines, CHAT, scratch_path(spark, "chat"), strict).rows
 
 
 def ingest_gift_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The typed table of the well-formed gift lines."""
-    return ingest.ingest_log(read_dataset(spark, data_dir, "gift_lines"), GIFT, scratch_path(spark, "gifts"), strict).rows
+    lines = read_dataset(spark, data_dir, "gift_lines")
+    return ingest.ingest_log(lines, GIFT, scratch_path(spark, "gifts"), strict).rows
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +40,13 @@ def resume_gift_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files waiting to be loaded, with their sizes."""
-    sources = ("chat", "gift", "film")
-    return audits.file_inventory({source: read_dataset(spark, data_dir, f"{source}_lines") for source in sources})
+    """The files waiting to be loaded, with their sizes. Logs how many each source has."""
+    return reports.report_inventory(_inventory(spark, data_dir))
 
 
 def files_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files and bytes of each kind are waiting."""
-    return audits.files_per_source(log_file_inventory(spark, data_dir))
+    return audits.files_per_source(_inventory(spark, data_dir))
 
 
 def field_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +69,8 @@ def search_film_index(spark: SparkSession, data_dir: str, field: str = "film_nam
     """The entries of the stored film index that have a word in a field."""
     found = search(load_film_index(spark, data_dir), field, word, by_word=True)
     return found.select("file_name", "line_no", "film_id", "film_name")
+
+
+def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    sources = ("chat", "gift", "film")
+    return audits.file_inventory({source: read_dataset(spark, data_dir, f"{source}_lines") for source in sources})

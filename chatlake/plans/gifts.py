@@ -26,6 +26,11 @@ def gift_matrix_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return gifts.total_slices(read_dataset(spark, data_dir, "gift_log"))
 
 
+def gift_matrix_pages(spark: SparkSession, data_dir: str, page_size: int = 20) -> DataFrame:
+    """The slices of the gift totals in pages of bounded size."""
+    return gifts.total_slices(read_dataset(spark, data_dir, "gift_log"), page_size)
+
+
 def donor_map_update(spark: SparkSession, data_dir: str, stale_before_ms: int = 1684108800000) -> DataFrame:
     """Each donor's last gift per broadcaster, updated from the gift files and pruned."""
     newer = parse_log(read_dataset(spark, data_dir, "gift_lines"), GIFT).accepted

@@ -13,7 +13,8 @@ from chatlake.sources.scratch import materialize
 
 def predict_next_week_donors(spark: SparkSession, data_dir: str, cut_ms: int = HISTORY_END_MS) -> DataFrame:
     """Each chatter's probability of giving in the week from the cut. Logs how good the scores were."""
-    scores = materialize(donors.score_donors(*both_logs(spark, data_dir), cut_ms))
+    chat, gifts = both_logs(spark, data_dir)
+    scores = materialize(donors.with_outcome(donors.score_donors(chat, gifts, cut_ms), gifts, cut_ms))
     logger.info("donor scores on the following week: %s", donors.quality(scores))
     return scores
 

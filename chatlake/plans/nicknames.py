@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.analytics import lookups, nicknames
 from chatlake.analytics.records import activity
-from chatlake.jobs import indexing
+from chatlake.jobs import indexing, reports
 from chatlake.jobs.common import set_aside
 from chatlake.plans.common import FAMILY, NICK, SECOND_NICK, both_logs, index_copy
 from chatlake.sources.datasets import read_dataset
@@ -17,12 +17,14 @@ from chatlake.sources.table import Table
 
 def build_chat_nick_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nickname index built from the chat files."""
-    return indexing.build_chat_index(read_dataset(spark, data_dir, "chat_lines"), scratch_path(spark, "nick-index")).rows
+    lines = read_dataset(spark, data_dir, "chat_lines")
+    return indexing.build_chat_index(lines, scratch_path(spark, "nick-index")).rows
 
 
 def build_gift_nick_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nickname index built from the gift files."""
-    return indexing.build_gift_index(read_dataset(spark, data_dir, "gift_lines"), scratch_path(spark, "nick-index")).rows
+    lines = read_dataset(spark, data_dir, "gift_lines")
+    return indexing.build_gift_index(lines, scratch_path(spark, "nick-index")).rows
 
 
 def compact_nick_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +52,19 @@ def search_nick_index(
 
 
 def lookup_nick_by_broadcast(spark: SparkSession, data_dir: str, nick: str = NICK) -> DataFrame:
-    """What the holders of a nickname said in the broadcasts where they used it."""
-    return lookups.said_in_broadcasts(_index(spark, data_dir), read_dataset(spark, data_dir, "chat_cells"), nick)
+    """What the holders of a nickname said in the broadcasts where they used it. Logs the first three messages."""
+    return reports.look_up_nick(_index(spark, data_dir), read_dataset(spark, data_dir, "chat_cells"), nick)
 
 
 def preview_nick_lookup(spark: SparkSession, data_dir: str, nick: str = NICK, limit: int = 3) -> DataFrame:
-    """The first messages of :func:`lookup_nick_by_broadcast` in order of user id."""
-    return lookups.first_by_user(lookup_nick_by_broadcast(spark, data_dir, nick), limit)
+    """The first messages that a lookup by broadcast finds, in order of user id."""
+    found = lookups.said_in_broadcasts(_index(spark, data_dir), read_dataset(spark, data_dir, "chat_cells"), nick)
+    return lookups.first_by_user(found, limit)
 
 
-def lookup_nick_in_window(spark: SparkSession, data_dir: str, nick: str = SECOND_NICK, family: str = FAMILY) -> DataFrame:
+def lookup_nick_in_window(
+    spark: SparkSession, data_dir: str, nick: str = SECOND_NICK, family: str = FAMILY
+) -> DataFrame:
     """What the holders of a nickname said in one family while they carried it."""
     return lookups.said_while_named(_index(spark, data_dir), read_dataset(spark, data_dir, "chat_cells"), nick, family)
 

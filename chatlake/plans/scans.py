@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from chatlake.analytics import scans, wide
 from chatlake.functions.maps import sorted_entries
+from chatlake.jobs.reports import report_scan
 from chatlake.plans.common import FAMILY, SECOND_USER, USER, both_stores, with_hex_payload
 from chatlake.sources.datasets import read_dataset
 
 
 def scan_user_chat(spark: SparkSession, data_dir: str, family: str = FAMILY, user: str = USER) -> DataFrame:
-    """One user's messages."""
-    cells = scans.scan(read_dataset(spark, data_dir, "chat_cells"), family, user)
+    """One user's messages. Logs how many cells were found."""
+    cells = report_scan(scans.scan(read_dataset(spark, data_dir, "chat_cells"), family, user))
     return scans.with_text(cells).select("row_key", "user_id", "chat_text")
 
 
 def scan_user_gifts(spark: SparkSession, data_dir: str, family: str = FAMILY, user: str = USER) -> DataFrame:
-    """One user's gifts."""
-    cells = scans.scan(read_dataset(spark, data_dir, "gift_cells"), family, user)
+    """One user's gifts. Logs how many cells were found."""
+    cells = report_scan(scans.scan(read_dataset(spark, data_dir, "gift_cells"), family, user))
     return scans.with_amount(cells).select("row_key", "user_id", "balloon_num")
 
 
@@ -71,6 +72,12 @@ def chat_wide_view(spark: SparkSession, data_dir: str, family: str = FAMILY, vie
     return rows.withColumn("entries", sorted_entries(printable, "user_id", "payload_hex"))
 
 
+def unfold_chat_wide_view(spark: SparkSession, data_dir: str, family: str = FAMILY) -> DataFrame:
+    """The cells that the wide rows of the chat unfold to."""
+    rows = wide.wide_rows(read_dataset(spark, data_dir, "chat_cells"), family)
+    return with_hex_payload(wide.unfold_wide_rows(rows, family))
+
+
 def wide_view_user_columns(
     spark: SparkSession, data_dir: str, family: str = FAMILY, first_user: str = USER, second_user: str = SECOND_USER
 ) -> DataFrame:

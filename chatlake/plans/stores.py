@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,9 @@ def load_gift_cells(spark: SparkSession, data_dir: str, buckets: int = 1) -> Dat
     return with_hex_payload(load.load_gifts(lines, scratch_path(spark, "gift-store"), buckets).rows)
 
 
-def load_chat_single_family(spark: SparkSession, data_dir: str, family: str = "block_ttl_cf", buckets: int = 1) -> DataFrame:
+def load_chat_single_family(
+    spark: SparkSession, data_dir: str, family: str = "block_ttl_cf", buckets: int = 1
+) -> DataFrame:
     """The cells of a store with one fixed family, after the chat files were loaded into it."""
     store = load.create_store(spark, scratch_path(spark, "chat-store"), buckets)
     load.upsert_chat(read_dataset(spark, data_dir, "chat_lines"), store.root, family)
@@ -46,19 +49,20 @@ def resalt_chat_cells(spark: SparkSession, data_dir: str, buckets: int = 16) ->
     """The chat store rewritten into more buckets, with each cell's old key."""
     cells = load.resalt(read_dataset(spark, data_dir, "chat_cells"), scratch_path(spark, "chat-store"), buckets).rows
     bucket = F.zeroifnull(key_bucket("row_key")).alias("bucket")
-    return with_hex_payload(cells.select("old_row_key", "col_family", "qualifier", bucket, "row_key", "ts_ms", "payload"))
+    cells = cells.select("old_row_key", "col_family", "qualifier", bucket, "row_key", "ts_ms", "payload")
+    return with_hex_payload(cells)
 
 
 def export_chat_broadcast(spark: SparkSession, data_dir: str, family: str = FAMILY) -> DataFrame:
     """The export of one family of the chat store."""
-    written = export.export_chat_family(read_dataset(spark, data_dir, "chat_cells"), family, scratch_path(spark, "export"))
-    return export.with_library_names(written.rows)
+    cells = read_dataset(spark, data_dir, "chat_cells")
+    return export.with_library_names(export.export_chat_family(cells, family, scratch_path(spark, "export")).rows)
 
 
 def export_gift_broadcast(spark: SparkSession, data_dir: str, family: str = FAMILY) -> DataFrame:
     """The export of one family of the gift store."""
-    written = export.export_gift_family(read_dataset(spark, data_dir, "gift_cells"), family, scratch_path(spark, "export"))
-    return export.with_library_names(written.rows)
+    cells = read_dataset(spark, data_dir, "gift_cells")
+    return export.with_library_names(export.export_gift_family(cells, family, scratch_path(spark, "export")).rows)
 
 
 def export_all_chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +87,8 @@ def archive_user_gifts(spark: SparkSession, data_dir: str, family: str = FAMILY,
 
 def expire_old_cells(spark: SparkSession, data_dir: str, cutoff_ms: int = 1685707200000) -> DataFrame:
     """What a retention limit does to each family of both stores."""
-    return retention.expire_cells(spark, {store: store_copy(spark, data_dir, store) for store in ("chat", "gift")}, cutoff_ms)
+    copies = {store: store_copy(spark, data_dir, store) for store in ("chat", "gift")}
+    return retention.expire_cells(spark, copies, cutoff_ms)
 
 
 def erase_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +112,18 @@ def audit_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_verdicts(both_stores(spark, data_dir))
 
 
-def salt_bucket_balance(spark: SparkSession, data_dir: str, bucket_counts: tuple[int, ...] = (5, 16, 256)) -> DataFrame:
+def audit_cell_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payloads of each family are intact, damaged but readable, or unreadable."""
+    stores = both_stores(spark, data_dir)
+    return audits.payload_health(stores["chat"], stores["gift"])
+
+
+def audit_nick_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat cells that the nickname index misses, and the entries that have outlived their cells."""
+    return audits.index_gaps(read_dataset(spark, data_dir, "nick_index"), read_dataset(spark, data_dir, "chat_cells"))
+
+
+def salt_bucket_balance(spark: SparkSession, data_dir: str, bucket_counts: Sequence[int] = (5, 16, 256)) -> DataFrame:
     """How evenly several bucket counts would spread the chat records."""
     return audits.bucket_balance(read_dataset(spark, data_dir, "chat_log"), bucket_counts)
 

@@ -3,6 +3,7 @@
 BROADCAST = ("bj_id", "b_start_time")
 PARTICIPANT = (*BROADCAST, "user_id")
 CELL_ADDRESS = ("col_family", "row_key", "qualifier")
+CELL_COLUMN = ("col_family", "qualifier")
 NICK_KEY = ("user_id", "user_nick", "b_start_time")
 
 _ROOM = (

@@ -13,6 +13,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With isolation, every restart of a stream gets its own class loader and compiles all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

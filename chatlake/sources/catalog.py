@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose managed tables live under ``location``, unless it exists."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", {"name": name, "location": location})
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [name, location])
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop the table if it exists. The files of an external table stay."""
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    """Drop the table if it exists, without deleting any file that this application did not write.
+
+    The files of an external table stay anyway. Those of a managed table would go with it, so one
+    that was created by another application is renamed instead, and left for its owner to drop.
+    """
+    table = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
+    if table and table.tableType == "MANAGED" and table.description != _signature(spark):
+        aside = f"{table.database}.{table.name}_superseded_{uuid4().hex[:8]}"
+        spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [name, aside])
+        logger.warning("the earlier table %s is now %s", name, aside)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
 
 
 def create_external_table(spark: SparkSession, name: str, schema: StructType, location: str, file_format: str) -> None:
@@ -22,9 +36,14 @@ def create_external_table(spark: SparkSession, name: str, schema: StructType, lo
     spark.catalog.createTable(name, path=location, source=file_format, schema=schema)
 
 
-def create_table_as(name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-    """Create a managed table with the schema and rows of a query."""
-    rows.write.format(file_format).saveAsTable(name)
+def create_table_as(name: str, rows: DataFrame) -> None:
+    """Create a managed Parquet table with the schema and rows of a query."""
+    spark = rows.sparkSession
+    spark.sql(
+        "CREATE TABLE IDENTIFIER(?) USING parquet COMMENT ? AS SELECT * FROM {rows}",
+        [name, _signature(spark)],
+        rows=rows,
+    )
 
 
 def insert_into(name: str, rows: DataFrame) -> None:
@@ -34,5 +53,9 @@ def insert_into(name: str, rows: DataFrame) -> None:
 
 def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
     """The names of the tables and lasting views of a database, by default the current one."""
-    listed = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database or spark.catalog.currentDatabase()})
+    listed = spark.sql("SHOW TABLES IN IDENTIFIER(?)", [database or spark.catalog.currentDatabase()])
     return sorted(row.tableName for row in listed.collect() if not row.isTemporary)
+
+
+def _signature(spark: SparkSession) -> str:
+    return f"created by chatlake in {spark.sparkContext.applicationId}"

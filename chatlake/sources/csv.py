@@ -38,10 +38,16 @@ def parse_csv(lines: DataFrame, columns: Mapping[str, str]) -> Checked:
 
 
 def header_names(lines: DataFrame) -> list[str]:
-    """The field names in the header of the first file."""
-    names = F.transform(split_csv(F.min_by("raw_line", "file_name")), csv_value)
-    header = lines.where(F.col("line_no") == 1).agg(names).first()[0] or []
-    return [name or f"field_{position}" for position, name in enumerate(header)]
+    """The field names in the header of the first file. One that is empty or taken gets its position appended."""
+    fields = F.transform(split_csv(F.min_by("raw_line", "file_name")), csv_value)
+    names, taken = [], {"field", "entry_id", "file_name", "line_no"}
+    for position, name in enumerate(lines.where(F.col("line_no") == 1).agg(fields).first()[0] or []):
+        name = name or "field"
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        names.append(name)
+        taken.add(name.lower())
+    return names
 
 
 def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:

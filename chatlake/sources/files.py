@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` behind a path."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 class Folder:
     """A folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.spark = spark
+        self.path = path
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob below the folder."""
@@ -22,29 +30,26 @@ class Folder:
     def last_name(self, pattern: str) -> str | None:
         """The greatest name among the entries that match a glob, if there are any."""
         matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
-        stream = self._fs.open(self._entry(name))
-        try:
+        file_system, path = self._locate(name)
+        with closing(file_system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all. Never replaces a file."""
-        draft, final = self._entry(f".draft-{uuid4().hex}"), self._entry(name)
-        stream = self._fs.create(draft, False)
-        try:
+        file_system, final = self._locate(name)
+        _, draft = self._locate(f".draft-{uuid4().hex}")
+        with closing(file_system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
+        if file_system.exists(final) or not file_system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._entry(pattern)) or []
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        file_system, path = self._locate(pattern)
+        return file_system.globStatus(path) or []
 
-    def _entry(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
+        return locate(self.spark, f"{self.path}/{name}")

@@ -1,49 +1,74 @@
-"""Text files as tables of numbered lines: ``(file_name, line_no, raw_line)``."""
+"""Text files as tables of numbered lines: ``(file_name, line_no, raw_line)``.
+
+A path may name a file, a folder with all its subfolders, or a glob. A line ends in a line feed,
+with or without a carriage return before it; any other carriage return is part of a message.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from chatlake.operators.joins import lookup_join
+from chatlake.operators.joins import lookup_join, materialize_measured
 from chatlake.sources.scratch import materialize
 
 
-def read_lines(
-    spark: SparkSession, paths: str | list[str], partitions: int | None = None, full_names: bool = False
-) -> DataFrame:
-    """Read files, folders or globs, numbering the lines of each file from 1.
+def read_lines(spark: SparkSession, paths: str | list[str], partitions: int | None = None) -> DataFrame:
+    """The numbered lines of some files, spread over that many tasks if ``partitions`` is given."""
+    lines = number_lines(text_blocks(spark.read, paths))
+    return lines.repartition(partitions, "file_name", "line_no") if partitions else lines
+
+
+def text_blocks(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Each ``raw_line`` with the ``path`` of its file and the ``block`` of it in which Spark read the line."""
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.left("value", F.length("value") - F.col("value").endswith("\r").cast("int")).alias("raw_line"),
+    )
+
 
-    Large files are read in parallel blocks. Only the line count of each block is shuffled, to find
-    the number at which the block starts. Files are named without their folder unless
-    ``full_names`` is set. ``partitions`` spreads the lines over that many tasks.
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """Number the lines of each file in unshuffled :func:`text_blocks` from 1.
+
+    A large file is read in parallel blocks and never comes together. Only the line count of each
+    block is shuffled, to find the number at which the block starts.
     """
     # Spark may cut the files differently in another job, so they are read exactly once.
-    lines = materialize(
-        spark.read.text(paths).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
-        )
-    )
-    name = F.col("path") if full_names else F.substring_index("path", "/", -1)
+    lines = materialize(blocks.withColumn("serial", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    shifts = materialize(
+    shifts, size = materialize_measured(
         lines.groupBy("path", "block")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("path", "block", (lines_so_far - F.col("last_serial")).alias("shift"))
+        .select("path", "block", _file_name("path"), (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    clash = shifts.groupBy(name).agg(F.count_distinct("path").alias("files")).where("files > 1").first()
-    if clash:
-        raise ValueError(f"several input files are named {clash[0]}; read them with full names")
-    numbered = lookup_join(lines, shifts, ["path", "block"]).select(
-        name.alias("file_name"), (F.col("serial") + F.col("shift")).alias("line_no"), "raw_line"
-    )
-    return numbered.repartition(partitions, "file_name", "line_no") if partitions else numbered
+    require_distinct_names(shifts)
+    numbered = lookup_join(lines, shifts, ["path", "block"], at_most=size)
+    return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "raw_line")
 
 
 def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The ``file_name`` and ``byte_count`` of the non-empty files under the paths. Reads no content."""
-    files = spark.read.format("binaryFile").load(paths)
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("length").alias("byte_count"))
+    """The ``path``, ``file_name`` and ``byte_count`` of the non-empty files under the paths. Reads no content."""
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    return files.select("path", _file_name("_metadata.file_path"), F.col("length").alias("byte_count"))
+
+
+def escape_glob(path: str) -> str:
+    """The glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def require_distinct_names(files: DataFrame) -> None:
+    """Fail if one ``file_name`` has several paths. The name is what orders messages and marks a file as loaded."""
+    clash = files.groupBy("file_name").agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    if found := clash.where("one != other").first():
+        raise ValueError(f"input files need different names, unlike {found.one} and {found.other}")
+
+
+def _file_name(uri: str) -> Column:
+    # In a URI a plus sign stands for itself, but url_decode would read it as a space.
+    escaped = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")

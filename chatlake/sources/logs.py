@@ -81,7 +81,8 @@ def parse_log(lines: DataFrame, log: LogFormat, for_cells: bool = False, strict:
     """
     fields = F.col("_fields")
     values = (parse_as(F.get(fields, position), data_type).alias(name) for name, position, data_type in log.fields)
-    typed = lines.withColumn("_fields", once(F.split("raw_line", "\t", -1))).withColumn("_record", once(F.struct(*values)))
+    split = lines.withColumn("_fields", once(F.split("raw_line", "\t", -1)))
+    typed = split.withColumn("_record", once(F.struct(*values)))
 
     record = F.col("_record")
     reason = (

@@ -5,22 +5,43 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatlake.sources.files import locate
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_made_here: set[str] = set()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, inside the shared folder named by ``spark.checkpoint.dir``."""
     path = f"{_shared_folder(spark).rstrip('/')}/chatlake-{purpose}-{uuid4().hex}"
-    _made_here.add(path)
+    _made_in_scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that were made in it, and no others.
+
+    A DataFrame from the block may read from them, so write it out before leaving. Scratch folders
+    made outside any scope stay.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
@@ -33,29 +54,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Results that read from them become unusable."""
-    while _made_here:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_made_here.pop())
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chatlake-"))
     return context.getCheckpointDir()

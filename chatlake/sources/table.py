@@ -21,8 +21,12 @@ from pyspark.sql.types import StructType
 
 from chatlake.functions.times import DAY_MS, floor_div
 from chatlake.sources.files import Folder
+from chatlake.sources.scratch import materialize
 
+# The column that marks the new rows during a merge.
 INCOMING = "_incoming"
+# The property that lists the earlier versions whose rows are still needed.
+PINNED = "pinned"
 
 _DAY = "day_no"
 # Times outside the years 1970 to 2099 share one partition, which bounds the number of partitions.
@@ -121,13 +125,19 @@ class Table:
         """The days of this table that the rows belong to."""
         return {day for (day,) in rows.select(self.day).distinct().collect()}
 
+    def days(self) -> set[int]:
+        """The days that hold rows."""
+        return {part.day for part in self.version().parts}
+
     def folders(self) -> list[str]:
         """The plain Parquet folders that hold the table now."""
         return [f"{self._data.path}/{part.folder}" for part in self.version().parts]
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions and stopped jobs. Purge them only while no job writes."""
-        live = {part.folder for part in self.version().parts}
+        newest = self.version()
+        needed = [newest, *map(self.version, newest.properties.get(PINNED, []))]
+        live = {part.folder for version in needed for part in version.parts}
         in_use = {folder.partition("/")[0] for folder in live}
         stale = [write for write in self._data.names("*") if write not in in_use]
         for write in sorted(in_use - live):
@@ -157,16 +167,19 @@ class Table:
             written = self._write(self._spread(change(self.read_days(days, base))))
             self._commit(base, base.schema, [part for part in base.parts if part.day not in days] + written)
 
-    def merge(self, rows: DataFrame, resolve: Column | None = None) -> None:
+    def merge(self, rows: DataFrame, resolve: Column | None = None, days: Collection[int] | None = None) -> None:
         """Upsert rows with distinct keys into a dated table, creating it if need be.
 
         ``resolve`` aggregates the one or two rows of a key into a struct of the other columns, and
         can tell them apart by the column ``INCOMING``. By default the incoming row wins. The rows
-        are read more than once. One range shuffle both pairs the keys and orders the files.
+        are staged first, unless they are stored already and come with their ``days``. One range
+        shuffle of those days both pairs the keys and orders the files.
         """
         base = self.version()
         base = replace(base, schema=base.schema or rows.schema)
-        days = self.days_of(rows)
+        if days is None:
+            rows = materialize(rows)
+            days = self.days_of(rows)
         stored = self.read_days(days, base).withColumn(INCOMING, F.lit(False))
         both = stored.unionByName(rows.withColumn(INCOMING, F.lit(True)), allowMissingColumns=True)
         schema = both.drop(INCOMING).schema

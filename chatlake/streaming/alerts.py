@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlake.analytics.reactions import pair_nearby, placed_gifts, placed_messages
 from chatlake.analytics.records import activity, complete
-from chatlake.functions.times import MINUTE_MS, SECOND_MS, WEEK_MS, instant
+from chatlake.functions.times import MINUTE_MS, SECOND_MS, WEEK_MS, elapsed, instant
 from chatlake.operators.joins import lookup_join, measure
 from chatlake.schemas import BROADCAST, PARTICIPANT
 from chatlake.sources.table import Table
@@ -23,8 +23,8 @@ def stream_watch_list(chat: DataFrame, requests: DataFrame, target: str, every:
     details = ["chat_id", "bj_id", "user_id", "chat_now", "chat_text"]
 
     def watch(batch: DataFrame, batch_id: int) -> None:
-        alerts = lookup_join(batch, requests, ["user_nick"], size=size).select("request_id", *details)
-        admit(alerts, batch_id, target, ["request_id", "chat_id"], "chat_now")
+        alerts = lookup_join(batch, requests, ["user_nick"], at_most=size).select("request_id", *details)
+        admit(alerts, batch_id, target, ["chat_id", "request_id"], "chat_now")
 
     return start(complete(chat, ["user_nick"], details), target, watch, every)
 
@@ -44,9 +44,9 @@ def stream_gift_context(
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         reach_ms = (seconds + 1) * SECOND_MS
-        fresh, earlier, size = admit(batch, batch_id, f"{target}/journal", ["is_gift", "record_id"], "time_ms", reach_ms)
-        related = lookup_join(earlier, fresh.select(*PARTICIPANT).distinct(), PARTICIPANT, "semi", size)
-        (new_gifts, new_messages), (old_gifts, old_messages) = sides(fresh), sides(related)
+        admitted = admit(batch, batch_id, f"{target}/journal", ["record_id", "is_gift"], "time_ms", reach_ms)
+        new_gifts, new_messages = sides(admitted.fresh)
+        old_gifts, old_messages = sides(admitted.related(PARTICIPANT))
         pairs = pair_nearby(new_gifts, new_messages.unionByName(old_messages), seconds, 0).unionByName(
             pair_nearby(old_gifts, new_messages, seconds, 0)
         )
@@ -73,11 +73,12 @@ def stream_spikes(
     """
     time, start_time = F.col("chat_now"), F.col("b_start_time")
     # One record from the far future would move the watermark past everything that is still to come.
-    plausible = F.try_subtract(time, start_time).between(0, WEEK_MS) & (time <= F.unix_millis(F.current_timestamp()) + MINUTE_MS)
+    now = F.unix_millis(F.current_timestamp())
+    plausible = time.between(0, now + MINUTE_MS) & elapsed(start_time, time).between(0, WEEK_MS)
     slot_start = F.unix_millis("window.end") - slot_s * SECOND_MS
     counts = (
         complete(chat, [*BROADCAST, "chat_now", "chat_id"])
-        .where(plausible & (time >= 0))
+        .where(plausible)
         .withColumn("at", instant(time))
         .withWatermark("at", "1 minute")
         .dropDuplicates(["chat_id", "at"])
@@ -95,6 +96,6 @@ def stream_spikes(
     )
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        admit(batch, batch_id, target, [*BROADCAST, "slot_ms"], "slot_ms")
+        admit(batch, batch_id, target, ["slot_ms", *BROADCAST], "slot_ms")
 
     return start(alerts, target, raise_alerts, every, output_mode="update")

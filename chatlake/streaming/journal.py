@@ -13,11 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.operators.joins import lookup_join, row_bytes
-from chatlake.sources.scratch import cached
+from chatlake.operators.joins import lookup_join, total_bytes
+from chatlake.sources.scratch import materialize
 from chatlake.sources.table import Table, day_partition
 
-_MAX_FOLDERS_PER_DAY = 32
+MAX_FOLDERS_PER_DAY = 32
 
 
 class Admitted(NamedTuple):
@@ -30,25 +30,30 @@ class Admitted(NamedTuple):
     earlier: DataFrame
     size: int
 
+    def related(self, keys: Sequence[str]) -> DataFrame:
+        """The earlier records that share their ``keys`` with a fresh one."""
+        return lookup_join(self.earlier, self.fresh, keys, "semi", at_most=self.size)
+
 
 def admit(
     batch: DataFrame, batch_id: int, journal: str, identity: Sequence[str], time: str, reach_ms: int = 0
 ) -> Admitted:
     """Append to the table ``journal`` the records whose ``identity`` it does not hold yet.
 
-    Copies of a record have the same ``time``. ``earlier`` also covers the times up to ``reach_ms``,
-    less than a day, away from the batch's. A repeated batch gets the same answer.
+    Copies of a record have the same ``time``. If the first column of ``identity`` rises with
+    arrival, the search for them skips the journal's older files. ``earlier`` also covers the times
+    up to ``reach_ms``, less than a day, away from the batch's. A repeated batch gets the same answer.
     """
     table = Table(batch.sparkSession, journal, dated_by=time)
     if not table.exists():
         table.clear(batch.schema)
-    table.compact(batch_id, _MAX_FOLDERS_PER_DAY)
-    with cached(batch):
-        shifted = (day_partition(F.try_add(time, F.lit(shift))) for shift in {-reach_ms, 0, reach_ms})
-        size, *day_sets = batch.agg(F.zeroifnull(F.sum(row_bytes(batch))), *map(F.collect_set, shifted)).first()
-        days = set().union(*day_sets)
-        earlier = table.read(lambda part: part.day in days and part.batch != batch_id)
-        # Finding the few known ids first keeps the journal's days out of any shuffle.
-        known = lookup_join(earlier.select(*identity), batch.select(*identity).distinct(), identity, "semi", size)
-        table.append(batch.distinct().join(known, list(identity), "anti").select(*batch.columns), batch_id)
+    table.compact(batch_id, MAX_FOLDERS_PER_DAY)
+
+    batch = materialize(batch.distinct())
+    nearby_days = (F.collect_set(day_partition(F.try_add(time, F.lit(shift)))) for shift in {-reach_ms, 0, reach_ms})
+    size, lowest_id, days = batch.agg(total_bytes(batch), F.min(identity[0]), F.concat(*nearby_days)).first()
+    earlier = table.read(lambda part: part.day in days and part.batch != batch_id)
+    # Finding the few known records first keeps the journal's days out of any shuffle.
+    known = lookup_join(earlier.where(F.col(identity[0]) >= lowest_id), batch, identity, "semi", at_most=size)
+    table.append(lookup_join(batch, known, identity, "anti", at_most=size).select(*batch.columns), batch_id)
     return Admitted(table.read(lambda part: part.batch == batch_id), earlier, size)

@@ -7,17 +7,21 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from chatlake.sources.scratch import scratch_path
+from chatlake.sources.lines import text_blocks
+from chatlake.sources.scratch import scratch_path, scratch_scope
 
 
 def read_stream(spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream, at most ``max_files`` to a batch."""
-    # By default Spark would skip a file that turns up a week after newer ones.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
+    return _reader(spark, max_files).schema(schema).parquet(inbox)
+
+
+def read_text_stream(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
+    """Likewise for finished text files. Their lines are numbered batch by batch, with ``number_lines``."""
+    return text_blocks(_reader(spark, max_files), inbox)
 
 
 def start(
@@ -31,7 +35,12 @@ def start(
 
     The checkpoint lives inside the target, so the two cannot get out of step.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{target}/checkpoint").start()
 
@@ -53,6 +62,12 @@ def replay(job: Callable[..., StreamingQuery], sources: Sequence[tuple[DataFrame
         job(*streams).awaitTermination()
 
 
+def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    # By default Spark would skip a file that turns up a week after newer ones.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def _in_parts(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
     shares = [part / parts for part in range(1, parts)]
     bounds = (rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0] * len(shares)) if shares else []

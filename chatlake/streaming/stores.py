@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlake.analytics.cells import chat_to_cells
 from chatlake.analytics.nicknames import nick_windows
-from chatlake.functions.columns import bind
+from chatlake.analytics.records import complete
+from chatlake.functions.columns import sorted_distinct
 from chatlake.functions.payloads import pack_messages, unpack_messages
 from chatlake.jobs.indexing import merge_windows
 from chatlake.jobs.load import create_store
+from chatlake.schemas import CELL_ADDRESS, NICK_KEY
 from chatlake.sources.logs import CHAT, parse_log
-from chatlake.sources.scratch import cached
-from chatlake.sources.stores import nick_index_table, quarantine_of
+from chatlake.sources.stores import CellStore, nick_index_table, quarantine_of
+from chatlake.sources.table import INCOMING
 from chatlake.streaming.runner import start
 
 
-def stream_cells(lines: DataFrame, target: str, buckets: int = 1, every: str | None = None) -> StreamingQuery:
-    """Load a stream of numbered chat lines into a cell store of its own, quarantining those that cannot be loaded.
+def stream_cells(
+    lines: DataFrame,
+    target: str,
+    buckets: int | None = None,
+    every: str | None = None,
+    number: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Load a stream of chat lines into a cell store, quarantining those that cannot be loaded.
 
-    The messages of one cell may come in different batches. Cells therefore keep the file and line
-    of each message, which puts a late one in its place and a repeated one nowhere.
+    Lines that do not come with file name and line number get them from ``number``. The messages of
+    one cell may come in different batches. Cells therefore keep the file and line of each message,
+    which puts a late one in its place and a repeated one nowhere. A cell from a bulk load does not
+    have them, and is replaced whole.
     """
-    store = create_store(lines.sparkSession, target, buckets)
-    buckets = store.buckets(buckets)
+    store = create_store(lines.sparkSession, target, buckets or 1)
+    buckets, combined = store.buckets(buckets), _combined_cell(store.read().columns)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        chat, rejected = parse_log(batch, CHAT, for_cells=True)
+        chat, rejected = parse_log(number(batch) if number else batch, CHAT, for_cells=True)
         quarantine_of(store).append(rejected, batch_id)
-        with cached(chat_to_cells(chat, buckets, origins=True)) as cells:
-            store.merge(cells, combined)
+        CellStore(batch.sparkSession, target).merge(chat_to_cells(chat, buckets, origins=True), combined)
 
-    combined = _combined_cell()
     return start(lines, target, load, every)
 
 
@@ -41,32 +51,24 @@ def stream_nick_windows(chat: DataFrame, target: str, every: str | None = None)
     """Widen the windows of the nickname index from a stream of chat records, in whatever order they come."""
 
     def widen(batch: DataFrame, _batch_id: int) -> None:
-        with cached(nick_windows(batch)) as windows:
-            merge_windows(nick_index_table(batch.sparkSession, target), windows)
+        merge_windows(nick_index_table(batch.sparkSession, target), nick_windows(batch))
 
-    return start(chat, target, widen, every)
+    return start(complete(chat, [*NICK_KEY, "chat_now"]), target, widen, every)
 
 
-def _combined_cell() -> Column:
+def _combined_cell(stored_columns: list[str]) -> Column:
     """Aggregate the stored and the new cell of an address into one with the messages of both."""
-    cell = F.struct("ts_ms", "payload", "origins")
 
-    def messages_of(one: Column) -> Column:
+    def messages_of(cell: Column) -> Column:
         return F.zip_with(
-            one["origins"],
-            unpack_messages(one["payload"]),
+            cell["origins"],
+            unpack_messages(cell["payload"]),
             lambda origin, text: F.struct(origin.alias("origin"), text.alias("text")),
         )
 
-    def without_repeats(ordered: Column) -> Column:
-        return F.filter(ordered, lambda message, place: ~message["origin"].eqNullSafe(F.get(ordered, place - 1)["origin"]))
-
-    def combine(versions: Column) -> Column:
-        def repack(messages: Column) -> Column:
-            payload = pack_messages(messages["text"])
-            return versions[0].withField("payload", payload).withField("origins", messages["origin"])
-
-        merged = bind(F.sort_array(F.flatten(F.transform(versions, messages_of))), without_repeats)
-        return F.when(F.size(versions) == 1, versions[0]).otherwise(bind(merged, repack))
-
-    return bind(F.collect_list(cell), combine)
+    content = (name for name in dict.fromkeys([*stored_columns, "origins"]) if name not in CELL_ADDRESS)
+    newest = F.max_by(F.struct(*content), INCOMING)
+    both = F.flatten(F.transform(F.collect_list(F.struct("payload", "origins")), messages_of))
+    messages = sorted_distinct(both)
+    repacked = newest.withField("payload", pack_messages(messages["text"])).withField("origins", messages["origin"])
+    return F.when(F.count("origins") < 2, newest).otherwise(repacked)

@@ -15,10 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlake.analytics.records import complete
 from chatlake.functions.columns import present
-from chatlake.functions.times import DAY_MS, MINUTE_MS, floor_div, utc_date
-from chatlake.operators.joins import lookup_join
+from chatlake.functions.times import DAY_MS, MINUTE_MS, floor_div, start_of, utc_date
 from chatlake.schemas import BROADCAST
-from chatlake.sources.scratch import cached
 from chatlake.sources.stores import quarantine_of
 from chatlake.sources.table import Table
 from chatlake.streaming.journal import Admitted, admit
@@ -36,37 +34,34 @@ def stream_minute_figures(chat: DataFrame, target: str, every: str | None = None
             F.count_distinct("user_id").alias("chatter_count"),
             F.max("all_viewer").alias("peak_viewers"),
         )
-        with cached(figures):
-            Table(batch.sparkSession, target, key=minute, dated_by="minute_ms").merge(figures)
+        Table(batch.sparkSession, target, key=minute, dated_by="minute_ms").merge(figures)
 
     messages = complete(chat, [*BROADCAST, "chat_now"], ["chat_id", "user_id", "all_viewer"])
-    messages = messages.withColumn("minute_ms", floor_div("chat_now", MINUTE_MS) * MINUTE_MS).drop("chat_now")
+    messages = messages.withColumn("minute_ms", start_of(floor_div("chat_now", MINUTE_MS), MINUTE_MS)).drop("chat_now")
     return start(messages, target, update, every)
 
 
 def stream_daily_gifts(gifts: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep a table of each broadcaster's gifts per UTC day. Gifts without broadcaster, time or amount are quarantined."""
+    """Keep a table of each broadcaster's gifts per UTC day. Incomplete gifts are quarantined."""
     needed = ["bj_id", "now_time", "balloon_num"]
-    day = ["bj_id", "day_ms"]
+    day, day_start = ["bj_id", "day_ms"], start_of(floor_div("now_time", DAY_MS), DAY_MS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table = Table(batch.sparkSession, target, key=day, dated_by="day_ms")
         quarantine_of(table).append(batch.where(~present(*needed)), batch_id)
-        given = complete(batch, needed, ["gift_id"]).withColumn("day_ms", floor_div("now_time", DAY_MS) * DAY_MS)
-        admitted = admit(given.drop("now_time"), batch_id, f"{target}/journal", ["gift_id"], "day_ms")
+        given = complete(batch, needed, ["gift_id"]).withColumn("day_ms", day_start).drop("now_time")
+        admitted = admit(given, batch_id, f"{target}/journal", ["gift_id"], "day_ms")
         totals = _touched_groups(admitted, day).agg(
             utc_date("day_ms").alias("gift_day"),
             F.count("*").alias("gift_count"),
             F.sum("balloon_num").alias("balloons"),
             F.max("balloon_num").alias("largest_gift"),
         )
-        with cached(totals):
-            table.merge(totals)
+        table.merge(totals)
 
     return start(gifts, target, update, every)
 
 
 def _touched_groups(admitted: Admitted, keys: Sequence[str]) -> GroupedData:
     """All records, old and new, of the groups that have a new one."""
-    fresh, earlier, size = admitted
-    return fresh.unionByName(lookup_join(earlier, fresh.select(*keys).distinct(), keys, "semi", size)).groupBy(*keys)
+    return admitted.fresh.unionByName(admitted.related(keys)).groupBy(*keys)

@@ -10,13 +10,12 @@ import struct
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from chatlake import schemas
 from chatlake.functions.times import DAY_MS, HOUR_MS, MAX_TIME_MS
 from chatlake.plans.common import BROADCASTER, HISTORY_END_MS, NICK, SECOND_NICK, SECOND_USER, USER
-from tests.support import FAMILY_MS, chat_line, chat_payload, framed, gift_line, row_key
+from tests.support import FAMILY_MS, arrow_table, chat_line, chat_payload, framed, gift_line, row_key
 
 BROADCASTERS = [BROADCASTER, "LanternMoth9", "", "a^b", "^", "달빛", "￮", "🐤tv", "b1", "b2", "b3", "b4"]
 USERS = [USER, SECOND_USER, "", "MossFinch42", f"{USER} ", "a,b", "￮", "🐤", *(f"u{n}" for n in range(25))]
@@ -51,32 +50,28 @@ FILM_FIELDS = [
     ["true", "FALSE", ""],
     ["extra"],
 ]
-_ARROW_TYPES = {"string": "string", "bigint": "int64", "int": "int32", "boolean": "bool", "binary": "binary"}
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> Path:
     """Write a data folder. Tables that are not given are empty, and columns that are not given null."""
     for name, columns in schemas.TABLES.items():
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, columns.split(",")))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
     return folder
 
 
 def write_awkward_tables(folder: Path, seed: int) -> Path:
     dice = Dice(seed)
+    requested = [NICK, NICK, None, "", " PLUMKETTLE", "PlumKetle", "뭉게별", "é🐥", "b", "abc", "n7"]
     tables = {
         "chat_log": dice.log("chat_id", "chat_now", "chat_text", TEXTS, 900),
         "gift_log": dice.log("gift_id", "now_time", "balloon_num", [0, 1, 5, 6, -3, 2**31 - 1, -(2**31)], 300),
         "chat_lines": dice.files(dice.chat_lines()),
-        "gift_lines": dice.files([dice.spoil(gift_line(dice.choice([1, 0, -7, 2**31 - 1]), **dice.act())) for _ in range(300)]),
+        "gift_lines": dice.files(dice.gift_lines()),
         "film_lines": dice.files([",".join(map(dice.choice, FILM_FIELDS[: dice.randint(0, 12)])) for _ in range(120)]),
         "chat_cells": dice.cells(500, dice.chat_payload),
-        "gift_cells": dice.cells(250, lambda: (struct.pack(">i", dice.choice([1, -7])) + b"x")[: dice.choice([4, 4, 5, 3, 0])]),
+        "gift_cells": dice.cells(250, dice.gift_payload),
         "nick_index": dice.index(),
-        "nick_requests": [
-            {"request_id": number, "user_nick": nick}
-            for number, nick in enumerate([NICK, NICK, None, "", " PLUMKETTLE", "PlumKetle", "뭉게별", "é🐥", "b", "abc", "n7"])
-        ],
+        "nick_requests": [{"request_id": number, "user_nick": nick} for number, nick in enumerate(requested)],
     }
     return write_tables(folder, {name: dice.sample(rows, len(rows)) for name, rows in tables.items()})
 
@@ -130,10 +125,14 @@ class Dice(Random):
         two_starts = [chat_line("early", start=99), chat_line("late", start=100), chat_line("too", start="+0100")]
         return [*lines, *map(chat_line, at_the_limit), *two_starts, chat_line(now=0), chat_line(now=MAX_TIME_MS)]
 
+    def gift_lines(self) -> list[str]:
+        return [self.spoil(gift_line(self.choice([1, 0, -7, 2**31 - 1]), **self.act())) for _ in range(300)]
+
     def files(self, lines: list[str]) -> list[dict]:
         names = ["b.log", "B.log", "a 1.log", "🐤.log", "￮.log"]
         return [
-            {"file_name": names[place % 5], "line_no": place // 5 + 1, "raw_line": line} for place, line in enumerate(lines)
+            {"file_name": names[place % 5], "line_no": place // 5 + 1, "raw_line": line}
+            for place, line in enumerate(lines)
         ]
 
     def chat_payload(self) -> bytes:
@@ -141,16 +140,22 @@ class Dice(Random):
             return self.choice(DAMAGED_PAYLOADS)
         return chat_payload(*self.choices(TEXTS, k=self.choice([1] * 20 + [2, 2, 3, 5, 257])))
 
+    def gift_payload(self) -> bytes:
+        return (struct.pack(">i", self.choice([1, -7])) + b"x")[: self.choice([4, 4, 5, 3, 0])]
+
     def cells(self, count: int, payload) -> list[dict]:
-        odd_keys = ["", "nokey", "7^one", "^^", "x^b^20230531-110743.000", "0^b^1685531263000", "1234567890^b^20230531-110743.000"]
+        odd_keys = ["", "nokey", "7^one", "^^", "x^b^20230531-110743.000", "0^b^1685531263000"]
+        odd_keys += ["1234567890^b^20230531-110743.000"]
         odd_keys += [f"0^b^{time}" for time in ("20230229-000000.000", "20230531-240000.000", "19691231-235959.999")]
         cells = {}
         for _ in range(count):
             act = self.act()
-            key = self.choice(odd_keys) if self.random() < 0.08 else row_key(act["bj"], act["now"], self.choice([0] * 9 + [12]))
+            odd = self.random() < 0.08
+            key = self.choice(odd_keys) if odd else row_key(act["bj"], act["now"], self.choice([0] * 9 + [12]))
             family = self.choice(["legacy_cf", f"0{FAMILY_MS}", ""]) if self.random() < 0.08 else str(act["start"])
             address = {"row_key": key, "col_family": family, "qualifier": act["user"]}
-            cells[tuple(address.values())] = {**address, "ts_ms": act["now"] + self.choice([0, 0, 0, -1, 1]), "payload": payload()}
+            time = act["now"] + self.choice([0, 0, 0, -1, 1])
+            cells[tuple(address.values())] = {**address, "ts_ms": time, "payload": payload()}
         return list(cells.values())
 
     def index(self) -> list[dict]:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from chatlake.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from chatlake.sources.files import Folder
 from tests.awkward_data import write_awkward_tables
 
 
@@ -15,7 +18,9 @@ from tests.awkward_data import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs run faster without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -40,6 +45,43 @@ def strained(spark):
     return session
 
 
+@pytest.fixture(params=["spark", "strained"])
+def session(request):
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def run_with_stops(monkeypatch):
+    """Run a job that is stopped just before its first change to a table, then its second, and so on, until it ends.
+
+    ``after_stop`` can check what each stop left behind.
+    """
+    create_text = Folder.create_text
+
+    def stop_after(changes: int):
+        made = count()
+
+        def create_or_stop(folder, name, text):
+            if next(made) >= changes:
+                raise InterruptedError("stopped by the test")
+            create_text(folder, name, text)
+
+        return create_or_stop
+
+    def run(job, after_stop=lambda: None):
+        for changes in count():
+            with monkeypatch.context() as patch:
+                patch.setattr(Folder, "create_text", stop_after(changes))
+                try:
+                    return job()
+                except (InterruptedError, StreamingQueryException) as error:
+                    assert "stopped by the test" in str(error)
+            after_stop()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

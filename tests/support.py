@@ -1,18 +1,23 @@
-"""Plain-Python models of the formats, and comparison of results."""
+"""Plain-Python models of the formats, small tables, and comparison of results. The log lines are made up."""
 
 from __future__ import annotations
 
 import struct
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 from chatlake import schemas
 
 FAMILY_MS = 1685531263000
 
+_ARROW_TYPES = {"bigint": "int64", "int": "int32", "boolean": "bool"}
+
 
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
@@ -79,6 +84,24 @@ def gift_line(amount=1, now=FAMILY_MS, user="ann", nick="Ann", bj="bj", start=FA
     return "\t".join(map(str, [bj, "name", "title", start, 9, 4, 5, 0, 20, user, 1, nick, amount, now, "2.4", 3]))
 
 
+def arrow_table(columns: str, rows: list) -> pa.Table:
+    """Rows given as tuples, or as dictionaries in which missing columns are null."""
+    schema = pa.schema((name, _ARROW_TYPES.get(kind, kind)) for name, kind in map(str.split, columns.split(",")))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def frame(spark, columns: str, rows: list):
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
 def lines_table(spark, **files: list[str]):
     rows = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
-    return spark.createDataFrame(rows, schemas.LINES)
+    return frame(spark, schemas.LINES, rows)
+
+
+def plan_of(rows) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from chatlake.plans.catalogue import PLANS
+from chatlake.plans.catalog import PLANS
 from chatlake.plans.sql import has_statement, statement
 from tests.awkward_data import write_tables
 from tests.support import assert_same_rows, connect
