@@ -13,22 +13,26 @@ from chatlake.schemas import PARTICIPANT
 from chatlake.sources.logs import Checked
 
 
-def chat_to_cells(chat: DataFrame, buckets: int = 1, family: str | None = None, origins: bool = False) -> DataFrame:
-    """Pack what a user wrote in one millisecond of a broadcast into one cell, in file and line order.
+def addressed_messages(chat: DataFrame, buckets: int = 1, family: str | None = None) -> DataFrame:
+    """Each message with the address of its cell: what one user wrote in one millisecond of a broadcast.
 
-    The family is the broadcast's start time, unless a fixed ``family`` is given. Two broadcasts can
-    then claim one address, and the later one gets it. ``origins`` adds a column with the file and
-    line of each message.
+    The family is the broadcast's start time, unless a fixed ``family`` is given.
     """
-    messages = F.sort_array(F.collect_list(F.struct(F.struct("file_name", "line_no").alias("origin"), "chat_text")))
-    grouped = chat.groupBy(*PARTICIPANT, "chat_now").agg(messages.alias("messages"))
-    columns = [*_address("chat_now", buckets), once(pack_messages("messages.chat_text")).alias("payload")]
-    cells = grouped.select(*columns, *([F.col("messages.origin").alias("origins")] if origins else []))
-    if family is None:
-        return cells
-    latest = F.max_by(F.struct(*cells.columns[3:]), F.col("col_family").cast("bigint"))
-    survivors = cells.groupBy("row_key", "qualifier").agg(latest.alias("latest"))
-    return survivors.select("row_key", F.lit(family).alias("col_family"), "qualifier", "latest.*")
+    origin = F.struct("file_name", "line_no").alias("origin")
+    messages = chat.select(*_address("chat_now", buckets), origin, "b_start_time", "chat_text")
+    return messages if family is None else messages.withColumn("col_family", F.lit(family))
+
+
+def packed_cell(origins: bool = False) -> Column:
+    """Aggregate the :func:`addressed_messages` of one address into ``ts_ms`` and ``payload``, in file and line order.
+
+    Under a fixed family two broadcasts can claim one address, and the later one gets it. ``origins``
+    adds the file and line of each message.
+    """
+    claims = F.sort_array(F.collect_list(F.struct("origin", "b_start_time", "chat_text")))
+    messages = F.filter(claims, lambda message: message["b_start_time"] == F.max("b_start_time"))
+    cell = [F.max("ts_ms").alias("ts_ms"), pack_messages(messages["chat_text"]).alias("payload")]
+    return F.struct(*cell, messages["origin"].alias("origins")) if origins else F.struct(*cell)
 
 
 def gifts_to_cells(gifts: DataFrame, buckets: int = 1) -> DataFrame:

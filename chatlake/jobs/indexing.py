@@ -14,7 +14,6 @@ from chatlake.jobs.common import Written, report, set_aside
 from chatlake.schemas import NICK_KEY
 from chatlake.sources.csv import infer_columns, parse_csv
 from chatlake.sources.logs import CHAT, GIFT, parse_log
-from chatlake.sources.scratch import materialize
 from chatlake.sources.stores import nick_index_table
 from chatlake.sources.table import INCOMING, PINNED, Table
 
@@ -54,11 +53,13 @@ def build_gift_index(lines: DataFrame, target: str) -> Written:
     return store_nick_index(with_entry_ids(donor_nicks(gifts)), target)
 
 
-def merge_windows(index: Table, windows: DataFrame) -> None:
-    """Widen the stored windows by new ones. A stored entry keeps its id, and merging twice changes nothing."""
+def merge_windows(index: Table, windows: DataFrame) -> DataFrame:
+    """Widen the stored windows by new ones, and return those as staged. Entries keep their ids; repeating is safe."""
     stored_id = F.min(F.when(~F.col(INCOMING), F.col("entry_id")))
     entry = F.struct(F.coalesce(stored_id, F.min("entry_id")).alias("entry_id"), *_widest())
-    index.merge(with_entry_ids(windows), entry)
+    staged = index.stage(with_entry_ids(windows))
+    index.merge(staged, entry)
+    return index.read(version=staged)
 
 
 def merge_chat_index(lines: DataFrame, target: str) -> DataFrame:
@@ -69,9 +70,9 @@ def merge_chat_index(lines: DataFrame, target: str) -> DataFrame:
     """
     index = nick_index_table(lines.sparkSession, target)
     before = index.read().groupBy(*NICK_KEY).count()
-    windows = materialize(nick_windows(set_aside(parse_log(lines, CHAT), index, keep_earlier=True)))
+    chat = set_aside(parse_log(lines, CHAT), index, keep_earlier=True)
     index.rewrite(index.days_of(before.where((F.col("count") > 1) | F.isnull("user_nick"))), compacted)
-    merge_windows(index, windows)
+    windows = merge_windows(index, nick_windows(chat))
 
     key = list(NICK_KEY)
     compared = index.read().join(before, key, "left").join(windows.select(*key, F.lit(True).alias("seen")), key, "left")

@@ -1,4 +1,4 @@
-"""Filling cell stores."""
+"""Filling cell stores. A store's families are those of its cells; they need no declaring."""
 
 from __future__ import annotations
 
@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatlake.analytics.cells import chat_to_cells, gifts_to_cells, resalt_cells
+from chatlake.analytics.cells import addressed_messages, gifts_to_cells, packed_cell, resalt_cells
 from chatlake.jobs.common import Written, report, set_aside
 from chatlake.schemas import CELL_ADDRESS, CELLS
 from chatlake.sources.logs import CHAT, GIFT, parse_log
 from chatlake.sources.stores import CellStore
-from chatlake.sources.table import INCOMING
+from chatlake.sources.table import INCOMING, Version
 
 
 def store_cells(cells: DataFrame, target: str, buckets: int = 1) -> Written:
-    """Make the store at ``target`` hold exactly these cells, whose keys were made for ``buckets``.
-
-    The store's families are those of its cells; they need no declaring. The files are staged in a
-    new folder and published in one step, so nothing from an earlier or stopped run can show through.
-    """
+    """Make the store at ``target`` hold exactly these cells, whose keys were made for ``buckets``."""
     store = CellStore(cells.sparkSession, target)
     store.overwrite(cells, buckets=buckets)
     return report(store, "cells")
@@ -35,8 +31,10 @@ def create_store(spark: SparkSession, target: str, buckets: int = 1) -> CellStor
 
 def load_chat(lines: DataFrame, target: str, buckets: int = 1) -> Written:
     """Bulk-load chat lines into a new store with a family per broadcast start. Unloadable lines are quarantined."""
-    chat = set_aside(parse_log(lines, CHAT, for_cells=True), CellStore(lines.sparkSession, target))
-    return store_cells(chat_to_cells(chat, buckets), target, buckets)
+    store = CellStore(lines.sparkSession, target)
+    chat = set_aside(parse_log(lines, CHAT, for_cells=True), store)
+    store.publish(_stage_chat(chat, store, buckets), buckets=buckets)
+    return report(store, "cells")
 
 
 def load_gifts(lines: DataFrame, target: str, buckets: int = 1) -> Written:
@@ -48,22 +46,19 @@ def load_gifts(lines: DataFrame, target: str, buckets: int = 1) -> Written:
 def upsert_chat(lines: DataFrame, target: str, family: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load chat lines into an existing store, under a family per broadcast start or one fixed ``family``.
 
-    The new cells are staged, sorted like the store, in place of any earlier staging, and then
-    merged into the days that they touch. At a taken address the later cell wins whole, the new one
-    on a tie, so loading the same files again changes nothing.
+    The new cells are staged, sorted like the store, and then merged into it. At a taken address the
+    later cell wins whole, the new one on a tie, so loading the same files again changes nothing.
 
     Returns the store's cells with their ``outcome``: ``inserted``, ``replaced`` or ``kept``. That
     comparison only runs if the result is used.
     """
-    spark = lines.sparkSession
-    store, staging = CellStore(spark, target), CellStore(spark, f"{target}/staging")
+    store = CellStore(lines.sparkSession, target)
     before, buckets = store.read(), store.buckets(buckets)
     chat = set_aside(parse_log(lines, CHAT, for_cells=True), store, keep_earlier=True)
-    staging.overwrite(chat_to_cells(chat, buckets, family))
-    staged = staging.read()
-    content = F.struct(*(name for name in before.columns if name not in CELL_ADDRESS))
-    store.merge(staged, F.max_by(content, F.struct("ts_ms", INCOMING)), staging.days())
-    return _with_outcomes(store.read(), before, staged)
+    staged = _stage_chat(chat, store, buckets, family)
+    content = F.struct(*before.drop(*CELL_ADDRESS).columns)
+    store.merge(staged, F.max_by(content, F.struct("ts_ms", INCOMING)))
+    return _with_outcomes(store.read(), before, store.read(version=staged))
 
 
 def resalt(cells: DataFrame, target: str, buckets: int) -> Written:
@@ -71,6 +66,11 @@ def resalt(cells: DataFrame, target: str, buckets: int) -> Written:
     return store_cells(resalt_cells(cells, buckets), target, buckets)
 
 
+def _stage_chat(chat: DataFrame, store: CellStore, buckets: int, family: str | None = None) -> Version:
+    """Pack and sort the cells in one shuffle, into a fresh folder: what an earlier run staged is never read."""
+    return store.stage(addressed_messages(chat, buckets, family), packed_cell())
+
+
 def _with_outcomes(after: DataFrame, before: DataFrame, staged: DataFrame) -> DataFrame:
     compared = after
     for name, cells in {"old_ms": before, "new_ms": staged}.items():

@@ -15,6 +15,8 @@ from chatlake.functions.times import DAY_MS, WEEK_MS, elapsed, floor_div
 from chatlake.sources.scratch import materialize
 
 _WEEK = 7
+# The penalty on the weights counts as much as this many users. It steadies a small site and fades on a large one.
+_PRIOR_USERS = 50
 
 
 class Quality(NamedTuple):
@@ -46,7 +48,7 @@ def score_donors(chat: DataFrame, gifts: DataFrame, cut_ms: int) -> DataFrame:
     users, donors = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if donors in (0, users):
         return current.select("user_id", F.lit((donors + 1) / (users + 2)).alias("score"))
-    model = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=_PRIOR_USERS / users, maxIter=25, tol=1e-4).fit(training)
     return model.transform(current).select("user_id", vector_to_array(F.col("probability"))[1].alias("score"))
 
 

@@ -57,19 +57,12 @@ def lookup_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    keys, only_filters, limit = list(keys), how in ("semi", "anti"), broadcast_bytes(rows.sparkSession)
+    keys, only_filters = list(keys), how in ("semi", "anti")
     if only_filters:
         lookup = lookup.select(*keys)
-    if (at_most is not None and at_most <= limit) or measure(lookup) <= limit:
+    if _is_small(lookup, at_most):
         return rows.join(F.broadcast(lookup), keys, how)
-
-    if only_filters:
-        lookup = lookup.distinct()
-    hot, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
-    # A salt taken from the row's content is the same when a lost task is run again.
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, lookup.distinct() if only_filters else lookup, keys, how)
 
 
 def tile_rows(spark: SparkSession) -> int:
@@ -87,6 +80,19 @@ def tiled_join(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFr
     return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), list(tile))
 
 
+def _is_small(lookup: DataFrame, at_most: int | None) -> bool:
+    limit = broadcast_bytes(lookup.sparkSession)
+    return limit >= 0 and ((at_most is not None and at_most <= limit) or measure(lookup) <= limit)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    hot, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
+    # A salt taken from the row's content is the same when a lost task is run again.
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more rows than one task should get, judging by a sample, and the ``_salts`` that each deserves."""
     spark = rows.sparkSession

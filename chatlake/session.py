@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.chatlake.taskRows"
-BROADCAST_BYTES = "spark.chatlake.broadcastBytes"
+BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    BROADCAST_BYTES: "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With isolation, every restart of a stream gets its own class loader and compiles all generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -32,8 +34,9 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size at which one side of a join is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    """The largest measured size at which one side of a join is broadcast; negative if broadcasts are off."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", spark.conf.get(BROADCAST_BYTES).lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,4 +1,4 @@
-"""The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
+"""Writing new folders, and the few file operations that Spark has no call for, on any Hadoop file system."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), compression: str | None = None) -> None:
+    """Write a folder that must not exist yet. Nobody is told of it before it is complete, so it needs no marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partitions).parquet(path, compression=compression)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

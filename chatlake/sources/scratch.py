@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.sources.files import locate
+from chatlake.sources.files import locate, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

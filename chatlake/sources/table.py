@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatlake.functions.times import DAY_MS, floor_div
-from chatlake.sources.files import Folder
-from chatlake.sources.scratch import materialize
+from chatlake.sources.files import Folder, write_parquet
 
 # The column that marks the new rows during a merge.
 INCOMING = "_incoming"
@@ -38,17 +37,17 @@ class Part(NamedTuple):
     """One folder of a table, with the day that it holds and the batch that appended it, if any."""
 
     folder: str
-    day: int | None
-    batch: int | None
+    day: int | None = None
+    batch: int | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of at one moment. Number 0 is a table that was never written."""
+    """What a table consists of at one moment. Staged rows, and a table that was never written, have number 0."""
 
-    number: int = 0
     schema: StructType | None = None
     parts: Sequence[Part] = ()
+    number: int = 0
     properties: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -79,7 +78,7 @@ class Table:
         key: Sequence[str] = (),
         dated_by: Column | str | None = None,
         subfolders: Mapping[str, Column] | None = None,
-        compression: str = "snappy",
+        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -101,7 +100,7 @@ class Table:
             return Version()
         stored = json.loads(self._versions.read_text(name))
         parts = [Part(*part) for part in stored["parts"]]
-        return Version(stored["number"], StructType.fromJson(stored["schema"]), parts, stored["properties"])
+        return Version(StructType.fromJson(stored["schema"]), parts, stored["number"], stored["properties"])
 
     def exists(self) -> bool:
         """True once the table has been written, even if it is empty."""
@@ -125,10 +124,6 @@ class Table:
         """The days of this table that the rows belong to."""
         return {day for (day,) in rows.select(self.day).distinct().collect()}
 
-    def days(self) -> set[int]:
-        """The days that hold rows."""
-        return {part.day for part in self.version().parts}
-
     def folders(self) -> list[str]:
         """The plain Parquet folders that hold the table now."""
         return [f"{self._data.path}/{part.folder}" for part in self.version().parts]
@@ -141,90 +136,98 @@ class Table:
         in_use = {folder.partition("/")[0] for folder in live}
         stale = [write for write in self._data.names("*") if write not in in_use]
         for write in sorted(in_use - live):
-            days = (f"{write}/{day}" for day in self._data.names(f"{write}/{_DAY}=*"))
-            stale += [folder for folder in days if folder not in live]
+            stale += [part.folder for part in self._days_in(write) if part.folder not in live]
         return [f"{self._data.path}/{folder}" for folder in stale]
 
+    def stage(self, rows: DataFrame, resolve: Column | None = None) -> Version:
+        """Write rows in the table's layout, without making them part of it yet.
+
+        ``resolve`` aggregates the rows of each key into a struct of the other columns. One range
+        shuffle both groups the keys and orders the files, and cuts a hot day or bucket evenly.
+        """
+        order = [*self._partitions, *self.key]
+        rows = rows.withColumns(self._partitions)
+        if order:
+            rows = rows.repartitionByRange(*order) if self.key else rows.hint("rebalance", *order)
+            if resolve is not None:
+                rows = rows.groupBy(*(name for name in rows.columns if name in order)).agg(resolve.alias("_resolved"))
+                rows = rows.select("*", "_resolved.*").drop("_resolved")
+            # A partitioned write discards any order that does not start with its partition columns.
+            rows = rows.sortWithinPartitions(*order)
+        write = uuid4().hex
+        write_parquet(rows, f"{self._data.path}/{write}", list(self._partitions), self._compression)
+        parts = self._days_in(write) if self._partitions else [Part(write)]
+        return Version(StructType([column for column in rows.schema if column.name not in self._partitions]), parts)
+
+    def publish(self, staged: Version, **properties: Any) -> None:
+        """Make staged rows the whole table."""
+        self._commit(self.version(), staged, lambda _: True, properties)
+
     def overwrite(self, rows: DataFrame, **properties: Any) -> None:
         """Create the table, or replace all its rows."""
-        self._commit(self.version(), rows.schema, self._write(self._spread(rows)), properties)
+        self.publish(self.stage(rows), **properties)
 
     def clear(self, schema: StructType | None = None, **properties: Any) -> None:
         """Leave the table empty but readable. A table that does not exist yet needs a ``schema``."""
-        base = self.version()
-        self._commit(base, schema or self.read(version=base).schema, [], properties)
+        self.publish(Version(schema or self.read().schema), **properties)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a numbered batch. Adding that batch again replaces them."""
-        base = self.version()
-        added = [part._replace(batch=batch) for part in self._write(self._spread(rows))]
-        self._commit(base, rows.schema, [part for part in base.parts if part.batch != batch] + added)
+    def append(self, rows: DataFrame, batch: int, max_folders: int = 32) -> None:
+        """Add the rows of a numbered batch. Adding the newest batch again replaces them.
+
+        Once a day has more than ``max_folders`` from earlier batches, they are folded into one.
+        """
+        self._fold(batch, max_folders)
+        staged = self.stage(rows)
+        numbered = Version(staged.schema, [part._replace(batch=batch) for part in staged.parts])
+        self._commit(self.version(), numbered, lambda part: part.batch == batch)
 
     def rewrite(self, days: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some days by ``change`` of them."""
-        base = self.version()
         if days:
-            written = self._write(self._spread(change(self.read_days(days, base))))
-            self._commit(base, base.schema, [part for part in base.parts if part.day not in days] + written)
+            base = self.version()
+            changed = change(self.read_days(days, base)).select(*base.schema.names)
+            self._commit(base, self.stage(changed), lambda part: part.day in days)
 
-    def merge(self, rows: DataFrame, resolve: Column | None = None, days: Collection[int] | None = None) -> None:
-        """Upsert rows with distinct keys into a dated table, creating it if need be.
+    def merge(self, staged: Version, resolve: Column | None = None) -> None:
+        """Upsert staged rows with distinct keys, creating the table if need be.
 
-        ``resolve`` aggregates the one or two rows of a key into a struct of the other columns, and
-        can tell them apart by the column ``INCOMING``. By default the incoming row wins. The rows
-        are staged first, unless they are stored already and come with their ``days``. One range
-        shuffle of those days both pairs the keys and orders the files.
+        Days that are new to the table are taken over as they were staged. In the others, ``resolve``
+        gets the one or two rows of each key, and can tell them apart by the column ``INCOMING``. By
+        default the incoming row wins.
         """
         base = self.version()
-        base = replace(base, schema=base.schema or rows.schema)
-        if days is None:
-            rows = materialize(rows)
-            days = self.days_of(rows)
-        stored = self.read_days(days, base).withColumn(INCOMING, F.lit(False))
-        both = stored.unionByName(rows.withColumn(INCOMING, F.lit(True)), allowMissingColumns=True)
-        schema = both.drop(INCOMING).schema
+        if not base.number:
+            self.publish(staged)
+            return
+        shared = {part.day for part in base.parts} & {part.day for part in staged.parts}
+        old, new = (self.read_days(shared, side).withColumn(INCOMING, F.lit(side is staged)) for side in (base, staged))
+        both = old.unionByName(new, allowMissingColumns=True)
         if resolve is None:
-            resolve = F.max_by(F.struct(*(name for name in schema.names if name not in self.key)), INCOMING)
-        merged = self._spread(both).groupBy(*self._partitions, *self.key).agg(resolve.alias("_resolved"))
-        written = self._write(merged.select("*", "_resolved.*").select(*schema.names, *self._partitions))
-        self._commit(base, schema, [part for part in base.parts if part.day not in days] + written)
+            resolve = F.max_by(F.struct(*both.drop(INCOMING, *self.key).columns), INCOMING)
+        parts = [part for part in staged.parts if part.day not in shared]
+        if shared:
+            parts += self.stage(both, resolve).parts
+        self._commit(base, Version(both.drop(INCOMING).schema, parts), lambda part: part.day in shared)
 
-    def compact(self, before_batch: int, max_parts: int) -> None:
-        """Fold the appends before a batch into one folder, for each day that has more than ``max_parts``."""
+    def _fold(self, before_batch: int, max_folders: int) -> None:
         base = self.version()
-        settled = [part for part in base.parts if part.batch is None or part.batch < before_batch]
+        settled = [part for part in base.parts if part.batch is not None and part.batch < before_batch]
         per_day = Counter(part.day for part in settled)
-        folded = {part for part in settled if per_day[part.day] > max_parts}
+        folded = {part for part in settled if per_day[part.day] > max_folders}
         if folded:
-            written = self._write(self._spread(self.read(folded.__contains__, base)))
-            self._commit(base, base.schema, [part for part in base.parts if part not in folded] + written)
+            rows = self.read(lambda part: part in folded, base)
+            self._commit(base, self.stage(rows), lambda part: part in folded)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for writing. Ranges cut a hot day, bucket or family into even files."""
-        rows = rows.withColumns(self._partitions)
-        if self.key:
-            return rows.repartitionByRange(*self._partitions, *self.key)
-        return rows.hint("rebalance", *self._partitions) if self._partitions else rows
-
-    def _write(self, rows: DataFrame) -> list[Part]:
-        write = uuid4().hex
-        if self.key:
-            # A partitioned write discards any order that does not start with its partition columns.
-            rows = rows.sortWithinPartitions(*self._partitions, *self.key)
-        writer = rows.write.partitionBy(*self._partitions)
-        writer.parquet(f"{self._data.path}/{write}", compression=self._compression)
-        if not self._partitions:
-            return [Part(write, None, None)]
-        days = self._data.names(f"{write}/{_DAY}=*")
-        return [Part(f"{write}/{day}", int(day.partition("=")[2]), None) for day in days]
+    def _days_in(self, write: str) -> list[Part]:
+        return [Part(f"{write}/{day}", int(day.partition("=")[2])) for day in self._data.names(f"{write}/{_DAY}=*")]
 
     def _commit(
-        self, base: Version, schema: StructType, parts: Sequence[Part], properties: Mapping[str, Any] | None = None
+        self, base: Version, added: Version, replaced: Callable[[Part], bool], properties: Mapping | None = None
     ) -> None:
         content = {
             "number": base.number + 1,
-            "schema": schema.toNullable().jsonValue(),
-            "parts": parts,
+            "schema": added.schema.toNullable().jsonValue(),
+            "parts": [*(part for part in base.parts if not replaced(part)), *added.parts],
             "properties": {**base.properties, **(properties or {})},
         }
         self._versions.create_text(_version_file(base.number + 1), json.dumps(content))

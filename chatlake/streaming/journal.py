@@ -17,8 +17,6 @@ from chatlake.operators.joins import lookup_join, total_bytes
 from chatlake.sources.scratch import materialize
 from chatlake.sources.table import Table, day_partition
 
-MAX_FOLDERS_PER_DAY = 32
-
 
 class Admitted(NamedTuple):
     """The records that a batch brought for the first time, and those of earlier batches from the same days.
@@ -47,7 +45,6 @@ def admit(
     table = Table(batch.sparkSession, journal, dated_by=time)
     if not table.exists():
         table.clear(batch.schema)
-    table.compact(batch_id, MAX_FOLDERS_PER_DAY)
 
     batch = materialize(batch.distinct())
     nearby_days = (F.collect_set(day_partition(F.try_add(time, F.lit(shift)))) for shift in {-reach_ms, 0, reach_ms})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatlake.analytics.cells import chat_to_cells
+from chatlake.analytics.cells import addressed_messages, packed_cell
 from chatlake.analytics.nicknames import nick_windows
 from chatlake.analytics.records import complete
 from chatlake.functions.columns import sorted_distinct
@@ -17,7 +17,7 @@ from chatlake.jobs.indexing import merge_windows
 from chatlake.jobs.load import create_store
 from chatlake.schemas import CELL_ADDRESS, NICK_KEY
 from chatlake.sources.logs import CHAT, parse_log
-from chatlake.sources.stores import CellStore, nick_index_table, quarantine_of
+from chatlake.sources.stores import nick_index_table, quarantine_of
 from chatlake.sources.table import INCOMING
 from chatlake.streaming.runner import start
 
@@ -42,7 +42,7 @@ def stream_cells(
     def load(batch: DataFrame, batch_id: int) -> None:
         chat, rejected = parse_log(number(batch) if number else batch, CHAT, for_cells=True)
         quarantine_of(store).append(rejected, batch_id)
-        CellStore(batch.sparkSession, target).merge(chat_to_cells(chat, buckets, origins=True), combined)
+        store.merge(store.stage(addressed_messages(chat, buckets), packed_cell(origins=True)), combined)
 
     return start(lines, target, load, every)
 

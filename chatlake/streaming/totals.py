@@ -26,6 +26,7 @@ from chatlake.streaming.runner import start
 def stream_minute_figures(chat: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep a table of each broadcast's messages, distinct chatters and peak viewers per minute."""
     minute = [*BROADCAST, "minute_ms"]
+    table = Table(chat.sparkSession, target, key=minute, dated_by="minute_ms")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         admitted = admit(batch, batch_id, f"{target}/journal", ["chat_id"], "minute_ms")
@@ -34,7 +35,7 @@ def stream_minute_figures(chat: DataFrame, target: str, every: str | None = None
             F.count_distinct("user_id").alias("chatter_count"),
             F.max("all_viewer").alias("peak_viewers"),
         )
-        Table(batch.sparkSession, target, key=minute, dated_by="minute_ms").merge(figures)
+        table.merge(table.stage(figures))
 
     messages = complete(chat, [*BROADCAST, "chat_now"], ["chat_id", "user_id", "all_viewer"])
     messages = messages.withColumn("minute_ms", start_of(floor_div("chat_now", MINUTE_MS), MINUTE_MS)).drop("chat_now")
@@ -45,9 +46,9 @@ def stream_daily_gifts(gifts: DataFrame, target: str, every: str | None = None)
     """Keep a table of each broadcaster's gifts per UTC day. Incomplete gifts are quarantined."""
     needed = ["bj_id", "now_time", "balloon_num"]
     day, day_start = ["bj_id", "day_ms"], start_of(floor_div("now_time", DAY_MS), DAY_MS)
+    table = Table(gifts.sparkSession, target, key=day, dated_by="day_ms")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table = Table(batch.sparkSession, target, key=day, dated_by="day_ms")
         quarantine_of(table).append(batch.where(~present(*needed)), batch_id)
         given = complete(batch, needed, ["gift_id"]).withColumn("day_ms", day_start).drop("now_time")
         admitted = admit(given, batch_id, f"{target}/journal", ["gift_id"], "day_ms")
@@ -57,7 +58,7 @@ def stream_daily_gifts(gifts: DataFrame, target: str, every: str | None = None)
             F.sum("balloon_num").alias("balloons"),
             F.max("balloon_num").alias("largest_gift"),
         )
-        table.merge(totals)
+        table.merge(table.stage(totals))
 
     return start(gifts, target, update, every)
 

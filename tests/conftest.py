@@ -18,6 +18,7 @@ from tests.awkward_data import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs run faster without the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
@@ -39,8 +40,7 @@ def strained(spark):
     """
     session = spark.newSession()
     session.conf.set(TASK_ROWS, "20")
-    session.conf.set(BROADCAST_BYTES, "0")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES, "-1")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
 

@@ -48,10 +48,10 @@ def by_key(rows: list[tuple]) -> dict[str, list[tuple]]:
 def wide(spark):
     """A session with many shuffle partitions and no adaptive help, in which skew shows."""
     session = spark.newSession()
-    settings = {TASK_ROWS: 1000, BROADCAST_BYTES: 0, "spark.sql.shuffle.partitions": 32}
-    settings |= {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for name, value in settings.items():
-        session.conf.set(name, value)
+    session.conf.set(TASK_ROWS, 1000)
+    session.conf.set(BROADCAST_BYTES, -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.enabled", False)
     return session
 
 
@@ -113,15 +113,14 @@ def test_lookup_join_equals_the_plain_join(session, how):
     assert_same_rows(lookup_join(rows, lookup, ["key"], how).collect(), rows.join(lookup, "key", how).collect())
 
 
-def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark):
+def test_a_lookup_counts_as_small_by_its_bytes_and_not_its_rows(spark):
     session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES, 10_000)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_BYTES, "9KB")
     rows = frame(session, LEFT, events(1, 10))
     short, long = (frame(session, "key string, text string", [("hot", "x" * length)]) for length in (10, 10_000))
     assert measure(long) - measure(short) == 9990
-    assert "SortMergeJoin" not in plan_of(lookup_join(rows, short, ["key"]))
-    assert "SortMergeJoin" in plan_of(lookup_join(rows, long, ["key"]))
+    assert "_salt" not in plan_of(lookup_join(rows, short, ["key"]))
+    assert "_salt" in plan_of(lookup_join(rows, long, ["key"]))
 
 
 def test_number_rows(wide):

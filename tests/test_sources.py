@@ -84,19 +84,22 @@ def test_a_merge_rewrites_only_its_days_and_deletes_nothing(spark, tmp_path):
     before, folders = table.read(), set(table.folders())
 
     changes = [(2, DAY_MS, "new"), (4, 2 * DAY_MS, "new")]
-    table.merge(frame(spark, DATED, changes))
+    staged = table.stage(frame(spark, DATED, changes))
+    assert_same_rows(table.read().collect(), stored)
+    table.merge(staged)
     assert_same_rows(table.read().collect(), [stored[0], stored[2], *changes])
     assert_same_rows(before.collect(), stored)
     assert len(folders & set(table.folders())) == 2
-    assert set(table.superseded()) == folders - set(table.folders())
+    merged_day, new_day = (f"{tmp_path}/data/{part.folder}" for part in staged.parts)
+    assert new_day in table.folders()
+    assert set(table.superseded()) == {merged_day, *(folders - set(table.folders()))}
 
 
-def test_appending_a_batch_again_replaces_it_even_after_compaction(spark, tmp_path):
+def test_appending_a_batch_again_replaces_it_while_earlier_ones_are_folded(spark, tmp_path):
     table = Table(spark, tmp_path, dated_by="ms")
     for batch in range(3):
         table.append(frame(spark, DATED, [(batch, 0, "first")]), batch)
-    table.compact(before_batch=2, max_parts=1)
-    table.append(frame(spark, DATED, [(2, 0, "again")]), 2)
+    table.append(frame(spark, DATED, [(2, 0, "again")]), 2, max_folders=1)
     assert_same_rows(table.read().collect(), [(0, 0, "first"), (1, 0, "first"), (2, 0, "again")])
     assert len(table.folders()) == 2
 
