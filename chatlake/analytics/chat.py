@@ -21,10 +21,12 @@ _IN_TIME = ("chat_now", "chat_id")
 def same_millisecond_messages(chat: DataFrame) -> DataFrame:
     """Count and join what a user sent in one millisecond of a broadcast. Copies count each time, as in a cell."""
     moment = [*PARTICIPANT, "chat_now"]
-    messages = complete(chat, moment, ["chat_id", "chat_text"])
-    texts = ordered_groups(messages, moment, ["chat_id"]).lists(texts="chat_text")
-    return texts.select(
-        *moment, F.size("texts").cast("bigint").alias("message_count"), F.array_join("texts", "").alias("joined_text")
+    messages = complete(chat, moment, ["chat_id", "chat_text"]).withColumn("copies", F.lit(1))
+    listed = ordered_groups(messages, moment, ["chat_id"], weight="copies").lists(texts="chat_text", counts="copies")
+    return listed.select(
+        *moment,
+        F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count).alias("message_count"),
+        F.array_join(F.zip_with("texts", "counts", F.repeat), "").alias("joined_text"),
     )
 
 

@@ -36,9 +36,8 @@ def set_aside(checked: Checked, table: Table, keep_earlier: bool = False) -> Dat
     A job that adds to its table keeps the earlier rejects; lines rejected again are not doubled.
     """
     quarantine, rejected = quarantine_of(table), checked.rejected
-    version = quarantine.version()
-    if keep_earlier and version.number:
-        quarantine.append(rejected.subtract(quarantine.read(version=version)), batch=version.number)
+    if keep_earlier and quarantine.exists():
+        quarantine.append(rejected.subtract(quarantine.read()))
     else:
         quarantine.overwrite(rejected)
     return checked.accepted

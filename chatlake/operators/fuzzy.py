@@ -2,35 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.functions.columns import bind
+from chatlake.functions.text import characters
+
+# Beyond this length, a key for every place in a string would take quadratic time and space.
+SHORT = 64
+
+_PARTS = 16
 _WHOLE = -1
 
 
 def within_one_edit(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """Match two one-column tables of strings: distinct rows ``(wanted, known, distance)`` with distance 0 or 1.
 
-    An edit inserts, deletes or replaces one code point. Each string is joined under its deletion
+    An edit inserts, deletes or replaces one code point. A short string is joined under its deletion
     neighbourhood, with the place of the deletion as part of the key (Bocek, Hunt and Stiller, "Fast
-    similarity search in large dictionaries", 2007). Two strings share a key only if they match, so
-    a common prefix or a short string makes no crowd of candidates.
+    similarity search in large dictionaries", 2007). Two of them share a key only if they match, so
+    a common prefix makes no crowd of candidates. A long string is cut into a few parts, of which an
+    edit can touch only one, and is joined under what is left without each.
     """
-    text, place = F.col("text"), F.col("place")
-    shortened = F.concat(F.left(text, place), F.substr(text, place + 2))
-    deletable = place < F.length(text)
-
-    def keyed(strings: DataFrame, name: str, *keys: Column) -> DataFrame:
-        distinct = strings.toDF("text").where(text.isNotNull()).distinct()
-        places = distinct.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
-        return places.select(text.alias(name), F.explode(F.array(*keys)).alias("key")).where(F.col("key").isNotNull())
-
-    whole = F.when(place == 0, F.xxhash64(F.lit(_WHOLE), text))
-    replaced = F.when(deletable, F.xxhash64(place, shortened))
-    deleted = F.when(deletable, F.xxhash64(F.lit(_WHOLE), shortened))
-    inserted = F.xxhash64(place, text)
-    probes = keyed(wanted, "wanted", whole, replaced, deleted, inserted)
-    matches = probes.join(keyed(known, "known", whole, replaced), "key")
-    # The bounded distance is -1 beyond its bound, which also weeds out hash collisions.
-    measured = matches.select("wanted", "known").distinct().withColumn("distance", F.levenshtein("wanted", "known", 1))
-    return measured.where(F.col("distance") >= 0)
+    candidates = _keyed(wanted, "wanted", _probing_keys).join(_keyed(known, "known", _filing_keys), "key")
+    pairs = candidates.select("wanted", "known").distinct()
+    near = pairs.where(_is_near(F.col("wanted"), F.col("known")))
+    return near.withColumn("distance", (F.col("wanted") != F.col("known")).cast("int"))
+
+
+def _is_near(a: Column, b: Column) -> Column:
+    """True if the strings agree after their first difference. ``levenshtein`` is quadratic even with a bound."""
+    first_difference = F.array_position(F.zip_with(characters(a), characters(b), F.equal_null), False)
+    rest = F.greatest(F.length(a), F.length(b)) - first_difference.cast("int")
+    return (F.abs(F.length(a) - F.length(b)) <= 1) & bind(rest, lambda count: F.right(a, count) == F.right(b, count))
+
+
+def _keyed(strings: DataFrame, name: str, keys: Callable[[Column], Column]) -> DataFrame:
+    distinct = strings.toDF(name).where(F.isnotnull(name)).distinct()
+    return distinct.withColumn("key", F.explode(keys(F.col(name))))
+
+
+def _filing_keys(text: Column) -> Column:
+    """The string itself, and the string with a gap at each place."""
+    with_gaps = F.transform(_places(text), lambda place: F.xxhash64(place, _without(text, place)))
+    short = F.array_append(with_gaps, F.xxhash64(F.lit(_WHOLE), text))
+    return F.when(F.length(text) <= SHORT, short).otherwise(_without_each_part(text, F.length(text)))
+
+
+def _probing_keys(text: Column) -> Column:
+    """The keys under which the strings within one edit of this one are filed."""
+
+    def edits_at(place: Column) -> Column:
+        replaced, inserted = F.xxhash64(place, _without(text, place)), F.xxhash64(place, text)
+        # At the last place nothing is deleted, which finds the string itself.
+        return F.array(replaced, inserted, F.xxhash64(F.lit(_WHOLE), _without(text, place)))
+
+    length = F.length(text)
+    short = F.when(length - 1 <= SHORT, F.flatten(F.transform(_places(text), edits_at)))
+    long = (F.when(length + change > SHORT, _without_each_part(text, length + change)) for change in (-1, 0, 1))
+    return F.flatten(F.array_compact(F.array(short, *long)))
+
+
+def _places(text: Column) -> Column:
+    return F.sequence(F.lit(0), F.length(text))
+
+
+def _without(text: Column, place: Column) -> Column:
+    return F.concat(F.left(text, place), F.substr(text, place + 2))
+
+
+def _without_each_part(text: Column, length: Column) -> Column:
+    """For each part of a string of ``length``, a key of as much of the text as comes before and after that part."""
+
+    def key(part: Column) -> Column:
+        start, end = ((border * length / _PARTS).cast("int") for border in (part, part + 1))
+        return F.xxhash64(length, part, F.left(text, start), F.right(text, length - end))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(_PARTS - 1)), key)

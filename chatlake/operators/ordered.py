@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chatlake.functions.columns import column
+from chatlake.functions.columns import column, sorted_distinct
 from chatlake.functions.times import floor_div
 from chatlake.session import shuffle_partitions, task_rows
 from chatlake.sources.scratch import materialize
@@ -102,26 +102,28 @@ def _neighbour(value: Column, shift: Callable, outermost: Callable) -> Step:
 
 
 def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False, weight: str | None = None
 ) -> OrderedGroups:
     """Group rows by ``keys`` and order each group by ``order``, ascending with nulls first.
 
-    ``order`` must tell the rows of a group apart. With ``drop_copies``, identical rows may occur
-    and count once; they are dropped in the window's own shuffle unless the sample shows so many
-    copies of one row that they have to go before it. The rows are read more than once, so
-    materialize them if they are costly.
+    ``order`` must tell different rows of a group apart. With ``drop_copies``, identical rows count
+    once; they are dropped in the window's own shuffle, or before it if the sample shows very many
+    of one row. Otherwise such rows can be folded into one by adding up their column ``weight``.
+    The rows are read more than once, so materialize them if they are costly.
     """
     groups = OrderedGroups(rows, tuple(keys), tuple(order), segmented=False, has_copies=drop_copies)
     total = rows.count()
     if total <= task_rows(rows.sparkSession):
         return groups
     cuts = materialize(_choose_cuts(rows, keys, order, total))
-    repeats = F.array_distinct("_cuts") != F.col("_cuts")
+    repeats = F.size(sorted_distinct(F.col("_cuts"))) < F.size("_cuts")
     most_cuts, hot_copies = cuts.agg(F.max(F.size("_cuts")), F.bool_or(repeats)).first()
     if not most_cuts:
         return groups
-    if drop_copies and hot_copies:
+    if hot_copies and drop_copies:
         rows, drop_copies = rows.distinct(), False
+    elif hot_copies and weight:
+        rows = rows.groupBy(*rows.drop(weight).columns).agg(F.sum(weight).alias(weight))
     rows = _number_segments(rows.join(F.broadcast(cuts), list(keys), "left"), order, most_cuts)
     return replace(groups, frame=rows, segmented=True, has_copies=drop_copies)
 

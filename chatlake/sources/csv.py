@@ -55,25 +55,32 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     All records are read, in one pass, since a single odd value widens the type.
     """
-    records = parse_csv(lines, {f"_{position}": "string" for position in range(len(names))}).accepted
-    fields = []
-    for position, name in enumerate(names):
-        value = F.col(f"_{position}")
-        count = F.count(value)
-        fitting = (F.when((count > 0) & (F.count(parse_as(value, kind)) == count), kind) for kind in TYPE_FORMS)
-        fields.append(
-            F.struct(
-                F.lit(position).alias("field_pos"),
-                F.lit(name).alias("field_name"),
-                F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-                count.alias("value_count"),
-                (F.count("*") - count).alias("null_count"),
-            )
+    as_text = {f"_{position}": "string" for position in range(len(names))}
+    values = parse_csv(lines, as_text).accepted.select(F.posexplode(F.array(*as_text)).alias("field_pos", "value"))
+    narrowest = F.coalesce(*(F.when(parse_as("value", kind).isNotNull(), kind) for kind in [*TYPE_FORMS, "string"]))
+    counts = values.groupBy("field_pos", narrowest.alias("kind")).count()
+    fields = lines.sparkSession.tvf.posexplode(F.lit(list(names))).toDF("field_pos", "field_name")
+
+    kinds = F.sort_array(F.collect_set("kind"))
+    widest = (
+        F.when(F.size(kinds) == 1, F.max("kind"))
+        .when(kinds == F.lit(["bigint", "int"]), "bigint")
+        .when(F.bool_and(F.col("kind").isin("int", "bigint", "double")), "double")
+        .otherwise("string")
+    )
+    return (
+        counts.unionByName(fields, allowMissingColumns=True)
+        .groupBy("field_pos")
+        .agg(
+            F.max("field_name").alias("field_name"),
+            widest.alias("inferred_type"),
+            F.zeroifnull(F.sum(F.when(F.isnotnull("kind"), F.col("count")))).alias("value_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("kind"), F.col("count")))).alias("null_count"),
         )
-    return records.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
+    )
 
 
 def infer_columns(lines: DataFrame) -> dict[str, str]:
     """Names from the header and types from the values, ready for :func:`parse_csv`."""
     names = header_names(lines)
-    return {row.field_name: row.inferred_type for row in infer_types(lines, names).collect()} if names else {}
+    return {field.field_name: field.inferred_type for field in sorted(infer_types(lines, names).collect())}

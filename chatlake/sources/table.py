@@ -171,15 +171,23 @@ class Table:
         """Leave the table empty but readable. A table that does not exist yet needs a ``schema``."""
         self.publish(Version(schema or self.read().schema), **properties)
 
-    def append(self, rows: DataFrame, batch: int, max_folders: int = 32) -> None:
-        """Add the rows of a numbered batch. Adding the newest batch again replaces them.
+    def append(self, rows: DataFrame, batch: int | None = None, max_folders: int = 32) -> None:
+        """Add rows. If they come as a numbered ``batch``, adding the newest batch again replaces them.
 
         Once a day has more than ``max_folders`` from earlier batches, they are folded into one.
         """
-        self._fold(batch, max_folders)
-        staged = self.stage(rows)
-        numbered = Version(staged.schema, [part._replace(batch=batch) for part in staged.parts])
-        self._commit(self.version(), numbered, lambda part: part.batch == batch)
+        base, staged = self.version(), self.stage(rows)
+        numbered = {part for part in base.parts if part.batch is not None}
+        repeated = {part for part in numbered if part.batch == batch}
+        newest = max((part.batch for part in numbered), default=None)
+        settled = {part for part in numbered - repeated if part.batch != newest}
+        per_day = Counter(part.day for part in settled)
+        folded = {part for part in settled if per_day[part.day] > max_folders}
+
+        parts = [part._replace(batch=batch) for part in staged.parts]
+        if folded:
+            parts += self.stage(self.read(lambda part: part in folded, base)).parts
+        self._commit(base, Version(staged.schema, parts), lambda part: part in repeated or part in folded)
 
     def rewrite(self, days: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some days by ``change`` of them."""
@@ -209,15 +217,6 @@ class Table:
             parts += self.stage(both, resolve).parts
         self._commit(base, Version(both.drop(INCOMING).schema, parts), lambda part: part.day in shared)
 
-    def _fold(self, before_batch: int, max_folders: int) -> None:
-        base = self.version()
-        settled = [part for part in base.parts if part.batch is not None and part.batch < before_batch]
-        per_day = Counter(part.day for part in settled)
-        folded = {part for part in settled if per_day[part.day] > max_folders}
-        if folded:
-            rows = self.read(lambda part: part in folded, base)
-            self._commit(base, self.stage(rows), lambda part: part in folded)
-
     def _days_in(self, write: str) -> list[Part]:
         return [Part(f"{write}/{day}", int(day.partition("=")[2])) for day in self._data.names(f"{write}/{_DAY}=*")]
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
+from os.path import commonprefix
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from chatlake.operators import graphs, intervals, ordered, ranking, temporal
-from chatlake.operators.fuzzy import within_one_edit
+from chatlake.operators.fuzzy import SHORT, within_one_edit
 from chatlake.operators.joins import lookup_join, measure
 from chatlake.operators.nearest import nearest_interval
 from chatlake.operators.overlap import overlapping_sets
@@ -194,10 +195,14 @@ def test_merge_overlapping(session):
 
 def test_no_string_within_one_edit_is_missed(spark):
     def near(a: str, b: str) -> bool:
-        cuts = product(range(len(a) + 1), (0, 1), (0, 1))
-        return any(a[:at] == b[:at] and a[at + skip_a :] == b[at + skip_b :] for at, skip_a, skip_b in cuts)
-
-    strings = ["".join(letters) for length in range(5) for letters in product("a별🎈", repeat=length)]
+        same = len(commonprefix([a, b]))
+        return any(a[same + skip_a :] == b[same + skip_b :] for skip_a, skip_b in product((0, 1), repeat=2))
+
+    strings = {"".join(letters) for length in range(5) for letters in product("a별🎈", repeat=length)}
+    for length in (SHORT, SHORT + 1, 65536):
+        long = "".join(Random(length).choices("a별🎈", k=length))
+        for place, dropped, added in product((0, 3, 4, length // 2, length - 1, length), (0, 1), ("", "z")):
+            strings.add(long[:place] + added + long[place + dropped :])
     table = frame(spark, "text string", [(string,) for string in strings])
     expected = [(a, b, int(a != b)) for a, b in product(strings, repeat=2) if near(a, b)]
     assert_same_rows(within_one_edit(table, table).collect(), expected)

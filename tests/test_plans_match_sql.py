@@ -30,7 +30,7 @@ def results(request, settings):
         return PLANS[name](session, str(folder)).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         yield {(case["name"], case["setting"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -99,9 +99,11 @@ def test_appending_a_batch_again_replaces_it_while_earlier_ones_are_folded(spark
     table = Table(spark, tmp_path, dated_by="ms")
     for batch in range(3):
         table.append(frame(spark, DATED, [(batch, 0, "first")]), batch)
+    table.append(frame(spark, DATED, [(None, 0, "unnumbered")]), max_folders=1)
     table.append(frame(spark, DATED, [(2, 0, "again")]), 2, max_folders=1)
-    assert_same_rows(table.read().collect(), [(0, 0, "first"), (1, 0, "first"), (2, 0, "again")])
-    assert len(table.folders()) == 2
+    expected = [(0, 0, "first"), (1, 0, "first"), (None, 0, "unnumbered"), (2, 0, "again")]
+    assert_same_rows(table.read().collect(), expected)
+    assert len(table.folders()) == 3
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_result(spark, tmp_path):
