@@ -12,6 +12,8 @@ from chatlake.operators.joins import lookup_join
 from chatlake.operators.temporal import join_onwards
 from chatlake.schemas import CELL_COLUMN
 
+_FILTER_VALUES = 1000
+
 
 def scan(cells: DataFrame, family: str, user: str | None = None) -> DataFrame:
     """The cells of one family, or of one user's column in it."""
@@ -20,7 +22,14 @@ def scan(cells: DataFrame, family: str, user: str | None = None) -> DataFrame:
 
 
 def scan_columns(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """The cells of the ``(col_family, qualifier)`` columns listed in a table; none if it is empty."""
+    """The cells of the ``(col_family, qualifier)`` columns listed in a table; none if it is empty.
+
+    A short list also becomes a filter on the scan, so that Parquet can skip the other row groups.
+    """
+    listed = columns.select(*CELL_COLUMN).take(_FILTER_VALUES + 1)
+    if len(listed) <= _FILTER_VALUES:
+        for name in CELL_COLUMN:
+            cells = cells.where(F.col(name).isin({column[name] for column in listed}))
     return lookup_join(cells, columns, CELL_COLUMN, "semi")
 
 

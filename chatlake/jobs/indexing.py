@@ -68,7 +68,7 @@ def merge_chat_index(lines: DataFrame, target: str) -> DataFrame:
     Only days with new windows, copies or nameless entries are rewritten. Returns the index with
     ``found_in``: ``index``, ``lines`` or ``both``. That comparison only runs if the result is used.
     """
-    index = nick_index_table(lines.sparkSession, target)
+    index = whole_index(lines.sparkSession, target)
     before = index.read().groupBy(*NICK_KEY).count()
     chat = set_aside(parse_log(lines, CHAT), index, keep_earlier=True)
     index.rewrite(index.days_of(before.where((F.col("count") > 1) | F.isnull("user_nick"))), compacted)
@@ -105,6 +105,14 @@ def compact_index(spark: SparkSession, target: str) -> Written:
     return store_nick_index(compacted(entries), target)
 
 
+def whole_index(spark: SparkSession, target: str) -> Table:
+    """The nickname index for a job that needs all its entries. A compaction that was stopped is finished first."""
+    index = nick_index_table(spark, target)
+    if index.version().properties.get(PINNED):
+        compact_index(spark, target)
+    return index
+
+
 def load_csv_index(lines: DataFrame, target: str, columns: Mapping[str, str] | None = None) -> Written:
     """Replace a search index by the records of CSV files. Lines with broken quoting are quarantined.
 

@@ -7,15 +7,16 @@ folders that :meth:`Table.superseded` lists.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.analytics.records import tagged_union
+from chatlake.jobs.common import logger
+from chatlake.jobs.indexing import whole_index
 from chatlake.operators.joins import lookup_join, materialize_measured, measure
-from chatlake.sources.scratch import materialize
-from chatlake.sources.stores import CellStore, nick_index_table
+from chatlake.sources.stores import CellStore
 from chatlake.sources.table import Table
 
 
@@ -51,36 +52,44 @@ def erase_users(requests: DataFrame, index: str, chat_store: str, gift_store: st
     with an existing record finishes that erasure. Use a new record for new requests.
     """
     spark = requests.sparkSession
-    places = {
-        "entry_count": (nick_index_table(spark, index), "user_id"),
-        "chat_cell_count": (CellStore(spark, chat_store), "qualifier"),
-        "gift_cell_count": (CellStore(spark, gift_store), "qualifier"),
+    entries = _Holding(whole_index(spark, index), "user_id")
+    holdings = {
+        "entry_count": entries,
+        "chat_cell_count": _Holding(CellStore(spark, chat_store), "qualifier"),
+        "gift_cell_count": _Holding(CellStore(spark, gift_store), "qualifier"),
     }
     erasure = Table(spark, record)
-    if not erasure.exists():
-        _plan_erasure(requests, places, erasure)
+    if erasure.exists():
+        logger.warning("finishing the erasure recorded in %s; the requests are not read again", record)
+    else:
+        named = lookup_join(entries.table.read().select("user_nick", "user_id"), requests, ["user_nick"], "semi")
+        erasure.overwrite(_count_rows(named.select("user_id").distinct(), holdings))
+
     users = erasure.read().select("user_id")
-    size, days = measure(users), erasure.version().properties
-    for name, (table, owner) in places.items():
-        without_users = partial(lookup_join, lookup=users.toDF(owner), keys=[owner], how="anti", at_most=size)
-        table.rewrite(days[name], without_users)
+    size = measure(users)
+    for holding in holdings.values():
+        holding.erase(users, size)
     return erasure.read()
 
 
-def _plan_erasure(requests: DataFrame, places: Mapping[str, tuple[Table, str]], erasure: Table) -> None:
-    """Record the users with their row counts and, as properties, the days to rewrite in each table."""
-    index, _ = places["entry_count"]
-    named = lookup_join(index.read().select("user_nick", "user_id"), requests, ["user_nick"], "semi")
-    users, size = materialize_measured(named.select("user_id").distinct())
-    owners = {
-        name: table.read().select(owner, table.day).toDF("user_id", "day") for name, (table, owner) in places.items()
-    }
-    theirs = lookup_join(tagged_union("place", owners), users, ["user_id"], "semi", at_most=size)
+class _Holding(NamedTuple):
+    """A table with rows of users, and its column that says whose they are."""
+
+    table: Table
+    owner: str
+
+    def rows_of(self, users: DataFrame, size: int) -> DataFrame:
+        """The ``user_id`` and ``day`` of each row that belongs to one of the users."""
+        owners = self.table.read().select(self.owner, self.table.day).toDF("user_id", "day")
+        return lookup_join(owners, users, ["user_id"], "semi", at_most=size)
+
+    def erase(self, users: DataFrame, size: int) -> None:
+        days = {day for (day,) in self.rows_of(users, size).select("day").distinct().collect()}
+        self.table.rewrite(days, lambda rows: lookup_join(rows, users.toDF(self.owner), [self.owner], "anti", size))
 
-    def only_in(place: str, value: str) -> Column:
-        return F.when(F.col("place") == place, F.col(value))
 
-    found = materialize(theirs.groupBy("user_id", "place", "day").count())
-    days = found.agg(*(F.collect_set(only_in(place, "day")).alias(place) for place in places)).first()
-    counts = (F.zeroifnull(F.sum(only_in(place, "count"))).alias(place) for place in places)
-    erasure.overwrite(found.groupBy("user_id").agg(*counts), **days.asDict())
+def _count_rows(users: DataFrame, holdings: Mapping[str, _Holding]) -> DataFrame:
+    """Each user with the number of their rows in each holding, under its name."""
+    users, size = materialize_measured(users)
+    theirs = tagged_union("holding", {name: holding.rows_of(users, size) for name, holding in holdings.items()})
+    return theirs.groupBy("user_id").agg(*(F.count_if(F.col("holding") == name).alias(name) for name in holdings))

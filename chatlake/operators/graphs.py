@@ -64,17 +64,19 @@ def hop_distances(memberships: DataFrame, source_group: str) -> DataFrame:
     Returns each reachable ``member``, its ``hops`` from the members of ``source_group``, and the
     smallest group ``via`` which it is reached at that distance. Groups are crossed as nodes of
     their own and never expanded into pairs. While the frontier is small, a hop only scans the
-    memberships and does not shuffle them.
+    groups with several members, and does not shuffle them.
     """
 
     def at_distance(rows: DataFrame, hops: int) -> DataFrame:
         return rows.select("member", F.lit(hops).alias("hops"), F.col("group").alias("via"))
 
     memberships, size = materialize_measured(memberships.select("member", "group").distinct())
+    shared = memberships.groupBy("group").count().where("count > 1")
+    links, links_size = materialize_measured(lookup_join(memberships, shared, ["group"], "semi", at_most=size))
     levels = [at_distance(memberships.where(F.col("group") == source_group), 0)]
     while not levels[-1].isEmpty():
-        groups = lookup_join(memberships, levels[-1], ["member"], "semi", at_most=size)
-        reached = lookup_join(memberships, groups, ["group"], "semi", at_most=size)
+        groups = lookup_join(links, levels[-1], ["member"], "semi", at_most=size)
+        reached = lookup_join(links, groups, ["group"], "semi", at_most=links_size)
         # A neighbour of the frontier that is not new lies in one of the last two levels.
         seen = reduce(DataFrame.unionByName, levels[-2:], at_distance(reached, len(levels)))
         nearest = seen.groupBy("member").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))

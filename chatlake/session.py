@@ -17,6 +17,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With isolation, every restart of a stream gets its own class loader and compiles all generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One batch of a stream generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,6 +7,7 @@ about a third of each table, and one record of each log comes a hundred times.
 from __future__ import annotations
 
 import struct
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -76,6 +77,22 @@ def write_awkward_tables(folder: Path, seed: int) -> Path:
     return write_tables(folder, {name: dice.sample(rows, len(rows)) for name, rows in tables.items()})
 
 
+def write_extreme_tables(folder: Path) -> Path:
+    """One user whose ids and times lie at the very ends of the 64-bit range."""
+    times = [-(2**63), -(2**63) + 1, 0, 2**63 - 2, 2**63 - 1]
+    who = {"bj_id": BROADCASTER, "b_start_time": FAMILY_MS, "user_id": USER, "user_nick": SECOND_NICK}
+    column = {"col_family": str(FAMILY_MS), "qualifier": USER, "payload": chat_payload("hi")}
+    cells = [{**column, "row_key": str(ms), "ts_ms": ms} for ms in times]
+    gifts = [{**who, "gift_id": ~ms, "now_time": ms, "balloon_num": 1} for ms in times]
+    chat = [{**who, "chat_id": ~ms, "chat_now": ms, "chat_text": "hi"} for ms in (times[0], times[-1])]
+    index = [
+        {**who, "entry_id": f"{start}:{end}", "nick_start_ms": start, "nick_end_ms": end}
+        for start, end in product(times, repeat=2)
+    ]
+    tables = {"chat_log": chat, "gift_log": gifts, "chat_cells": cells, "gift_cells": cells, "nick_index": index}
+    return write_tables(folder, {**tables, "nick_requests": [(0, SECOND_NICK)]})
+
+
 class Dice(Random):
     def act(self) -> dict:
         """Who did something, where and when. Times cluster, so that they tie and fall on the edges of windows."""

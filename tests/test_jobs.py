@@ -16,7 +16,7 @@ from chatlake.jobs import archive, export, indexing, ingest, load, reports, rete
 from chatlake.sources.catalog import create_database, list_tables
 from chatlake.sources.logs import CHAT, GIFT
 from chatlake.sources.stores import CellStore, quarantine_of
-from chatlake.sources.table import Table
+from chatlake.sources.table import PINNED, Table
 from tests.support import FAMILY_MS, assert_same_rows, chat_line, chat_payload, frame, gift_line, lines_table, row_key
 
 FAMILY = str(FAMILY_MS)
@@ -185,6 +185,17 @@ def test_a_stopped_erasure_is_finished_by_the_next_run(spark, tmp_path, run_with
     assert [CellStore(spark, store).read().collect() for store in (chat, gifts)] == [cells[2:]] * 2
 
 
+def test_an_erasure_sees_the_entries_of_a_half_compacted_index(spark, tmp_path):
+    entries = frame(spark, schemas.NICK_INDEX, [("1", "ann", "Asked", 7, 1, 2)])
+    index = indexing.store_nick_index(entries, tmp_path / "index").table
+    index.clear(**{PINNED: [index.version().number]})
+    store = load.create_store(spark, tmp_path / "store").root
+    requests = frame(spark, schemas.NICK_REQUESTS, [(1, "Asked")])
+    erased = retention.erase_users(requests, index.root, store, store, tmp_path / "record")
+    assert erased.collect() == [("ann", 1, 0, 0)]
+    assert indexing.compact_index(spark, index.root).row_count == 0
+
+
 def test_scans_and_lookups_report_what_they_found(spark, caplog):
     cells = frame(spark, schemas.CELLS, [cell(f"from {user}", user=user) for user in "dcba"])
     index = frame(spark, schemas.NICK_INDEX, [(user, user, "Nick", FAMILY_MS, None, None) for user in "abcd"])

@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from chatlake.analytics.scans import scan_columns
 from chatlake.plans.catalog import PLANS
 from chatlake.plans.common import FAMILY, USER
-from tests.support import plan_of
+from chatlake.sources.datasets import read_dataset
+from tests.support import frame, plan_of
 
 
 @pytest.fixture
@@ -22,6 +24,14 @@ def test_a_scan_pushes_family_user_and_time_down_to_parquet(plan):
         assert condition in pushed
 
 
+def test_a_lookup_pushes_its_few_columns_down_to_parquet(spark, awkward_dir):
+    wanted = frame(spark, "col_family string, qualifier string", [("7", "ann"), ("8", "bob")])
+    scanned = plan_of(scan_columns(read_dataset(spark, str(awkward_dir), "chat_cells"), wanted))
+    (pushed,) = re.findall(r"PushedFilters: (.*)", scanned)
+    assert "In(col_family" in pushed
+    assert "In(qualifier" in pushed
+
+
 @pytest.mark.parametrize("name", ["list_families", "audit_nick_index", "gift_lookback_counts", "viewer_sessions"])
 def test_texts_and_payloads_are_read_only_where_they_are_needed(plan, name):
     schemas = re.findall(r"ReadSchema: (.*)", plan(name))

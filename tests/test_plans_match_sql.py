@@ -1,4 +1,7 @@
-"""Every plan with an exact result against its SQL statement: on ordinary, awkward and empty tables."""
+"""Every plan with an exact result against its SQL statement: on ordinary, awkward and empty tables.
+
+The other plans, and tables with absurd times, only have to run here.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ import pytest
 
 from chatlake.plans.catalog import PLANS
 from chatlake.plans.sql import has_statement, statement
-from tests.awkward_data import write_tables
+from tests.awkward_data import write_extreme_tables, write_tables
 from tests.support import assert_same_rows, connect
 
 
@@ -18,6 +21,7 @@ def settings(spark, strained, data_root, awkward_dir, tmp_path_factory):
         "ordinary": (spark, data_root / "sf0.01"),
         "awkward": (strained, awkward_dir),
         "empty": (spark.newSession(), write_tables(tmp_path_factory.mktemp("empty"), {})),
+        "extreme": (spark.newSession(), write_extreme_tables(tmp_path_factory.mktemp("extreme"))),
     }
 
 
@@ -52,3 +56,9 @@ def test_plan_matches_sql(results, settings, name, setting):
 @pytest.mark.parametrize("setting", ["awkward", "empty"])
 def test_inexact_plan_has_rows_exactly_if_its_input_has(results, name, setting):
     assert (results[name, setting].result().num_rows == 0) == (setting == "empty")
+
+
+@pytest.mark.parametrize("name", list(PLANS))
+@pytest.mark.parametrize("setting", ["extreme"])
+def test_absurd_times_do_not_fail_a_plan(results, name, setting):
+    assert results[name, setting].result().num_columns
