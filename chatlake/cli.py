@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 import chatlake
@@ -19,12 +21,15 @@ from chatlake.sources.scratch import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in a Spark session of its own."""
+    """Run one command in a Spark session of its own. A wrong path, column or value ends it with a short message."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chatlake").setLevel(logging.INFO)
     with build_session(arguments.master, dict(arguments.conf)) as spark:
-        execute(spark, arguments)
+        try:
+            execute(spark, arguments)
+        except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+            sys.exit(f"chatlake: {mistake}")
 
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -10,13 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatlake.functions.columns import column
-from chatlake.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, utc_date
 
 SEPARATOR = "^"
+TIME_FORMAT = "yyyyMMdd-HHmmss.SSS"
 
-_TIME_LENGTH = len("yyyyMMdd-HHmmss.SSS")
 _KEY_START = r"(?s)\A[0-9]{1,9}\^.*\^"
-_KEY_FORM = _KEY_START + r"[0-9]{8}-(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\.[0-9]{3}\z"
+_KEY_FORM = _KEY_START + r"[0-9]{8}-[0-9]{6}\.[0-9]{3}\z"
 
 
 def string_hash(text: Column | str) -> Column:
@@ -48,21 +47,8 @@ def salt_bucket(bj_id: Column | str, start: Column | str, buckets: int) -> Colum
 
 
 def format_key_time(ms: Column | str) -> Column:
-    """The time as ``yyyyMMdd-HHmmss.SSS``. ``date_format`` would follow the session's time zone."""
-    clock = F.pmod(column(ms), F.lit(DAY_MS))
-
-    def digits(unit_ms: int, modulus: int, width: int) -> Column:
-        return F.lpad(((clock / unit_ms).cast("int") % modulus).cast("string"), width, "0")
-
-    return F.concat(
-        F.replace(utc_date(ms).cast("string"), F.lit("-")),
-        F.lit("-"),
-        digits(HOUR_MS, 24, 2),
-        digits(MINUTE_MS, 60, 2),
-        digits(SECOND_MS, 60, 2),
-        F.lit("."),
-        digits(1, 1000, 3),
-    )
+    """The time as it stands in a key. Unlike ``date_format``, ``to_csv`` can be given a time zone."""
+    return F.to_csv(F.struct(F.timestamp_millis(ms)), {"timestampFormat": TIME_FORMAT, "timeZone": "UTC"})
 
 
 def build_row_key(bj_id: Column | str, start: Column | str, ms: Column | str, buckets: int = 1) -> Column:
@@ -88,16 +74,9 @@ def key_time(key: Column | str) -> Column:
 
     A valid key has a bucket of one to nine digits and ends in a real time of 1970 or later.
     """
-    key = column(key)
-    text = F.right(key, F.lit(_TIME_LENGTH))
-
-    def number(position: int, width: int) -> Column:
-        return F.substring(text, position, width).try_cast("bigint")
-
-    date = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
-    day = F.unix_date(date.try_cast("date")).cast("bigint")
-    clock = number(10, 2) * HOUR_MS + number(12, 2) * MINUTE_MS + number(14, 2) * SECOND_MS + number(17, 3)
-    return F.when(key.rlike(_KEY_FORM) & (text >= "1970"), day * DAY_MS + clock)
+    text = F.right(key, F.lit(len(TIME_FORMAT)))
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(TIME_FORMAT + "X"))
+    return F.when(column(key).rlike(_KEY_FORM) & (text >= "1970"), F.unix_millis(in_utc))
 
 
 def resalt_key(key: Column | str, family: Column | str, buckets: int) -> Column:

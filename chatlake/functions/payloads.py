@@ -57,7 +57,7 @@ def first_message(payload: Column | str) -> Column:
     payload = column(payload)
     start = INT_BYTES + _LENGTH_BYTES
     length = _message_length(payload, INT_BYTES)
-    text = modified_utf8.decode(F.substring(payload, start + 1, length))
+    text = bind(F.substring(payload, start + 1, length), modified_utf8.decode)
     return F.when(F.length(payload) >= length + start, text)
 
 

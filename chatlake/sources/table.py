@@ -177,12 +177,10 @@ class Table:
         Once a day has more than ``max_folders`` from earlier batches, they are folded into one.
         """
         base, staged = self.version(), self.stage(rows)
-        numbered = {part for part in base.parts if part.batch is not None}
+        numbered = {part for part in base.parts if None not in (batch, part.batch)}
         repeated = {part for part in numbered if part.batch == batch}
-        newest = max((part.batch for part in numbered), default=None)
-        settled = {part for part in numbered - repeated if part.batch != newest}
-        per_day = Counter(part.day for part in settled)
-        folded = {part for part in settled if per_day[part.day] > max_folders}
+        per_day = Counter(part.day for part in numbered - repeated)
+        folded = {part for part in numbered - repeated if per_day[part.day] > max_folders}
 
         parts = [part._replace(batch=batch) for part in staged.parts]
         if folded:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatlake.analytics.cells import addressed_messages, packed_cell
 from chatlake.analytics.nicknames import nick_windows
 from chatlake.analytics.records import complete
-from chatlake.functions.columns import sorted_distinct
+from chatlake.functions.columns import bind, sorted_distinct
 from chatlake.functions.payloads import pack_messages, unpack_messages
 from chatlake.jobs.indexing import merge_windows
 from chatlake.jobs.load import create_store
@@ -58,6 +58,8 @@ def stream_nick_windows(chat: DataFrame, target: str, every: str | None = None)
 
 def _combined_cell(stored_columns: list[str]) -> Column:
     """Aggregate the stored and the new cell of an address into one with the messages of both."""
+    content = (name for name in dict.fromkeys([*stored_columns, "origins"]) if name not in CELL_ADDRESS)
+    newest = F.max_by(F.struct(*content), INCOMING)
 
     def messages_of(cell: Column) -> Column:
         return F.zip_with(
@@ -66,9 +68,8 @@ def _combined_cell(stored_columns: list[str]) -> Column:
             lambda origin, text: F.struct(origin.alias("origin"), text.alias("text")),
         )
 
-    content = (name for name in dict.fromkeys([*stored_columns, "origins"]) if name not in CELL_ADDRESS)
-    newest = F.max_by(F.struct(*content), INCOMING)
+    def repacked(messages: Column) -> Column:
+        return newest.withField("payload", pack_messages(messages["text"])).withField("origins", messages["origin"])
+
     both = F.flatten(F.transform(F.collect_list(F.struct("payload", "origins")), messages_of))
-    messages = sorted_distinct(both)
-    repacked = newest.withField("payload", pack_messages(messages["text"])).withField("origins", messages["origin"])
-    return F.when(F.count("origins") < 2, newest).otherwise(repacked)
+    return F.when(F.count("origins") < 2, newest).otherwise(bind(sorted_distinct(both), repacked))

@@ -98,6 +98,12 @@ def test_row_keys_are_in_utc_and_can_be_taken_apart(strained):
     assert parts.collect() == [(row_key(bj, ms), 0, bj, ms) for bj, ms in records]
 
 
+def test_only_a_real_time_makes_a_key_valid(evaluate):
+    unreal = ["20230229-000000.000", "20231301-000000.000", "20230100-000000.000", "20230531-240000.000"]
+    unreal += ["20230531-006000.000", "20161231-235960.000", "19691231-235959.999", "20230531-000000.000\n"]
+    assert evaluate(keys.key_time, "string", [f"0^bj^{time}" for time in unreal]) == [None] * len(unreal)
+
+
 def test_resalting_gives_the_key_of_a_fresh_load(evaluate):
     def built(bj_id, buckets):
         return keys.build_row_key(bj_id, F.lit(77), F.lit(5), buckets)
