@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatlake.analytics.gifts import donor_totals
 from chatlake.analytics.records import activity, complete
 from chatlake.functions.columns import descending, present
-from chatlake.functions.times import DAY_MS, MINUTE_MS, elapsed, floor_div, monday_of, utc_date, week_of
+from chatlake.functions.times import MINUTE_MS, elapsed, floor_div, midnight_of, monday_of, utc_date, week_of
 from chatlake.operators.graphs import page_rank
 from chatlake.operators.ordered import ordered_groups, previous
 from chatlake.operators.overlap import overlapping_sets
@@ -184,7 +184,7 @@ def daily_chatter_sketches(chat: DataFrame) -> DataFrame:
 def distinct_chatters(sketches: DataFrame) -> DataFrame:
     """Estimate each broadcaster's chatters per day and per week from the daily sketches alone."""
     day = F.col("chat_day")
-    monday = monday_of(week_of(F.unix_date(day).cast("bigint") * DAY_MS))
+    monday = monday_of(week_of(midnight_of(day)))
     spans = F.explode(F.create_map(F.lit("day"), day, F.lit("week"), monday)).alias("span", "span_start")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("chatter_count")
     return sketches.select("bj_id", "sketch", spans).groupBy("bj_id", "span", "span_start").agg(estimate)

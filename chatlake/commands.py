@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chatlake import schemas
-from chatlake.analytics import lookups, nicknames, scans, wide
+from chatlake.analytics import audience, lookups, nicknames, scans, wide
 from chatlake.analytics.records import tagged_union
-from chatlake.jobs import archive, export, indexing, ingest, load, reports, retention
+from chatlake.jobs import archive, export, indexing, ingest, load, reports, retention, summaries
 from chatlake.jobs.common import logger
 from chatlake.sources.lines import escape_glob, list_files, number_lines, read_lines, require_distinct_names
 from chatlake.sources.logs import CHAT, FORMATS, GIFT
@@ -63,6 +63,11 @@ def load_store(spark: SparkSession, log: Log, inputs: list[str], store: str, buc
     {"chat": load.load_chat, "gift": load.load_gifts}[log](read_lines(spark, inputs), store, buckets)
 
 
+def import_store(spark: SparkSession, source: str, store: str, buckets: int = 1) -> None:
+    """Make a cell store from plain Parquet cells, such as the dump of another store with that many ``buckets``."""
+    load.store_cells(_read_parquet(spark, source, schemas.CELLS), store, buckets)
+
+
 def upsert_store(
     spark: SparkSession, inputs: list[str], store: str, family: str | None = None, buckets: int | None = None
 ) -> None:
@@ -148,7 +153,8 @@ def erase_users(
 
     The erasure is planned in the new table ``record``. After a stop, run again with the same record.
     """
-    return retention.erase_users(_read_requests(spark, requests), index, chat_store, gift_store, record)
+    wanted = _read_parquet(spark, requests, schemas.NICK_REQUESTS)
+    return retention.erase_users(wanted, index, chat_store, gift_store, record)
 
 
 def build_index(spark: SparkSession, log: Log, inputs: list[str], index: str) -> None:
@@ -156,6 +162,11 @@ def build_index(spark: SparkSession, log: Log, inputs: list[str], index: str) ->
     {"chat": indexing.build_chat_index, "gift": indexing.build_gift_index}[log](read_lines(spark, inputs), index)
 
 
+def import_index(spark: SparkSession, source: str, index: str) -> None:
+    """Make a nickname index from plain Parquet entries."""
+    indexing.store_nick_index(_read_parquet(spark, source, schemas.NICK_INDEX), index)
+
+
 def merge_index(spark: SparkSession, inputs: list[str], index: str) -> None:
     """Merge new chat log files into a nickname index."""
     indexing.merge_chat_index(read_lines(spark, inputs), index)
@@ -209,6 +220,12 @@ def trace_aliases(spark: SparkSession, index: str, nick: str) -> DataFrame:
     return nicknames.reachable_accounts(Table(spark, index).read(), nick)
 
 
+def count_chatters(spark: SparkSession, chat_records: str, sketches: str) -> DataFrame:
+    """Add Parquet chat records to a table of daily sketches, and estimate the chatters of all its days and weeks."""
+    chat = spark.read.parquet(chat_records)
+    return audience.distinct_chatters(summaries.add_chatter_sketches(chat, sketches))
+
+
 def follow_chat_files(
     spark: SparkSession,
     inbox: str,
@@ -246,8 +263,8 @@ def follow_records(
 
 def follow_nicks(spark: SparkSession, inbox: str, requests: str, target: str, every: str | None = None) -> None:
     """Append an alert for each arriving chat record under a requested nickname."""
-    chat = read_stream(spark, inbox, schemas.CHAT_LOG)
-    alerts.stream_watch_list(chat, _read_requests(spark, requests), target, every).awaitTermination()
+    chat, wanted = read_stream(spark, inbox, schemas.CHAT_LOG), _read_parquet(spark, requests, schemas.NICK_REQUESTS)
+    alerts.stream_watch_list(chat, wanted, target, every).awaitTermination()
 
 
 def follow_gifts(spark: SparkSession, gift_inbox: str, chat_inbox: str, target: str, every: str | None = None) -> None:
@@ -266,8 +283,10 @@ def show_table(spark: SparkSession, table: str) -> DataFrame:
     return stored.read()
 
 
-def _read_requests(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.NICK_REQUESTS).parquet(path)
+def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Files from outside. Reading them with a declared schema would fill a missing column with nulls, and not fail."""
+    columns = StructType.fromDDL(schema)
+    return spark.read.parquet(path).select(*columns.names).to(columns)
 
 
 COMMANDS = (
@@ -276,6 +295,7 @@ COMMANDS = (
     append_files,
     check_files,
     load_store,
+    import_store,
     upsert_store,
     resalt_store,
     scan_store,
@@ -286,6 +306,7 @@ COMMANDS = (
     expire_cells,
     erase_users,
     build_index,
+    import_index,
     merge_index,
     compact_index,
     clear_index,
@@ -293,6 +314,7 @@ COMMANDS = (
     search_index,
     look_up_nick,
     trace_aliases,
+    count_chatters,
     follow_chat_files,
     follow_records,
     follow_nicks,

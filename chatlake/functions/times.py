@@ -54,6 +54,11 @@ def utc_date(ms: Column | str) -> Column:
     return _date_of_day(floor_div(ms, DAY_MS))
 
 
+def midnight_of(date: Column | str) -> Column:
+    """The first millisecond of a date."""
+    return F.unix_date(date).cast("bigint") * DAY_MS
+
+
 def week_of(ms: Column | str) -> Column:
     """The number of the Monday-to-Sunday week that holds the time; consecutive weeks differ by one."""
     return floor_div(floor_div(ms, DAY_MS) + _EPOCH_WEEKDAY, 7)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.analytics import audience
+from chatlake.jobs.summaries import add_chatter_sketches
 from chatlake.plans.common import BROADCASTER, both_logs
 from chatlake.sources.datasets import read_dataset
 from chatlake.sources.scratch import scratch_path
-from chatlake.sources.table import Table
 
 
 def broadcast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,5 @@ def broadcaster_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broadcaster's chatters per day and week, estimated from stored daily sketches."""
-    sketches = Table(spark, scratch_path(spark, "chatter-sketches"))
-    sketches.overwrite(audience.daily_chatter_sketches(read_dataset(spark, data_dir, "chat_log")))
-    return audience.distinct_chatters(sketches.read())
+    chat = read_dataset(spark, data_dir, "chat_log")
+    return audience.distinct_chatters(add_chatter_sketches(chat, scratch_path(spark, "chatter-sketches")))

@@ -1,12 +1,19 @@
-"""Data folders: one Parquet file or folder ``<name>.parquet`` for each table."""
+"""Data folders: each table as plain Parquet in ``<name>.parquet``, or in ``<name>`` as a job has written it."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chatlake import schemas
+from chatlake.sources.table import Table
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = Table(spark, f"{data_dir}/{name}")
+    if table.exists():
+        return table.read(version=replace(table.version(), schema=StructType.fromDDL(schemas.TABLES[name])))
+    return spark.read.schema(schemas.TABLES[name]).parquet(f"{table.root}.parquet")

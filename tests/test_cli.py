@@ -9,11 +9,13 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from chatlake.cli import build_parser, execute
+from chatlake.functions.times import DAY_MS
 from chatlake.plans.catalog import PLANS
-from chatlake.schemas import CHAT_LOG, GIFT_LOG, NICK_REQUESTS
-from tests.support import arrow_table, chat_line, gift_line
+from chatlake.schemas import CELLS, CHAT_LOG, GIFT_LOG, NICK_INDEX, NICK_REQUESTS
+from tests.support import arrow_table, chat_line, chat_payload, gift_line, row_key
 
 
 @pytest.fixture
@@ -98,6 +100,25 @@ def test_typed_tables(run, write):
     assert run("show-table @/typed-gifts", "balloon_num") == [2, 3, 5, 9]
 
 
+def test_plans_read_imported_tables(run, write):
+    cells = [(row_key("bj", 1), "7", user, 1, chat_payload("hi")) for user in ("ann", "bob")]
+    write("dump/cells.parquet", cells, CELLS)
+    write("dump/index.parquet", [("1", "ann", "Ann", 7, 1, 1)], NICK_INDEX)
+    run("import-store @/dump/cells.parquet @/lake/chat_cells")
+    run("import-index @/dump/index.parquet @/lake/nick_index")
+    assert run("run audit_nick_index @/lake", "user_id") == ["bob"]
+    with pytest.raises(AnalysisException, match="row_key"):
+        run("import-store @/dump/index.parquet @/lake/chat_cells")
+
+
+def test_daily_sketches_take_in_late_and_repeated_records(run, write):
+    columns = "bj_id string, user_id string, chat_now bigint"
+    write("chat/1.parquet", [("bj", "ann", 0), ("bj", "cy", 0), ("bj", "di", DAY_MS)], columns)
+    write("chat/2.parquet", [("bj", "ann", 0), ("bj", "bob", 5)], columns)
+    assert run("count-chatters @/chat/1.parquet @/sketches", "chatter_count") == [1, 2, 3]
+    assert run("count-chatters @/chat/2.parquet @/sketches", "chatter_count") == [1, 3, 4]
+
+
 def test_a_csv_index(run, write):
     write("films/1.csv", ["film_id,name", '1,"Big, Bigger"', "2,Bigger"])
     run("index-csv @/films @/index")

@@ -75,6 +75,20 @@ def test_a_late_record_widens_its_window(feed_for, run_with_stops):
     assert feed.rows("user_nick", "nick_start_ms", "nick_end_ms") == [("Ann", -5, YEAR_MS)]
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, feed_for):
+    feed = feed_for(stores.stream_nick_windows, CHAT_LOG).deliver([said(1, 5)]).deliver([said(2, 6)])
+    (inbox,) = feed.inboxes
+    query = feed.job(read_stream(spark, str(inbox), CHAT_LOG, max_files=1), feed.table.root, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed.deliver([said(3, 7)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert feed.rows("nick_start_ms", "nick_end_ms") == [(5, 7)]
+    assert feed.table.version().number == 3
+
+
 def test_minutes_count_late_records_but_not_late_copies(feed_for, run_with_stops):
     feed = feed_for(totals.stream_minute_figures, CHAT_LOG)
     feed.deliver([said(1, 5, all_viewer=9), said(2, YEAR_MS)]).run()
