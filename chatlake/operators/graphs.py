@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.operators.joins import lookup_join, materialize_measured
+from chatlake.operators.joins import lookup_join, materialize_measured, row_bytes
 from chatlake.session import broadcast_bytes
 from chatlake.sources.scratch import materialize
 
@@ -22,9 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of steps is logarithmic, and each works on a smaller graph (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    edges, edges_size = materialize_measured(_simple(edges))
-    # No table of labels has more rows than the edges have ends.
-    size, merges = 2 * edges_size, []
+    edges, merges = materialize(_simple(edges)), []
+    # No table of labels has more rows than the edges have ends, or a row wider than two edges.
+    (size,) = edges.agg(2 * F.count("*") * 2 * F.max(row_bytes(edges))).first()
     while not edges.isEmpty():
         merge = materialize(_choose_representatives(edges, seed=len(merges)))
         edges = materialize(_simple(_relabel(_relabel(edges, "a", merge, size), "b", merge, size)))

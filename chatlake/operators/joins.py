@@ -21,8 +21,8 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 12
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate: about how much memory the rows take in a broadcast; 0 only if there are none."""
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes in a broadcast."""
 
     def content_bytes(field: StructField) -> Column:
         if isinstance(field.dataType, StringType | BinaryType):
@@ -32,7 +32,12 @@ def total_bytes(rows: DataFrame) -> Column:
         return F.zeroifnull(F.octet_length(F.to_json(field.name)))
 
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema)).cast("bigint")
-    return F.coalesce(F.sum(sum(map(content_bytes, rows.schema), fixed)), F.lit(0))
+    return sum(map(content_bytes, rows.schema), fixed)
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """The sum of the :func:`row_bytes`; 0 only if there are no rows."""
+    return F.coalesce(F.sum(row_bytes(rows)), F.lit(0))
 
 
 def measure(rows: DataFrame) -> int:

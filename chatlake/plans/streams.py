@@ -36,7 +36,7 @@ def stream_chat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broadcaster's gifts per day."""
-    return _replayed(spark, data_dir, totals.stream_daily_gifts, "gift_log").drop("day_ms")
+    return _replayed(spark, data_dir, totals.stream_daily_gifts, "gift_log").drop("day_ms", "last_batch")
 
 
 def stream_gift_chat_join(spark: SparkSession, data_dir: str) -> DataFrame:

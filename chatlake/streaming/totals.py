@@ -1,15 +1,8 @@
-"""Running figures that stay exact under copies and under any lateness.
-
-A batch recounts the groups that it touches from the journal and stores the results in place of the
-old ones. Adding to stored figures would count a repeated batch twice, and could not tell whether
-a chatter is new.
-"""
+"""Running figures that stay exact under copies and under any lateness."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,19 +11,24 @@ from chatlake.functions.columns import present
 from chatlake.functions.times import DAY_MS, MINUTE_MS, floor_div, start_of, utc_date
 from chatlake.schemas import BROADCAST
 from chatlake.sources.stores import quarantine_of
-from chatlake.sources.table import Table
-from chatlake.streaming.journal import Admitted, admit
+from chatlake.sources.table import INCOMING, Table
+from chatlake.streaming.journal import admit
 from chatlake.streaming.runner import start
 
 
 def stream_minute_figures(chat: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep a table of each broadcast's messages, distinct chatters and peak viewers per minute."""
+    """Keep a table of each broadcast's messages, distinct chatters and peak viewers per minute.
+
+    Stored figures cannot tell whether a chatter is new, so a batch counts the minutes that it touches
+    anew from the journal.
+    """
     minute = [*BROADCAST, "minute_ms"]
     table = Table(chat.sparkSession, target, key=minute, dated_by="minute_ms")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         admitted = admit(batch, batch_id, f"{target}/journal", ["chat_id"], "minute_ms")
-        figures = _touched_groups(admitted, minute).agg(
+        touched = admitted.fresh.unionByName(admitted.related(minute))
+        figures = touched.groupBy(*minute).agg(
             F.count("*").alias("message_count"),
             F.count_distinct("user_id").alias("chatter_count"),
             F.max("all_viewer").alias("peak_viewers"),
@@ -43,7 +41,11 @@ def stream_minute_figures(chat: DataFrame, target: str, every: str | None = None
 
 
 def stream_daily_gifts(gifts: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep a table of each broadcaster's gifts per UTC day. Incomplete gifts are quarantined."""
+    """Keep a table of each broadcaster's gifts per UTC day. Incomplete gifts are quarantined.
+
+    A batch adds its new gifts to the stored totals. Each total remembers its ``last_batch``, so
+    that a batch which comes again is not added twice.
+    """
     needed = ["bj_id", "now_time", "balloon_num"]
     day, day_start = ["bj_id", "day_ms"], start_of(floor_div("now_time", DAY_MS), DAY_MS)
     table = Table(gifts.sparkSession, target, key=day, dated_by="day_ms")
@@ -51,18 +53,21 @@ def stream_daily_gifts(gifts: DataFrame, target: str, every: str | None = None)
     def update(batch: DataFrame, batch_id: int) -> None:
         quarantine_of(table).append(batch.where(~present(*needed)), batch_id)
         given = complete(batch, needed, ["gift_id"]).withColumn("day_ms", day_start).drop("now_time")
-        admitted = admit(given, batch_id, f"{target}/journal", ["gift_id"], "day_ms")
-        totals = _touched_groups(admitted, day).agg(
+        fresh = admit(given, batch_id, f"{target}/journal", ["gift_id"], "day_ms").fresh
+        totals = fresh.groupBy(*day).agg(
             utc_date("day_ms").alias("gift_day"),
             F.count("*").alias("gift_count"),
             F.sum("balloon_num").alias("balloons"),
             F.max("balloon_num").alias("largest_gift"),
+            F.lit(batch_id).cast("bigint").alias("last_batch"),
         )
-        table.merge(table.stage(totals))
+        table.merge(table.stage(totals), _added_once())
 
     return start(gifts, target, update, every)
 
 
-def _touched_groups(admitted: Admitted, keys: Sequence[str]) -> GroupedData:
-    """All records, old and new, of the groups that have a new one."""
-    return admitted.fresh.unionByName(admitted.related(keys)).groupBy(*keys)
+def _added_once() -> Column:
+    """Aggregate a stored and a new total into their sum, or into the stored one if that holds the batch already."""
+    combined = {"gift_day": F.max, "gift_count": F.sum, "balloons": F.sum, "largest_gift": F.max, "last_batch": F.max}
+    added = F.struct(*(aggregate(name).alias(name) for name, aggregate in combined.items()))
+    return F.when(F.min("last_batch") < F.max("last_batch"), added).otherwise(F.min_by(F.struct(*combined), INCOMING))

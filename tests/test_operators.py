@@ -225,6 +225,15 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(components.values(), key=min) == [set(chain), set(star)]
 
 
+def test_hops_take_the_shorter_way_around_a_ring(spark):
+    ring = [(f"m{n}", f"g{(n + step) % 7}") for n in range(7) for step in (0, 1)]
+    crowd = [(member, "crowd") for member in ["m1", "m2", *(f"c{n}" for n in range(200))]]
+    memberships = frame(spark, "member string, group string", [*ring, *ring, *crowd, ("apart", "alone")])
+    expected = [("m0", 0, "g0"), ("m6", 0, "g0"), ("m1", 1, "g1"), ("m5", 1, "g6"), ("m4", 2, "g5"), ("m3", 3, "g3")]
+    expected += [(member, 2, "crowd") for member, _ in crowd[1:]]
+    assert_same_rows(graphs.hop_distances(memberships, "g0").collect(), expected)
+
+
 def test_page_rank_with_a_dead_end_and_a_lone_node(spark):
     nodes, edges = "abcde", [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("d", "a", 1)]
     outgoing = sum((Counter({source: weight}) for source, _, weight in edges), Counter())

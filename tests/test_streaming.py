@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -59,19 +60,32 @@ def feed_for(spark, tmp_path):
     return partial(Feed, spark, tmp_path)
 
 
-def test_a_late_message_takes_its_place_in_a_stored_cell(spark, feed_for, run_with_stops):
+@pytest.fixture
+def run_roughly(run_with_stops):
+    """Run a feed's second batch with stops between its writes, then again as if it had stopped after the last."""
+
+    def run(feed: Feed) -> None:
+        run_with_stops(feed.run)
+        for record in Path(feed.table.root, "checkpoint", "commits").glob("*1*"):
+            record.unlink()
+        assert feed.run().recentProgress[0].numInputRows
+
+    return run
+
+
+def test_a_late_message_takes_its_place_in_a_stored_cell(spark, feed_for, run_roughly):
     feed = feed_for(stores.stream_cells, LINES)
     load_chat(lines_table(spark, bulk=[chat_line("replaced"), chat_line("kept", now=5)]), feed.table.root)
     feed.deliver([("b", 1, chat_line("third 🎈")), ("a", 1, chat_line("first"))]).run()
-    run_with_stops(feed.deliver([("a", 2, chat_line("first")), ("a", 3, "bad")]).run)
+    run_roughly(feed.deliver([("a", 2, chat_line("first")), ("a", 3, "bad")]))
     assert_same_rows(feed.rows("payload"), [(chat_payload("first", "first", "third 🎈"),), (chat_payload("kept"),)])
     assert quarantine_of(feed.table).read().count() == 1
 
 
-def test_a_late_record_widens_its_window(feed_for, run_with_stops):
+def test_a_late_record_widens_its_window(feed_for, run_roughly):
     feed = feed_for(stores.stream_nick_windows, CHAT_LOG)
     feed.deliver([said(1, YEAR_MS), said(2, None)]).run()
-    run_with_stops(feed.deliver([said(3, -5), said(4, 9, user_nick=None)]).run)
+    run_roughly(feed.deliver([said(3, -5), said(4, 9, user_nick=None)]))
     assert feed.rows("user_nick", "nick_start_ms", "nick_end_ms") == [("Ann", -5, YEAR_MS)]
 
 
@@ -89,38 +103,38 @@ def test_a_running_stream_takes_files_as_they_come(spark, feed_for):
     assert feed.table.version().number == 3
 
 
-def test_minutes_count_late_records_but_not_late_copies(feed_for, run_with_stops):
+def test_minutes_count_late_records_but_not_late_copies(feed_for, run_roughly):
     feed = feed_for(totals.stream_minute_figures, CHAT_LOG)
     feed.deliver([said(1, 5, all_viewer=9), said(2, YEAR_MS)]).run()
     late = [said(1, 5, all_viewer=9), said(3, 6), said(4, 7, user_id="bob"), said(5, 8, user_id=None)]
-    run_with_stops(feed.deliver(late).run)
+    run_roughly(feed.deliver(late))
     figures = feed.rows("minute_ms", "message_count", "chatter_count", "peak_viewers")
     assert_same_rows(figures, [(0, 4, 2, 9), (YEAR_MS, 1, 1, None)])
 
 
-def test_every_gift_counts_exactly_once(feed_for, run_with_stops):
+def test_every_gift_counts_exactly_once(feed_for, run_roughly):
     feed = feed_for(totals.stream_daily_gifts, GIFT_LOG)
     feed.deliver([gave(1, 5, 2**31 - 1), gave(2, YEAR_MS, -3)]).run()
-    run_with_stops(feed.deliver([gave(1, 5, 2**31 - 1), gave(3, 5, 2), gave(4, 5, None)]).run)
+    run_roughly(feed.deliver([gave(1, 5, 2**31 - 1), gave(3, 5, 2), gave(4, 5, None)]))
     expected = [(date(1970, 1, 1), 2, 2**31 + 1), (date(1971, 1, 1), 1, -3)]
     assert_same_rows(feed.rows("gift_day", "gift_count", "balloons"), expected)
     assert quarantine_of(feed.table).read().select("gift_id").collect() == [(4,)]
 
 
-def test_a_pair_across_midnight_comes_once_whichever_side_is_late(feed_for, run_with_stops):
+def test_a_pair_across_midnight_comes_once_whichever_side_is_late(feed_for, run_roughly):
     feed = feed_for(alerts.stream_gift_context, GIFT_LOG, CHAT_LOG)
     gifts = [gave(1, DAY_MS + 999), gave(2, YEAR_MS)]
     chat = [said(1, YEAR_MS - 1), said(2, DAY_MS - 20_000), said(3, DAY_MS - 20_001), said(4, DAY_MS + 1000)]
     feed.deliver(gifts[:1], chat[:1]).run()
-    run_with_stops(feed.deliver(gifts, chat).run)
+    run_roughly(feed.deliver(gifts, chat))
     assert_same_rows(feed.rows("gift_id", "chat_id"), [(1, 2), (2, 1)])
 
 
-def test_a_watched_message_alerts_each_request_once(spark, feed_for, run_with_stops):
+def test_a_watched_message_alerts_each_request_once(spark, feed_for, run_roughly):
     requests = frame(spark, NICK_REQUESTS, [(1, "Ann"), (2, "Ann"), (3, None), (4, "")])
     feed = feed_for(partial(alerts.stream_watch_list, requests=requests), CHAT_LOG)
     feed.deliver([said(7, None), said(8, 5, user_nick=None)]).run()
-    run_with_stops(feed.deliver([said(7, None), said(9, -5, user_nick=""), said(10, 5, user_nick="ann")]).run)
+    run_roughly(feed.deliver([said(7, None), said(9, -5, user_nick=""), said(10, 5, user_nick="ann")]))
     assert_same_rows(feed.rows("request_id", "chat_id"), [(1, 7), (2, 7), (4, 9)])
 
 
