@@ -24,7 +24,7 @@ def ingest_log(lines: DataFrame, log: LogFormat, target: str, strict: bool = Fal
     table = Table(lines.sparkSession, target)
     checked = parse_log(lines, log, strict=strict)
     table.overwrite(checked.accepted)
-    set_aside(checked._replace(rejected=checked.rejected.limit(0)) if strict else checked, table)
+    set_aside(checked, table)
     return report(table, f"{log.name} records")
 
 

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chatlake.functions.columns import column, sorted_distinct
+from chatlake.functions.columns import column, once, sorted_distinct
 from chatlake.functions.times import floor_div
 from chatlake.session import shuffle_partitions, task_rows
 from chatlake.sources.scratch import materialize
@@ -151,7 +151,8 @@ def _number_segments(rows: DataFrame, order: Sequence[str], most_cuts: int) -> D
         further = F.col(_SEGMENT) + 2**bit
         reached = F.get("_cuts", further - 1) <= F.struct(*order)
         rows = rows.withColumn(_SEGMENT, F.when(reached, further).otherwise(F.col(_SEGMENT)))
-    return rows.drop("_cuts")
+    # A filter that was pushed down through these steps would triple in size at each.
+    return rows.drop("_cuts").withColumn(_SEGMENT, once(F.col(_SEGMENT)))
 
 
 @dataclass(frozen=True)

@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.chatlake.taskRows"
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
-_SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
+# Used where neither the caller nor the cluster's own configuration says otherwise.
+_TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    BROADCAST_BYTES: "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    BROADCAST_BYTES: "64m",
+}
+_AT_START = {
+    "spark.ui.enabled": "false",
     # With isolation, every restart of a stream gets its own class loader and compiles all generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # One batch of a stream generates more classes than the default cache holds.
@@ -26,8 +29,12 @@ _SESSION_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits the library. Any other session gives the same results."""
-    builder = SparkSession.builder.appName("chatlake").config(map={**_SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("chatlake").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def task_rows(spark: SparkSession) -> int:

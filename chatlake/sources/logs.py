@@ -95,12 +95,13 @@ def parse_log(lines: DataFrame, log: LogFormat, for_cells: bool = False, strict:
     if log.text and for_cells:
         reason = reason.when(~fits_cell(record[log.text]), "text_too_long")
 
-    sound = reason.isNull()
+    sound, unsound = reason.isNull(), reason.isNotNull()
     if strict:
-        sound = F.assert_true(sound, F.format_string("%s, line %d: %s", "file_name", "line_no", reason)).isNull()
+        complaint = F.format_string("%s, line %d: %s", "file_name", "line_no", reason)
+        sound, unsound = F.assert_true(sound, complaint).isNull(), F.lit(False)
     return Checked(
         accepted=typed.where(sound).select("file_name", "line_no", "_record.*"),
-        rejected=typed.where(reason.isNotNull()).select(
+        rejected=typed.where(unsound).select(
             F.lit(log.name).alias("source"), "file_name", "line_no", reason.alias("reason"), "raw_line"
         ),
     )

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 from os.path import commonprefix
 from random import Random
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,19 @@ def test_a_hot_group_within_one_millisecond_is_spread_over_the_tasks(wide):
     assert largest_share(numbered) < 0.1
 
 
+def test_as_many_segments_as_a_large_cluster_wants_are_planned_quickly(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, 10)
+    session.conf.set("spark.sql.shuffle.partitions", ordered.MAX_SEGMENTS)
+    groups = ordered.ordered_groups(session.range(30_000).selectExpr("id div 29000 key", "id"), ["key"], ["id"])
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    numbered = groups.add(place=ordered.position()).rows()
+    began = monotonic()
+    plan_of(numbered)
+    assert monotonic() - began < 20
+    assert_same_rows(numbered.collect(), [(n // 29000, n, n % 29000) for n in range(30_000)])
+
+
 def test_a_hot_join_key_is_spread_over_the_tasks(wide):
     rows = wide.range(30_000).selectExpr("if(id % 3 = 0, 0, id) key", "id")
     assert largest_share(lookup_join(rows, wide.range(30_000).selectExpr("id key", "id value"), ["key"])) < 0.1
