@@ -1,4 +1,4 @@
-"""From hash buckets to classes of linked items, without ever listing the pairs of a bucket.
+"""From hash buckets to links between items, without ever listing the pairs of a bucket.
 
 Items that share a bucket are seated in a *tile*: two blocks of bounded size that one task compares
 as a matrix. Similar items share many buckets, yet any two items meet in at most one tile, so links
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.arrays import group_bounds
 from chatlake.llm.tables import attach, store
-from chatlake.operators.graphs import connected_components
 
 TILE = ["left_home", "left_block", "right_home", "right_block"]
 LINKS = "node bigint, n_links bigint, root bigint"
@@ -41,13 +40,6 @@ class Tile(NamedTuple):
         return Tile(self.left[left], self.right[right], pairs[left][:, right])
 
 
-def distinct_items(rows: DataFrame, *carried: str) -> DataFrame:
-    """Store one ``node`` per ``digest``, with the number of its ``copies`` and the smallest ``id`` among them."""
-    same = [F.first(name).alias(name) for name in carried]
-    items = rows.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *same)
-    return store(items.withColumn("node", F.monotonically_increasing_id()))
-
-
 def seat_in_tiles(entries: DataFrame) -> DataFrame:
     """Turn ``(node, bucket, load)`` rows into seats: a ``node``, its tile and its ``side``.
 
@@ -128,25 +120,3 @@ def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             unseen = np.flatnonzero(row_roots < 0)
             rows = unseen[linked[np.ix_(unseen, columns)].any(axis=1)]
     return row_roots, column_roots
-
-
-def classes_of(items: DataFrame, links: DataFrame) -> DataFrame:
-    """For the ``digest`` of each of the :func:`distinct_items` that has a copy or a link: its class.
-
-    ``n_links`` includes the item's own copies. ``class_id`` is the smallest id in the class, and
-    ``class_digest`` that of the item which has it; the least digest, if several do.
-    """
-    links = store(links.groupBy("node", "root").agg(F.sum("n_links").alias("n_links")))
-    components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
-    members = items.join(linked, "node", "left").select(
-        "digest",
-        "id",
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component"),
-    )
-    members = store(members.where("n_links > 0"))
-    firsts = members.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first"))
-    return attach(members, firsts, ["component"]).select(
-        "digest", "n_links", F.col("first.id").alias("class_id"), F.col("first.digest").alias("class_digest")
-    )

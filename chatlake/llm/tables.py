@@ -42,6 +42,19 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(store(summary), list(keys), how)
 
 
+def packed(rows: DataFrame, **working: Column) -> DataFrame:
+    """The caller's columns inside the struct ``row``, where none can clash with the working columns beside it."""
+    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
+
+
+def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
+    """The :func:`packed` columns again, and the results, which replace columns of the same name."""
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def text_digest(text: Column | str) -> Column:
     """Sixteen bytes that stand for a text. Null has the digest of the empty text."""
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
