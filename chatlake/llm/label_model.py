@@ -39,30 +39,22 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, a
     """Fit the model to distinct rows of votes, each seen ``counts`` times with a label or :data:`UNKNOWN`.
 
     Known labels anchor the fit but are not needed: it starts from the belief that the ``accusing``
-    voters point to label 1. It first takes the voters as independent, and then links those that remain
-    correlated given the label. A voter's accuracy is the share of its firings that are right.
+    voters point to label 1. Every iteration links the voters anew that remain correlated given the
+    label. A voter's accuracy is the share of its firings that are right.
     """
-
-    def anchored(beliefs: np.ndarray) -> np.ndarray:
+    beliefs = 1 - 0.5 ** votes[:, accusing].sum(axis=1)
+    for _ in range(_ITERATIONS):
         beliefs = np.where(labels == UNKNOWN, beliefs, labels)
-        return np.stack([1 - beliefs, beliefs]) * counts
-
-    def converged(mass: np.ndarray, parents: np.ndarray) -> tuple[LabelModel, np.ndarray]:
-        for _ in range(_ITERATIONS):
-            model = _estimate(votes, mass, parents, accusing)
-            mass = anchored(model.posterior(votes))
-        return model, mass
-
-    first_guess = anchored(1 - 0.3 ** votes[:, accusing].sum(axis=1))
-    independent, mass = converged(first_guess, np.full(votes.shape[1], -1))
-    return converged(mass, _strongest_forest(np.abs(independent.correlations)))[0]
+        model = _estimate(votes, np.stack([1 - beliefs, beliefs]) * counts, accusing)
+        beliefs = model.posterior(votes)
+    return model
 
 
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return (votes[:, parents] & (parents >= 0)).astype(np.intp)
 
 
-def _estimate(votes: np.ndarray, mass: np.ndarray, parents: np.ndarray, accusing: np.ndarray) -> LabelModel:
+def _estimate(votes: np.ndarray, mass: np.ndarray, accusing: np.ndarray) -> LabelModel:
     """The likeliest model if ``mass[label, row]`` documents had each label and row of votes."""
     totals, fired = mass.sum(axis=1), mass @ votes
     # Smoothing pulls towards a voter's overall rate, so one that never fired is evidence for neither label.
@@ -70,18 +62,20 @@ def _estimate(votes: np.ndarray, mass: np.ndarray, parents: np.ndarray, accusing
     shares = (totals + _SMOOTHING) / (totals.sum() + 2 * _SMOOTHING)
     rates = (fired + shares[:, None] * overall) / (totals + shares)[:, None]
 
+    covariance = sum(((votes - rate) * weight[:, None]).T @ (votes - rate) for rate, weight in zip(rates, mass))
+    spread = np.sqrt(np.diag(covariance) + _SMOOTHING)
+    correlations = covariance / np.outer(spread, spread)
+    parents = _strongest_forest(correlations)
+
     given = [_parent_votes(votes, parents) == vote for vote in (0, 1)]
     firing = [(mass @ (votes & rows) + _SMOOTHING * rates) / (mass @ rows + _SMOOTHING) for rows in given]
     precision = (fired[1] + _SMOOTHING) / (fired.sum(axis=0) + 2 * _SMOOTHING)
-
-    covariance = sum(((votes - rate) * weight[:, None]).T @ (votes - rate) for rate, weight in zip(rates, mass))
-    spread = np.sqrt(np.diag(covariance) + _SMOOTHING)
     return LabelModel(
         prior=float(shares[1]),
         parents=parents,
         firing=np.stack(firing, axis=2).clip(1e-12, 1 - 1e-12),
         accuracies=np.where(accusing, precision, 1 - precision),
-        correlations=covariance / np.outer(spread, spread),
+        correlations=correlations,
     )
 
 
