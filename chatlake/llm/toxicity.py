@@ -33,6 +33,7 @@ MAX_VOTERS = 20
 
 _FAMILY_HASHES = 4
 _FAMILY_SHINGLE_WORDS = 5
+_USUAL_WORDS = 500
 _Z = 2.0
 
 
@@ -96,7 +97,7 @@ def train_toxicity_model(
     sample = collect_sample(chosen.mapInArrow(featurize, f"draw bigint, toxic double, {SPARSE_COLUMNS}"))
     toxic = sample["toxic"].to_numpy()
     targets = np.stack([1 - toxic, toxic], axis=1)
-    weights = fit_ftrl(SparseRows.from_arrow(sample), targets, len(terms) + 2, rate=1.0, l1=0.1, l2=0.01, epochs=20)
+    weights = fit_ftrl(SparseRows.from_arrow(sample), targets, len(terms) + 2, rate=1.0, l1=1.0, l2=0.01, epochs=20)
     return ToxicityModel(voters, label_model, terms, weights)
 
 
@@ -199,11 +200,18 @@ def _best_terms(statistics: DataFrame, least_precision: float, limit: int) -> di
 
 
 def _features(batch: Terms, terms: Sequence[str]) -> SparseRows:
-    """The logarithm of each term's count, then a constant, then the logarithm of the text's length."""
+    """Each term's count, then a constant, then the text's length.
+
+    Counts and length level off, so that a text far longer than any seen in training is not judged by its size.
+    """
     rows, places, counts = batch.among(terms)
     texts = np.arange(len(batch.lengths))
     rows = np.concatenate([rows, texts, texts])
     features = np.concatenate([places, np.full(len(texts), len(terms)), np.full(len(texts), len(terms) + 1)])
-    values = np.concatenate([np.log2(1 + counts), np.ones(len(texts)), np.log10(1 + batch.lengths / 100)])
+    values = np.concatenate([_levelled(counts, 1), np.ones(len(texts)), _levelled(batch.lengths, _USUAL_WORDS)])
     order = np.argsort(rows, kind="stable")
     return SparseRows(features[order], values[order], np.bincount(rows))
+
+
+def _levelled(values: np.ndarray, usual: float) -> np.ndarray:
+    return 2 * values / (values + usual)
