@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.tables import attach, packed, store, unpacked
+from chatlake.llm.tables import attach, given, shielded, store, unshielded
 from chatlake.operators.graphs import connected_components
 
 
@@ -18,10 +18,10 @@ def distinct_items(rows: DataFrame, *carried: str) -> DataFrame:
 
 def with_classes(rows: DataFrame, id_name: str, digest: Column, items: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``class_id``, ``n_links`` and ``kept`` to rows, given the links among their :func:`distinct_items`."""
-    own_id = F.col("row")[id_name].cast("bigint")
+    own_id = given(id_name).cast("bigint")
     is_first = own_id.eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
-    return unpacked(
-        attach(packed(rows, digest=digest), _classes(items, links), ["digest"], "left"),
+    return unshielded(
+        attach(shielded(rows, digest=digest), _classes(items, links), ["digest"], "left"),
         class_id=F.coalesce("first.id", own_id),
         n_links=F.zeroifnull("n_links"),
         kept=F.isnull("first") | is_first,

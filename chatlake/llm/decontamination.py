@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.columns import bind
 from chatlake.llm.inverted_index import build_index, document_key, find_phrases
-from chatlake.llm.tables import attach, packed, store, unpacked
+from chatlake.llm.tables import attach, shielded, store, unshielded
 from chatlake.llm.words import words
 
 
@@ -40,8 +40,8 @@ def mark_contamination(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    keyed = packed(docs, id_hash=F.xxhash64("doc_id"), document=document_key())
-    return unpacked(
+    keyed = shielded(docs, id_hash=F.xxhash64("doc_id"), document=document_key())
+    return unshielded(
         attach(keyed, hits, ["id_hash", "document"], "left"),
         matches=F.coalesce("matches", F.array()),
         n_hit=F.zeroifnull(_covered_words(F.col("matches"))),

@@ -20,7 +20,7 @@ from chatlake.llm import minhash
 from chatlake.llm.arrays import joined_bytes, list_array, text_pieces, text_slices
 from chatlake.llm.classes import distinct_items, with_classes
 from chatlake.llm.linking import LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
-from chatlake.llm.tables import map_groups, packed, store, text_digest, unpacked
+from chatlake.llm.tables import given, map_groups, shielded, store, text_digest, unshielded
 from chatlake.llm.words import shingle_hashes
 from chatlake.operators.ranking import top_k
 
@@ -68,11 +68,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 
     Of rows that are equal in id and text, the one that is least in its other columns stays.
     """
-    classed = jaccard_classes(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")), threshold, shingle_words)
+    classed = jaccard_classes(shielded(docs, doc_id=F.col("doc_id"), text=F.col("text")), threshold, shingle_words)
     alone = classed.where("n_links = 0")
     leaders = classed.where("kept AND n_links > 0").withColumn("digest", text_digest("text"))
-    leaders = top_k(leaders, ["digest"], [F.col("row").cast("string")], 1, "rank")
-    return unpacked(alone).union(unpacked(leaders))
+    leaders = top_k(leaders, ["digest"], [given(name).cast("string") for name in docs.columns], 1, "rank")
+    return unshielded(alone).union(unshielded(leaders))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, band_rows: int) -> Iterator[pa.RecordBatch]:

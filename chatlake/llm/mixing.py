@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.llm.tables import attach, packed, store, unpacked
+from chatlake.llm.tables import attach, shielded, store, unshielded
 from chatlake.session import shuffle_partitions
 
 MAX_PERIOD = 1_000_000
@@ -101,7 +101,7 @@ def mix_sources(
     uses = uses.withColumn("offset", F.expr("epoch * total + offset"))
     uses = uses.withColumn("block", F.expr(f"offset div {block_size}")).withColumn("turn", F.expr("block % weight"))
     slot = F.expr(f"block div weight * {period} + slot_in_period")
-    return unpacked(
+    return unshielded(
         uses.join(F.broadcast(turns), ["source_no", "turn"]),
         position=slot * block_size + F.col("offset") % block_size,
         epoch=F.col("epoch"),
@@ -124,8 +124,9 @@ def _ceil_div(dividend: int, divisor: int) -> int:
 def _shuffled(docs: DataFrame, names: Sequence[str | None], size: Column, seed: int) -> DataFrame:
     """The rows of the named sources, each with a repeatable random ``draw`` and the ``stretch`` of draws it lies in."""
     spark = docs.sparkSession
-    identity = F.coalesce(F.col("doc_id").cast("string"), F.struct("*").cast("string"))
-    rows = packed(docs, source=F.col("source").cast("string"), size=size, draw=F.xxhash64(identity, F.lit(seed)))
+    content = F.xxhash64(F.struct("*").cast("string"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), content))
+    rows = shielded(docs, source=F.col("source").cast("string"), size=size, draw=draw, content=content)
     numbers = spark.createDataFrame(list(enumerate(names)), "source_no int, name string")
     rows = rows.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     bits = (shuffle_partitions(spark) * _STRETCHES_PER_TASK).bit_length()
@@ -142,7 +143,7 @@ def _with_offsets(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
 
     base = size_before(Window.partitionBy("source_no").orderBy("stretch")).alias("base")
     rows = attach(rows, stretches.select("source_no", "stretch", base), ["source_no", "stretch"])
-    within = Window.partitionBy("source_no", "stretch").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
+    within = Window.partitionBy("source_no", "stretch").orderBy("draw", "content")
     return rows.withColumn("offset", F.col("base") + size_before(within)), totals
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.columns import bind
 from chatlake.llm import prefix_free
 from chatlake.llm.arrays import joined_bytes, text_pieces
-from chatlake.llm.tables import attach, map_groups, packed, store, unpacked
+from chatlake.llm.tables import attach, given, map_groups, shielded, store, unshielded
 from chatlake.session import task_rows
 
 _DOCUMENT = ["id", "text_hash"]
@@ -43,8 +43,8 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     if min_bytes < prefix_free.TRIGGER_BYTES:
         raise ValueError(f"a repeat has at least {prefix_free.TRIGGER_BYTES} bytes")
-    keyed = packed(docs, id=F.zeroifnull(F.col("doc_id").cast("bigint")), text_hash=F.xxhash64("text"))
-    texts = keyed.select(*_DOCUMENT, "row.text")
+    keyed = shielded(docs, id=F.zeroifnull(F.col("doc_id").cast("bigint")), text_hash=F.xxhash64("text"))
+    texts = keyed.select(*_DOCUMENT, given("text").alias("text"))
     schema = f"{_RANGES}, trigger int, head bigint, context bigint"
     parse = store(texts.mapInArrow(partial(_parse, depth=min_bytes), schema))
 
@@ -54,7 +54,7 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     lone = store(_lone_ranges(_distinct_contexts(shared), texts, min_bytes))
 
     marked = attach(keyed, _spans(shared, lone, min_bytes), _DOCUMENT, "left")
-    return unpacked(marked, spans=F.coalesce("spans", F.array()))
+    return unshielded(marked, spans=F.coalesce("spans", F.array()))
 
 
 def kept_bytes(text: Column, spans: Column) -> Column:

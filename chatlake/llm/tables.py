@@ -13,6 +13,7 @@ from chatlake.llm.arrays import whole_groups
 from chatlake.session import shuffle_partitions
 from chatlake.sources.scratch import materialize
 
+_GIVEN = "given:"
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once the table is in the shared folder, nothing reads the shuffles that led to it again.
@@ -42,17 +43,25 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(store(summary), list(keys), how)
 
 
-def packed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns inside the struct ``row``, where none can clash with the working columns beside it."""
-    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
+def shielded(rows: DataFrame, **working: Column) -> DataFrame:
+    """The caller's columns under names that cannot clash with the working columns beside them.
 
+    Unlike fields of a struct, those that are not used later are pruned before any shuffle.
+    """
+    renamed = (_column(name).alias(_GIVEN + name) for name in rows.columns)
+    return rows.select(*renamed, *(value.alias(name) for name, value in working.items()))
+
+
+def given(name: str) -> Column:
+    """One of the :func:`shielded` columns."""
+    return _column(_GIVEN + name)
 
-def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
-    """The :func:`packed` columns again, and the results, which replace columns of the same name."""
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return rows.select(row.alias("row")).select("row.*")
+
+def unshielded(rows: DataFrame, **results: Column) -> DataFrame:
+    """The :func:`shielded` columns under their own names, and the results, which replace columns of the same name."""
+    rows = rows.withColumns({_GIVEN + name: value for name, value in results.items()}) if results else rows
+    names = [name.removeprefix(_GIVEN) for name in rows.columns if name.startswith(_GIVEN)]
+    return rows.select(*(given(name).alias(name) for name in names))
 
 
 def text_digest(text: Column | str) -> Column:
@@ -74,3 +83,7 @@ def map_groups(
 
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
     return dealt.sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.markup import parse_page
 from chatlake.llm.slots import Template, main_text, slot_weights, text_weights
-from chatlake.llm.tables import attach, packed, store, unpacked
+from chatlake.llm.tables import attach, given, shielded, store, unshielded
 
 # A start and an end tag alone only wrap what lies in their parent's slot.
 _MIN_CLASS_SIZE = 3
@@ -62,8 +62,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     rows. Other columns pass through, but one named ``text`` is replaced.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    text = F.arrow_udf(_extract, "string")("row.html", "host", "classes", "slots")
-    return unpacked(attach(packed(pages, host=_host()), templates, ["host"], "left"), text=text)
+    text = F.arrow_udf(_extract, "string")(given("html"), "host", "classes", "slots")
+    return unshielded(attach(shielded(pages, host=_host()), templates, ["host"], "left"), text=text)
 
 
 def _host() -> Column:

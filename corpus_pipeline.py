@@ -16,14 +16,14 @@ from chatlake.llm.mixing import mix_sources, tempered_weights
 from chatlake.llm.queries import read_table
 from chatlake.llm.repeats import kept_text, mark_repeats
 from chatlake.llm.sampling import held_out
-from chatlake.llm.tables import packed, store, unpacked
+from chatlake.llm.tables import given, shielded, store, unshielded
 from chatlake.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more. The labels of the held-out third are not learned from."""
     model = train_toxicity_model(docs.where(~held_out()), read_table(spark, sf_dir, "labels").where(~held_out()))
-    return unpacked(score_toxicity(_shielded(docs), model).where("predicted = 0"))
+    return unshielded(score_toxicity(_id_and_text(docs), model).where("predicted = 0"))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,17 +33,17 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 200 bytes that occurs twice, recount ``n_chars``, and drop what is left without text."""
-    cut = mark_repeats(_shielded(docs)).withColumn("text", kept_text(F.col("text"), F.col("spans")))
+    cut = mark_repeats(_id_and_text(docs)).withColumn("text", kept_text(F.col("text"), F.col("spans")))
     untouched, changes = F.size("spans") == 0, {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(length)
-    return unpacked(cut.where(untouched | F.col("text").rlike(r"\S")), **changes)
+        changes["n_chars"] = F.when(untouched, given("n_chars")).otherwise(length)
+    return unshielded(cut.where(untouched | F.col("text").rlike(r"\S")), **changes)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten consecutive words of a benchmark item, or the whole of a shorter one."""
-    return unpacked(mark_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark")).where("n_hit = 0"))
+    return unshielded(mark_contamination(_id_and_text(docs), read_table(spark, sf_dir, "benchmark")).where("n_hit = 0"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _shielded(docs: DataFrame) -> DataFrame:
-    """The documents with all their columns out of reach of those that an operator adds."""
-    return packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+def _id_and_text(docs: DataFrame) -> DataFrame:
+    """What an operator reads, beside all the documents' columns out of reach of those that it adds."""
+    return shielded(docs, doc_id=F.col("doc_id"), text=F.col("text"))
