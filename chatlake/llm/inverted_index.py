@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.functions.columns import bind
-from chatlake.llm.tables import store
+from chatlake.llm.tables import attach, store
 from chatlake.llm.words import words
 from chatlake.operators.joins import lookup_join, measure
 from chatlake.session import broadcast_bytes
 
-# A table about the phrases is broadcast up to this measured size, as the other side is the whole index.
-_PHRASE_BROADCAST_BYTES = 64 << 20
+# The phrases' terms and candidates are broadcast up to this measured size, as the other side is the whole corpus.
+_QUERY_SIDE_BYTES = 64 << 20
 
 
 def document_key() -> Column:
@@ -53,13 +53,13 @@ def find_phrases(index: DataFrame, docs: DataFrame, phrases: DataFrame, slop: in
     probes = store(_rarest_terms(index, numbered, lists))
     candidates = store(_intersect(index, probes, slop, lists))
 
-    located = _join_phrase_table(_with_passages(candidates, docs), numbered, ["phrase_no"])
+    located = _join_query_side(_with_passages(candidates, docs), numbered, ["phrase_no"])
     stop = F.col("start") + _matched_length(F.col("passage"), F.col("phrase"))
     return located.select("doc_id", "document", "phrase", "start", stop.alias("stop")).where(F.isnotnull("stop"))
 
 
-def _join_phrase_table(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    if broadcast_bytes(rows.sparkSession) >= 0 and measure(table) <= _PHRASE_BROADCAST_BYTES:
+def _join_query_side(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    if broadcast_bytes(rows.sparkSession) >= 0 and measure(table) <= _QUERY_SIDE_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup_join(rows, table, keys, how)
 
@@ -67,39 +67,43 @@ def _join_phrase_table(rows: DataFrame, table: DataFrame, keys: Sequence[str], h
 def _rarest_terms(index: DataFrame, phrases: DataFrame, lists: int) -> DataFrame:
     """Per phrase, its ``length`` and the ``rarest`` terms with their offsets. Phrases with an unknown word drop out."""
     terms = phrases.select("phrase_no", F.posexplode("phrase").alias("offset", "word"))
-    counted = terms.withColumn("term", F.xxhash64("word")).join(index.groupBy("term").count(), "term", "left")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
-    probes = counted.groupBy("phrase_no").agg(F.slice(by_rarity, 1, lists).alias("rarest"), F.count("*").alias("length"))
+    terms = terms.select("phrase_no", "offset", F.xxhash64("word").alias("term"))
+    frequencies = _join_query_side(index, terms.select("term").distinct(), ["term"], "semi").groupBy("term").count()
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))), 1, lists).alias("rarest")
+    probes = attach(terms, frequencies, ["term"], "left").groupBy("phrase_no").agg(rarest, F.count("*").alias("length"))
     return probes.where(F.isnotnull(F.col("rarest")[0]["count"]))
 
 
 def _intersect(index: DataFrame, probes: DataFrame, slop: int, lists: int) -> DataFrame:
-    """The ``start`` positions from which a phrase's rarest terms all stand at their offsets, or up to the slop later."""
-    postings = store(_join_phrase_table(index, probes.select(F.explode("rarest.term").alias("term")), ["term"], "semi"))
+    """The ``start`` positions from which a phrase's rarest terms stand at their offsets, or up to the slop later."""
+    wanted = probes.select(F.explode("rarest.term").alias("term")).distinct()
+    postings = store(_join_query_side(index, wanted, ["term"], "semi"))
     delay = F.explode(F.sequence(F.lit(0), F.lit(slop)))
 
     rarest = F.col("rarest")[0]
-    found = _join_phrase_table(postings, probes.withColumn("term", rarest["term"]), ["term"]).withColumn("delay", delay)
+    found = _join_query_side(postings, probes.withColumn("term", rarest["term"]), ["term"]).withColumn("delay", delay)
     found = found.withColumn("start", F.col("position") - rarest["offset"] - F.col("delay")).where("start >= 0")
     for rank in range(1, lists):
         probe = F.coalesce(F.get("rarest", rank), rarest)
         expected = {"term": probe["term"], "position": F.col("start") + probe["offset"] + F.col("delay")}
         found = found.withColumn("delay", delay).withColumns(expected)
         found = found.join(postings, ["document", "position", "term"], "semi")
-    return found.select("document", "start", (F.col("length") + slop).cast("int").alias("reach"), "phrase_no").distinct()
+    reach = (F.col("length") + slop).cast("int").alias("reach")
+    return found.select("document", "start", reach, "phrase_no").distinct()
 
 
 def _with_passages(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``passage`` of ``reach`` words at each candidate. A document is split once, however many it has."""
 
-    def passages(all_words: Column) -> Column:
-        return F.transform("places", lambda at: at.withField("passage", F.slice(all_words, at["start"] + 1, at["reach"])))
+    def passage(all_words: Column, place: Column) -> Column:
+        return place.withField("passage", F.slice(all_words, place["start"] + 1, place["reach"]))
 
     places = store(candidates.groupBy("document").agg(F.collect_set(F.struct("start", "reach")).alias("places")))
-    texts = lookup_join(docs.select("doc_id", document_key(), "text"), places, ["document"])
-    texts = texts.dropDuplicates(["doc_id", "document"])
-    cut = texts.select("doc_id", "document", F.inline(bind(words("text"), passages)))
-    return cut.join(candidates, ["document", "start", "reach"])
+    texts = docs.select("doc_id", document_key(), "text")
+    texts = _join_query_side(texts, places.select("document"), ["document"], "semi")
+    passages = bind(words("text"), lambda all_words: F.transform("places", lambda place: passage(all_words, place)))
+    texts = texts.dropDuplicates(["doc_id", "document"]).join(places, "document")
+    return texts.select("doc_id", "document", F.inline(passages)).join(candidates, ["document", "start", "reach"])
 
 
 def _matched_length(passage: Column, phrase: Column) -> Column:
