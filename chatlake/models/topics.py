@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -11,58 +11,64 @@ from pyspark.sql.types import ArrayType
 
 from chatlake.analytics.records import complete
 from chatlake.functions.text import words
+from chatlake.operators.joins import lookup_join
+from chatlake.operators.ranking import number_rows
 from chatlake.schemas import BROADCAST
 from chatlake.sources.scratch import materialize
 
 _RESULT = "bj_id string, b_start_time bigint, topic int, share double, top_words array<string>"
-_BROADCASTS_PER_STEP = 20_000
 
 
 def broadcast_topics(
     chat: DataFrame,
     topics: int = 8,
-    vocabulary_size: int = 5000,
+    features: int = 2**16,
     max_spread: float = 0.5,
-    iterations: int = 20,
+    passes: int = 20,
     label_words: int = 8,
 ) -> DataFrame:
-    """For each broadcast with words and each ``topic``, its ``share`` there and the ``top_words`` that label it.
+    """For each broadcast and each ``topic``, its ``share`` there and the ``top_words`` that label it.
 
     A chat line is too short to have topics of its own, so a broadcast's whole chat is one document
     for latent Dirichlet allocation. Words found in more than ``max_spread`` of the broadcasts say
-    nothing about any, in whichever language, and are left out. Counts are damped so that a chant
-    does not become a topic. Only the vocabulary and the model, both of fixed size, are held in one place.
+    nothing about any, in whichever language, and a broadcast without another word gets no rows. All other
+    words are hashed to one of the ``features``, and each of the ``passes`` reads every broadcast. Counts are
+    damped so that a chant does not become a topic. Only the model, of fixed size, is held in one place.
     """
     spark = chat.sparkSession
     messages = complete(chat, [*BROADCAST, "chat_text", "chat_id"]).distinct()
     spoken = messages.select(*BROADCAST, F.explode(words(F.lower("chat_text"))).alias("word"))
     counts = materialize(spoken.groupBy(*BROADCAST, "word").count())
-    broadcast_count = counts.select(*BROADCAST).distinct().count()
-    spread = counts.groupBy("word").agg(F.count("*").alias("spread"))
-    telling = spread.where(F.col("spread") <= max(max_spread * broadcast_count, 1))
-    vocabulary = [row.word for row in telling.orderBy(F.desc("spread"), "word").take(vocabulary_size)]
-    if not vocabulary:
+    feature = F.pmod(F.hash("word"), F.lit(features)).alias("feature")
+    spread = materialize(counts.groupBy("word").agg(F.count("*").alias("spread")))
+    telling = F.col("spread") <= max(max_spread * counts.select(*BROADCAST).distinct().count(), 1)
+    # The model is dense, so it gets a term only for the features in use, each named by its most widespread word.
+    used = spread.where(telling).groupBy(feature).agg(F.max_by("word", F.struct("spread", "word")).alias("name"))
+    terms = number_rows(used, ["feature"], "term")
+    if not (term_count := terms.count()):
         return spark.createDataFrame([], _RESULT)
 
-    # Words hold no spaces, so one string carries the vocabulary into the plan.
-    terms = spark.range(1).select(F.posexplode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("term", "word"))
-    entry = F.when(F.isnotnull("term"), F.struct("term", (F.log("count") + 1).alias("weight")))
+    weights = lookup_join(counts, spread.where(~telling), ["word"], "anti").withColumn("feature", feature)
     documents = materialize(
-        counts.join(F.broadcast(terms), "word", "left")
+        lookup_join(weights, terms.select("feature", "term"), ["feature"])
+        .groupBy(*BROADCAST, "term")
+        .agg(F.sum(F.log("count") + 1).alias("weight"))
         .repartition(spark.sparkContext.defaultParallelism, *BROADCAST)
         .groupBy(*BROADCAST)
-        .agg(_sparse_vector(F.sort_array(F.collect_list(entry)), len(vocabulary)).alias("features"))
+        .agg(_sparse_vector(F.sort_array(F.collect_list(F.struct("term", "weight"))), term_count).alias("features"))
     )
-    step_share = min(1.0, _BROADCASTS_PER_STEP / broadcast_count)
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=step_share, learningOffset=1.0, seed=0).fit(documents)
-
-    described = model.describeTopics(label_words).orderBy("topic").collect()
-    labels = F.lit([[vocabulary[term] for term in topic.termIndices] for topic in described])
+    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(documents)
     mixed = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    # The model gives all zeros to a broadcast without any word of the vocabulary.
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / topics), topics))
-    shares = mixed.select(*BROADCAST, F.posexplode(mix).alias("topic", "share"))
-    return shares.withColumn("top_words", labels[F.col("topic")])
+    shares = mixed.select(*BROADCAST, F.posexplode("mix").alias("topic", "share"))
+    return shares.withColumn("top_words", _labels(model, terms, label_words)[F.col("topic")])
+
+
+def _labels(model: LDAModel, terms: DataFrame, count: int) -> Column:
+    """For each topic, the names of its strongest terms."""
+    strongest = [topic.termIndices for topic in model.describeTopics(count).orderBy("topic").collect()]
+    wanted = terms.where(F.col("term").isin({term for topic in strongest for term in topic}))
+    names = dict(wanted.select("term", "name").collect())
+    return F.lit([[names[term] for term in topic] for topic in strongest])
 
 
 def _sparse_vector(entries: Column, size: int) -> Column:

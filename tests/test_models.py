@@ -1,9 +1,9 @@
-"""The models on made-up users with planted habits, judged on rows that they have not seen."""
+"""The models on made-up users with planted habits and on the sample logs, judged on rows that they have not seen."""
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import chain, product
 from random import Random
 
 import numpy as np
@@ -11,8 +11,10 @@ import pytest
 
 from chatlake.functions.times import DAY_MS, WEEK_MS
 from chatlake.models import donors, recommend, segments, topics
+from chatlake.plans import models
+from chatlake.plans.common import HISTORY_END_MS
 from chatlake.schemas import CHAT_LOG, GIFT_LOG
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, connect, frame
 
 CUT_MS = 2000 * WEEK_MS
 
@@ -120,10 +122,60 @@ def test_topics_recover_three_planted_vocabularies(spark):
     for row in topics.broadcast_topics(log(spark, CHAT_LOG, chat + odd), topics=3).collect():
         mixes[row.bj_id, row.b_start_time].append(row)
 
-    assert mixes.keys() == {*product(themes, range(15)), ("odd", 0)}
+    assert mixes.keys() == set(product(themes, range(15)))
     for (theme, _), mix in mixes.items():
         assert sum(row.share for row in mix) == pytest.approx(1)
         main = max(mix, key=lambda row: row.share)
-        if theme in themes:
-            assert main.share > 0.8
-            assert all(word.startswith(theme) for word in main.top_words)
+        assert main.share > 0.8
+        assert all(word.startswith(theme) for word in main.top_words)
+
+
+def test_a_topic_is_found_in_words_beyond_the_most_widespread_thousands(spark):
+    dice = Random(0)
+    rooms = [("common", range(6000), 2000, 40), ("niche", range(60), 60, 3)]
+    chat = [
+        {"bj_id": kind, "b_start_time": start, "chat_text": "".join(f"{kind}{n} " for n in dice.sample(words, length))}
+        for kind, words, length, count in rooms
+        for start in range(count)
+    ]
+    found = topics.broadcast_topics(log(spark, CHAT_LOG, chat), topics=4)
+    main = found.where("bj_id = 'niche' AND share > 0.8").collect()
+    assert len(main) == 3
+    assert all(sum(word.startswith("niche") for word in row.top_words) >= 4 for row in main)
+
+
+def test_donor_scores_on_the_sample_logs(spark, data_root):
+    rows = models.predict_next_week_donors(spark, str(data_root / "sf0.1")).collect()
+    paid = f"FROM gift_log WHERE balloon_num > 0 AND now_time < {HISTORY_END_MS}"
+    with connect(data_root / "sf0.1") as logs:
+        earlier = dict(logs.sql(f"SELECT user_id, count(DISTINCT gift_id) {paid} GROUP BY 1").fetchall())
+    gave, scores, gifts = np.array([(row.gave, row.score, earlier.get(row.user_id, 0)) for row in rows]).T
+
+    def area(ranking: np.ndarray) -> float:
+        return (np.sign(ranking[gave == 1, None] - ranking[gave == 0]).mean() + 1) / 2
+
+    assert area(scores) >= area(gifts) - 0.02
+    assert ((scores - gave) ** 2).mean() < gave.var()
+
+
+def test_suggestions_on_the_sample_logs(spark, data_root):
+    known, later, suggested = defaultdict(set), defaultdict(set), defaultdict(set)
+    with connect(data_root / "sf0.1") as logs:
+        usable = "user_id <> '' AND bj_id IS NOT NULL AND chat_now IS NOT NULL"
+        for user, bj_id, ms in logs.sql(f"SELECT user_id, bj_id, chat_now FROM chat_log WHERE {usable}").fetchall():
+            (known if ms < HISTORY_END_MS else later)[user].add(bj_id)
+    for user, _, bj_id in models.recommend_broadcasters(spark, str(data_root / "sf0.1")).collect():
+        suggested[user].add(bj_id)
+
+    chart = [bj_id for bj_id, _ in Counter(sorted(chain.from_iterable(known.values()))).most_common()]
+    popular = {user: [bj_id for bj_id in chart if bj_id not in visited][:5] for user, visited in known.items()}
+    hits, popular_hits = (sum(not later[user].isdisjoint(top[user]) for user in known) for top in (suggested, popular))
+    assert hits >= 1.2 * popular_hits > 0
+
+
+def test_segments_on_the_sample_logs(spark, data_root):
+    rows = np.array([row[1:] for row in models.cluster_viewers(spark, str(data_root / "sf0.1")).collect()])
+    points, labels = np.log1p(rows[:, :3]), rows[:, 3]
+    distances = np.stack([((points - points[labels == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(4)])
+    assert (distances.argmin(axis=0) == labels).mean() >= 0.98
+    assert np.choose(labels, distances).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
