@@ -25,7 +25,7 @@ def placed_messages(chat: DataFrame) -> DataFrame:
 
 
 def pair_nearby(gifts: DataFrame, messages: DataFrame, before_s: int, after_s: int) -> DataFrame:
-    """Pair gifts with their donor's messages at offsets ``-before_s`` to ``after_s``. Neither may have copies."""
+    """Pair gifts with their donor's messages at offsets ``-before_s`` to ``after_s``. Copies count once."""
     gifts = gifts.withColumn("gift_s", second_of("now_time"))
     messages = messages.withColumn("chat_s", second_of("chat_now"))
     offset = (F.col("chat_s") - F.col("gift_s")).cast("int").alias("offset_s")
@@ -35,7 +35,7 @@ def pair_nearby(gifts: DataFrame, messages: DataFrame, before_s: int, after_s: i
 
 def donor_messages_around(chat: DataFrame, gifts: DataFrame, seconds: int = 20) -> DataFrame:
     """Every gift with each message that its donor wrote within ``seconds`` on either side."""
-    return pair_nearby(placed_gifts(gifts).distinct(), placed_messages(chat).distinct(), seconds, seconds)
+    return pair_nearby(placed_gifts(gifts), placed_messages(chat), seconds, seconds)
 
 
 def donor_last_words(chat: DataFrame, gifts: DataFrame) -> DataFrame:

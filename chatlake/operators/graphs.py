@@ -12,6 +12,7 @@ from chatlake.session import broadcast_bytes
 from chatlake.sources.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 7
+_SHRINK_SHARE = 0.1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def hop_distances(memberships: DataFrame, source_group: str) -> DataFrame:
     Returns each reachable ``member``, its ``hops`` from the members of ``source_group``, and the
     smallest group ``via`` which it is reached at that distance. Groups are crossed as nodes of
     their own and never expanded into pairs. While the frontier is small, a hop only scans the
-    groups with several members, and does not shuffle them.
+    groups with several members, and does not shuffle them. Those that were crossed are dropped
+    whenever they have grown to a fixed share, so later hops scan less.
     """
 
     def at_distance(rows: DataFrame, hops: int) -> DataFrame:
@@ -72,15 +74,21 @@ def hop_distances(memberships: DataFrame, source_group: str) -> DataFrame:
 
     memberships, size = materialize_measured(memberships.select("member", "group").distinct())
     shared = memberships.groupBy("group").count().where("count > 1")
-    links, links_size = materialize_measured(lookup_join(memberships, shared, ["group"], "semi", at_most=size))
+    links = materialize(lookup_join(memberships, shared, ["group"], "semi", at_most=size))
     levels = [at_distance(memberships.where(F.col("group") == source_group), 0)]
-    while not levels[-1].isEmpty():
+    link_count, passed, passed_count = links.count(), [], 0
+    while frontier_count := levels[-1].count():
         groups = lookup_join(links, levels[-1], ["member"], "semi", at_most=size)
-        reached = lookup_join(links, groups, ["group"], "semi", at_most=links_size)
+        reached = lookup_join(links, groups, ["group"], "semi", at_most=size)
         # A neighbour of the frontier that is not new lies in one of the last two levels.
         seen = reduce(DataFrame.unionByName, levels[-2:], at_distance(reached, len(levels)))
         nearest = seen.groupBy("member").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
+        passed, passed_count = [*passed, levels[-1]], passed_count + frontier_count
         levels.append(materialize(nearest.where(F.col("hops") == len(levels))))
+        if passed_count >= _SHRINK_SHARE * link_count:
+            crossed = lookup_join(links, reduce(DataFrame.unionByName, passed), ["member"], "semi", at_most=size)
+            links = materialize(lookup_join(links, crossed, ["group"], "anti", at_most=size))
+            link_count, passed, passed_count = links.count(), [], 0
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -70,6 +70,35 @@ def lookup_join(
     return _salted_join(rows, lookup.distinct() if only_filters else lookup, keys, how)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """The rows, stored and measured, marked to be broadcast in a join if they are small and not to be otherwise."""
+    stored = materialize(lookup)
+    return F.broadcast(stored) if _is_small(stored, None) else stored.hint("merge")
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables in which one key may have very many rows on both sides.
+
+    The pairs of a key that has more than one task's worth are cut into a grid of tiles.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    counts = left.groupBy(*keys).agg(F.count("*").alias("_row"))
+    counts = counts.join(right.groupBy(*keys).agg(F.count("*").alias("_column")), keys)
+    most = F.lit(shuffle_partitions(spark) * _SALTS_PER_TASK)
+    tiles = {axis: F.least(F.ceil(F.col(axis) / tile_rows(spark)), most) for axis in ("_row", "_column")}
+    crowded = counts.where(F.col("_row") > task_rows(spark) / F.col("_column"))
+    grids, size = materialize_measured(crowded.withColumns(tiles))
+    if not size:
+        return left.join(right, keys)
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup_join(rows, grids, keys, "left", at_most=size).fillna(1, list(tiles))
+        sized = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        return sized.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return tiled_join(placed(left, "_row", "_column"), placed(right, "_column", "_row"), [*keys, *tiles]).drop(*tiles)
+
+
 def tile_rows(spark: SparkSession) -> int:
     """The rows on each side of a tile, chosen so that its pairs are one task's worth of rows."""
     return isqrt(task_rows(spark))

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.columns import column, once, sorted_distinct
 from chatlake.functions.times import floor_div
+from chatlake.operators.joins import broadcast_if_small
 from chatlake.session import shuffle_partitions, task_rows
 from chatlake.sources.scratch import materialize
 
-# Bounds the cuts and the summary rows that are broadcast, whatever the size of the data.
+# Bounds the number of cuts and of summary rows, whatever the size of the data.
 MAX_SEGMENTS = 16384
 
 _SEGMENTS_PER_TASK = 8
@@ -170,7 +171,7 @@ class OrderedGroups:
         windows = {name: step.own(self._window(step.backwards)) for name, step in steps.items()}
         rows = self._distinct().withColumns(windows)
         if self.segmented:
-            rows = rows.join(F.broadcast(self._inheritance(steps)), list(self._partition), "left")
+            rows = rows.join(broadcast_if_small(self._inheritance(steps)), list(self._partition), "left")
         else:
             rows = rows.withColumn("_inherited", F.struct(*(F.lit(None).alias(name) for name in steps)))
         combined = {name: step.combine(F.col(name), F.col("_inherited")[name]) for name, step in steps.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.columns import present
 from chatlake.functions.times import floor_div
-from chatlake.operators.joins import tile_rows, tiled_join
+from chatlake.operators.joins import lookup_join, materialize_measured, spread_join, tile_rows, tiled_join
 from chatlake.operators.ordered import ordered_groups, running_max, running_min, running_sum
 from chatlake.sources.scratch import materialize
 
@@ -19,16 +19,18 @@ _TIMELINE_ORDER = ("_at", "_side", "_id")
 def band_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_at: str, right_at: str, before: int, after: int
 ) -> DataFrame:
-    """Pair rows of one key for which ``-before <= right_at - left_at <= after``.
+    """Pair rows of one key for which ``-before <= right_at - left_at <= after``. Copies of a row count once.
 
-    Time is cut into bins as wide as the band and joined on like a key. Each left row goes to the
-    two bins at most that its band touches, so put the smaller table on the left.
+    Time is cut into bins as wide as the band and joined on like a key; a crowded bin is spread over
+    many tasks. Each left row goes to the two bins at most that its band touches, and right rows in no
+    such bin are dropped first, so put the smaller table on the left.
     """
-    width = before + after + 1
+    width, bins = before + after + 1, [*keys, "_bin"]
     low, high = F.col(left_at) - before, F.col(left_at) + after
-    left = left.withColumn("_bin", F.explode(F.sequence(floor_div(low, width), floor_div(high, width))))
-    right = right.withColumn("_bin", floor_div(right_at, width))
-    return left.join(right, [*keys, "_bin"]).where(F.col(right_at).between(low, high)).drop("_bin")
+    touched = F.explode(F.sequence(floor_div(low, width), floor_div(high, width)))
+    left, size = materialize_measured(left.distinct().withColumn("_bin", touched))
+    right = lookup_join(right.withColumn("_bin", floor_div(right_at, width)), left, bins, "semi", at_most=size)
+    return spread_join(left, materialize(right.distinct()), bins).where(F.col(right_at).between(low, high)).drop("_bin")
 
 
 def as_of_join(

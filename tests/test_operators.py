@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 from os.path import commonprefix
@@ -260,3 +261,41 @@ def test_page_rank_with_a_dead_end_and_a_lone_node(spark):
     node_table = frame(spark, "node string", [(node,) for node in nodes])
     found = graphs.page_rank(node_table, frame(spark, "source string, target string, weight int", edges), 8)
     assert dict(found.collect()) == pytest.approx(scores, rel=1e-12)
+
+
+def test_one_burst_in_one_bin_is_paired_on_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, -1)
+    left = session.range(500).selectExpr("'hot' AS key", "0L AS left_at", "id AS left_id")
+    right = session.range(20_000).selectExpr("'hot' AS key", "0L AS right_at", "id AS right_id")
+    pairs = temporal.band_join(left, right, ["key"], "left_at", "right_at", 20, 20)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10_000_000
+    assert max(per_task) <= 2 * sum(per_task) / 8
+
+
+@pytest.mark.parametrize(("length", "broadcasts"), [(1, 2), (50_000, 1)])
+def test_what_segments_inherit_is_broadcast_only_if_it_is_small(spark, length, broadcasts):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, 20)
+    session.conf.set(BROADCAST_BYTES, "100k")
+    rows = session.range(200).selectExpr("'hot' AS key", "id", f"repeat('x', {length}) AS text")
+    followed = ordered.ordered_groups(rows, ["key"], ["id"]).add(after=ordered.following("text")).rows()
+    assert len(re.findall(r"^\(\d+\) BroadcastExchange", plan_of(followed), re.MULTILINE)) == broadcasts
+    assert followed.where("after.text = text").count() == 199
+
+
+def test_later_hops_read_fewer_links(spark, monkeypatch):
+    scanned = []
+
+    def counting_join(rows, lookup, keys, *arguments, **options):
+        if keys == ["member"]:
+            scanned.append(rows.count())
+        return lookup_join(rows, lookup, keys, *arguments, **options)
+
+    monkeypatch.setattr(graphs, "lookup_join", counting_join)
+    chain = [(f"m{n}", f"g{n + step}") for n in range(6) for step in (0, 1)]
+    found = graphs.hop_distances(frame(spark, "member string, group string", chain), "g0")
+    assert_same_rows(found.collect(), [(f"m{n}", n, f"g{n}") for n in range(6)])
+    assert scanned == sorted(scanned, reverse=True)
+    assert scanned[-1] < scanned[0] / 4
