@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from chatlake.functions.columns import once
 from chatlake.functions.keys import build_row_key, resalt_key
 from chatlake.functions.parsing import parse_as
-from chatlake.functions.payloads import first_message, pack_int, pack_messages, unpack_int, unpack_messages
+from chatlake.functions.payloads import INT_BYTES, first_message, pack_int, pack_messages, unpack_int, unpack_messages
 from chatlake.schemas import PARTICIPANT
 from chatlake.sources.logs import Checked
+from chatlake.sources.scratch import materialize
 
 
 def addressed_messages(chat: DataFrame, buckets: int = 1, family: str | None = None) -> DataFrame:
@@ -66,6 +67,13 @@ def cells_to_messages(cells: DataFrame) -> Checked:
     return Checked(rows, damaged)
 
 
+def cells_to_amounts(cells: DataFrame) -> Checked:
+    """A row with the amount of every gift cell that holds just that. A shorter or longer one is rejected."""
+    intact, damaged = _decode(cells, "balloon_num", F.when(F.length("payload") == INT_BYTES, unpack_int("payload")))
+    rows = intact.select("row_key", "col_family", F.col("qualifier").alias("user_id"), "balloon_num", "ts_ms")
+    return Checked(rows, damaged)
+
+
 def _address(time: str, buckets: int) -> list[Column]:
     return [
         build_row_key("bj_id", "b_start_time", time, buckets).alias("row_key"),
@@ -82,6 +90,8 @@ def _typed_records(cells: DataFrame, name: str, value: Column) -> Checked:
 
 
 def _decode(cells: DataFrame, name: str, value: Column) -> Checked:
-    decoded = cells.withColumn(name, once(value))
+    """Decode each payload once and store the result, in which only the damaged cells keep their bytes."""
+    undecodable = F.when(F.isnull(name), F.col("payload"))
+    decoded = materialize(cells.withColumn(name, once(value)).withColumn("payload", undecodable))
     damaged = decoded.where(F.col(name).isNull()).select(*cells.columns, F.lit("damaged_payload").alias("reason"))
     return Checked(decoded.where(F.col(name).isNotNull()), damaged)

@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from chatlake.analytics.scans import scan, scan_columns, with_text
+from chatlake.analytics.scans import near_columns, scan, scan_columns, with_text
 from chatlake.functions.text import fold_nick, has_word
 from chatlake.functions.times import second_of
 from chatlake.operators.fuzzy import within_one_edit
 from chatlake.operators.intervals import interval_join, merge_overlapping
-from chatlake.operators.joins import lookup_join, materialize_measured, measure
+from chatlake.operators.joins import lookup_join, materialize_measured
 from chatlake.operators.nearest import nearest_interval
 from chatlake.schemas import CELL_COLUMN
 from chatlake.sources.scratch import materialize
@@ -61,18 +61,23 @@ def said_while_named(
     return found.select("entry_id", "user_nick", "user_id", "row_key", "ts_ms", "chat_text")
 
 
+def requested_entries(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """The index entries under the requested nicknames."""
+    return lookup_join(index, requests, ["user_nick"], "semi")
+
+
 def answer_requests(requests: DataFrame, index: DataFrame, cells: DataFrame) -> DataFrame:
     """For each request, the cells written while its nickname was carried, to the millisecond.
 
     Each nickname is looked up once however often it was asked for. Its windows are merged before
     the join, so the far larger result needs no de-duplication.
     """
-    size = measure(requests)
-    hits = with_cell_column(lookup_join(index, requests, ["user_nick"], "semi", at_most=size))
+    hits = with_cell_column(requested_entries(requests, index))
     windows = materialize(merge_overlapping(hits, ["user_nick", *CELL_COLUMN], "nick_start_ms", "nick_end_ms"))
+    cells = near_columns(cells, windows)
     found = with_text(interval_join(cells, windows, CELL_COLUMN, "ts_ms", "nick_start_ms", "nick_end_ms"))
     columns = ["user_id", "col_family", "row_key", "ts_ms", "chat_text"]
-    answers = lookup_join(found.select("user_nick", *columns), requests, ["user_nick"], at_most=size)
+    answers = lookup_join(found.select("user_nick", *columns), requests, ["user_nick"])
     return answers.select("request_id", *columns)
 
 

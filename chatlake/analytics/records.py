@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ def complete(log: DataFrame, required: Sequence[str], also: Sequence[str] = ())
 
 
 def tagged_union(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the tables, each with its table's name in the first column, ``tag``."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items()))
+    """All rows of the tables, each with its table's name in the first column, ``tag``. Missing columns are null."""
+    tagged = (rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
 
 def activity(chat: DataFrame, gifts: DataFrame) -> DataFrame:

@@ -22,15 +22,23 @@ def scan(cells: DataFrame, family: str, user: str | None = None) -> DataFrame:
 
 
 def scan_columns(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """The cells of the ``(col_family, qualifier)`` columns listed in a table; none if it is empty.
+    """The cells of the ``(col_family, qualifier)`` columns listed in a table; none if it is empty."""
+    return lookup_join(near_columns(cells, columns), columns, CELL_COLUMN, "semi")
 
-    A short list also becomes a filter on the scan, so that Parquet can skip the other row groups.
+
+def near_columns(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """At least the cells of the listed columns, by filters with which Parquet can skip the other row groups.
+
+    A filter names the families, or the users, if they are few, and otherwise the range that they span.
     """
     listed = columns.select(*CELL_COLUMN).take(_FILTER_VALUES + 1)
-    if len(listed) <= _FILTER_VALUES:
-        for name in CELL_COLUMN:
-            cells = cells.where(F.col(name).isin({column[name] for column in listed}))
-    return lookup_join(cells, columns, CELL_COLUMN, "semi")
+    for name in CELL_COLUMN:
+        values = listed if len(listed) <= _FILTER_VALUES else columns.select(name).distinct().take(_FILTER_VALUES + 1)
+        if len(values) <= _FILTER_VALUES:
+            cells = cells.where(F.col(name).isin({value[name] for value in values}))
+        else:
+            cells = cells.where(F.col(name).between(*columns.agg(F.min(name), F.max(name)).first()))
+    return cells
 
 
 def first_rows(cells: DataFrame, limit: int) -> DataFrame:

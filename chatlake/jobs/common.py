@@ -1,4 +1,4 @@
-"""What all jobs share: reporting and quarantine."""
+"""What all jobs share: reporting, quarantine and tidying up."""
 
 from __future__ import annotations
 
@@ -40,4 +40,11 @@ def set_aside(checked: Checked, table: Table, keep_earlier: bool = False) -> Dat
         quarantine.append(rejected.subtract(quarantine.read()))
     else:
         quarantine.overwrite(rejected)
+        purge(quarantine)
     return checked.accepted
+
+
+def purge(table: Table) -> None:
+    """Remove the superseded folders that this run wrote, and tell the owner of those that earlier runs did."""
+    if left := table.purge():
+        logger.warning("%s still has %d superseded folders of earlier runs; see list-superseded", table.root, len(left))

@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.analytics.nicknames import donor_nicks, nick_windows
+from chatlake.analytics.nicknames import donor_nicks, last_seen, nick_windows
 from chatlake.functions.columns import content_id
 from chatlake.jobs.common import Written, report, set_aside
 from chatlake.schemas import NICK_KEY
 from chatlake.sources.csv import infer_columns, parse_csv
-from chatlake.sources.logs import CHAT, GIFT, parse_log
-from chatlake.sources.stores import nick_index_table
-from chatlake.sources.table import INCOMING, PINNED, Table
+from chatlake.sources.logs import CHAT, GIFT, parse_once
+from chatlake.sources.stores import NickIndex
+from chatlake.sources.table import PINNED, Table
 
 # The fields of a film catalogue file, in order.
 FILM_COLUMNS = {
@@ -36,30 +36,28 @@ def with_entry_ids(entries: DataFrame) -> DataFrame:
 
 def store_nick_index(entries: DataFrame, target: str) -> Written:
     """Make the nickname index at ``target`` hold exactly these entries."""
-    index = nick_index_table(entries.sparkSession, target)
+    index = NickIndex(entries.sparkSession, target)
     index.overwrite(entries, **{PINNED: []})
     return report(index, "entries")
 
 
 def build_chat_index(lines: DataFrame, target: str) -> Written:
     """Index under which nicknames users chatted, and from when to when. Malformed lines are quarantined."""
-    chat = set_aside(parse_log(lines, CHAT), Table(lines.sparkSession, target))
+    chat = set_aside(parse_once(lines, CHAT), Table(lines.sparkSession, target))
     return store_nick_index(with_entry_ids(nick_windows(chat)), target)
 
 
 def build_gift_index(lines: DataFrame, target: str) -> Written:
     """Index under which nicknames users gave gifts. Malformed lines are quarantined."""
-    gifts = set_aside(parse_log(lines, GIFT), Table(lines.sparkSession, target))
+    gifts = set_aside(parse_once(lines, GIFT), Table(lines.sparkSession, target))
     return store_nick_index(with_entry_ids(donor_nicks(gifts)), target)
 
 
-def merge_windows(index: Table, windows: DataFrame) -> DataFrame:
-    """Widen the stored windows by new ones, and return those as staged. Entries keep their ids; repeating is safe."""
-    stored_id = F.min(F.when(~F.col(INCOMING), F.col("entry_id")))
-    entry = F.struct(F.coalesce(stored_id, F.min("entry_id")).alias("entry_id"), *_widest())
-    staged = index.stage(with_entry_ids(windows))
-    index.merge(staged, entry)
-    return index.read(version=staged)
+def store_last_seen(lines: DataFrame, target: str) -> Written:
+    """Replace a table by when each user last chatted under each nickname. Malformed lines are quarantined."""
+    table = Table(lines.sparkSession, target)
+    table.overwrite(last_seen(set_aside(parse_once(lines, CHAT), table)))
+    return report(table, "nicknames")
 
 
 def merge_chat_index(lines: DataFrame, target: str) -> DataFrame:
@@ -70,9 +68,11 @@ def merge_chat_index(lines: DataFrame, target: str) -> DataFrame:
     """
     index = whole_index(lines.sparkSession, target)
     before = index.read().groupBy(*NICK_KEY).count()
-    chat = set_aside(parse_log(lines, CHAT), index, keep_earlier=True)
+    chat = set_aside(parse_once(lines, CHAT), index, keep_earlier=True)
     index.rewrite(index.days_of(before.where((F.col("count") > 1) | F.isnull("user_nick"))), compacted)
-    windows = merge_windows(index, nick_windows(chat))
+    staged = index.stage(with_entry_ids(nick_windows(chat)))
+    index.merge(staged, index.combined())
+    windows = index.read(version=staged)
 
     key = list(NICK_KEY)
     compared = index.read().join(before, key, "left").join(windows.select(*key, F.lit(True).alias("seen")), key, "left")
@@ -97,7 +97,7 @@ def compact_index(spark: SparkSession, target: str) -> Written:
     The cleared index pins the version that holds its entries, so after a stop between the two
     steps the next run refills it from there.
     """
-    index = nick_index_table(spark, target)
+    index = NickIndex(spark, target)
     current = index.version()
     sources = [*current.properties.get(PINNED, []), current.number]
     index.clear(**{PINNED: sources})
@@ -107,7 +107,7 @@ def compact_index(spark: SparkSession, target: str) -> Written:
 
 def whole_index(spark: SparkSession, target: str) -> Table:
     """The nickname index for a job that needs all its entries. A compaction that was stopped is finished first."""
-    index = nick_index_table(spark, target)
+    index = NickIndex(spark, target)
     if index.version().properties.get(PINNED):
         compact_index(spark, target)
     return index

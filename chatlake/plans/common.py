@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.sources.datasets import read_dataset
+from chatlake.sources.datasets import read_dataset, read_family
 from chatlake.sources.scratch import scratch_path
-from chatlake.sources.stores import CellStore, nick_index_table
+from chatlake.sources.stores import CellStore, NickIndex
 
 # The broadcast, people and dates that a plan looks at unless it is told otherwise.
 FAMILY = "1685531263000"
@@ -34,6 +34,11 @@ def both_stores(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {store: read_dataset(spark, data_dir, f"{store}_cells") for store in ("chat", "gift")}
 
 
+def both_families(spark: SparkSession, data_dir: str, family: str) -> tuple[DataFrame, DataFrame]:
+    """One family of the chat store and of the gift store."""
+    return read_family(spark, data_dir, "chat_cells", family), read_family(spark, data_dir, "gift_cells", family)
+
+
 def store_copy(spark: SparkSession, data_dir: str, store: str) -> str:
     """The path of a working copy of the ``chat`` or ``gift`` store."""
     copy = CellStore(spark, scratch_path(spark, f"{store}-store"))
@@ -43,6 +48,6 @@ def store_copy(spark: SparkSession, data_dir: str, store: str) -> str:
 
 def index_copy(spark: SparkSession, data_dir: str) -> str:
     """The path of a working copy of the nickname index."""
-    copy = nick_index_table(spark, scratch_path(spark, "nick-index"))
+    copy = NickIndex(spark, scratch_path(spark, "nick-index"))
     copy.overwrite(read_dataset(spark, data_dir, "nick_index"))
     return copy.root

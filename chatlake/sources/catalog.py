@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import logging
-from uuid import uuid4
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chatlake.sources.files import Folder
+from chatlake.sources.outputs import earlier_version
+
 logger = logging.getLogger(__name__)
 
+_MARK = "created by chatlake"
+
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose managed tables live under ``location``, unless it exists."""
@@ -19,20 +24,23 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop the table if it exists, without deleting any file that this application did not write.
 
-    The files of an external table stay anyway. Those of a managed table would go with it, so one
-    that was created by another application is renamed instead, and left for its owner to drop.
+    The files of an external table stay anyway. Those of a managed table would go with it, so if an
+    earlier run of the library made it they are kept as an earlier version, and anybody else's is refused.
     """
     table = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
     if table and table.tableType == "MANAGED" and table.description != _signature(spark):
-        aside = f"{table.database}.{table.name}_superseded_{uuid4().hex[:8]}"
-        spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [name, aside])
-        logger.warning("the earlier table %s is now %s", name, aside)
+        if not (table.description or "").startswith(_MARK):
+            raise ValueError(f"the managed table {name} was not made by this library")
+        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [name]).collect()
+        location = unquote([row.data_type for row in described if row.col_name == "Location"][-1])
+        parent, _, folder = location.rpartition("/")
+        Folder(spark, parent).move(folder, earlier := earlier_version(location))
+        logger.info("the files of the earlier table %s are kept in %s", name, earlier)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
 
 
 def create_external_table(spark: SparkSession, name: str, schema: StructType, location: str, file_format: str) -> None:
-    """Declare a table over the files at ``location``, making the folder if it is missing."""
-    spark.createDataFrame([], schema).limit(0).write.format(file_format).mode("ignore").save(location)
+    """Declare a table over the files in the folder ``location``."""
     spark.catalog.createTable(name, path=location, source=file_format, schema=schema)
 
 
@@ -58,4 +66,4 @@ def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
 
 
 def _signature(spark: SparkSession) -> str:
-    return f"created by chatlake in {spark.sparkContext.applicationId}"
+    return f"{_MARK} in {spark.sparkContext.applicationId}"

@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatlake import schemas
-from chatlake.sources.table import Table
+from chatlake.sources.stores import CellStore, open_table
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
-    table = Table(spark, f"{data_dir}/{name}")
+    table = open_table(spark, f"{data_dir}/{name}")
     if table.exists():
-        return table.read(version=replace(table.version(), schema=StructType.fromDDL(schemas.TABLES[name])))
+        return _as_declared(table.read(), name)
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{table.root}.parquet")
+
+
+def read_family(spark: SparkSession, data_dir: str, name: str, family: str) -> DataFrame:
+    """Read one family of a folder's cells. Of a store, only the folder of the family's day is opened."""
+    store = CellStore(spark, f"{data_dir}/{name}")
+    if store.exists():
+        return _as_declared(store.read_family(family), name)
+    return read_dataset(spark, data_dir, name).where(F.col("col_family") == family)
+
+
+def read_broadcasts(spark: SparkSession, data_dir: str, name: str, starts: DataFrame) -> DataFrame:
+    """Read a folder's cells. Of a store, only the days of the broadcasts in the column ``b_start_time`` are opened."""
+    store = CellStore(spark, f"{data_dir}/{name}")
+    return _as_declared(store.read_broadcasts(starts), name) if store.exists() else read_dataset(spark, data_dir, name)
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.to(StructType.fromDDL(schemas.TABLES[name]))

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from contextlib import closing
+from itertools import count
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_THIS_RUN = uuid4().hex[:16]
+
+
+def fresh_name(hidden: bool = False) -> str:
+    """A name for a new folder, by which this process later knows the folder as its own."""
+    return f"{'_' * hidden}{_THIS_RUN}-{uuid4().hex[:16]}"
+
 
 def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), compression: str | None = None) -> None:
     """Write a folder that must not exist yet. Nobody is told of it before it is complete, so it needs no marker."""
@@ -31,12 +40,33 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob below the folder."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        file_system, path = self._locate(pattern)
+        return [status.getPath().getName() for status in file_system.globStatus(path) or []]
+
+    def count_numbered(self, name_of: Callable[[int], str]) -> int:
+        """How many files there are that are numbered from 1 without gaps. The folder is probed, not listed."""
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name among the entries that match a glob, if there are any."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        def missing(number: int) -> bool:
+            file_system, path = self._locate(name_of(number))
+            return not file_system.exists(path)
+
+        beyond = next(filter(missing, (2**power for power in count())))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
+    def move(self, name: str, destination: str) -> None:
+        """Give an entry a new path, at which nothing may exist."""
+        (file_system, old), (_, new) = self._locate(name), locate(self.spark, destination)
+        file_system.mkdirs(new.getParent())
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise OSError(f"cannot move {self.path}/{name} to {destination}")
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a folder only if it has a :func:`fresh_name` of this process or lies in one; return whether so."""
+        is_own = name.removeprefix("_").startswith(f"{_THIS_RUN}-")
+        if is_own:
+            file_system, path = self._locate(name)
+            file_system.delete(path, True)
+        return is_own
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -53,9 +83,5 @@ class Folder:
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str) -> Sequence[JavaObject]:
-        file_system, path = self._locate(pattern)
-        return file_system.globStatus(path) or []
-
     def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
         return locate(self.spark, f"{self.path}/{name}")

@@ -15,6 +15,7 @@ from chatlake.functions.columns import once
 from chatlake.functions.parsing import parse_as
 from chatlake.functions.payloads import fits_cell
 from chatlake.functions.times import MAX_TIME_MS
+from chatlake.sources.scratch import materialize
 
 
 class Field(NamedTuple):
@@ -79,6 +80,16 @@ def parse_log(lines: DataFrame, log: LogFormat, for_cells: bool = False, strict:
     ``bad_time``, ``bad_amount`` and, with ``for_cells``, ``text_too_long``. With ``strict``,
     reading the accepted rows fails at such a line instead, and names it.
     """
+    return _divide(_judge(lines, log, for_cells), log, strict)
+
+
+def parse_once(lines: DataFrame, log: LogFormat, for_cells: bool = False) -> Checked:
+    """Like :func:`parse_log`, for a job that uses the result several times. The judged lines are stored."""
+    return _divide(materialize(_judge(lines, log, for_cells)), log, strict=False)
+
+
+def _judge(lines: DataFrame, log: LogFormat, for_cells: bool) -> DataFrame:
+    """Each line's place and typed fields. One that is rejected also has a ``reason``, and keeps its ``raw_line``."""
     fields = F.col("_fields")
     values = (parse_as(F.get(fields, position), data_type).alias(name) for name, position, data_type in log.fields)
     split = lines.withColumn("_fields", once(F.split("raw_line", "\t", -1)))
@@ -94,14 +105,17 @@ def parse_log(lines: DataFrame, log: LogFormat, for_cells: bool = False, strict:
         reason = reason.when(record[log.amount].isNull(), "bad_amount")
     if log.text and for_cells:
         reason = reason.when(~fits_cell(record[log.text]), "text_too_long")
+    judged = typed.select("file_name", "line_no", "_record.*", reason.alias("reason"), "raw_line")
+    return judged.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+
 
-    sound, unsound = reason.isNull(), reason.isNotNull()
+def _divide(judged: DataFrame, log: LogFormat, strict: bool) -> Checked:
+    sound, unsound = F.isnull("reason"), F.isnotnull("reason")
     if strict:
-        complaint = F.format_string("%s, line %d: %s", "file_name", "line_no", reason)
+        complaint = F.format_string("%s, line %d: %s", "file_name", "line_no", "reason")
         sound, unsound = F.assert_true(sound, complaint).isNull(), F.lit(False)
+    source = F.lit(log.name).alias("source")
     return Checked(
-        accepted=typed.where(sound).select("file_name", "line_no", "_record.*"),
-        rejected=typed.where(unsound).select(
-            F.lit(log.name).alias("source"), "file_name", "line_no", reason.alias("reason"), "raw_line"
-        ),
+        accepted=judged.where(sound).drop("reason", "raw_line"),
+        rejected=judged.where(unsound).select(source, "file_name", "line_no", "reason", "raw_line"),
     )

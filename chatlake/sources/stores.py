@@ -2,16 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.functions.columns import bind, content_id, sorted_distinct
 from chatlake.functions.keys import key_bucket, key_time
 from chatlake.functions.parsing import parse_as
-from chatlake.schemas import CELL_ADDRESS
-from chatlake.sources.table import Table, day_of, day_partition
+from chatlake.functions.payloads import pack_messages, unpack_messages
+from chatlake.schemas import BROADCAST, CELL_ADDRESS, NICK_KEY
+from chatlake.sources.table import Part, Table, Version, day_of, day_partition
+
+
+class LayeredTable(Table, ABC):
+    """A dated table to which a stream adds each batch as a layer, without reading or rewriting what is there.
+
+    Reading a day that has several layers combines the rows of each key. Any job that rewrites
+    the day, or :meth:`settle`, does so for good. A layer that comes twice changes nothing.
+    """
+
+    kind: str
+
+    @abstractmethod
+    def combined(self, values: Sequence[str]) -> Column:
+        """Aggregate the rows of one key, in any order and grouping, into a struct of the columns ``values``."""
+
+    def add_layer(self, rows: DataFrame, batch: int) -> None:
+        """Add rows with distinct keys."""
+        if self.exists():
+            rows = self.read_days(()).unionByName(rows, allowMissingColumns=True)
+        self.append(rows, batch, kind=self.kind)
+
+    def read(self, where: Callable[[Part], bool] | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of the parts that ``where`` accepts, with the layers among them combined."""
+        version = version or self.version()
+        parts = set(filter(where, version.parts))
+        days = _layered_days(parts)
+        settled = super().read(lambda part: part in parts and part.day not in days, version)
+        if not days:
+            return settled
+        layers = super().read(lambda part: part in parts and part.day in days, version)
+        combined = layers.groupBy(*self.key).agg(self.combined(layers.drop(*self.key).columns).alias("values"))
+        return settled.unionByName(combined.select(*self.key, "values.*"))
 
+    def settle(self) -> None:
+        """Rewrite the days that have layers, so that reading them needs no shuffle."""
+        self.rewrite(_layered_days(set(self.version().parts)), lambda rows: rows)
 
-class CellStore(Table):
+
+class CellStore(LayeredTable):
     """Cells ``(row_key, col_family, qualifier, ts_ms, payload)``, one per address.
 
     A family is normally a broadcast's start time and the qualifier a user id. There are far too
@@ -19,6 +61,8 @@ class CellStore(Table):
     by family, row key and qualifier. Cells of a named family are dated by their key instead.
     """
 
+    kind = "cells"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(
             spark,
@@ -28,6 +72,34 @@ class CellStore(Table):
             subfolders={"bucket": F.coalesce(key_bucket("row_key"), F.lit(0))},
         )
 
+    def combined(self, values: Sequence[str]) -> Column:
+        """One chat cell with the messages of all layers, ordered by the file and line in their ``origins``.
+
+        The messages of a bulk-loaded cell have no origins and come first. A streamed line with the text
+        of one of them is that message again. A damaged cell gives way to the sound ones.
+        """
+
+        def messages_of(cell: Column) -> Column:
+            def message(text: Column, place: Column) -> Column:
+                unknown = F.struct(F.lit(None).cast("string").alias("file_name"), place.cast("bigint").alias("line_no"))
+                return F.struct(F.coalesce(F.get(cell["origins"], place), unknown).alias("origin"), text.alias("text"))
+
+            return F.coalesce(F.transform(unpack_messages(cell["payload"]), message), F.array())
+
+        def without_reloads(messages: Column) -> Column:
+            def is_new(message: Column, loaded: Column) -> Column:
+                return F.isnull(message["origin"]["file_name"]) | ~F.array_contains(loaded, message["text"])
+
+            in_bulk = F.filter(messages, lambda message: F.isnull(message["origin"]["file_name"]))["text"]
+            return bind(in_bulk, lambda loaded: F.filter(messages, lambda message: is_new(message, loaded)))
+
+        def repacked(messages: Column) -> Column:
+            return single.withField("payload", pack_messages(messages["text"])).withField("origins", messages["origin"])
+
+        single = F.struct(*(F.max(name).alias(name) for name in values))
+        every = sorted_distinct(F.flatten(F.transform(F.collect_list(F.struct("payload", "origins")), messages_of)))
+        return F.when(F.count("*") == 1, single).otherwise(bind(bind(every, without_reloads), repacked))
+
     def read_family(self, family: str) -> DataFrame:
         """The cells of one family. For a broadcast only the folder of its day is opened."""
         is_start_time = family.isascii() and family.isdigit() and int(family) < 2**63
@@ -46,11 +118,47 @@ class CellStore(Table):
         return next(count for count in (stored, wanted, 1) if count is not None)
 
 
-def nick_index_table(spark: SparkSession, root: str) -> Table:
+class NickIndex(LayeredTable):
     """The nickname index: a folder per day of broadcasts, sorted by nickname so that searches skip row groups."""
-    return Table(spark, root, key=("user_nick", "user_id", "b_start_time"), dated_by="b_start_time")
+
+    kind = "nicknames"
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, key=("user_nick", "user_id", "b_start_time"), dated_by="b_start_time")
+
+    def combined(self, values: Sequence[str] = ()) -> Column:
+        """The widest window. An entry that came with an id of its own keeps it."""
+        own_id = F.min(F.nullif("entry_id", content_id(*NICK_KEY)))
+        return F.struct(
+            F.coalesce(own_id, F.min("entry_id")).alias("entry_id"),
+            F.min("nick_start_ms").alias("nick_start_ms"),
+            F.max("nick_end_ms").alias("nick_end_ms"),
+        )
+
+
+class MinuteFigures(LayeredTable):
+    """Figures per broadcast and minute that only ever grow."""
+
+    kind = "minutes"
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, key=(*BROADCAST, "minute_ms"), dated_by="minute_ms")
+
+    def combined(self, values: Sequence[str]) -> Column:
+        """The greatest, and so the latest, of each figure."""
+        return F.struct(*(F.max(name).alias(name) for name in values))
+
+
+def open_table(spark: SparkSession, root: str) -> Table:
+    """Any table, for reading; one that a stream has added layers to as the kind that can combine them."""
+    kinds = {layered.kind: layered for layered in (CellStore, NickIndex, MinuteFigures)}
+    return kinds.get(Table(spark, root).version().properties.get("kind"), Table)(spark, root)
 
 
 def quarantine_of(table: Table) -> Table:
     """The input that the jobs which fill ``table`` could not use."""
     return Table(table.spark, f"{table.root}/quarantine")
+
+
+def _layered_days(parts: set[Part]) -> set[int]:
+    return {day for day, folders in Counter(part.day for part in parts).items() if folders > 1}

@@ -2,8 +2,8 @@
 
 Spark writes every change to a new folder under ``data/``. A small numbered file under
 ``versions/`` then lists the folders that make up the table. Readers see the version before or the
-version after, and whatever a stopped job left behind is never read. Nothing is ever deleted:
-:meth:`Table.superseded` names the folders that the owner may purge. A table has one writer at a time.
+version after, and whatever a stopped job left behind is never read. A process removes only
+folders that it wrote itself; :meth:`Table.superseded` names the others. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatlake.functions.times import DAY_MS, floor_div
-from chatlake.sources.files import Folder, write_parquet
+from chatlake.sources.files import Folder, fresh_name, write_parquet
 
 # The column that marks the new rows during a merge.
 INCOMING = "_incoming"
@@ -78,13 +77,11 @@ class Table:
         key: Sequence[str] = (),
         dated_by: Column | str | None = None,
         subfolders: Mapping[str, Column] | None = None,
-        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.key = tuple(key)
         self._partitions = {} if dated_by is None else {_DAY: day_partition(dated_by), **(subfolders or {})}
-        self._compression = compression
         self._data = Folder(spark, f"{self.root}/data")
         self._versions = Folder(spark, f"{self.root}/versions")
 
@@ -95,19 +92,19 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest."""
-        name = self._versions.last_name("*.json") if number is None else _version_file(number)
-        if name is None:
+        number = number or self._versions.count_numbered(_version_file)
+        if not number:
             return Version()
-        stored = json.loads(self._versions.read_text(name))
+        stored = json.loads(self._versions.read_text(_version_file(number)))
         parts = [Part(*part) for part in stored["parts"]]
         return Version(StructType.fromJson(stored["schema"]), parts, stored["number"], stored["properties"])
 
     def exists(self) -> bool:
         """True once the table has been written, even if it is empty."""
-        return self._versions.last_name("*.json") is not None
+        return bool(self._versions.names(_version_file(1)))
 
     def read(self, where: Callable[[Part], bool] | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of the parts that ``where`` accepts. Later changes do not affect the result."""
+        """The rows of the parts that ``where`` accepts. Until a purge, changes do not affect the result."""
         version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.root}")
@@ -139,6 +136,10 @@ class Table:
             stale += [part.folder for part in self._days_in(write) if part.folder not in live]
         return [f"{self._data.path}/{folder}" for folder in stale]
 
+    def purge(self) -> list[str]:
+        """Remove the superseded folders that this process wrote, and return the others."""
+        return [path for path in self.superseded() if not self._data.remove_own(path[len(self._data.path) + 1 :])]
+
     def stage(self, rows: DataFrame, resolve: Column | None = None) -> Version:
         """Write rows in the table's layout, without making them part of it yet.
 
@@ -154,8 +155,8 @@ class Table:
                 rows = rows.select("*", "_resolved.*").drop("_resolved")
             # A partitioned write discards any order that does not start with its partition columns.
             rows = rows.sortWithinPartitions(*order)
-        write = uuid4().hex
-        write_parquet(rows, f"{self._data.path}/{write}", list(self._partitions), self._compression)
+        write = fresh_name()
+        write_parquet(rows, f"{self._data.path}/{write}", list(self._partitions))
         parts = self._days_in(write) if self._partitions else [Part(write)]
         return Version(StructType([column for column in rows.schema if column.name not in self._partitions]), parts)
 
@@ -171,7 +172,7 @@ class Table:
         """Leave the table empty but readable. A table that does not exist yet needs a ``schema``."""
         self.publish(Version(schema or self.read().schema), **properties)
 
-    def append(self, rows: DataFrame, batch: int | None = None, max_folders: int = 32) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None, max_folders: int = 32, **properties: Any) -> None:
         """Add rows. If they come as a numbered ``batch``, adding the newest batch again replaces them.
 
         Once a day has more than ``max_folders`` from earlier batches, they are folded into one.
@@ -185,7 +186,7 @@ class Table:
         parts = [part._replace(batch=batch) for part in staged.parts]
         if folded:
             parts += self.stage(self.read(lambda part: part in folded, base)).parts
-        self._commit(base, Version(staged.schema, parts), lambda part: part in repeated or part in folded)
+        self._commit(base, Version(staged.schema, parts), lambda part: part in repeated or part in folded, properties)
 
     def rewrite(self, days: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some days by ``change`` of them."""

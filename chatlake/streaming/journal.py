@@ -2,24 +2,32 @@
 
 A watermark would drop such rows, and without one Spark's state store would come to hold the whole
 history on the executors. A journal keeps it as Parquet instead: only the columns needed, in a
-folder per day of event time, appended to and never updated. A batch opens only the days of its own rows.
+folder per day of event time, appended to and never updated. Its files are cut and sorted by time,
+and a batch reads only the stretches of time that its own rows lie in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.functions.times import HOUR_MS, floor_div
 from chatlake.operators.joins import lookup_join, total_bytes
 from chatlake.sources.scratch import materialize
 from chatlake.sources.table import Table, day_partition
 
+# Stretches of time beyond this many are joined across their smallest gaps, to keep the filter short.
+_MAX_STRETCHES = 32
+
 
 class Admitted(NamedTuple):
-    """The records that a batch brought for the first time, and those of earlier batches from the same days.
+    """The records that a batch brought for the first time, and those of earlier batches from the same times.
 
     ``size`` is the measured size of the batch, and so bounds ``fresh``.
     """
@@ -42,16 +50,39 @@ def admit(
     arrival, the search for them skips the journal's older files. ``earlier`` also covers the times
     up to ``reach_ms``, less than a day, away from the batch's. A repeated batch gets the same answer.
     """
-    table = Table(batch.sparkSession, journal, dated_by=time)
+    table = Table(batch.sparkSession, journal, key=[time], dated_by=time)
     if not table.exists():
         table.clear(batch.schema)
 
     batch = materialize(batch.distinct())
-    nearby_days = (F.collect_set(day_partition(F.try_add(time, F.lit(shift)))) for shift in {-reach_ms, 0, reach_ms})
-    size, lowest_id, days = batch.agg(total_bytes(batch), F.min(identity[0]), F.concat(*nearby_days)).first()
+    hours = _summarize_hours(batch, identity[0], time, reach_ms).collect()
+    size, days = sum(hour.size for hour in hours), {day for hour in hours for day in hour.days}
     earlier = table.read(lambda part: part.day in days and part.batch != batch_id)
+    earlier = earlier.where(_within(time, sorted((hour.low, hour.high) for hour in hours if hour.low is not None)))
     if size:
-        # Finding the few known records first keeps the journal's days out of any shuffle.
-        known = lookup_join(earlier.where(F.col(identity[0]) >= lowest_id), batch, identity, "semi", at_most=size)
+        # Finding the few known records first keeps the journal out of any shuffle.
+        candidates = earlier.where(F.col(identity[0]) >= min(hour.lowest_id for hour in hours))
+        known = lookup_join(candidates, batch, identity, "semi", at_most=size)
         table.append(lookup_join(batch, known, identity, "anti", at_most=size).select(*batch.columns), batch_id)
     return Admitted(table.read(lambda part: part.batch == batch_id), earlier, size)
+
+
+def _summarize_hours(batch: DataFrame, first_id: str, time: str, reach_ms: int) -> DataFrame:
+    """A row per hour with records. Like the days, the hours beyond the calendar are lumped together."""
+    low, high = (F.coalesce(F.try_add(time, F.lit(shift)), time) for shift in (-reach_ms, reach_ms))
+    hour = F.when(day_partition(time) >= 0, floor_div(time, HOUR_MS))
+    return batch.groupBy(hour, F.col(time) < 0).agg(
+        total_bytes(batch).alias("size"),
+        F.min(first_id).alias("lowest_id"),
+        F.min(low).alias("low"),
+        F.max(high).alias("high"),
+        F.concat(*(F.collect_set(day_partition(at)) for at in (low, time, high))).alias("days"),
+    )
+
+
+def _within(time: str, stretches: Sequence[tuple[int, int]]) -> Column:
+    """True at least for null and for the times in some sorted stretches."""
+    by_gap = sorted(range(1, len(stretches)), key=lambda n: stretches[n - 1][1] - stretches[n][0])
+    bounds = [0, *sorted(by_gap[: _MAX_STRETCHES - 1]), len(stretches)] if stretches else []
+    joined = (F.col(time).between(stretches[first][0], stretches[after - 1][1]) for first, after in pairwise(bounds))
+    return reduce(or_, joined, F.isnull(time))

@@ -1,24 +1,20 @@
-"""Keeping the chat store and the nickname index current. The stored rows are all the state that these need."""
+"""Keeping the chat store and the nickname index current. A batch adds a layer, and reads nothing that is stored."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlake.analytics.cells import addressed_messages, packed_cell
 from chatlake.analytics.nicknames import nick_windows
 from chatlake.analytics.records import complete
-from chatlake.functions.columns import bind, sorted_distinct
-from chatlake.functions.payloads import pack_messages, unpack_messages
-from chatlake.jobs.indexing import merge_windows
+from chatlake.jobs.indexing import with_entry_ids
 from chatlake.jobs.load import create_store
 from chatlake.schemas import CELL_ADDRESS, NICK_KEY
-from chatlake.sources.logs import CHAT, parse_log
-from chatlake.sources.stores import nick_index_table, quarantine_of
-from chatlake.sources.table import INCOMING
+from chatlake.sources.logs import CHAT, parse_once
+from chatlake.sources.stores import NickIndex, quarantine_of
 from chatlake.streaming.runner import start
 
 
@@ -32,17 +28,17 @@ def stream_cells(
     """Load a stream of chat lines into a cell store, quarantining those that cannot be loaded.
 
     Lines that do not come with file name and line number get them from ``number``. The messages of
-    one cell may come in different batches. Cells therefore keep the file and line of each message,
-    which puts a late one in its place and a repeated one nowhere. A cell from a bulk load does not
-    have them, and is replaced whole.
+    one cell may come in different batches, or after a bulk load. Cells therefore keep the file and
+    line of each message, which puts a late one in its place and a repeated one nowhere.
     """
     store = create_store(lines.sparkSession, target, buckets or 1)
-    buckets, combined = store.buckets(buckets), _combined_cell(store.read().columns)
+    buckets = store.buckets(buckets)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        chat, rejected = parse_log(number(batch) if number else batch, CHAT, for_cells=True)
+        chat, rejected = parse_once(number(batch) if number else batch, CHAT, for_cells=True)
         quarantine_of(store).append(rejected, batch_id)
-        store.merge(store.stage(addressed_messages(chat, buckets), packed_cell(origins=True)), combined)
+        cells = addressed_messages(chat, buckets).groupBy(*CELL_ADDRESS).agg(packed_cell(origins=True).alias("cell"))
+        store.add_layer(cells.select(*CELL_ADDRESS, "cell.*"), batch_id)
 
     return start(lines, target, load, every)
 
@@ -50,26 +46,7 @@ def stream_cells(
 def stream_nick_windows(chat: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Widen the windows of the nickname index from a stream of chat records, in whatever order they come."""
 
-    def widen(batch: DataFrame, _batch_id: int) -> None:
-        merge_windows(nick_index_table(batch.sparkSession, target), nick_windows(batch))
+    def widen(batch: DataFrame, batch_id: int) -> None:
+        NickIndex(batch.sparkSession, target).add_layer(with_entry_ids(nick_windows(batch)), batch_id)
 
     return start(complete(chat, [*NICK_KEY, "chat_now"]), target, widen, every)
-
-
-def _combined_cell(stored_columns: list[str]) -> Column:
-    """Aggregate the stored and the new cell of an address into one with the messages of both."""
-    content = (name for name in dict.fromkeys([*stored_columns, "origins"]) if name not in CELL_ADDRESS)
-    newest = F.max_by(F.struct(*content), INCOMING)
-
-    def messages_of(cell: Column) -> Column:
-        return F.zip_with(
-            cell["origins"],
-            unpack_messages(cell["payload"]),
-            lambda origin, text: F.struct(origin.alias("origin"), text.alias("text")),
-        )
-
-    def repacked(messages: Column) -> Column:
-        return newest.withField("payload", pack_messages(messages["text"])).withField("origins", messages["origin"])
-
-    both = F.flatten(F.transform(F.collect_list(F.struct("payload", "origins")), messages_of))
-    return F.when(F.count("origins") < 2, newest).otherwise(bind(sorted_distinct(both), repacked))

@@ -10,7 +10,7 @@ from chatlake.analytics.records import complete
 from chatlake.functions.columns import present
 from chatlake.functions.times import DAY_MS, MINUTE_MS, floor_div, start_of, utc_date
 from chatlake.schemas import BROADCAST
-from chatlake.sources.stores import quarantine_of
+from chatlake.sources.stores import MinuteFigures, quarantine_of
 from chatlake.sources.table import INCOMING, Table
 from chatlake.streaming.journal import admit
 from chatlake.streaming.runner import start
@@ -22,18 +22,17 @@ def stream_minute_figures(chat: DataFrame, target: str, every: str | None = None
     Stored figures cannot tell whether a chatter is new, so a batch counts the minutes that it touches
     anew from the journal.
     """
-    minute = [*BROADCAST, "minute_ms"]
-    table = Table(chat.sparkSession, target, key=minute, dated_by="minute_ms")
+    table = MinuteFigures(chat.sparkSession, target)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         admitted = admit(batch, batch_id, f"{target}/journal", ["chat_id"], "minute_ms")
-        touched = admitted.fresh.unionByName(admitted.related(minute))
-        figures = touched.groupBy(*minute).agg(
+        touched = admitted.fresh.unionByName(admitted.related(table.key))
+        figures = touched.groupBy(*table.key).agg(
             F.count("*").alias("message_count"),
             F.count_distinct("user_id").alias("chatter_count"),
             F.max("all_viewer").alias("peak_viewers"),
         )
-        table.merge(table.stage(figures))
+        table.add_layer(figures, batch_id)
 
     messages = complete(chat, [*BROADCAST, "chat_now"], ["chat_id", "user_id", "all_viewer"])
     messages = messages.withColumn("minute_ms", start_of(floor_div("chat_now", MINUTE_MS), MINUTE_MS)).drop("chat_now")

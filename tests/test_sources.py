@@ -127,15 +127,27 @@ def test_reading_a_family_opens_only_its_day(spark, tmp_path):
     assert len(store.read_family(families[0]).inputFiles()) == 1
 
 
-def test_dropping_a_table_spares_the_files_of_other_applications(spark, tmp_path):
+def test_dropping_a_table_spares_the_files_of_other_applications(spark, tmp_path, monkeypatch):
     catalog.create_database(spark, "dropping", str(tmp_path))
     catalog.create_table_as("dropping.own", spark.range(1))
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "_signature", lambda _: "created by chatlake in an earlier run")
+        catalog.create_table_as("dropping.earlier", spark.range(2))
     spark.range(3).write.saveAsTable("dropping.other")
-    for name in ("own", "other", "missing"):
+    for name in ("own", "earlier", "missing"):
         catalog.drop_table(spark, f"dropping.{name}")
-    (left,) = catalog.list_tables(spark, "dropping")
-    assert left.startswith("other_superseded_")
-    assert spark.table(f"dropping.{left}").count() == 3
+    with pytest.raises(ValueError, match="not made by this library"):
+        catalog.drop_table(spark, "dropping.other")
+    assert catalog.list_tables(spark, "dropping") == ["other"]
+    assert spark.table("dropping.other").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/earlier.earlier/*").count() == 2
+
+
+def test_numbered_files_are_counted_without_a_listing(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for count in range(18):
+        assert folder.count_numbered(str) == count
+        (tmp_path / str(count + 1)).touch()
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
