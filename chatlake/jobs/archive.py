@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from chatlake.analytics.scans import column_view
 from chatlake.jobs.common import logger
 from chatlake.sources import catalog
+from chatlake.sources.outputs import claim, vacate
 
 
 def archive_external(
@@ -14,14 +15,15 @@ def archive_external(
 ) -> DataFrame:
     """Offer the column as ``view`` and insert it into ``table``, declared anew over ``location``.
 
-    The files of an external table outlive it, so only rows that are not there yet are inserted:
-    a second run adds nothing, and nothing archived is ever taken away.
+    The table then holds exactly the current cells. Its files would outlive it, so those of the run
+    before are first kept as an earlier version of the location.
     """
     spark = cells.sparkSession
-    rows = _named_view(cells, family, user, view)
+    rows, folder = _named_view(cells, family, user, view), claim(spark, location)
     catalog.drop_table(spark, table)
+    vacate(folder)
     catalog.create_external_table(spark, table, rows.schema, location, file_format)
-    catalog.insert_into(table, rows.subtract(spark.table(table)))
+    catalog.insert_into(table, rows)
     logger.info("catalogue tables: %s", ", ".join(catalog.list_tables(spark, table.rpartition(".")[0])))
     return spark.table(table)
 

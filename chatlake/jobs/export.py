@@ -1,18 +1,20 @@
 """Exporting cells as typed, sorted, gzip-compressed Parquet for tools that know nothing of payloads.
 
-An export takes the place of the one before it at the same target once it is complete. Other tools
-read the plain Parquet folder that ``Written.table.folders()`` names.
+The files lie directly in the target folder and take the place of the export before. Cells that
+cannot be read go to the folder ``<target>.quarantine`` beside it.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from chatlake.analytics.cells import cells_to_chat, cells_to_gifts, cells_to_messages
 from chatlake.analytics.scans import scan
-from chatlake.jobs.common import Written, logger, report, set_aside
+from chatlake.jobs.common import logger
 from chatlake.sources.logs import Checked
-from chatlake.sources.table import Table
+from chatlake.sources.outputs import replace_parquet
 
 # The column names that consumers of a broadcast's export expect.
 EXPORT_NAMES = {
@@ -25,17 +27,30 @@ EXPORT_NAMES = {
 }
 
 
-def export_chat_family(cells: DataFrame, family: str, target: str) -> Written:
+class Exported(NamedTuple):
+    """What an export and its quarantine hold."""
+
+    rows: DataFrame
+    quarantined: DataFrame
+
+
+def export_chat_family(cells: DataFrame, family: str, target: str) -> Exported:
     """Export the first message of each cell of a family, in row key order. Unreadable cells are quarantined."""
-    return _export_records(cells_to_chat(scan(cells, family)), target)
+    return export_records(cells_to_chat(scan(cells, family)), target)
 
 
-def export_gift_family(cells: DataFrame, family: str, target: str) -> Written:
+def export_gift_family(cells: DataFrame, family: str, target: str) -> Exported:
     """Export the gifts of a family, in row key order. Unreadable cells are quarantined."""
-    return _export_records(cells_to_gifts(scan(cells, family)), target)
+    return export_records(cells_to_gifts(scan(cells, family)), target)
 
 
-def export_messages(cells: DataFrame, target: str) -> Written:
+def export_records(records: Checked, target: str) -> Exported:
+    """Export one decoded record per cell, in row key order and under the consumers' column names."""
+    renamed = records._replace(accepted=records.accepted.withColumnsRenamed(EXPORT_NAMES))
+    return _export(renamed, target, ["key", "userId"])
+
+
+def export_messages(cells: DataFrame, target: str) -> Exported:
     """Export every message of every family, in row key order within each. Damaged cells are quarantined."""
     return _export(cells_to_messages(cells), target, ["col_family", "row_key", "user_id", "message_pos"])
 
@@ -45,14 +60,12 @@ def with_library_names(export: DataFrame) -> DataFrame:
     return export.withColumnsRenamed({outside: inside for inside, outside in EXPORT_NAMES.items()})
 
 
-def _export_records(checked: Checked, target: str) -> Written:
-    renamed = checked._replace(accepted=checked.accepted.withColumnsRenamed(EXPORT_NAMES))
-    return _export(renamed, target, ["key", "userId"])
+def quarantine_beside(target: str) -> str:
+    """The folder for the cells that could not go into an export or an archive."""
+    return f"{str(target).rstrip('/')}.quarantine"
 
 
-def _export(checked: Checked, target: str, order: list[str]) -> Written:
-    table = Table(checked.accepted.sparkSession, target, key=order, compression="gzip")
-    table.overwrite(set_aside(checked, table))
-    written = report(table, "records")
-    logger.info("%s was written in %d partitions", *table.folders(), len(written.rows.inputFiles()))
-    return written
+def _export(checked: Checked, target: str, order: list[str]) -> Exported:
+    rows = replace_parquet(checked.accepted.orderBy(*order), target, "gzip")
+    logger.info("%s holds %d records, written in %d partitions", target, rows.count(), len(rows.inputFiles()))
+    return Exported(rows, replace_parquet(checked.rejected, quarantine_beside(target)))

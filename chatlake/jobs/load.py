@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatlake.analytics.cells import addressed_messages, gifts_to_cells, packed_cell, resalt_cells
-from chatlake.jobs.common import Written, report, set_aside
+from chatlake.jobs.common import Written, purge, report, set_aside
 from chatlake.schemas import CELL_ADDRESS, CELLS
-from chatlake.sources.logs import CHAT, GIFT, parse_log
+from chatlake.sources.logs import CHAT, GIFT, parse_once
 from chatlake.sources.stores import CellStore
 from chatlake.sources.table import INCOMING, Version
 
@@ -17,8 +17,7 @@ from chatlake.sources.table import INCOMING, Version
 def store_cells(cells: DataFrame, target: str, buckets: int = 1) -> Written:
     """Make the store at ``target`` hold exactly these cells, whose keys were made for ``buckets``."""
     store = CellStore(cells.sparkSession, target)
-    store.overwrite(cells, buckets=buckets)
-    return report(store, "cells")
+    return _publish(store, store.stage(cells), buckets)
 
 
 def create_store(spark: SparkSession, target: str, buckets: int = 1) -> CellStore:
@@ -31,15 +30,23 @@ def create_store(spark: SparkSession, target: str, buckets: int = 1) -> CellStor
 
 def load_chat(lines: DataFrame, target: str, buckets: int = 1) -> Written:
     """Bulk-load chat lines into a new store with a family per broadcast start. Unloadable lines are quarantined."""
-    store = CellStore(lines.sparkSession, target)
-    chat = set_aside(parse_log(lines, CHAT, for_cells=True), store)
-    store.publish(_stage_chat(chat, store, buckets), buckets=buckets)
-    return report(store, "cells")
+    checked = parse_once(lines, CHAT, for_cells=True)
+    return store_chat(set_aside(checked, CellStore(lines.sparkSession, target)), target, buckets)
 
 
 def load_gifts(lines: DataFrame, target: str, buckets: int = 1) -> Written:
     """Bulk-load gift lines into a new store with a family per broadcast start. Malformed lines are quarantined."""
-    gifts = set_aside(parse_log(lines, GIFT), CellStore(lines.sparkSession, target))
+    return store_gifts(set_aside(parse_once(lines, GIFT), CellStore(lines.sparkSession, target)), target, buckets)
+
+
+def store_chat(chat: DataFrame, target: str, buckets: int = 1) -> Written:
+    """Make the store at ``target`` hold exactly the cells of these accepted chat lines."""
+    store = CellStore(chat.sparkSession, target)
+    return _publish(store, _stage_chat(chat, store, buckets), buckets)
+
+
+def store_gifts(gifts: DataFrame, target: str, buckets: int = 1) -> Written:
+    """Make the store at ``target`` hold exactly the cells of these accepted gift lines."""
     return store_cells(gifts_to_cells(gifts, buckets), target, buckets)
 
 
@@ -54,7 +61,8 @@ def upsert_chat(lines: DataFrame, target: str, family: str | None = None, bucket
     """
     store = CellStore(lines.sparkSession, target)
     before, buckets = store.read(), store.buckets(buckets)
-    chat = set_aside(parse_log(lines, CHAT, for_cells=True), store, keep_earlier=True)
+    purge(store)
+    chat = set_aside(parse_once(lines, CHAT, for_cells=True), store, keep_earlier=True)
     staged = _stage_chat(chat, store, buckets, family)
     content = F.struct(*before.drop(*CELL_ADDRESS).columns)
     store.merge(staged, F.max_by(content, F.struct("ts_ms", INCOMING)))
@@ -66,6 +74,12 @@ def resalt(cells: DataFrame, target: str, buckets: int) -> Written:
     return store_cells(resalt_cells(cells, buckets), target, buckets)
 
 
+def _publish(store: CellStore, staged: Version, buckets: int) -> Written:
+    store.publish(staged, buckets=buckets)
+    purge(store)
+    return report(store, "cells")
+
+
 def _stage_chat(chat: DataFrame, store: CellStore, buckets: int, family: str | None = None) -> Version:
     """Pack and sort the cells in one shuffle, into a fresh folder: what an earlier run staged is never read."""
     return store.stage(addressed_messages(chat, buckets, family), packed_cell())

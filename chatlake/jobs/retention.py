@@ -1,7 +1,7 @@
 """Taking cells and index entries out of the stores, by age or on request.
 
-Only the days that hold such rows are rewritten. The bytes leave the disk when the owner purges the
-folders that :meth:`Table.superseded` lists.
+Only the days that hold such rows are rewritten. The folders that they replace are removed if this
+run wrote them. Those of earlier runs keep the bytes on disk until their owner removes them too.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.analytics.records import tagged_union
-from chatlake.jobs.common import logger
+from chatlake.jobs.common import logger, purge
 from chatlake.jobs.indexing import whole_index
 from chatlake.operators.joins import lookup_join, materialize_measured, measure
+from chatlake.sources.scratch import materialize
 from chatlake.sources.stores import CellStore
 from chatlake.sources.table import Table
 
@@ -32,7 +33,7 @@ def _expire(store: CellStore, cutoff_ms: int) -> DataFrame:
     expired = store.read().where(F.col("ts_ms") < cutoff_ms)
     store.rewrite(store.days_of(expired), lambda cells: cells.where(F.col("ts_ms") >= cutoff_ms))
     kept = store.read().select("col_family", F.col("ts_ms").alias("kept_ms"))
-    return (
+    families = materialize(
         kept.unionByName(expired.select("col_family"), allowMissingColumns=True)
         .groupBy("col_family")
         .agg(
@@ -42,6 +43,8 @@ def _expire(store: CellStore, cutoff_ms: int) -> DataFrame:
             (F.count("kept_ms") == 0).alias("dropped"),
         )
     )
+    purge(store)
+    return families
 
 
 def erase_users(requests: DataFrame, index: str, chat_store: str, gift_store: str, record: str) -> DataFrame:
@@ -49,7 +52,7 @@ def erase_users(requests: DataFrame, index: str, chat_store: str, gift_store: st
 
     Who is erased, and how much of theirs there is, is first written to the table ``record``, which
     is also the result. The index cannot tell that any more once the erasure has begun, so a run
-    with an existing record finishes that erasure. Use a new record for new requests.
+    with an existing record finishes that erasure. Other requests than the record's are refused.
     """
     spark = requests.sparkSession
     entries = _Holding(whole_index(spark, index), "user_id")
@@ -58,12 +61,14 @@ def erase_users(requests: DataFrame, index: str, chat_store: str, gift_store: st
         "chat_cell_count": _Holding(CellStore(spark, chat_store), "qualifier"),
         "gift_cell_count": _Holding(CellStore(spark, gift_store), "qualifier"),
     }
-    erasure = Table(spark, record)
+    erasure, fingerprint = Table(spark, record), _fingerprint(requests)
     if erasure.exists():
-        logger.warning("finishing the erasure recorded in %s; the requests are not read again", record)
+        if erasure.version().properties.get("requests") != fingerprint:
+            raise ValueError(f"{record} records the erasure of other requests; give a new record")
+        logger.info("finishing the erasure recorded in %s", record)
     else:
         named = lookup_join(entries.table.read().select("user_nick", "user_id"), requests, ["user_nick"], "semi")
-        erasure.overwrite(_count_rows(named.select("user_id").distinct(), holdings))
+        erasure.overwrite(_count_rows(named.select("user_id").distinct(), holdings), requests=fingerprint)
 
     users = erasure.read().select("user_id")
     size = measure(users)
@@ -86,6 +91,13 @@ class _Holding(NamedTuple):
     def erase(self, users: DataFrame, size: int) -> None:
         days = {day for (day,) in self.rows_of(users, size).select("day").distinct().collect()}
         self.table.rewrite(days, lambda rows: lookup_join(rows, users.toDF(self.owner), [self.owner], "anti", size))
+        purge(self.table)
+
+
+def _fingerprint(requests: DataFrame) -> list[int]:
+    """Stands for the set of requested nicknames."""
+    nicks = requests.select("user_nick").dropna().distinct()
+    return list(nicks.agg(F.count("*"), F.bit_xor(F.xxhash64("user_nick"))).first())
 
 
 def _count_rows(users: DataFrame, holdings: Mapping[str, _Holding]) -> DataFrame:

@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlake.analytics import lookups, nicknames
 from chatlake.analytics.records import activity
 from chatlake.jobs import indexing, reports
-from chatlake.jobs.common import set_aside
 from chatlake.plans.common import FAMILY, NICK, SECOND_NICK, both_logs, index_copy
-from chatlake.sources.datasets import read_dataset
-from chatlake.sources.logs import CHAT, parse_log
+from chatlake.sources.datasets import read_broadcasts, read_dataset, read_family
 from chatlake.sources.scratch import scratch_path
-from chatlake.sources.table import Table
 
 
 def build_chat_nick_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +37,7 @@ def merge_nick_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nick_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each user last used each nickname in each broadcast of the chat files."""
-    checked = parse_log(read_dataset(spark, data_dir, "chat_lines"), CHAT)
-    return nicknames.last_seen(set_aside(checked, Table(spark, scratch_path(spark, "last-seen"))))
+    return indexing.store_last_seen(read_dataset(spark, data_dir, "chat_lines"), scratch_path(spark, "last-seen")).rows
 
 
 def search_nick_index(
@@ -53,12 +49,12 @@ def search_nick_index(
 
 def lookup_nick_by_broadcast(spark: SparkSession, data_dir: str, nick: str = NICK) -> DataFrame:
     """What the holders of a nickname said in the broadcasts where they used it. Logs the first three messages."""
-    return reports.look_up_nick(_index(spark, data_dir), read_dataset(spark, data_dir, "chat_cells"), nick)
+    return reports.look_up_nick(_index(spark, data_dir), _chat_of(spark, data_dir, nick), nick)
 
 
 def preview_nick_lookup(spark: SparkSession, data_dir: str, nick: str = NICK, limit: int = 3) -> DataFrame:
     """The first messages that a lookup by broadcast finds, in order of user id."""
-    found = lookups.said_in_broadcasts(_index(spark, data_dir), read_dataset(spark, data_dir, "chat_cells"), nick)
+    found = lookups.said_in_broadcasts(_index(spark, data_dir), _chat_of(spark, data_dir, nick), nick)
     return lookups.first_by_user(found, limit)
 
 
@@ -66,13 +62,15 @@ def lookup_nick_in_window(
     spark: SparkSession, data_dir: str, nick: str = SECOND_NICK, family: str = FAMILY
 ) -> DataFrame:
     """What the holders of a nickname said in one family while they carried it."""
-    return lookups.said_while_named(_index(spark, data_dir), read_dataset(spark, data_dir, "chat_cells"), nick, family)
+    cells = read_family(spark, data_dir, "chat_cells", family)
+    return lookups.said_while_named(_index(spark, data_dir), cells, nick, family)
 
 
 def lookup_nick_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, what was said while its nickname was carried."""
-    requests, cells = read_dataset(spark, data_dir, "nick_requests"), read_dataset(spark, data_dir, "chat_cells")
-    return lookups.answer_requests(requests, _index(spark, data_dir), cells)
+    requests, index = read_dataset(spark, data_dir, "nick_requests"), _index(spark, data_dir)
+    cells = read_broadcasts(spark, data_dir, "chat_cells", lookups.requested_entries(requests, index))
+    return lookups.answer_requests(requests, index, cells)
 
 
 def fuzzy_nick_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +110,7 @@ def alias_hops(spark: SparkSession, data_dir: str, nick: str = NICK) -> DataFram
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "nick_index")
+
+
+def _chat_of(spark: SparkSession, data_dir: str, nick: str) -> DataFrame:
+    return read_broadcasts(spark, data_dir, "chat_cells", lookups.search(_index(spark, data_dir), "user_nick", nick))
