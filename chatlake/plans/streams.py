@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chatlake.plans.common import with_hex_payload
 from chatlake.sources.datasets import read_dataset
 from chatlake.sources.scratch import scratch_path
-from chatlake.sources.table import Table
-from chatlake.streaming import alerts, stores, totals
+from chatlake.sources.stores import open_table
+from chatlake.streaming import alerts, spikes, stores, totals
 from chatlake.streaming.runner import replay
 
 # The column that rises with arrival in each table. Log files grow side by side.
@@ -52,10 +52,10 @@ def stream_nick_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for jumps in a broadcast's chat rate."""
-    return _replayed(spark, data_dir, alerts.stream_spikes, "chat_log")
+    return _replayed(spark, data_dir, spikes.stream_spikes, "chat_log")
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *tables: str) -> DataFrame:
     target = scratch_path(spark, "stream")
     replay(partial(job, target=target), [(read_dataset(spark, data_dir, name), _ARRIVAL[name]) for name in tables])
-    return Table(spark, target).read()
+    return open_table(spark, target).read()

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlake.analytics.reactions import pair_nearby, placed_gifts, placed_messages
 from chatlake.analytics.records import activity, complete
-from chatlake.functions.times import MINUTE_MS, SECOND_MS, WEEK_MS, elapsed, instant
+from chatlake.functions.times import SECOND_MS
 from chatlake.operators.joins import lookup_join, measure
-from chatlake.schemas import BROADCAST, PARTICIPANT
+from chatlake.schemas import PARTICIPANT
 from chatlake.sources.table import Table
 from chatlake.streaming.journal import admit
 from chatlake.streaming.runner import start
@@ -53,49 +52,3 @@ def stream_gift_context(
         Table(batch.sparkSession, target).append(pairs.drop("offset_s"), batch_id)
 
     return start(activity(placed_messages(chat), placed_gifts(gifts)), target, pair, every)
-
-
-def stream_spikes(
-    chat: DataFrame,
-    target: str,
-    slot_s: int = 10,
-    baseline_slots: int = 12,
-    factor: float = 4.0,
-    min_messages: int = 6,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append an alert when a broadcast's chat in one slot reaches ``factor`` times its average in the slots before.
-
-    The counts are emitted in update mode, so the alert comes with the batch that crosses the line
-    and not when the slot closes. A watermark of one minute bounds the state to a few windows per
-    live broadcast; rows later than that are of no use to a live alert and are dropped. A slot
-    alerts once, and not before its broadcast has a full baseline.
-    """
-    time, start_time = F.col("chat_now"), F.col("b_start_time")
-    # One record from the far future would move the watermark past everything that is still to come.
-    now = F.unix_millis(F.current_timestamp())
-    plausible = time.between(0, now + MINUTE_MS) & elapsed(start_time, time).between(0, WEEK_MS)
-    slot_start = F.unix_millis("window.end") - slot_s * SECOND_MS
-    counts = (
-        complete(chat, [*BROADCAST, "chat_now", "chat_id"])
-        .where(plausible)
-        .withColumn("at", instant(time))
-        .withWatermark("at", "1 minute")
-        .dropDuplicates(["chat_id", "at"])
-        .withColumn("window", F.window("at", f"{(baseline_slots + 1) * slot_s} seconds", f"{slot_s} seconds"))
-        .withColumn("in_slot", time >= slot_start)
-        .groupBy(*BROADCAST, "window")
-        .agg(
-            F.count_if("in_slot").alias("message_count"),
-            (F.count_if(~F.col("in_slot")) / baseline_slots).alias("usual_count"),
-        )
-    )
-    jumped = F.col("message_count") >= F.greatest(F.lit(min_messages), F.col("usual_count") * factor)
-    alerts = counts.where(jumped & (F.unix_millis("window.start") >= start_time)).select(
-        *BROADCAST, slot_start.alias("slot_ms"), "message_count", "usual_count"
-    )
-
-    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        admit(batch, batch_id, target, ["slot_ms", *BROADCAST], "slot_ms")
-
-    return start(alerts, target, raise_alerts, every, output_mode="update")

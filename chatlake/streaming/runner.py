@@ -25,11 +25,7 @@ def read_text_stream(spark: SparkSession, inbox: str, max_files: int | None = No
 
 
 def start(
-    stream: DataFrame,
-    target: str,
-    handle_batch: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, target: str, handle_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
     """Run a batch ``every`` so often, such as ``"5 minutes"``; by default, work off what has arrived and stop.
 
@@ -40,7 +36,7 @@ def start(
         with scratch_scope(batch.sparkSession):
             handle_batch(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
+    writer = stream.writeStream.foreachBatch(handle_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{target}/checkpoint").start()
 

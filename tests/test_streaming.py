@@ -13,9 +13,10 @@ import pytest
 from chatlake.functions.times import DAY_MS, MAX_TIME_MS, MINUTE_MS
 from chatlake.jobs.load import load_chat
 from chatlake.schemas import CHAT_LOG, GIFT_LOG, LINES, NICK_REQUESTS
-from chatlake.sources.stores import quarantine_of
+from chatlake.sources.stores import CellStore, open_table, quarantine_of
 from chatlake.sources.table import Table
-from chatlake.streaming import alerts, stores, totals
+from chatlake.streaming import alerts, spikes, stores, totals
+from chatlake.streaming.journal import admit
 from chatlake.streaming.runner import read_stream
 from tests.support import arrow_table, assert_same_rows, chat_line, chat_payload, frame, lines_table
 
@@ -52,7 +53,7 @@ class Feed:
         return query
 
     def rows(self, *columns: str) -> list:
-        return self.table.read().select(*columns).collect()
+        return open_table(self.table.spark, self.table.root).read().select(*columns).collect()
 
 
 @pytest.fixture
@@ -68,18 +69,54 @@ def run_roughly(run_with_stops):
         run_with_stops(feed.run)
         for record in Path(feed.table.root, "checkpoint", "commits").glob("*1*"):
             record.unlink()
-        assert feed.run().recentProgress[0].numInputRows
+        repeated = feed.run().recentProgress[0]
+        assert repeated.batchId == 1
+        assert "addBatch" in repeated.durationMs
 
     return run
 
 
 def test_a_late_message_takes_its_place_in_a_stored_cell(spark, feed_for, run_roughly):
     feed = feed_for(stores.stream_cells, LINES)
-    load_chat(lines_table(spark, bulk=[chat_line("replaced"), chat_line("kept", now=5)]), feed.table.root)
+    load_chat(lines_table(spark, bulk=[chat_line("loaded"), chat_line("kept", now=5)]), feed.table.root)
     feed.deliver([("b", 1, chat_line("third 🎈")), ("a", 1, chat_line("first"))]).run()
-    run_roughly(feed.deliver([("a", 2, chat_line("first")), ("a", 3, "bad")]))
-    assert_same_rows(feed.rows("payload"), [(chat_payload("first", "first", "third 🎈"),), (chat_payload("kept"),)])
+    run_roughly(feed.deliver([("a", 2, chat_line("first")), ("a", 3, "bad"), ("bulk", 1, chat_line("loaded"))]))
+    expected = [(chat_payload("loaded", "first", "first", "third 🎈"),), (chat_payload("kept"),)]
+    assert_same_rows(feed.rows("payload"), expected)
     assert quarantine_of(feed.table).read().count() == 1
+    CellStore(spark, feed.table.root).settle()
+    assert len(feed.table.folders()) == 1
+    assert_same_rows(feed.rows("payload"), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "record"),
+    [
+        (stores.stream_cells, LINES, lambda n: ("a", n, chat_line(user=f"u{n}"))),
+        (stores.stream_nick_windows, CHAT_LOG, lambda n: said(n, n, user_id=f"u{n}")),
+        (totals.stream_minute_figures, CHAT_LOG, lambda n: said(n, n * MINUTE_MS)),
+    ],
+    ids=["cells", "nicknames", "minutes"],
+)
+def test_a_batch_of_one_row_writes_one_row(feed_for, job, schema, record):
+    feed = feed_for(job, schema)
+    feed.deliver(list(map(record, range(1, 100)))).run()
+    before = set(feed.table.folders())
+    feed.deliver([record(100)]).run()
+    (added,) = set(feed.table.folders()) ^ before
+    assert pq.read_table(added).num_rows == 1
+    assert len(feed.rows("*")) == 100
+
+
+def test_a_batch_scans_only_its_own_stretch_of_a_journal(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    day = session.range(8000).selectExpr("id", "id * 10000 AS ms")
+    admit(day, 0, str(tmp_path), ["id"], "ms")
+    earlier = admit(day.where("id = 4500"), 1, str(tmp_path), ["id"], "ms", reach_ms=10_000).earlier
+    assert len(earlier.collect()) == 3
+    scan = earlier._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 8000 / 4
 
 
 def test_a_late_record_widens_its_window(feed_for, run_roughly):
@@ -138,19 +175,34 @@ def test_a_watched_message_alerts_each_request_once(spark, feed_for, run_roughly
     assert_same_rows(feed.rows("request_id", "chat_id"), [(1, 7), (2, 7), (4, 9)])
 
 
-def test_a_spike_alerts_at_once_and_steady_chat_does_not(feed_for):
-    feed, spike_ms = feed_for(alerts.stream_spikes, CHAT_LOG), 30 * MINUTE_MS
-    calm = [said(ms, ms) for ms in range(0, spike_ms, 10_000)]
-    busy = [said(-1 - ms, ms, bj_id="busy") for ms in range(0, spike_ms + 5000, 500)]
-    misleading = [said(1, 20 * MINUTE_MS)] * 50 + [said(2, MAX_TIME_MS), said(3, None)]
-    feed.deliver(calm + busy + misleading).run()
+def in_order_of_time(records: list[dict]) -> list[dict]:
+    """The records with ids that say they arrived when they were sent."""
+    return [{**record, "chat_id": 10 * record["chat_now"] + record["chat_id"]} for record in records]
+
+
+def test_a_spike_alerts_at_once_and_steady_chat_does_not(spark, feed_for):
+    feed, spike_ms = feed_for(spikes.stream_spikes, CHAT_LOG), 30 * MINUTE_MS
+    calm = [said(0, ms) for ms in range(0, spike_ms, 10_000)]
+    busy = [said(1, ms, bj_id="busy") for ms in range(0, spike_ms + 5000, 500)]
+    misleading = [said(2, 20 * MINUTE_MS)] * 50 + [said(3, MAX_TIME_MS), said(4, None)]
+    feed.deliver(in_order_of_time(calm + busy) + misleading).run()
     assert feed.rows("bj_id") == []
 
-    burst = [said(spike_ms + n, spike_ms + n) for n in range(12)]
+    burst = in_order_of_time([said(2, spike_ms + n) for n in range(12)])
     too_late = [said(100 + n, 10 * MINUTE_MS) for n in range(50)]
     feed.deliver(burst[:8] + too_late).run()
     assert feed.rows("bj_id", "slot_ms", "message_count", "usual_count") == [("bj", spike_ms, 8, 1.0)]
 
-    query = feed.deliver(burst).run()
+    feed.deliver(burst).run()
     assert len(feed.rows("bj_id")) == 1
-    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) < len(busy) / 10
+    assert Table(spark, f"{feed.table.root}/recent").read().count() < len(busy) / 10
+
+
+def test_a_spike_alerts_on_the_eighth_day_and_after_a_record_from_the_future(feed_for, run_roughly):
+    feed, now = feed_for(spikes.stream_spikes, CHAT_LOG), 8 * DAY_MS
+    calm = in_order_of_time([said(0, ms) for ms in range(now - 120 * MINUTE_MS, now, 10_000)])
+    misdated = said(calm[359]["chat_id"] + 1, now + 2 * DAY_MS)
+    feed.deliver([*calm[:360], misdated]).run()
+    run_roughly(feed.deliver(calm[360:] + in_order_of_time([said(0, now + n) for n in range(9)])))
+    assert feed.rows("slot_ms", "message_count", "usual_count") == [(now, 9, 1.0)]
+    assert quarantine_of(feed.table).read().select("chat_now").collect() == [(misdated["chat_now"],)]
