@@ -16,6 +16,32 @@ from chatlake.functions.maps import collect_map
 from chatlake.functions.payloads import first_message
 from chatlake.functions.times import instant
 
+# Each user's part in a broadcast, asked of the views that ``create_store_views`` offers.
+USER_PRESENCE_SQL = """
+WITH entries AS (
+    SELECT row_key, ts, user_id, true AS is_chat, NULL AS amount
+    FROM chat LATERAL VIEW explode(map_keys(entries)) AS user_id
+    UNION ALL
+    SELECT row_key, ts, user_id, false, gift_amount(payload)
+    FROM gifts LATERAL VIEW explode(entries) AS user_id, payload
+), user_rows AS (
+    SELECT user_id, bool_or(is_chat) AS chatted, bool_or(NOT is_chat) AS gave, sum(amount) AS amount,
+           min(ts) AS first_ts, max(ts) AS last_ts
+    FROM entries
+    GROUP BY row_key, user_id
+)
+SELECT user_id, count_if(chatted) AS chat_rows, count_if(gave) AS gift_rows, count_if(chatted AND gave) AS shared_rows,
+       coalesce(sum(amount), 0) AS balloons, min(first_ts) AS first_ts, max(last_ts) AS last_ts
+FROM user_rows
+GROUP BY user_id
+"""
+
+_GIFT_AMOUNT_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION gift_amount(payload BINARY) RETURNS INT
+RETURN CASE WHEN length(payload) >= 4
+    THEN int(shiftright(shiftleft(bigint(conv(hex(substr(payload, 1, 4)), 16, 10)), 32), 32)) END
+"""
+
 
 def wide_rows(cells: DataFrame, family: str) -> DataFrame:
     """One row per row key with the map ``entries`` from user to payload, and its latest time ``ts``."""
@@ -29,6 +55,13 @@ def create_wide_view(cells: DataFrame, family: str, view: str) -> DataFrame:
     return cells.sparkSession.table(view)
 
 
+def create_store_views(chat_cells: DataFrame, gift_cells: DataFrame, family: str) -> None:
+    """Offer a family of both stores to SQL as wide views ``chat`` and ``gifts``, with ``gift_amount(payload)``."""
+    create_wide_view(chat_cells, family, "chat")
+    create_wide_view(gift_cells, family, "gifts")
+    chat_cells.sparkSession.sql(_GIFT_AMOUNT_SQL)
+
+
 def unfold_wide_rows(wide: DataFrame, family: str) -> DataFrame:
     """The way back: the address and payload of every cell in the wide rows."""
     return wide.select("row_key", F.lit(family).alias("col_family"), F.explode("entries").alias("qualifier", "payload"))

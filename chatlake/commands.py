@@ -13,13 +13,25 @@ from pyspark.sql.types import StructType
 from chatlake import schemas
 from chatlake.analytics import audience, lookups, nicknames, scans, wide
 from chatlake.analytics.records import tagged_union
-from chatlake.jobs import archive, export, indexing, ingest, load, reports, retention, summaries
+from chatlake.jobs import (
+    archive,
+    delivery,
+    export,
+    indexing,
+    ingest,
+    load,
+    migrate,
+    offload,
+    reports,
+    retention,
+    search,
+    summaries,
+)
 from chatlake.jobs.common import logger
 from chatlake.sources.lines import escape_glob, list_files, number_lines, read_lines, require_distinct_names
 from chatlake.sources.logs import CHAT, FORMATS, GIFT
-from chatlake.sources.stores import CellStore
-from chatlake.sources.table import Table
-from chatlake.streaming import alerts, stores, totals
+from chatlake.sources.stores import CellStore, LayeredTable, open_table
+from chatlake.streaming import alerts, spikes, stores, totals
 from chatlake.streaming.runner import read_stream, read_text_stream
 
 Log = Literal["chat", "gift"]
@@ -58,6 +70,14 @@ def check_files(spark: SparkSession, chat_input: str, gift_input: str, target: s
     ingest.quarantine_unloadable({CHAT: read_lines(spark, chat_input), GIFT: read_lines(spark, gift_input)}, target)
 
 
+def process_delivery(
+    spark: SparkSession, chat_input: str, gift_input: str, lake: str, exports: str, buckets: int = 1
+) -> DataFrame:
+    """Take chat and gift log files to stores and indexes in a data folder and to exports, accounting for every line."""
+    chat, gifts = read_lines(spark, chat_input), read_lines(spark, gift_input)
+    return delivery.process_delivery(chat, gifts, lake, exports, buckets)
+
+
 def load_store(spark: SparkSession, log: Log, inputs: list[str], store: str, buckets: int = 1) -> None:
     """Bulk-load log files into a new cell store, in place of any earlier one."""
     {"chat": load.load_chat, "gift": load.load_gifts}[log](read_lines(spark, inputs), store, buckets)
@@ -84,6 +104,12 @@ def resalt_store(spark: SparkSession, store: str, target: str, buckets: int) ->
     load.resalt(CellStore(spark, store).read(), target, buckets)
 
 
+def migrate_family(spark: SparkSession, family: str, cell_stores: list[str]) -> DataFrame:
+    """Move the cells of a fixed family to their broadcasts' families, and count what happened to the cells."""
+    cells = migrate.migrate_family(spark, {store: store for store in cell_stores}, family)
+    return cells.groupBy("store", "outcome").count()
+
+
 def scan_store(
     spark: SparkSession,
     log: Log,
@@ -111,6 +137,15 @@ def query_family(spark: SparkSession, store: str, family: str, sql: str = "SELEC
     return spark.sql(sql)
 
 
+def query_stores(spark: SparkSession, chat_store: str, gift_store: str, family: str, sql: str) -> DataFrame:
+    """Run SQL over one family of both stores, seen as the views ``chat`` and ``gifts(row_key, entries, ts)``.
+
+    ``entries`` maps users to payloads, and ``gift_amount(payload)`` decodes a gift.
+    """
+    wide.create_store_views(*(CellStore(spark, root).read_family(family) for root in (chat_store, gift_store)), family)
+    return spark.sql(sql)
+
+
 def export_family(spark: SparkSession, log: Log, store: str, family: str, target: str) -> None:
     """Export one family of a cell store as typed, sorted, gzip-compressed Parquet."""
     job = {"chat": export.export_chat_family, "gift": export.export_gift_family}[log]
@@ -141,6 +176,13 @@ def archive_user(
     return archive.archive_managed(cells, family, user, view, table)
 
 
+def offload_broadcasts(
+    spark: SparkSession, chat_store: str, gift_store: str, chat_archive: str, gift_archive: str, cutoff_ms: int
+) -> DataFrame:
+    """Move the broadcasts that ended before a time out of both stores, into typed Parquet archives."""
+    return offload.offload_finished(spark, chat_store, gift_store, chat_archive, gift_archive, cutoff_ms)
+
+
 def expire_cells(spark: SparkSession, cutoff_ms: int, cell_stores: list[str]) -> DataFrame:
     """Delete the cells from before a time."""
     return retention.expire_cells(spark, {store: store for store in cell_stores}, cutoff_ms)
@@ -162,6 +204,11 @@ def build_index(spark: SparkSession, log: Log, inputs: list[str], index: str) ->
     {"chat": indexing.build_chat_index, "gift": indexing.build_gift_index}[log](read_lines(spark, inputs), index)
 
 
+def find_last_seen(spark: SparkSession, inputs: list[str], target: str) -> DataFrame:
+    """Write a table of when each user last chatted under each nickname. Malformed lines stay in its quarantine."""
+    return indexing.store_last_seen(read_lines(spark, inputs), target).rows
+
+
 def import_index(spark: SparkSession, source: str, index: str) -> None:
     """Make a nickname index from plain Parquet entries."""
     indexing.store_nick_index(_read_parquet(spark, source, schemas.NICK_INDEX), index)
@@ -198,18 +245,28 @@ def search_index(
 
     Without a ``term`` all entries are found. ``log_each`` also prints each one to its executor's log.
     """
-    found = lookups.search(Table(spark, index).read(), field, term, by_word)
+    found = lookups.search(open_table(spark, index).read(), field, term, by_word)
     if log_each:
         lookups.for_each_entry(found, print)
     return found
 
 
+def index_chat(spark: SparkSession, chat_records: str, index: str) -> None:
+    """Build a full-text index from Parquet chat records, in place of any earlier one."""
+    search.build_text_index(spark.read.parquet(chat_records), index)
+
+
+def search_chat(spark: SparkSession, index: str, words: list[str]) -> DataFrame:
+    """Find the messages with any of some words in a full-text index, the most relevant first."""
+    return search.search_chat(spark, index, words).orderBy(["score", "chat_id"], ascending=[False, True])
+
+
 def look_up_nick(spark: SparkSession, index: str, store: str, nick: str, family: str | None = None) -> DataFrame:
     """Find what the holders of a nickname said in the broadcasts where they used it.
 
     With ``family``, find what they said in that family while they carried the nickname.
     """
-    entries, chat_store = Table(spark, index).read(), CellStore(spark, store)
+    entries, chat_store = open_table(spark, index).read(), CellStore(spark, store)
     if family is not None:
         return lookups.said_while_named(entries, chat_store.read_family(family), nick, family)
     return reports.look_up_nick(entries, chat_store.read_broadcasts(lookups.search(entries, "user_nick", nick)), nick)
@@ -217,7 +274,7 @@ def look_up_nick(spark: SparkSession, index: str, store: str, nick: str, family:
 
 def trace_aliases(spark: SparkSession, index: str, nick: str) -> DataFrame:
     """Find every account that shared nicknames connect to a nickname."""
-    return nicknames.reachable_accounts(Table(spark, index).read(), nick)
+    return nicknames.reachable_accounts(open_table(spark, index).read(), nick)
 
 
 def count_chatters(spark: SparkSession, chat_records: str, sketches: str) -> DataFrame:
@@ -255,7 +312,7 @@ def follow_records(
     job, schema = {
         "nick-index": (stores.stream_nick_windows, schemas.CHAT_LOG),
         "minute-figures": (totals.stream_minute_figures, schemas.CHAT_LOG),
-        "spike-alerts": (alerts.stream_spikes, schemas.CHAT_LOG),
+        "spike-alerts": (spikes.stream_spikes, schemas.CHAT_LOG),
         "gift-totals": (totals.stream_daily_gifts, schemas.GIFT_LOG),
     }[keep]
     job(read_stream(spark, inbox, schema, max_files), target, every=every).awaitTermination()
@@ -273,16 +330,27 @@ def follow_gifts(spark: SparkSession, gift_inbox: str, chat_inbox: str, target:
     alerts.stream_gift_context(gifts, chat, target, every=every).awaitTermination()
 
 
+def settle_table(spark: SparkSession, table: str) -> None:
+    """Rewrite the days of a table to which a stream has added layers, so that they read fast. Stop the stream first."""
+    stored = open_table(spark, table)
+    if isinstance(stored, LayeredTable):
+        stored.settle()
+
+
 def show_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a table, and log which Parquet folders hold it and which its owner may purge."""
-    stored = Table(spark, table)
+    """Read a table, and log which Parquet folders hold it."""
+    stored = open_table(spark, table)
     for folder in stored.folders():
         logger.info("current: %s", folder)
-    for folder in stored.superseded():
-        logger.info("superseded: %s", folder)
     return stored.read()
 
 
+def list_superseded(spark: SparkSession, tables: list[str]) -> DataFrame:
+    """List the folders that some tables no longer need. They may hold erased rows, and are their owner's to remove."""
+    folders = [(table, folder) for table in tables for folder in open_table(spark, table).superseded()]
+    return spark.createDataFrame(folders, "table string, folder string")
+
+
 def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Files from outside. Reading them with a declared schema would fill a missing column with nulls, and not fail."""
     columns = StructType.fromDDL(schema)
@@ -294,24 +362,31 @@ COMMANDS = (
     ingest_files,
     append_files,
     check_files,
+    process_delivery,
     load_store,
     import_store,
     upsert_store,
     resalt_store,
+    migrate_family,
     scan_store,
     query_family,
+    query_stores,
     export_family,
     export_messages,
     archive_user,
+    offload_broadcasts,
     expire_cells,
     erase_users,
     build_index,
+    find_last_seen,
     import_index,
     merge_index,
     compact_index,
     clear_index,
     index_csv,
     search_index,
+    index_chat,
+    search_chat,
     look_up_nick,
     trace_aliases,
     count_chatters,
@@ -319,5 +394,7 @@ COMMANDS = (
     follow_records,
     follow_nicks,
     follow_gifts,
+    settle_table,
     show_table,
+    list_superseded,
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.analytics import audience
+from chatlake.analytics import audience, viewing
 from chatlake.jobs.summaries import add_chatter_sketches
 from chatlake.plans.common import BROADCASTER, both_logs
 from chatlake.sources.datasets import read_dataset
@@ -16,6 +16,11 @@ def broadcast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.broadcast_summaries(*both_logs(spark, data_dir))
 
 
+def hourly_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each broadcast's watch time and average audience per hour."""
+    return viewing.watch_time(*both_logs(spark, data_dir))
+
+
 def viewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions with each broadcaster."""
     return audience.sessions(*both_logs(spark, data_dir))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.analytics import audits, chat
+from chatlake.jobs import search
 from chatlake.sources.datasets import read_dataset
+from chatlake.sources.scratch import scratch_path
 
 
 def concat_cell_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +70,9 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broadcaster's repeated, untimed and late chat records."""
     return audits.late_arrivals(read_dataset(spark, data_dir, "chat_log"))
+
+
+def rank_chat_search(spark: SparkSession, data_dir: str, words: Sequence[str] = ("wuhu", "velu", "ㅋㅋㅋ")) -> DataFrame:
+    """The messages with any of some words, scored by relevance from a stored index of all chat."""
+    index = search.build_text_index(read_dataset(spark, data_dir, "chat_log"), scratch_path(spark, "text-index"))
+    return search.search_chat(spark, index.table.root, words)

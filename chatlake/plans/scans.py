@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from chatlake.analytics import scans, wide
 from chatlake.functions.maps import sorted_entries
 from chatlake.jobs.reports import report_scan
-from chatlake.plans.common import FAMILY, SECOND_USER, USER, both_stores, with_hex_payload
-from chatlake.sources.datasets import read_dataset
+from chatlake.plans.common import FAMILY, SECOND_USER, USER, both_families, with_hex_payload
+from chatlake.sources.datasets import read_family
 
 
 def scan_user_chat(spark: SparkSession, data_dir: str, family: str = FAMILY, user: str = USER) -> DataFrame:
     """One user's messages. Logs how many cells were found."""
-    cells = report_scan(scans.scan(read_dataset(spark, data_dir, "chat_cells"), family, user))
+    cells = report_scan(scans.scan(read_family(spark, data_dir, "chat_cells", family), family, user))
     return scans.with_text(cells).select("row_key", "user_id", "chat_text")
 
 
 def scan_user_gifts(spark: SparkSession, data_dir: str, family: str = FAMILY, user: str = USER) -> DataFrame:
     """One user's gifts. Logs how many cells were found."""
-    cells = report_scan(scans.scan(read_dataset(spark, data_dir, "gift_cells"), family, user))
+    cells = report_scan(scans.scan(read_family(spark, data_dir, "gift_cells", family), family, user))
     return scans.with_amount(cells).select("row_key", "user_id", "balloon_num")
 
 
@@ -28,7 +28,7 @@ def scan_first_rows(
     spark: SparkSession, data_dir: str, family: str = FAMILY, limit: int = 4, user: str | None = None
 ) -> DataFrame:
     """The messages under the first row keys."""
-    cells = scans.first_rows(scans.scan(read_dataset(spark, data_dir, "chat_cells"), family, user), limit)
+    cells = scans.first_rows(scans.scan(read_family(spark, data_dir, "chat_cells", family), family, user), limit)
     return scans.with_text(cells).select("row_key", "user_id", "ts_ms", "chat_text")
 
 
@@ -41,7 +41,7 @@ def user_chat_time_range(
     end_s: int = 1685541600,
 ) -> DataFrame:
     """One user's messages from one epoch second up to another."""
-    cells = scans.scan(read_dataset(spark, data_dir, "chat_cells"), family, user)
+    cells = scans.scan(read_family(spark, data_dir, "chat_cells", family), family, user)
     return scans.with_text(scans.between_seconds(cells, start_s, end_s)).select("row_key", "ts", "chat_text")
 
 
@@ -49,32 +49,31 @@ def user_chat_at_second(
     spark: SparkSession, data_dir: str, family: str = FAMILY, user: str = USER, second: int = 1685538000
 ) -> DataFrame:
     """One user's messages in one epoch second."""
-    cells = scans.scan(read_dataset(spark, data_dir, "chat_cells"), family, user)
+    cells = scans.scan(read_family(spark, data_dir, "chat_cells", family), family, user)
     return scans.with_text(scans.at_second(cells, second)).select("row_key", "ts", "chat_text")
 
 
 def user_activity_union(spark: SparkSession, data_dir: str, family: str = FAMILY, user: str = USER) -> DataFrame:
     """One user's gift and chat cells in one list."""
-    stores = both_stores(spark, data_dir)
-    return with_hex_payload(scans.user_activity(stores["chat"], stores["gift"], family, user))
+    return with_hex_payload(scans.user_activity(*both_families(spark, data_dir, family), family, user))
 
 
 def gift_lookback_join(spark: SparkSession, data_dir: str, family: str = FAMILY, user: str = USER) -> DataFrame:
     """Each gift of one user with all their chat from twenty seconds before it onwards."""
-    columns = {store: scans.scan(cells, family, user) for store, cells in both_stores(spark, data_dir).items()}
-    return scans.gifts_with_later_chat(columns["chat"], columns["gift"])
+    chat, gifts = (scans.scan(cells, family, user) for cells in both_families(spark, data_dir, family))
+    return scans.gifts_with_later_chat(chat, gifts)
 
 
 def chat_wide_view(spark: SparkSession, data_dir: str, family: str = FAMILY, view: str = "wide_chat") -> DataFrame:
     """The rows of a named wide view of the chat, with each map given as a printable list."""
-    rows = wide.create_wide_view(read_dataset(spark, data_dir, "chat_cells"), family, view)
+    rows = wide.create_wide_view(read_family(spark, data_dir, "chat_cells", family), family, view)
     printable = F.transform_values("entries", lambda _, payload: F.hex(payload))
     return rows.withColumn("entries", sorted_entries(printable, "user_id", "payload_hex"))
 
 
 def unfold_chat_wide_view(spark: SparkSession, data_dir: str, family: str = FAMILY) -> DataFrame:
     """The cells that the wide rows of the chat unfold to."""
-    rows = wide.wide_rows(read_dataset(spark, data_dir, "chat_cells"), family)
+    rows = wide.wide_rows(read_family(spark, data_dir, "chat_cells", family), family)
     return with_hex_payload(wide.unfold_wide_rows(rows, family))
 
 
@@ -83,9 +82,17 @@ def wide_view_user_columns(
 ) -> DataFrame:
     """Two users' messages side by side over all rows."""
     users = {"first_user_text": first_user, "second_user_text": second_user}
-    return wide.users_side_by_side(read_dataset(spark, data_dir, "chat_cells"), family, users)
+    return wide.users_side_by_side(read_family(spark, data_dir, "chat_cells", family), family, users)
 
 
 def gift_row_user_ids(spark: SparkSession, data_dir: str, family: str = FAMILY) -> DataFrame:
     """The donors in each row."""
-    return wide.row_users(read_dataset(spark, data_dir, "gift_cells"), family)
+    return wide.row_users(read_family(spark, data_dir, "gift_cells", family), family)
+
+
+def sql_over_chat_and_gifts(
+    spark: SparkSession, data_dir: str, family: str = FAMILY, sql: str = wide.USER_PRESENCE_SQL
+) -> DataFrame:
+    """The answer to SQL over the wide views of both stores; by default each user's rows and balloons."""
+    wide.create_store_views(*both_families(spark, data_dir, family), family)
+    return spark.sql(sql)

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from chatlake.analytics import audits
 from chatlake.functions.keys import key_bucket
-from chatlake.jobs import archive, export, load, retention
+from chatlake.jobs import archive, delivery, export, load, migrate, offload, retention
 from chatlake.plans.common import FAMILY, USER, both_stores, index_copy, store_copy, with_hex_payload
 from chatlake.sources.catalog import create_database
-from chatlake.sources.datasets import read_dataset
+from chatlake.sources.datasets import read_dataset, read_family
 from chatlake.sources.logs import GIFT, parse_log
 from chatlake.sources.scratch import scratch_path
 
 
+def process_log_delivery(spark: SparkSession, data_dir: str, buckets: int = 1) -> DataFrame:
+    """What the stores, indexes and exports made from all log files hold for each broadcast start."""
+    chat, gifts = (read_dataset(spark, data_dir, name) for name in ("chat_lines", "gift_lines"))
+    return delivery.process_delivery(chat, gifts, scratch_path(spark, "lake"), scratch_path(spark, "exports"), buckets)
+
+
 def load_chat_cells(spark: SparkSession, data_dir: str, buckets: int = 1) -> DataFrame:
     """The cells of a new store loaded from the chat files."""
     lines = read_dataset(spark, data_dir, "chat_lines")
@@ -55,36 +61,49 @@ def resalt_chat_cells(spark: SparkSession, data_dir: str, buckets: int = 16) ->
 
 def export_chat_broadcast(spark: SparkSession, data_dir: str, family: str = FAMILY) -> DataFrame:
     """The export of one family of the chat store."""
-    cells = read_dataset(spark, data_dir, "chat_cells")
-    return export.with_library_names(export.export_chat_family(cells, family, scratch_path(spark, "export")).rows)
+    cells = read_family(spark, data_dir, "chat_cells", family)
+    return export.with_library_names(export.export_chat_family(cells, family, _scratch_export(spark)).rows)
 
 
 def export_gift_broadcast(spark: SparkSession, data_dir: str, family: str = FAMILY) -> DataFrame:
     """The export of one family of the gift store."""
-    cells = read_dataset(spark, data_dir, "gift_cells")
-    return export.with_library_names(export.export_gift_family(cells, family, scratch_path(spark, "export")).rows)
+    cells = read_family(spark, data_dir, "gift_cells", family)
+    return export.with_library_names(export.export_gift_family(cells, family, _scratch_export(spark)).rows)
 
 
 def export_all_chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of every message in the chat store."""
-    return export.export_messages(read_dataset(spark, data_dir, "chat_cells"), scratch_path(spark, "export")).rows
+    return export.export_messages(read_dataset(spark, data_dir, "chat_cells"), _scratch_export(spark)).rows
 
 
 def archive_user_chat(
     spark: SparkSession, data_dir: str, family: str = FAMILY, user: str = USER, file_format: str = "parquet"
 ) -> DataFrame:
     """The external table that archives one user's chat in one family."""
-    cells, table = read_dataset(spark, data_dir, "chat_cells"), f"{_scratch_database(spark)}.chat_archive"
+    cells, table = read_family(spark, data_dir, "chat_cells", family), f"{_scratch_database(spark)}.chat_archive"
     location = scratch_path(spark, "archive")
     return with_hex_payload(archive.archive_external(cells, family, user, "user_chat", table, location, file_format))
 
 
 def archive_user_gifts(spark: SparkSession, data_dir: str, family: str = FAMILY, user: str = USER) -> DataFrame:
     """The managed table that archives one user's gifts in one family."""
-    cells, table = read_dataset(spark, data_dir, "gift_cells"), f"{_scratch_database(spark)}.gift_archive"
+    cells, table = read_family(spark, data_dir, "gift_cells", family), f"{_scratch_database(spark)}.gift_archive"
     return with_hex_payload(archive.archive_managed(cells, family, user, "user_gifts", table))
 
 
+def migrate_legacy_cells(spark: SparkSession, data_dir: str, family: str = "legacy_cf") -> DataFrame:
+    """Both stores after the cells of a fixed family were moved to their broadcasts."""
+    copies = {store: store_copy(spark, data_dir, store) for store in ("chat", "gift")}
+    return with_hex_payload(migrate.migrate_family(spark, copies, family))
+
+
+def offload_finished_broadcasts(spark: SparkSession, data_dir: str, cutoff_ms: int = 1685793600000) -> DataFrame:
+    """What moving the finished broadcasts into archives does to each family of both stores."""
+    chat, gifts = (store_copy(spark, data_dir, store) for store in ("chat", "gift"))
+    archives = scratch_path(spark, "archives")
+    return offload.offload_finished(spark, chat, gifts, f"{archives}/chat", f"{archives}/gift", cutoff_ms)
+
+
 def expire_old_cells(spark: SparkSession, data_dir: str, cutoff_ms: int = 1685707200000) -> DataFrame:
     """What a retention limit does to each family of both stores."""
     copies = {store: store_copy(spark, data_dir, store) for store in ("chat", "gift")}
@@ -134,6 +153,11 @@ def reconcile_lines_with_cells(spark: SparkSession, data_dir: str, buckets: int
     return audits.reconcile_gifts(gifts, read_dataset(spark, data_dir, "gift_cells"), buckets)
 
 
+def _scratch_export(spark: SparkSession) -> str:
+    """A target inside a scratch folder, which so also holds the quarantine beside it."""
+    return f"{scratch_path(spark, 'export')}/records"
+
+
 def _scratch_database(spark: SparkSession) -> str:
     name = f"chatlake_{uuid4().hex}"
     create_database(spark, name, scratch_path(spark, "database"))

@@ -23,6 +23,7 @@ USERS = [USER, SECOND_USER, "", "MossFinch42", f"{USER} ", "a,b", "￮", "🐤",
 NICKS = [NICK, SECOND_NICK, "plumkettle", f"{NICK} ", "", " ", "[velu]Zo", "VELU_zo", "velu별", "é🐤", "É🐤", "a", "ab"]
 STARTS = [FAMILY_MS, FAMILY_MS + 1000, FAMILY_MS + 3 * DAY_MS, 0, -5, 2**63 - 1]
 TEXTS = ["", " ", "hi", "Hi", "hi there", "ㅋㅋ", "straße ﬁn", "é é", "a\0b", "🎈", "퐁🎈\0\U0010ffff", '"q" \\']
+TEXTS += ["oh, Wuhu wuhu", "ㅋㅋㅋ_velu velu별"]
 BAD_NUMBERS = ["", " 5", "5 ", "1.0", "1e3", "x", "+", "٣", "-1", "+007", str(2**31), str(2**63), str(MAX_TIME_MS + 1)]
 DAMAGED_PAYLOADS = [
     b"",

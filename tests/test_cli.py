@@ -71,7 +71,7 @@ def test_from_log_files_to_lookups_and_erasure(run, write):
 
 
 @pytest.mark.usefixtures("logs")
-def test_keeping_a_store(run):
+def test_keeping_a_store(run, tmp_path):
     run("upsert-store @/chat @/store --family all")
     run("resalt-store @/store @/store 16")
     assert run("scan-store chat @/store all --user ann --start-s 2 --row-keys 1", "chat_text") == ["bye"]
@@ -79,10 +79,38 @@ def test_keeping_a_store(run):
     assert run(f'query-family @/store all --sql "{sql}"', "users") == [2]
     assert len(run("archive-user @/store all ann ann_archive --location @/archive", "row_key")) == 3
     run("export-family chat @/store all @/export")
-    assert run("show-table @/export", "userId") == ["ann", "ann", "ann", "bob"]
+    assert sorted(pq.read_table(tmp_path / "export")["userId"].to_pylist()) == ["ann", "ann", "ann", "bob"]
     assert run("expire-cells 3000 @/store", "expired_count") == [2]
     run("export-messages @/store @/export")
-    assert run("show-table @/export", "chat_text") == ["bye", "renamed"]
+    assert pq.read_table(tmp_path / "export")["chat_text"].to_pylist() == ["bye", "renamed"]
+
+
+@pytest.mark.usefixtures("logs")
+def test_from_a_delivery_to_sql_and_the_archive(run, write):
+    assert run("process-delivery @/chat @/gifts/*.log @/lake @/exports", "export_count") == [2, 4]
+    stores = "@/lake/chat_cells @/lake/gift_cells"
+    sql = "SELECT size(entries) n FROM chat UNION ALL SELECT gift_amount(entries['bob']) FROM gifts"
+    assert run(f'query-stores {stores} 7 "{sql}"', "n") == [1, 1, 2, 9]
+
+    write("old/1.log", [chat_line("long ago", 9, start=7)])
+    run("upsert-store @/old @/lake/chat_cells --family legacy")
+    assert run(f"migrate-family legacy {stores}", "outcome") == ["kept", "kept", "moved"]
+    assert run(f"offload-broadcasts {stores} @/chat-archive @/gift-archive 9000", "archived_rows") == [2, 5]
+    assert run(f"list-superseded {stores}", "folder") == []
+
+
+@pytest.mark.usefixtures("logs")
+def test_last_seen_nicknames_keep_their_quarantine(run):
+    assert run("find-last-seen @/chat @/last-seen", "last_seen_ms") == [1000, 3000, 5000]
+    assert run("show-table @/last-seen/quarantine", "raw_line") == ["bad"]
+
+
+def test_a_text_index_replaces_the_one_before(run, write):
+    for text in ("an earlier Word", "a later word"):
+        write("chat/1.parquet", [{"chat_id": 1, "chat_text": text}, {"chat_id": 2, "chat_text": "other"}], CHAT_LOG)
+        run("index-chat @/chat @/index")
+    assert run("search-chat @/index WORD earlier word", "matched_words") == [1]
+    assert run("search-chat @/index later other", "chat_text") == ["a later word", "other"]
 
 
 @pytest.mark.usefixtures("logs")
@@ -136,6 +164,8 @@ def test_following_text_files(run, write):
     run("follow-chat-files @/chat @/store")
     assert run("scan-store chat @/store 7", "chat_text") == ["bye", "hello", "later", "renamed", "안녕"]
     assert run("show-table @/store/quarantine", "line_no") == [4]
+    run("settle-table @/store")
+    assert len(run("show-table @/store", "row_key")) == 5
 
 
 def test_following_records(run, write):

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+import struct
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chatlake import schemas
 from chatlake.analytics.scans import scan
 from chatlake.functions.times import DAY_MS
-from chatlake.jobs import archive, export, indexing, ingest, load, reports, retention
+from chatlake.jobs import archive, delivery, export, indexing, ingest, load, migrate, offload, reports, retention
+from chatlake.sources import files
 from chatlake.sources.catalog import create_database, list_tables
 from chatlake.sources.logs import CHAT, GIFT
 from chatlake.sources.stores import CellStore, quarantine_of
@@ -30,6 +33,19 @@ def parquet_files(table: Table) -> list[Path]:
     return sorted(path for folder in table.folders() for path in Path(folder).rglob("*.parquet"))
 
 
+def on_disk(root: Path, column: str) -> list:
+    """A column's values in all data files under a table's folder, current or not."""
+    paths = (root / "data").rglob("*.parquet")
+    return sorted(value for path in paths for value in pq.ParquetFile(path).read()[column].to_pylist())
+
+
+def counting_reads(rows, column: str):
+    """The rows, and a counter of how often one of their values in a column was computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, rows.schema[column].dataType).asNondeterministic()
+    return rows.withColumn(column, counted(column)), reads
+
+
 @pytest.fixture(scope="module")
 def uncoalesced(spark):
     """A session that writes even a small table as several files."""
@@ -69,12 +85,12 @@ def test_a_store_is_sorted_within_each_bucket_and_replaces_the_one_before(uncoal
     written = load.load_chat(lines_table(uncoalesced, day=lines), tmp_path, buckets=4)
     assert written.row_count == 400
 
-    files, cells = parquet_files(written.table), []
-    for path in files:
+    paths, cells = parquet_files(written.table), []
+    for path in paths:
         for row in pq.ParquetFile(path).read().to_pylist():
             assert path.parent.name == f"bucket={row['row_key'][0]}"
             cells.append((path.parent.name, row["col_family"], row["row_key"], row["qualifier"]))
-    assert len(files) > 4
+    assert len(paths) > 4
     assert cells == sorted(cells)
     with pytest.raises(ValueError, match="has 4 buckets"):
         load.upsert_chat(lines_table(uncoalesced, day=lines), tmp_path, buckets=1)
@@ -96,31 +112,50 @@ def test_an_upsert_loses_nothing_when_stopped_and_changes_nothing_when_repeated(
     assert quarantine_of(store).read().count() == 1
 
 
-def test_an_export_is_sorted_across_its_gzip_files(uncoalesced, tmp_path, caplog):
+def test_a_load_parses_each_line_once_and_removes_what_it_staged_before_a_stop(spark, tmp_path, run_with_stops):
+    lines, reads = counting_reads(lines_table(spark, day=[chat_line(now=1), chat_line(now=2), "bad"]), "raw_line")
+    load.load_chat(lines, tmp_path)
+    load.upsert_chat(lines, tmp_path)
+    assert reads.value == 2 * 3
+    run_with_stops(lambda: load.load_chat(lines, tmp_path))
+    assert on_disk(tmp_path, "ts_ms") == [1, 2]
+
+
+def test_an_export_is_plain_sorted_gzip_parquet_and_replaces_the_one_before(uncoalesced, tmp_path, caplog):
     cells = [cell("first", "second", ms=ms) for ms in Random(0).sample(range(1, 999), 300)]
-    damaged = (*cell(ms=0)[:4], b"\0\0")
+    damaged, target = (*cell(ms=0)[:4], b"\0\0"), tmp_path / "export"
     with caplog.at_level(logging.INFO, "chatlake"):
-        for rows in (cells[:5], [*cells, damaged, cell("elsewhere", family=7)]):
-            table = export.export_chat_family(frame(uncoalesced, schemas.CELLS, rows), FAMILY, tmp_path).table
-
-    files = [pq.ParquetFile(path) for path in parquet_files(table)]
-    assert len(files) > 1
-    assert f"written in {len(files)} partitions" in caplog.text
-    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"GZIP"}
-    assert [row for file in files for row in file.read().to_pylist()] == [
+        for rows in ([cell("earlier")], [*cells, damaged, cell("elsewhere", family=7)]):
+            export.export_chat_family(frame(uncoalesced, schemas.CELLS, rows), FAMILY, target)
+
+    parts = [pq.ParquetFile(path) for path in sorted(target.rglob("*.parquet"))]
+    assert len(parts) > 1
+    assert f"written in {len(parts)} partitions" in caplog.text
+    assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"GZIP"}
+    assert [row for part in parts for row in part.read().to_pylist()] == [
         {"key": key, "bStartTime": FAMILY_MS, "userId": "ann", "chatText": "first", "timestamp": ms}
         for key, _, _, ms, _ in sorted(cells)
     ]
-    assert quarantine_of(table).read().collect() == [(*damaged, "damaged_payload")]
+    assert uncoalesced.read.parquet(str(target)).count() == pq.read_table(target).num_rows == 300
+    assert uncoalesced.read.parquet(f"{target}.quarantine").collect() == [(*damaged, "damaged_payload")]
+    assert pq.read_table(f"{target}.earlier")["chatText"].to_pylist() == ["earlier"]
+
+
+def test_an_export_decodes_once_and_refuses_a_folder_of_somebody_else(spark, tmp_path):
+    cells, reads = counting_reads(frame(spark, schemas.CELLS, [cell("one", "two")]), "payload")
+    assert export.export_messages(cells, tmp_path / "export").rows.count() == 2
+    assert reads.value == 1
+    with pytest.raises(ValueError, match="not empty"):
+        export.export_messages(cells, tmp_path)
 
 
 @pytest.mark.parametrize("kind", ["parquet", "orc", "managed"])
-def test_archiving_twice_leaves_each_row_once(spark, tmp_path, kind):
+def test_archiving_again_leaves_exactly_the_current_cells(spark, tmp_path, kind):
     database = f"archive_{kind}"
     create_database(spark, database, str(tmp_path / "database"))
-    cells = frame(spark, schemas.CELLS, [cell("one", ms=1), cell("two", ms=2), cell("other", user="bob")])
-    arguments = (cells, FAMILY, "ann", "ann_chat", f"{database}.ann")
-    for _ in range(2):
+    current = [cell("one", ms=1), cell("two", ms=2), cell("other", user="bob")]
+    for cells in ([cell("one", ms=1), cell("changed", ms=2), cell("left", ms=3)], current, current):
+        arguments = (frame(spark, schemas.CELLS, cells), FAMILY, "ann", "ann_chat", f"{database}.ann")
         if kind == "managed":
             archived = archive.archive_managed(*arguments)
         else:
@@ -132,6 +167,47 @@ def test_archiving_twice_leaves_each_row_once(spark, tmp_path, kind):
     assert spark.catalog.getTable(f"{database}.ann").tableType == ("MANAGED" if kind == "managed" else "EXTERNAL")
 
 
+def test_a_delivery_replaces_all_outputs_and_fails_if_a_cell_is_not_exported(spark, tmp_path, monkeypatch):
+    lake, exports = tmp_path / "lake", tmp_path / "exports"
+    gifts = lines_table(spark, day=[gift_line(5), gift_line(-3)])
+    for said in ([chat_line("earlier", user="gone")], [chat_line("안녕"), chat_line("again"), "bad"]):
+        account = delivery.process_delivery(lines_table(spark, day=said), gifts, lake, exports)
+    assert_same_rows(account.collect(), [("chat", FAMILY_MS, 2, 1, 1, 1, 6), ("gift", FAMILY_MS, 2, 1, 1, 1, -3)])
+    assert on_disk(lake / "chat_cells", "qualifier") == on_disk(lake / "nick_index", "user_id") == ["ann"]
+    assert on_disk(lake / "chat_cells" / "quarantine", "line_no") == [3]
+    assert pq.read_table(exports / "chat")["chatText"].to_pylist() == ["안녕"]
+
+    monkeypatch.setattr(delivery, "with_library_names", lambda rows: export.with_library_names(rows).limit(0))
+    with pytest.raises(RuntimeError, match="export differs"):
+        delivery.process_delivery(lines_table(spark, day=said), gifts, lake, exports)
+
+
+def test_a_stopped_offload_loses_and_doubles_nothing(spark, tmp_path, run_with_stops):
+    chat = [cell("a", "a", ms=1, family=1), (*cell(ms=2, family=1)[:4], b"damaged"), cell("live", ms=3, family=2)]
+    gifts = [(*cell(ms=ms, family=family)[:4], struct.pack(">i", -7)) for ms, family in [(4, 1), (10, 2)]]
+    folders = [tmp_path / name for name in ("chat", "gifts", "chat-archive", "gift-archive")]
+    for cells, folder in zip((chat, gifts), folders):
+        load.store_cells(frame(spark, schemas.CELLS, cells), folder)
+
+    run_with_stops(lambda: offload.offload_finished(spark, *folders, cutoff_ms=10))
+    assert [on_disk(folder, "ts_ms") for folder in folders[:2]] == [[3], [10]]
+    assert pq.read_table(f"{folders[2]}.quarantine")["payload"].to_pylist() == [b"damaged"]
+    account = offload.offload_finished(spark, *folders, cutoff_ms=11)
+    assert_same_rows(account.collect(), [("chat", "2", True, 1, 0, 0, 4), ("gift", "2", True, 1, 0, 0, -7)])
+    assert [sorted(pq.read_table(folder)["ts_ms"].to_pylist()) for folder in folders[2:]] == [[1, 1, 3], [4, 10]]
+
+
+def test_a_stopped_migration_ends_with_the_same_cells(spark, tmp_path, run_with_stops):
+    stays = [cell("early", ms=1, family="old"), cell("blocked", ms=7, family="old"), cell("there", ms=7, family=5)]
+    stores = {name: tmp_path / name for name in ("chat", "gift")}
+    load.store_cells(frame(spark, schemas.CELLS, [*stays, cell("moves", ms=DAY_MS, family="old")]), stores["chat"])
+    load.store_cells(frame(spark, schemas.CELLS, [cell("moves", ms=5, family="old")]), stores["gift"])
+    run_with_stops(lambda: migrate.migrate_family(spark, stores, "old"))
+    assert_same_rows(CellStore(spark, stores["chat"]).read().collect(), [*stays, cell("moves", ms=DAY_MS, family=5)])
+    assert CellStore(spark, stores["chat"]).read_family("5").count() == 2
+    assert CellStore(spark, stores["gift"]).read().collect() == [cell("moves", ms=5, family=5)]
+
+
 def test_a_stop_between_clearing_and_refilling_the_index_loses_nothing(spark, tmp_path, run_with_stops):
     entries = [("b", "ann", "Ann", 7, 1, 2), ("a", "ann", "Ann", 7, None, 5), ("c", "ann", None, 7, 0, 9)]
     index = indexing.store_nick_index(frame(spark, schemas.NICK_INDEX, entries), tmp_path).table
@@ -168,6 +244,18 @@ def test_expiry_drops_emptied_families_and_leaves_other_days_unwritten(spark, tm
     assert report.where("dropped").collect() == [("chat", "1", 1, 0, None, True)]
     assert_same_rows(store.read().collect(), kept)
     assert len(folders & set(store.folders())) == 1
+    assert on_disk(tmp_path, "ts_ms") == [10, 99]
+
+
+def test_the_folders_of_an_earlier_run_are_named_but_never_removed(spark, tmp_path, monkeypatch, caplog):
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "_THIS_RUN", "earlier")
+        store = load.store_cells(frame(spark, schemas.CELLS, [cell("old", ms=9), cell("new", ms=10)]), tmp_path).table
+    (day_folder,) = store.folders()
+    retention.expire_cells(spark, {"chat": tmp_path}, cutoff_ms=10)
+    assert store.superseded() == [str(Path(day_folder).parent)]
+    assert on_disk(tmp_path, "ts_ms") == [9, 10, 10]
+    assert "still has 1 superseded folders" in caplog.text
 
 
 def test_a_stopped_erasure_is_finished_by_the_next_run(spark, tmp_path, run_with_stops):
@@ -183,6 +271,9 @@ def test_a_stopped_erasure_is_finished_by_the_next_run(spark, tmp_path, run_with
     assert erased.collect() == [("ann", 2, 2, 1)]
     assert Table(spark, index).read().collect() == entries[2:]
     assert [CellStore(spark, store).read().collect() for store in (chat, gifts)] == [cells[2:]] * 2
+    assert on_disk(index, "user_id") == on_disk(chat, "qualifier") == on_disk(gifts, "qualifier") == ["bob"]
+    with pytest.raises(ValueError, match="other requests"):
+        retention.erase_users(frame(spark, schemas.NICK_REQUESTS, [(5, "Shared")]), index, chat, gifts, record)
 
 
 def test_an_erasure_sees_the_entries_of_a_half_compacted_index(spark, tmp_path):

@@ -7,10 +7,14 @@ import re
 import pytest
 
 from chatlake.analytics.scans import scan_columns
+from chatlake.functions.times import DAY_MS
+from chatlake.jobs.load import store_cells
 from chatlake.plans.catalog import PLANS
-from chatlake.plans.common import FAMILY, USER
+from chatlake.plans.common import FAMILY, NICK, SECOND_NICK, USER
+from chatlake.schemas import CELLS
 from chatlake.sources.datasets import read_dataset
-from tests.support import frame, plan_of
+from tests.awkward_data import write_tables
+from tests.support import FAMILY_MS, frame, plan_of, row_key
 
 
 @pytest.fixture
@@ -57,3 +61,24 @@ def test_rankings_are_cut_before_their_shuffle(plan, name):
 )
 def test_nothing_is_a_nested_loop_or_runs_in_a_single_task(plan, name):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan(name))
+
+
+@pytest.fixture(scope="module")
+def lake(spark, tmp_path_factory):
+    """A data folder whose chat store has made-up cells on five days, of which the index knows one."""
+    entries = [(nick, USER, nick, FAMILY_MS, 0, 9000) for nick in (NICK, SECOND_NICK)]
+    folder = write_tables(tmp_path_factory.mktemp("lake"), {"nick_index": entries, "nick_requests": [(1, NICK)]})
+    cells = [(row_key("bj", 1), str(FAMILY_MS + day * DAY_MS), USER, 1, b"") for day in range(5)]
+    store_cells(frame(spark, CELLS, cells), folder / "chat_cells")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["scan_user_chat", "chat_wide_view", "lookup_nick_in_window", "lookup_nick_batch"])
+def test_a_plan_opens_only_the_day_that_it_needs(spark, lake, name):
+    result = PLANS[name](spark, lake)
+    assert result.count() == 1
+    assert re.findall(r"day_no=(\d+)", " ".join(result.inputFiles())) == [str(FAMILY_MS // DAY_MS)]
+
+
+def test_a_batch_of_lookups_pushes_its_families_down_to_parquet(plan):
+    assert re.search(r"PushedFilters: .*In\(col_family", plan("lookup_nick_batch"))
