@@ -30,7 +30,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote p pre".split())
 _FLOW = _PROSE | frozenset("address br caption dd dl dt figcaption figure hr li ol summary table th tr ul".split())
-_LAYOUT = frozenset("article aside body center details dialog div footer form h1 header main menu nav section td".split())
+_LAYOUT = frozenset(
+    "article aside body center details dialog div footer form h1 header main menu nav section td".split()
+)
 _BLOCKS = _FLOW | _LAYOUT
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 _IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -49,6 +51,7 @@ class Element:
     role: int
     parent: Element | None
     start: int
+    named: bool = False
     article: Element | None = None
     only_headings: bool = False
     stop: int = 0
@@ -65,10 +68,15 @@ class Piece:
     plain: int = 0
     furniture: bool = False
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether it is a paragraph, a heading or a quotation."""
+        return self.tag in _PROSE
+
     @property
     def is_link_list(self) -> bool:
-        """Whether it is mostly link text, outside a paragraph or heading."""
-        return self.tag not in _PROSE and 3 * self.plain < len(self.text)
+        """Whether it is mostly link text, and no prose."""
+        return not self.is_prose and 3 * self.plain < len(self.text)
 
 
 def parse_page(html: str | None) -> list[Piece]:
@@ -138,7 +146,7 @@ class _Parser:
     def _begin(self, tag: str, name: str, furniture: bool, heads: bool) -> Element:
         self._end_block()
         parent = self.element
-        element = Element(_token(f"{tag} {name}", parent.role), parent, len(self.pieces), parent.article)
+        element = Element(_token(f"{tag} {name}", parent.role), parent, len(self.pieces), bool(name), parent.article)
         element.only_headings = parent.only_headings or (heads and parent.article is not None)
         if tag == "article" and not parent.article:
             element.article = element
@@ -181,7 +189,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
 
 
 def _mark_furniture(pieces: list[Piece], suspects: list[Element]) -> None:
-    """Mark what the suspects hold, unless one wraps a headline and most of the page's text, as a page-wide form does."""
+    """Mark what the suspects hold, unless one wraps a headline and most of the text, as a page-wide form does."""
     if not suspects:
         return
     text_before, headlines_before = [0], [0]

@@ -1,20 +1,13 @@
-"""Fit a host's template to one page, and pick the page's main text from the slots that remain."""
+"""A host's template, and the slots that it leaves on a page."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import compress
-
-from chatlake.llm.markup import Element, Piece
 
 TEMPLATE = -2
 OUTSIDE = -1
 
-# Text counts this much more for being in the same element as the headline.
-_HEADLINE_BONUS = 3
-_PAGE_START, _PAGE_END = -4, -2
-
 
 class Template:
     """Equivalence classes of tokens, the most trusted first, each in the order in which its tokens occur.
@@ -59,20 +52,6 @@ class Template:
         return slots, nested[-1][0] if len(nested) > 1 else None
 
 
-def text_weights(pieces: Sequence[Piece]) -> list[int]:
-    """How much each piece speaks for its slot being the main one. On a page with an article, only articles do."""
-    content = [piece for piece in pieces if not piece.furniture]
-    has_article = any(piece.inside.article for piece in content)
-    beside_headline = {piece.inside.parent for piece in content if piece.tag == "h1"}
-
-    def weight(piece: Piece) -> int:
-        if piece.furniture or (has_article and not piece.inside.article):
-            return 0
-        return piece.plain * (_HEADLINE_BONUS if piece.inside in beside_headline else 1)
-
-    return list(map(weight, pieces))
-
-
 def slot_weights(tokens: Sequence[int], slots: Sequence[int], weights: Sequence[int]) -> dict[int, int]:
     """The weight of the slot after each token. A slot that repeats, as a comment does, counts only its fullest run."""
     runs: Counter[int] = Counter()
@@ -80,59 +59,3 @@ def slot_weights(tokens: Sequence[int], slots: Sequence[int], weights: Sequence[
         if weight and slot >= 0:
             runs[slot] += weight
     return {tokens[slot]: weight for slot, weight in reversed(runs.most_common())}
-
-
-def main_text(pieces: Sequence[Piece], template: Template) -> str:
-    """The blocks of the element around the host's heaviest slot, with the headline and without boilerplate.
-
-    A page that the host's template does not explain is its own template: the tags that it has once.
-    """
-    tokens, weights = [piece.token for piece in pieces], text_weights(pieces)
-    slots, _ = template.fit(tokens)
-    fixed = [slot == TEMPLATE for slot in slots]
-    ranking = {token: template.weights[token] for token in compress(tokens, fixed) if token in template.weights}
-    if ranking:
-        filled = _in_best_slot(tokens, slots, weights, ranking)
-    else:
-        filled = _in_own_best_slot(tokens, weights)
-    main = _around(pieces, weights, filled or [at for at, piece in enumerate(pieces) if weights[at] and piece.inside.article])
-
-    blocks = [at for at, piece in enumerate(pieces) if piece.text and not (piece.furniture or piece.is_link_list)]
-    kept = [at for at in blocks if at in main]
-    # If most of the article is fixed text, the host's pages are copies of it, and it is no boilerplate.
-    if 2 * sum(weights[at] for at in kept if fixed[at]) < max(sum(weights[at] for at in kept), *ranking.values(), 0):
-        kept = [at for at in kept if not fixed[at] or pieces[at].tag == "h1"]
-    if not any(pieces[at].tag == "h1" for at in kept):
-        earlier = [at for at in blocks if pieces[at].tag == "h1" and not fixed[at] and at < main.start]
-        kept = earlier[-1:] + kept
-    return " ".join(pieces[at].text for at in kept)
-
-
-def _in_best_slot(
-    tokens: Sequence[int], slots: Sequence[int], weights: Sequence[int], ranking: Mapping[int, int]
-) -> list[int]:
-    best = max(ranking, key=ranking.__getitem__)
-    return [at for at, slot in enumerate(slots) if weights[at] and slot >= 0 and tokens[slot] == best]
-
-
-def _in_own_best_slot(tokens: Sequence[int], weights: Sequence[int]) -> list[int]:
-    tokens, weights = [_PAGE_START, *tokens, _PAGE_END], [0, *weights, 0]
-    single_tags = [token for token, count in Counter(tokens).items() if count == 1 and token % 2 == 0]
-    slots, _ = Template([single_tags]).fit(tokens)
-    ranking = slot_weights(tokens, slots, weights)
-    return [at - 1 for at in _in_best_slot(tokens, slots, weights, ranking)] if ranking else []
-
-
-def _around(pieces: Sequence[Piece], weights: Sequence[int], blocks: Sequence[int]) -> range:
-    """The pieces of the article that has most of the blocks' weight, or else of the smallest element with them all."""
-    if not blocks:
-        return range(len(pieces), len(pieces))
-    articles: Counter[Element | None] = Counter()
-    for at in blocks:
-        articles[pieces[at].inside.article] += weights[at]
-    ((element, _),) = articles.most_common(1)
-    if not element:
-        element = pieces[blocks[0]].inside
-        while element.stop <= blocks[-1]:
-            element = element.parent
-    return range(element.start, element.stop)

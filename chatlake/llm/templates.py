@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.llm.articles import main_text, text_weights
 from chatlake.llm.markup import parse_page
-from chatlake.llm.slots import Template, main_text, slot_weights, text_weights
+from chatlake.llm.slots import Template, slot_weights
 from chatlake.llm.tables import attach, given, shielded, store, unshielded
 
 # A start and an end tag alone only wrap what lies in their parent's slot.

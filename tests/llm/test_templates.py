@@ -8,13 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chatlake.llm.articles import main_text
 from chatlake.llm.markup import parse_page
-from chatlake.llm.slots import OUTSIDE, TEMPLATE, Template, main_text
+from chatlake.llm.slots import OUTSIDE, TEMPLATE, Template
 from chatlake.llm.templates import deduce_templates, extract_main_text
 from tests.llm.corpus import prose, with_clashes, without_clashes
 from tests.support import frame
 
 PAGES = "url string, html string, expected string"
+SOUP = "<p> </p> <div> </div> <h1> </h1> <article> </article> <nav> <li> <td> <a> < x &".split()
 LAYOUTS = {
     "semantic": """<!DOCTYPE html><html><head><title>{title}</title><script>var a = "</p>";</script></head><body>
         <header><h1>The Site</h1></header><nav>{links}</nav><div class="cookie-notice">{other}</div>
@@ -24,8 +26,12 @@ LAYOUTS = {
         <p>We use biscuits on this site, and by reading on you agree.</p>{paragraphs}<p>Tell a friend!</p></div>
         <div class="d"><h3>Readers say</h3>{comments}</div><div class="e">All rights reserved.</div></body>""",
     "bare": "<body><div>{links}</div><div><h1>{title}</h1>{paragraphs}</div><div>All rights reserved.</div></body>",
-    "table": """<body><form><table><tr><td class="l">{links}<td class="m"><h1>{title}</h1><div class="t">{paragraphs}</div>
-        <td class="r">{other}</table></form>""",
+    "table": """<body><form><table><tr><td class="l">{links}<td class="m"><h1>{title}</h1>
+        <div class="t">{paragraphs}</div><td class="r">{other}</table></form>""",
+    "crowded": """<body><div class="w"><h1>{title}</h1><div class="u">{other}</div>{first}<div class="v">{other}</div>
+        {rest}<div class="x">{comments}</div></div>""",
+    "split": """<body><h1>{title}</h1><div class="p">{first}</div><div class="q"><p>{other}</div>
+        <div class="p">{rest}</div><div class="x">{comments}</div>""",
 }
 
 
@@ -35,6 +41,8 @@ def page(dice: Random, layout: str, quoted: str = "") -> tuple[str, str]:
     html = LAYOUTS[layout].format(
         title=title,
         paragraphs="".join(f"<p>{text}</p>" for text in paragraphs),
+        first=f"<p>{paragraphs[0]}</p>",
+        rest="".join(f"<p>{text}</p>" for text in paragraphs[1:]),
         links="".join(f'<a href="/{word}">{word}</a> | ' for word in prose(dice, 6).split()),
         comments="".join(f'<div class="k"><b>someone</b><p>{prose(dice, 30)}</div>' for _ in range(dice.randrange(9))),
         other=prose(dice, 8),
@@ -59,7 +67,7 @@ def test_classes_nest_and_those_that_cross_or_lose_their_order_are_dropped():
         ("just  text &amp;\n more &#233;&lt;b&gt;", "just text & more é<b>"),
         ("<p>in<b>line</b> 1 < 2<br>next<P>un<!-- <p>hidden -->closed", "inline 1 < 2 next unclosed"),
         ('<p title="a > b">one<style>p {}</style><p hidden>no<p>two<a href="', "one two"),
-        ("<article><ul><li>a<li>b</ul><p><a href=x>link</a></p><table><tr><td>c<td>d</table></article>e", "a b link c d"),
+        ("<article><ul><li>a<li>b</ul><p><a>link</a><table><tr><td>c<td>d</table></article>e", "a b link c d"),
         ("<article></article><div>not the article</div>", ""),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
@@ -73,7 +81,7 @@ def test_a_page_by_itself(html, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> </h1> <article> </article> <nav> <li> <td> <a> < x &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_text(parts):
     text = alone("".join(parts))
     assert text == " ".join(text.split())
