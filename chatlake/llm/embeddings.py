@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.arrays import offsets_of, owners_of
 from chatlake.llm.classes import distinct_items, with_classes
+from chatlake.llm.groups import map_groups
 from chatlake.llm.lattice import LatticeIndex
 from chatlake.llm.linking import LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
-from chatlake.llm.tables import attach, map_groups, store
+from chatlake.llm.tables import attach, store
 from chatlake.session import task_rows
 
 _SKETCH = [f"signs_{word}" for word in range(4)]

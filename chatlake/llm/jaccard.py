@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from chatlake.llm import minhash
 from chatlake.llm.arrays import joined_bytes, list_array, text_pieces, text_slices
 from chatlake.llm.classes import distinct_items, with_classes
+from chatlake.llm.groups import map_groups
 from chatlake.llm.linking import LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
-from chatlake.llm.tables import given, map_groups, shielded, store, text_digest, unshielded
-from chatlake.llm.words import shingle_hashes
+from chatlake.llm.shingles import shingle_hashes
+from chatlake.llm.tables import given, shielded, store, text_digest, unshielded
 from chatlake.operators.ranking import top_k
 
 _BLOCK_SHINGLES = 1_000_000

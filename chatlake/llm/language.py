@@ -66,7 +66,7 @@ def train_language_model(
     from the fit and calibrates the temperature. Rows without a language or a letter are ignored, and
     with no others the model knows no language. More than :data:`MAX_LANGUAGES` are refused.
     """
-    labelled = docs.select("text", F.col("lang").cast("string")).where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    labelled = docs.select("text", F.col("lang").cast("string")).dropna().where(F.col("text").rlike(_LETTER))
     counts = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"a model has at most {MAX_LANGUAGES} languages")
@@ -75,7 +75,8 @@ def train_language_model(
     languages, idf = sorted(counts), _inverse_frequencies(labelled, sum(counts.values()))
 
     chosen = sample_texts(labelled, max(max_rows // len(languages), 1), by="lang")
-    sample = collect_sample(chosen.mapInArrow(partial(_featurize, idf=idf), f"draw bigint, lang string, {SPARSE_COLUMNS}"))
+    schema = f"draw bigint, lang string, {SPARSE_COLUMNS}"
+    sample = collect_sample(chosen.mapInArrow(partial(_featurize, idf=idf), schema))
     labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
     aside = np.zeros(len(labels), bool)
     for label in range(len(languages)):

@@ -45,7 +45,7 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatticeIndex:
-    """``tables`` of ``blocks`` lattices each, with ``probes`` further cells per table. Projections are times ``scale``."""
+    """``tables`` of ``blocks`` lattices each, with ``probes`` further cells per table. Cells shrink with ``scale``."""
 
     scale: float
     blocks: int

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.llm.arrays import group_bounds
+from chatlake.llm.groups import group_bounds
 from chatlake.llm.tables import attach, store
 
 TILE = ["left_home", "left_block", "right_home", "right_block"]

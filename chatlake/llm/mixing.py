@@ -15,8 +15,9 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from math import fsum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatlake.llm.tables import attach, shielded, store, unshielded
@@ -25,20 +26,22 @@ from chatlake.session import shuffle_partitions
 MAX_PERIOD = 1_000_000
 MAX_SOURCES = 100_000
 
-_PARTS = 10_000
+_FEWEST_PARTS = 10_000
 _STRETCHES_PER_TASK = 8
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.7, size: Column | None = None) -> dict[str | None, int]:
-    """Weights in proportion to a power of each source's size, in about 10,000 parts and at least one each.
+    """Weights in proportion to a power of each source's size, in whole parts and at least one each.
 
     An exponent of 1 keeps the natural shares and 0 makes them equal. More than :data:`MAX_SOURCES` are refused.
     """
     totals = docs.groupBy(F.col("source").cast("string")).agg(F.sum(_size(size))).take(MAX_SOURCES + 1)
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"a mix has at most {MAX_SOURCES} sources")
-    whole = sum(sorted(total**exponent for _, total in totals))
-    return {source: max(round(_PARTS * total**exponent / whole), 1) for source, total in totals}
+    powers = {source: total**exponent for source, total in totals}
+    whole = fsum(powers.values())
+    parts = min(max(whole / min(powers.values(), default=1), _FEWEST_PARTS), MAX_PERIOD - MAX_SOURCES)
+    return {source: max(round(parts * power / whole), 1) for source, power in powers.items()}
 
 
 def pfair_period(weights: Sequence[int]) -> list[list[int]]:
@@ -138,7 +141,7 @@ def _with_offsets(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     stretches = store(rows.groupBy("source_no", "stretch").agg(F.sum("size").alias("size")))
     totals = dict(stretches.groupBy("source_no").sum("size").collect())
 
-    def size_before(window: Window) -> Column:
+    def size_before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     base = size_before(Window.partitionBy("source_no").orderBy("stretch")).alias("base")

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from chatlake.functions.columns import bind
 from chatlake.llm import prefix_free
 from chatlake.llm.arrays import joined_bytes, text_pieces
-from chatlake.llm.tables import attach, given, map_groups, shielded, store, unshielded
+from chatlake.llm.groups import map_groups
+from chatlake.llm.tables import attach, given, shielded, store, unshielded
 from chatlake.session import task_rows
 
 _DOCUMENT = ["id", "text_hash"]

@@ -25,7 +25,8 @@ def sample_texts(rows: DataFrame, limit: int, by: str | None = None) -> DataFram
     drawn = rows.withColumn("draw", F.xxhash64("text", *keys[1:]))
     draws = drawn.select(*keys).distinct()
     chosen = top_k(draws, [by], ["draw"], limit, "rank") if by else draws.orderBy("draw").limit(limit)
-    return drawn.join(F.broadcast(store(chosen.select(*keys))), keys, "semi").dropDuplicates(keys)
+    copies = drawn.join(F.broadcast(store(chosen.select(*keys))), keys, "semi")
+    return copies.groupBy(*keys).agg(*(F.min(name).alias(name) for name in drawn.drop(*keys).columns))
 
 
 def collect_sample(rows: DataFrame) -> pa.Table:

@@ -20,7 +20,9 @@ WITH texts AS (
     FROM split, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
 ), hits AS (
     SELECT row_no, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS items
-    FROM (SELECT row_no, item, unnest(range(place, place + width)) AS word FROM places JOIN windows USING (width, phrase))
+    FROM (
+        SELECT row_no, item, unnest(range(place, place + width)) AS word FROM places JOIN windows USING (width, phrase)
+    )
     GROUP BY row_no
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

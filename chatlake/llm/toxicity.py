@@ -23,9 +23,9 @@ from chatlake.llm.arrays import list_array, text_pieces, text_slices
 from chatlake.llm.ftrl import SPARSE_COLUMNS, SparseRows, fit_ftrl, softmax
 from chatlake.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from chatlake.llm.sampling import collect_sample, sample_texts
+from chatlake.llm.shingles import shingle_hashes
 from chatlake.llm.tables import attach, store
 from chatlake.llm.voters import ENGLISH_VOTERS, STEM_MARK, LexiconVoter, Terms, Voter, cast_votes
-from chatlake.llm.words import shingle_hashes
 from chatlake.operators.joins import lookup_join
 
 # The label model is fitted to one count per pattern of votes and label, so this bounds what it is sent.
@@ -84,7 +84,10 @@ def train_toxicity_model(
     def posterior(batch: Terms) -> np.ndarray:
         return label_model.posterior(cast_votes(voters, batch))
 
-    statistics = _term_statistics(texts.select("text"), lambda _, batch: (posterior(batch), np.ones(len(batch.lengths))))
+    def unweighted(_: pa.RecordBatch, batch: Terms) -> tuple[np.ndarray, np.ndarray]:
+        return posterior(batch), np.ones(len(batch.lengths))
+
+    statistics = _term_statistics(texts.select("text"), unweighted)
     terms = list(_best_terms(statistics, _above_chance(label_model.prior, 0.15), max_terms))
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +158,8 @@ def _witness_weights(texts: DataFrame) -> DataFrame:
 
     keyed = texts.mapInArrow(family_keys, "doc_id bigint, keys array<bigint>")
     keys = store(keyed.select("doc_id", F.explode("keys").alias("key")))
-    return attach(keys, keys.groupBy("key").count(), ["key"]).groupBy("doc_id").agg((1 / F.max("count")).alias("weight"))
+    sized = attach(keys, keys.groupBy("key").count(), ["key"])
+    return sized.groupBy("doc_id").agg((1 / F.max("count")).alias("weight"))
 
 
 def _fit_voters(texts: DataFrame, known: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -166,7 +170,8 @@ def _fit_voters(texts: DataFrame, known: DataFrame, voters: Sequence[Voter]) ->
             yield pa.record_batch({"doc_id": rows["doc_id"], "votes": cast_votes(voters, Terms(rows["text"])) @ bits})
 
     voted = texts.mapInArrow(vote, "doc_id bigint, votes bigint").join(known, "doc_id", "left").fillna(UNKNOWN, "toxic")
-    patterns = voted.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
+    patterns = voted.groupBy("votes", "toxic").count().toArrow()
+    patterns = patterns.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     votes, labels, counts = (column.to_numpy() for column in patterns.columns)
     return fit_label_model(votes[:, None] & bits > 0, counts, labels, np.array([voter.accusing for voter in voters]))
 
@@ -174,7 +179,7 @@ def _fit_voters(texts: DataFrame, known: DataFrame, voters: Sequence[Voter]) ->
 def _term_statistics(
     texts: DataFrame, judge: Callable[[pa.RecordBatch, Terms], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
-    """Per ``term``, the ``toxic`` and ``total`` weight of its texts. ``judge`` gives each text's toxicity and weight."""
+    """Per ``term``, the ``toxic`` and ``total`` weight of its texts, whose toxicity and weight ``judge`` gives."""
     counted = texts.mapInArrow(partial(_count_terms, judge=judge), "term string, toxic double, total double")
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from chatlake.llm.arrays import owners_of
-from chatlake.llm.words import split_words
+from chatlake.llm.shingles import split_words
 
 STEM_MARK = "*"
 
@@ -74,6 +74,7 @@ _INSULTS = "clown cretin dumb fool idiot idiots imbecile jerk loser losers moron
 _CONTEMPT = "despicable disgusting filth garbage pathetic repulsive scum trash vermin vile worthless".split()
 _PROFANITY = "asshole bastard bitch bullshit crap dickhead fuck fucking prick shit".split()
 _COURTESY = "appreciate grateful kindly please sincerely thank thanks welcome".split()
+_ANY_ABUSE = "|".join(_INSULTS + _CONTEMPT)
 
 ENGLISH_VOTERS: tuple[Voter, ...] = (
     LexiconVoter("insult", _INSULTS),
@@ -81,7 +82,7 @@ ENGLISH_VOTERS: tuple[Voter, ...] = (
     LexiconVoter("profanity", _PROFANITY),
     LexiconVoter("varied abuse", _INSULTS + _CONTEMPT + _PROFANITY, least_terms=2),
     LexiconVoter("courtesy", _COURTESY, accusing=False),
-    PatternVoter("direct insult", rf"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:{'|'.join(_INSULTS + _CONTEMPT)})\b"),
+    PatternVoter("direct insult", rf"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:{_ANY_ABUSE})\b"),
     PatternVoter("threat", r"(?i)\b(?:kill yourself|go die|(?:will|gonna|going to) (?:kill|hurt|beat) you)\b"),
     PatternVoter("dismissal", r"(?i)\b(?:shut up|get lost|go to hell|nobody likes you)\b"),
     PatternVoter("masked profanity", r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole|[1!]d[i1!][o0]t)"),

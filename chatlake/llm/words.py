@@ -1,30 +1,18 @@
-"""What a word is, for expressions and for Arrow batches alike.
-
-A word is a run of ASCII letters, ASCII digits and characters beyond ASCII, with A to Z in lower case.
-"""
+"""A word is a run of ASCII letters, ASCII digits and characters beyond ASCII, with A to Z in lower case."""
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatlake.llm.arrays import joined_bytes, offsets_of, ranges, scramble
+from chatlake.functions.text import ascii_lower
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_FOLD = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
-_SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: Column | str) -> Column:
     """The words of a text. Null has none."""
-    return _split(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return _split(ascii_lower(text))
 
 
 def word_count(text: Column | str) -> Column:
@@ -34,46 +22,3 @@ def word_count(text: Column | str) -> Column:
 
 def _split(text: Column | str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
-
-
-class Words(NamedTuple):
-    """The words of several texts: their numbers in a vocabulary, laid end to end, and how many each text has."""
-
-    vocabulary: pa.Array
-    numbers: np.ndarray
-    lengths: np.ndarray
-
-
-def split_words(texts: pa.Array) -> Words:
-    """The words of a column of texts. Null has none."""
-    data, offsets = joined_bytes(texts)
-    folded = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data.translate(_FOLD)))
-    trimmed = pc.ascii_trim_whitespace(folded)
-    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    encoded = split.flatten().dictionary_encode()
-    lengths = pc.list_value_length(split).fill_null(0).to_numpy()
-    return Words(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), lengths)
-
-
-def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all runs of ``size`` words, laid end to end, and the offsets of the texts in them.
-
-    A shorter text is one shingle of all its words, and a text without words is one shingle of its bytes.
-    """
-    vocabulary, numbers, lengths = split_words(texts)
-    counts = np.maximum(lengths - size + 1, 1)
-    offsets = offsets_of(counts + size - 1)
-    padded = np.zeros(offsets[-1], np.uint64)
-    padded[ranges(offsets[:-1], lengths)] = _hashes(vocabulary)[numbers]
-    padded[offsets[:-1][lengths == 0]] = _hashes(texts.filter(lengths == 0))
-
-    hashes = np.zeros(max(len(padded) - size + 1, 0), np.uint64)
-    for place in range(size):
-        hashes *= _SHINGLE_BASE
-        hashes += padded[place : place + len(hashes)]
-    return scramble(hashes[ranges(offsets[:-1], counts)]), offsets_of(counts)
-
-
-def _hashes(values: pa.Array) -> np.ndarray:
-    encoded = values.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(values))

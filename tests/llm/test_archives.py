@@ -32,10 +32,12 @@ def read(data: bytes) -> list:
 
 def test_each_version_has_its_own_header_and_lengths_decide_where_records_end():
     nested = record("http://inner.example/", b"looks like a record")
-    data = description(2) + record("http://a.example/a b", nested, 2) + description(1) + record("dns:b", b"", 1, "199611041421")
+    data = description(2) + record("http://a.example/a b", nested, 2)
+    data += description(1) + record("dns:b", b"", date="199611041421")
     _, second, _, first = read_arc(BytesIO(data))
     assert (second.version, second.offset, second.block) == (2, len(description(2)), nested)
-    assert [second.fields[name] for name in ("url", "content_type", "result_code")] == ["http://a.example/a b", "text/html", "200"]
+    assert (second.fields["url"], second.fields["result_code"]) == ("http://a.example/a b", "200")
+    assert second.fields["content_type"] == "text/html"
     assert (first.version, first.block, first.captured.isoformat()) == (1, b"", "1996-11-04T14:21:00+00:00")
 
 
@@ -55,7 +57,7 @@ def test_reading_goes_on_after_damage(damaged, reason):
 
 
 def test_a_cut_off_gzip_file_gives_its_whole_records():
-    members = [gzip.compress(part) for part in (description(1), record("x:1", b"one"), record("x:2", bytes(range(256))))]
+    members = map(gzip.compress, [description(1), record("x:1", b"one"), record("x:2", bytes(range(256)))])
     found = list(read_arc(gzip.GzipFile(fileobj=BytesIO(b"".join(members)[:-60]))))
     assert list(map(type, found)) == [ArcRecord, ArcRecord, Damage]
 
@@ -77,11 +79,12 @@ def test_conversion_keeps_every_capture_and_each_large_payload_once(spark, tmp_p
 
     files = list_archives(spark, str(folder))
     assert index_arc(files).select("damage").dropna().collect() == [("no version 1 header",)]
-    manifest = convert_arc_to_warc(files.union(files).union(frame(spark, "path string", [(None,)])), str(tmp_path / "warc"))
+    with_odd_paths = files.union(files).union(frame(spark, "path string", [(None,)]))
+    manifest = convert_arc_to_warc(with_odd_paths, str(tmp_path / "warc"))
     assert_same_rows(manifest.drop("source", "path").collect(), [(1, 0, 0), (5, 1, 1), (4, 0, 0)])
 
-    records = read_warc_files(list_archives(spark, str(tmp_path / "warc"))).withColumn("type", http_header("content-TYPE"))
-    records = records.collect()
+    records = read_warc_files(list_archives(spark, str(tmp_path / "warc")))
+    records = records.withColumn("type", http_header("content-TYPE")).collect()
     assert all(row.intact for row in records)
     assert len({row.record_id for row in records}) == 10
     urls = {row.record_id: row.url for row in records}
@@ -99,7 +102,8 @@ def test_conversion_keeps_every_capture_and_each_large_payload_once(spark, tmp_p
     (written,) = (tmp_path / "warc").glob("a-*.warc.gz")
     (info, _), (revisit, block), *_ = read_warc(BytesIO(gzip.decompress(written.read_bytes())))
     assert (revisit["warc-date"], revisit["warc-refers-to-date"]) == ("2001-01-01T00:00:00Z", "1996-11-04T14:21:03Z")
-    assert (revisit["warc-warcinfo-id"], revisit["warc-ip-address"], block) == (info["warc-record-id"], "192.0.2.7", HEAD)
+    assert (revisit["warc-warcinfo-id"], revisit["warc-ip-address"]) == (info["warc-record-id"], "192.0.2.7")
+    assert block == HEAD
 
 
 def test_no_files_give_no_archives_and_an_existing_target_is_refused(spark, tmp_path):

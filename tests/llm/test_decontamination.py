@@ -32,7 +32,7 @@ def test_hits_are_those_of_a_full_scan(session):
     items = [(10, " ".join(long)), (9, ten), (9, "Short Item"), (2, ten), (None, "nameless one"), (4, "la " * 12)]
     items += [(5, None), (6, "?!"), (7, "never seen"), (8, "École")]
     texts = [
-        *(f"{prose(dice, 20)} {' '.join(long[start:stop])} {prose(dice, 9)}" for start, stop in [(0, 25), (3, 13), (3, 12)]),
+        *(f"{prose(dice, 20)} {' '.join(part)} {prose(dice, 9)}" for part in (long, long[3:13], long[3:12])),
         *(f"{ten} {prose(dice, 5)}" for _ in range(40)),
         *(", ".join(long[:11] + ["x"] + long[11:]), f"{prose(dice, 40_000)} {ten}", "la " * 30, "la " * 9),
         *("a SHORT\nitem; short item", "nameless one", "never ever", "école", "ÉCOLE", "", None),

@@ -69,7 +69,8 @@ def test_odd_vectors_link_with_nothing_and_odd_ids_are_kept_apart(spark):
     found = embedding_classes(spark.createDataFrame(rows, f"{VECTORS}, digest string, kept string"))
     assert_same_rows(
         found.select("vec_id", "digest", "class_id", "n_links", "kept").collect(),
-        [(own, "mine", own, 0, True) for own in range(len(odd))] + [(own, "mine", 20, 3, own == 20) for own, _ in alike],
+        [(own, "mine", own, 0, True) for own in range(len(odd))]
+        + [(own, "mine", 20, 3, own == 20) for own, _ in alike],
     )
 
 

@@ -10,7 +10,8 @@ import pytest
 
 from chatlake.llm import minhash
 from chatlake.llm.jaccard import drop_near_duplicates, jaccard_classes
-from chatlake.llm.words import shingle_hashes, split_words, words
+from chatlake.llm.shingles import shingle_hashes, split_words
+from chatlake.llm.words import words
 from tests.llm.corpus import (
     DOCS,
     classes_by_brute_force,

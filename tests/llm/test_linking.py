@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 
-from chatlake.llm.arrays import whole_groups
+from chatlake.llm.groups import whole_groups
 from chatlake.llm.linking import TILE, seat_in_tiles, tiles_of
 from tests.support import frame
 

@@ -29,7 +29,8 @@ def assert_within_one_block(order: list, weights: dict) -> None:
     placed = Counter()
     for slot, source in enumerate(order, 1):
         placed[source] += 1
-        assert all(abs(placed[name] - Fraction(slot * weight, sum(weights.values()))) < 1 for name, weight in weights.items())
+        for name, weight in weights.items():
+            assert abs(placed[name] - Fraction(slot * weight, sum(weights.values()))) < 1
 
 
 @settings(deadline=None, database=None)

@@ -35,7 +35,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder_with):
     dice = Random(7)
     passage, item = prose(dice, 60), prose(dice, 12)
     clean = [document(n, prose(dice, 120)) for n in range(200)]
-    clean += [document(200, None), document(201, ""), document(None, prose(dice, 9)), document(202, prose(dice, 50_000))]
+    clean += [document(200, None), document(201, ""), document(None, "no id"), document(202, prose(dice, 50_000))]
     toxic = [document(300 + n, f"{prose(dice, 40)} idiot {prose(dice, 9)} worthless scum") for n in range(30)]
     copies = [clean[0], document(400, clean[1][1]), document(401, edited(dice, clean[2][1], 1))]
     starts = [f"{prose(dice, 100)}{n}" for n in range(3)]

@@ -36,7 +36,8 @@ def rendered(turns: list) -> str:
 
 def test_the_prompt_comes_once_and_masks_cover_the_answers(session, tokenizer):
     def side(which: int):
-        turns = [(n, at, *turn) for n, pair in enumerate(PAIRS.values()) for at, turn in enumerate(pair[0] + pair[which])]
+        conversations = [pair[0] + pair[which] for pair in PAIRS.values()]
+        turns = [(n, at, *turn) for n, turns in enumerate(conversations) for at, turn in enumerate(turns)]
         return with_clashes(session, TURNS, turns)
 
     rows = format_preferences(side(1), side(2), tokenizer).orderBy("conv_id").collect()

@@ -32,7 +32,8 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     labels = dict(zip(*columns(folder, "labels", "doc_id", "toxic")))
     rows = queries.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 3 == 1) and 0 <= row.score <= 1 for row in rows)
-    toxic, predicted = np.array([(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]).T
+    judged = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
+    toxic, predicted = np.array(judged).T
     assert toxic[predicted == 1].mean() >= 0.95
     assert predicted[toxic == 1].mean() >= 0.88
 

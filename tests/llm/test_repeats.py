@@ -18,9 +18,11 @@ from chatlake.llm.repeats import kept_bytes, kept_text, mark_repeats
 from tests.llm.corpus import DOCS, edited, prose, repeated_spans, with_clashes, without_clashes
 from tests.support import assert_same_rows, frame
 
+PARTS = [b"a", b"ab", b"\0" * 9, b"the quick brown fox"]
+
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([b"a", b"ab", b"\0" * 9, b"the quick brown fox"]), max_size=30)), st.integers(8, 70))
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30)), st.integers(8, 70))
 def test_dictionary_and_parse_together_tell_which_suffixes_are_lone(texts, depth):
     data, offsets = joined_bytes(pa.array(map(b"".join, texts), pa.binary()))
     start, stop, trigger = prefix_free.parse(data, offsets, depth)

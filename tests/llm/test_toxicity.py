@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import compress
 from random import Random
 
 import numpy as np
@@ -64,7 +65,7 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
 
 def test_the_voters_that_fire():
     batch = Terms(pa.array(["You are such an IDIOT, shut up", "sh1t, GET OUT NOW!", "thank you", "idiomatic", None]))
-    fired = [[voter.name for voter, vote in zip(ENGLISH_VOTERS, row) if vote] for row in cast_votes(ENGLISH_VOTERS, batch)]
+    fired = [[voter.name for voter in compress(ENGLISH_VOTERS, row)] for row in cast_votes(ENGLISH_VOTERS, batch)]
     assert fired == [["insult", "direct insult", "dismissal"], ["masked profanity", "shouting"], ["courtesy"], [], []]
 
 
