@@ -6,8 +6,8 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
-from types import UnionType
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.errors import AnalysisException
@@ -20,15 +20,15 @@ from chatlake.session import build_session
 from chatlake.sources.scratch import scratch_scope
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command in a Spark session of its own. A wrong path, column or value ends it with a short message."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chatlake").setLevel(logging.INFO)
     with build_session(arguments.master, dict(arguments.conf)) as spark:
         try:
             execute(spark, arguments)
-        except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as mistake:
             sys.exit(f"chatlake: {mistake}")
 
 
@@ -45,18 +45,21 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.show(arguments.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands, and for all plans under ``run``."""
-    parser = argparse.ArgumentParser(prog="chatlake", description=chatlake.__doc__)
+def build_parser(
+    package: ModuleType = chatlake, commands: Sequence[Callable] = COMMANDS, plans: Mapping[str, Callable] = PLANS
+) -> argparse.ArgumentParser:
+    """The parser for a package's commands, and for its plans under ``run``."""
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
-    commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for command in COMMANDS:
-        _describe(commands.add_parser(command.__name__.replace("_", "-"), **_help(command)), command)
-    plans = commands.add_parser("run", help="Run a ready-made plan over a data folder.")
-    plans = plans.add_subparsers(metavar="PLAN", required=True)
-    for name, plan in PLANS.items():
-        _describe(plans.add_parser(name, **_help(plan)), plan)
+    choices = parser.add_subparsers(metavar="COMMAND", required=True)
+    for command in commands:
+        _describe(choices.add_parser(command.__name__.replace("_", "-"), **_help(command)), command)
+    if plans:
+        run = choices.add_parser("run", help="Run a ready-made plan over a data folder.")
+        choices = run.add_subparsers(metavar="PLAN", required=True)
+        for name, plan in plans.items():
+            _describe(choices.add_parser(name, **_help(plan)), plan)
     return parser
 
 

@@ -27,7 +27,7 @@ from chatlake.jobs import (
     search,
     summaries,
 )
-from chatlake.jobs.common import logger
+from chatlake.jobs.common import logger, purge
 from chatlake.sources.lines import escape_glob, list_files, number_lines, read_lines, require_distinct_names
 from chatlake.sources.logs import CHAT, FORMATS, GIFT
 from chatlake.sources.stores import CellStore, LayeredTable, open_table
@@ -335,6 +335,7 @@ def settle_table(spark: SparkSession, table: str) -> None:
     stored = open_table(spark, table)
     if isinstance(stored, LayeredTable):
         stored.settle()
+        purge(stored)
 
 
 def show_table(spark: SparkSession, table: str) -> DataFrame:
