@@ -66,7 +66,7 @@ def mix_sources(
     repeat: bool = True,
     seed: int = 0,
 ) -> DataFrame:
-    """Give each use of a document, a row with ``doc_id`` and ``source``, its ``position`` in the mix.
+    """Give each use of a document, a row with a ``source``, its ``position`` in the mix.
 
     A block holds ``block_size`` documents, or as many units of ``size``, such as tokens; a document
     belongs to the block in which it starts. With ``repeat`` the mix runs until every document has been
@@ -74,9 +74,9 @@ def mix_sources(
     ``block``, ``release``, ``deadline``, ``slot`` and ``target_weight`` show how a row was placed.
 
     Null is a source like any other. Sources without a positive weight are left out, and weights without
-    rows are shared among the others. Repeated rows are separate documents, and rows without id are
-    shuffled by their content. Texts are not looked at; a null or smaller size counts as 1. No rows give
-    no rows. Other columns pass through unless the added ones replace them.
+    rows are shared among the others. Rows are shuffled by a hash of all their columns, so ids and texts may
+    be null, empty or long; repeated rows are separate documents and follow each other. A null or smaller size
+    counts as 1. No rows give no rows. Other columns pass through unless the added ones replace them.
     """
     if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
         raise ValueError("weights are whole numbers from 0, and a block has a positive size")
@@ -127,9 +127,8 @@ def _ceil_div(dividend: int, divisor: int) -> int:
 def _shuffled(docs: DataFrame, names: Sequence[str | None], size: Column, seed: int) -> DataFrame:
     """The rows of the named sources, each with a repeatable random ``draw`` and the ``stretch`` of draws it lies in."""
     spark = docs.sparkSession
-    content = F.xxhash64(F.struct("*").cast("string"))
-    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), content))
-    rows = shielded(docs, source=F.col("source").cast("string"), size=size, draw=draw, content=content)
+    draw = F.xxhash64(F.lit(seed), F.struct("*").cast("string"))
+    rows = shielded(docs, source=F.col("source").cast("string"), size=size, draw=draw)
     numbers = spark.createDataFrame(list(enumerate(names)), "source_no int, name string")
     rows = rows.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     bits = (shuffle_partitions(spark) * _STRETCHES_PER_TASK).bit_length()
@@ -146,7 +145,7 @@ def _with_offsets(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
 
     base = size_before(Window.partitionBy("source_no").orderBy("stretch")).alias("base")
     rows = attach(rows, stretches.select("source_no", "stretch", base), ["source_no", "stretch"])
-    within = Window.partitionBy("source_no", "stretch").orderBy("draw", "content")
+    within = Window.partitionBy("source_no", "stretch").orderBy("draw")
     return rows.withColumn("offset", F.col("base") + size_before(within)), totals
 
 
