@@ -47,8 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its ``position`` in a mix in which large sources weigh less and small ones repeat."""
-    return mix_sources(docs, tempered_weights(docs))
+    """Put the documents in the order of a mix in which large sources weigh less and small ones repeat."""
+    return mix_sources(docs, tempered_weights(docs)).orderBy("position")
 
 
 STAGES = [
