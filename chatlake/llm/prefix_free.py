@@ -95,8 +95,8 @@ def lone_suffixes(phrases: pa.Array, continuations: pa.Array, depth: int) -> np.
 
 def _parse_suffix_array(continuations: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of the parse suffixes and, in that order, their lengths and the bytes shared with the one before."""
-    order = pc.sort_indices(continuations).to_numpy().astype(np.int64)
     data, offsets = joined_bytes(continuations)
+    order = np.lexsort(_phrase_ranks(data, offsets).T[::-1])
     rows = sliding_window_view(np.frombuffer(data + bytes(depth + 1), np.uint8), depth + 1)[offsets[order]]
     lengths = np.diff(offsets)[order]
     mismatch = rows[1:] != rows[:-1]
@@ -104,6 +104,24 @@ def _parse_suffix_array(continuations: pa.Array, depth: int) -> tuple[np.ndarray
     return order, lengths, np.concatenate([[0], mismatch.argmax(axis=1)])
 
 
+def _phrase_ranks(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """Each parse suffix as a row of its phrases' ranks in the dictionary, from 1 and padded with 0.
+
+    A phrase includes the trigger that ends it, so none is a prefix of another, and rows sort as their bytes do.
+    """
+    triggers = np.flatnonzero(_window_hashes(data) % _MODULI[0] == 0)
+    whole = triggers + TRIGGER_BYTES <= offsets[np.searchsorted(offsets, triggers, side="right")]
+    starts = np.union1d(offsets[:-1], triggers[whole])
+    rows = np.searchsorted(offsets, starts, side="right") - 1
+    stops = np.minimum(np.append(starts[1:], len(data)) + TRIGGER_BYTES, offsets[rows + 1])
+    phrases = pa.array([data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
+
+    places = np.arange(len(starts)) - np.searchsorted(starts, offsets[rows])
+    ranks = np.zeros((len(offsets) - 1, places.max() + 1), np.int32)
+    ranks[rows, places] = pc.rank(phrases, tiebreaker="dense").to_numpy()
+    return ranks
+
+
 def _dictionary_suffix_ranks(dictionary: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """For each length, the rank of every phrase's suffix among those as long; -1 if the phrase is shorter.
 
