@@ -16,19 +16,7 @@ def distinct_items(rows: DataFrame, *carried: str) -> DataFrame:
     return store(items.withColumn("node", F.monotonically_increasing_id()))
 
 
-def with_classes(rows: DataFrame, id_name: str, digest: Column, items: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``class_id``, ``n_links`` and ``kept`` to rows, given the links among their :func:`distinct_items`."""
-    own_id = given(id_name).cast("bigint")
-    is_first = own_id.eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
-    return unshielded(
-        attach(shielded(rows, digest=digest), _classes(items, links), ["digest"], "left"),
-        class_id=F.coalesce("first.id", own_id),
-        n_links=F.zeroifnull("n_links"),
-        kept=F.isnull("first") | is_first,
-    )
-
-
-def _classes(items: DataFrame, links: DataFrame) -> DataFrame:
+def linked_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     """For each item with a copy or a link: how many those are, and the ``first`` id and digest of its class."""
     links = store(links.groupBy("node", "root").agg(F.sum("n_links").alias("n_links")))
     components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -42,3 +30,15 @@ def _classes(items: DataFrame, links: DataFrame) -> DataFrame:
     members = store(members.where("n_links > 0"))
     first = F.min(F.struct(F.isnull("id").alias("without_id"), "id", "digest")).alias("first")
     return attach(members, members.groupBy("component").agg(first), ["component"]).select("digest", "n_links", "first")
+
+
+def with_classes(rows: DataFrame, id_name: str, digest: Column, classes: DataFrame) -> DataFrame:
+    """Add ``class_id``, ``n_links`` and ``kept`` to rows, given the :func:`linked_classes` of their digests."""
+    own_id = given(id_name).cast("bigint")
+    is_first = own_id.eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
+    return unshielded(
+        shielded(rows, digest=digest).join(classes, "digest", "left"),
+        class_id=F.coalesce("first.id", own_id),
+        n_links=F.zeroifnull("n_links"),
+        kept=F.isnull("first") | is_first,
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.columns import bind
 from chatlake.llm.inverted_index import build_index, document_key, find_phrases
-from chatlake.llm.tables import attach, shielded, store, unshielded
+from chatlake.llm.tables import attach, shielded, store, stores_only_result, unshielded
 from chatlake.llm.words import words
 
 
@@ -28,11 +28,21 @@ def mark_contamination(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
+    keyed = shielded(docs, id_hash=F.xxhash64("doc_id"), document=document_key())
+    return unshielded(
+        keyed.join(_find_hits(docs, benchmark, window, slop, index), ["id_hash", "document"], "left"),
+        matches=F.coalesce("matches", F.array()),
+        n_hit=F.zeroifnull(_covered_words(F.col("matches"))),
+        item_ids=F.coalesce("item_ids", F.array()),
+    )
+
+
+@stores_only_result
+def _find_hits(docs: DataFrame, benchmark: DataFrame, window: int, slop: int, index: DataFrame | None) -> DataFrame:
     phrases = F.explode(bind(words("text"), lambda item: _windows(item, window))).alias("phrase")
     windows = benchmark.select(F.col("item_id").cast("string"), phrases).distinct()
     found = find_phrases(store(build_index(docs)) if index is None else index, docs, windows, slop)
-
-    hits = (
+    return (
         attach(found, windows, ["phrase"])
         .groupBy(F.xxhash64("doc_id").alias("id_hash"), "document")
         .agg(
@@ -40,13 +50,6 @@ def mark_contamination(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    keyed = shielded(docs, id_hash=F.xxhash64("doc_id"), document=document_key())
-    return unshielded(
-        attach(keyed, hits, ["id_hash", "document"], "left"),
-        matches=F.coalesce("matches", F.array()),
-        n_hit=F.zeroifnull(_covered_words(F.col("matches"))),
-        item_ids=F.coalesce("item_ids", F.array()),
-    )
 
 
 def _windows(item: Column, size: int) -> Column:

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.llm.arrays import offsets_of, owners_of
-from chatlake.llm.classes import distinct_items, with_classes
+from chatlake.llm.classes import distinct_items, linked_classes, with_classes
 from chatlake.llm.groups import map_groups
 from chatlake.llm.lattice import LatticeIndex
 from chatlake.llm.linking import LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
-from chatlake.llm.tables import attach, store
+from chatlake.llm.tables import attach, store, stores_only_result
 from chatlake.session import task_rows
 
 _SKETCH = [f"signs_{word}" for word in range(4)]
@@ -50,16 +50,20 @@ def embedding_classes(
         raise ValueError("threshold and recall lie between 0 and 1")
     digest = _digest(F.col("embedding"))
     usable = vectors.select(F.col("vec_id").cast("bigint").alias("id"), digest.alias("digest"), "embedding")
-    items = distinct_items(usable.where(F.isnotnull("digest")), "embedding")
+    classes = _find_classes(usable.where(F.isnotnull("digest")), threshold, recall, block_rows)
+    return with_classes(vectors, "vec_id", digest, classes)
 
+
+@stores_only_result
+def _find_classes(vectors: DataFrame, threshold: float, recall: float, block_rows: int) -> DataFrame:
+    items = distinct_items(vectors, "embedding")
     index = LatticeIndex.for_search(items.count(), threshold, recall)
     schema = ", ".join(["node bigint, bucket bigint, resident boolean", *(f"{name} bigint" for name in _SKETCH)])
     entries = store(items.select("node", "embedding").mapInArrow(partial(_enter, index=index), schema))
     seats = seat_in_tiles(store(_with_company(entries, threshold)).withColumn("load", F.lit(1 / block_rows)))
 
     seats = seats.join(items.select("node", "copies", "embedding"), "node")
-    links = map_groups(seats, TILE, partial(_verify, threshold=threshold), LINKS)
-    return with_classes(vectors, "vec_id", digest, items, links)
+    return linked_classes(items, map_groups(seats, TILE, partial(_verify, threshold=threshold), LINKS))
 
 
 def _components(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

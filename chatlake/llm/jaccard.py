@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from chatlake.llm import minhash
 from chatlake.llm.arrays import joined_bytes, list_array, text_pieces, text_slices
-from chatlake.llm.classes import distinct_items, with_classes
+from chatlake.llm.classes import distinct_items, linked_classes, with_classes
 from chatlake.llm.groups import map_groups
 from chatlake.llm.linking import LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
 from chatlake.llm.shingles import shingle_hashes
-from chatlake.llm.tables import given, shielded, store, text_digest, unshielded
+from chatlake.llm.tables import given, shielded, store, stores_only_result, text_digest, unshielded
 from chatlake.operators.ranking import top_k
 
 _BLOCK_SHINGLES = 1_000_000
@@ -48,20 +48,8 @@ def jaccard_classes(
     texts = docs.where(F.col("text") != "").select(
         F.col("doc_id").cast("bigint").alias("id"), text_digest("text").alias("digest"), "text"
     )
-    sketch = partial(_sketch, shingle_words=shingle_words, band_rows=minhash.band_rows(threshold, tolerance))
-    schema = "id bigint, digest binary, shingles bigint, buckets array<bigint>, sketch binary"
-    items = distinct_items(texts.mapInArrow(sketch, schema), "shingles", "buckets", "sketch")
-
-    load = F.greatest(F.col("shingles") / _BLOCK_SHINGLES, F.lit(1 / block_rows)).alias("load")
-    seats = seat_in_tiles(items.select("node", load, F.explode("buckets").alias("bucket")))
-    seats = seats.join(items.select("node", "digest", "copies", "sketch"), "node")
-    allowed = minhash.allowed_mismatches(threshold, tolerance)
-    survivors = store(map_groups(seats, TILE, partial(_prune, allowed=allowed), seats.schema))
-
-    verify = partial(_verify, allowed=allowed, threshold=threshold, shingle_words=shingle_words)
-    with_texts = survivors.join(texts.select("digest", "text").dropDuplicates(["digest"]), "digest")
-    links = map_groups(with_texts, TILE, verify, LINKS)
-    return with_classes(docs, "doc_id", text_digest("text"), items, links)
+    classes = _find_classes(texts, threshold, shingle_words, tolerance, block_rows)
+    return with_classes(docs, "doc_id", text_digest("text"), classes)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -76,6 +64,25 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return unshielded(alone).union(unshielded(leaders))
 
 
+@stores_only_result
+def _find_classes(
+    texts: DataFrame, threshold: float, shingle_words: int, tolerance: float, block_rows: int
+) -> DataFrame:
+    sketch = partial(_sketch, shingle_words=shingle_words, band_rows=minhash.band_rows(threshold, tolerance))
+    schema = "id bigint, digest binary, shingles bigint, buckets array<bigint>, sketch binary"
+    items = distinct_items(texts.mapInArrow(sketch, schema), "shingles", "buckets", "sketch")
+
+    load = F.greatest(F.col("shingles") / _BLOCK_SHINGLES, F.lit(1 / block_rows)).alias("load")
+    seats = seat_in_tiles(items.select("node", load, F.explode("buckets").alias("bucket")))
+    seats = seats.join(items.select("node", "digest", "copies", "sketch"), "node")
+    allowed = minhash.allowed_mismatches(threshold, tolerance)
+    survivors = store(map_groups(seats, TILE, partial(_prune, allowed=allowed), seats.schema))
+
+    verify = partial(_verify, allowed=allowed, threshold=threshold, shingle_words=shingle_words)
+    with_texts = survivors.join(texts.select("digest", "text").dropDuplicates(["digest"]), "digest")
+    return linked_classes(items, map_groups(with_texts, TILE, verify, LINKS))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, band_rows: int) -> Iterator[pa.RecordBatch]:
     for batch in text_pieces(batches):
         shingles, offsets = shingle_hashes(batch["text"], shingle_words)

@@ -24,7 +24,7 @@ from chatlake.functions.columns import bind
 from chatlake.llm import prefix_free
 from chatlake.llm.arrays import joined_bytes, text_pieces
 from chatlake.llm.groups import map_groups
-from chatlake.llm.tables import attach, given, shielded, store, unshielded
+from chatlake.llm.tables import attach, given, shielded, store, stores_only_result, unshielded
 from chatlake.session import task_rows
 
 _DOCUMENT = ["id", "text_hash"]
@@ -45,17 +45,8 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     if min_bytes < prefix_free.TRIGGER_BYTES:
         raise ValueError(f"a repeat has at least {prefix_free.TRIGGER_BYTES} bytes")
     keyed = shielded(docs, id=F.zeroifnull(F.col("doc_id").cast("bigint")), text_hash=F.xxhash64("text"))
-    texts = keyed.select(*_DOCUMENT, given("text").alias("text"))
-    schema = f"{_RANGES}, trigger int, head bigint, context bigint"
-    parse = store(texts.mapInArrow(partial(_parse, depth=min_bytes), schema))
-
-    heads = parse.groupBy("head").count().where("count > 1")
-    crowded = (F.col("count") > task_rows(docs.sparkSession)).alias("crowded")
-    shared = store(attach(parse, heads.select("head", crowded), ["head"]))
-    lone = store(_lone_ranges(_distinct_contexts(shared), texts, min_bytes))
-
-    marked = attach(keyed, _spans(shared, lone, min_bytes), _DOCUMENT, "left")
-    return unshielded(marked, spans=F.coalesce("spans", F.array()))
+    spans = _find_spans(keyed.select(*_DOCUMENT, given("text").alias("text")), min_bytes)
+    return unshielded(keyed.join(spans, _DOCUMENT, "left"), spans=F.coalesce("spans", F.array()))
 
 
 def kept_bytes(text: Column, spans: Column) -> Column:
@@ -68,6 +59,16 @@ def kept_text(text: Column, spans: Column) -> Column:
     return F.coalesce(_outside(text, spans, whole_characters=True).cast("string"), text)
 
 
+@stores_only_result
+def _find_spans(texts: DataFrame, depth: int) -> DataFrame:
+    schema = f"{_RANGES}, trigger int, head bigint, context bigint"
+    parse = store(texts.mapInArrow(partial(_parse, depth=depth), schema))
+    heads = parse.groupBy("head").count().where("count > 1")
+    crowded = (F.col("count") > task_rows(texts.sparkSession)).alias("crowded")
+    shared = store(attach(parse, heads.select("head", crowded), ["head"]))
+    return _spans(shared, store(_lone_ranges(_distinct_contexts(shared), texts, depth)), depth)
+
+
 def _parse(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """A row per phrase, with fingerprints of its head and of its ``context``: all that its suffixes are sorted by."""
     for batch in text_pieces(batches):

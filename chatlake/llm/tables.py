@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.sources.scratch import materialize
+from chatlake.sources.files import write_parquet
+from chatlake.sources.scratch import scratch_path, scratch_scope
 
 _GIVEN = "given:"
-_WHILE_STORING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    # Once the table is in the shared folder, nothing reads the shuffles that led to it again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-
-
-def store(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared scratch folder, free the shuffle files behind them, and read them back."""
-    conf = rows.sparkSession.conf
-    unset = [name for name in _WHILE_STORING if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, _WHILE_STORING[name])
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows to the shared scratch folder and read them back.
+
+    Nothing reads the shuffles that led to them again, so those are freed unless the session says otherwise.
+    """
+    spark = rows.sparkSession
+    path, undecided = path or scratch_path(spark, "rows"), spark.conf.get(_FREE_SHUFFLES, None) is None
+    if undecided:
+        spark.conf.set(_FREE_SHUFFLES, True)
     try:
-        return materialize(rows)
+        write_parquet(rows, path, compression="zstd")
     finally:
-        for name in unset:
-            conf.unset(name)
+        if undecided:
+            spark.conf.unset(_FREE_SHUFFLES)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stores_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result, and remove the scratch tables that it made on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "rows")
+        with scratch_scope(rows.sparkSession):
+            return store(step(rows, *arguments, **options), path)
+
+    return run
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chatlake.llm.articles import main_text, text_weights
 from chatlake.llm.markup import parse_page
 from chatlake.llm.slots import Template, slot_weights
-from chatlake.llm.tables import attach, given, shielded, store, unshielded
+from chatlake.llm.tables import given, shielded, store, stores_only_result, unshielded
 
 # A start and an end tag alone only wrap what lies in their parent's slot.
 _MIN_CLASS_SIZE = 3
@@ -28,7 +28,8 @@ _MAX_BROKEN_SHARE = 0.1
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.2) -> DataFrame:
+@stores_only_result
+def deduce_templates(pages: DataFrame, /, min_pages: int = 4, min_share: float = 0.2) -> DataFrame:
     """Per ``host`` of pages ``(url, html)``: its valid ``classes`` of tokens, and the ``slots`` that hold text.
 
     A class must occur on ``min_pages`` different pages and on ``min_share`` of the host's. That also
@@ -64,7 +65,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = deduce_templates(pages) if templates is None else templates
     text = F.arrow_udf(_extract, "string")(given("html"), "host", "classes", "slots")
-    return unshielded(attach(shielded(pages, host=_host()), templates, ["host"], "left"), text=text)
+    return unshielded(shielded(pages, host=_host()).join(templates, "host", "left"), text=text)
 
 
 def _host() -> Column:

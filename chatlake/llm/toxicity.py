@@ -27,6 +27,7 @@ from chatlake.llm.shingles import shingle_hashes
 from chatlake.llm.tables import attach, store
 from chatlake.llm.voters import ENGLISH_VOTERS, STEM_MARK, LexiconVoter, Terms, Voter, cast_votes
 from chatlake.operators.joins import lookup_join
+from chatlake.sources.scratch import scratch_scope
 
 # The label model is fitted to one count per pattern of votes and label, so this bounds what it is sent.
 MAX_VOTERS = 20
@@ -75,7 +76,21 @@ def train_toxicity_model(
     conflicting ones toxic wins. Without rows or any sign of toxicity the model scores everything 0.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    known = _known_labels(texts, labels)
+    with scratch_scope(docs.sparkSession):
+        return _train(texts, _known_labels(texts, labels), voters, max_rows, max_terms)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """Add the ``score`` of each whole ``text``, and ``predicted``: 1 if it reaches the threshold, else 0.
+
+    Null and empty texts score 0. Rows are scored one by one without a shuffle, so repeated rows stay
+    and no rows give no rows. Other columns pass through unless the two replace them.
+    """
+    scored = docs.withColumn("score", model.score("text"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _train(texts: DataFrame, known: DataFrame, voters: Sequence[Voter], max_rows: int, max_terms: int) -> ToxicityModel:
     voters = [*voters, *_mine_voters(texts, known, max_terms)]
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"between 1 and {MAX_VOTERS} voters are needed, including the mined ones")
@@ -104,16 +119,6 @@ def train_toxicity_model(
     return ToxicityModel(voters, label_model, terms, weights)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """Add the ``score`` of each whole ``text``, and ``predicted``: 1 if it reaches the threshold, else 0.
-
-    Null and empty texts score 0. Rows are scored one by one without a shuffle, so repeated rows stay
-    and no rows give no rows. Other columns pass through unless the two replace them.
-    """
-    scored = docs.withColumn("score", model.score("text"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-
 def _known_labels(texts: DataFrame, labels: DataFrame | None) -> DataFrame:
     if labels is None:
         return texts.select("doc_id", F.lit(0).alias("toxic")).limit(0)
