@@ -18,14 +18,16 @@ def distinct_items(rows: DataFrame, *carried: str) -> DataFrame:
 
 def linked_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     """For each item with a copy or a link: how many those are, and the ``first`` id and digest of its class."""
-    links = store(links.groupBy("node", "root").agg(F.sum("n_links").alias("n_links")))
-    components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
+    nodes = store(links.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")))
+    # Tiles have joined their own nodes already. What is left to connect is the roots of nodes that sat in several.
+    nodes = nodes.withColumn("root", F.array_min("roots"))
+    components = connected_components(nodes.select(F.col("root").alias("a"), F.explode("roots").alias("b")))
+    linked = nodes.join(components.withColumnRenamed("node", "root"), "root", "left")
     members = items.join(linked, "node", "left").select(
         "digest",
         "id",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component"),
+        F.coalesce("component", "root", "node").alias("component"),
     )
     members = store(members.where("n_links > 0"))
     first = F.min(F.struct(F.isnull("id").alias("without_id"), "id", "digest")).alias("first")

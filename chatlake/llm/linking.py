@@ -102,7 +102,7 @@ def summarize_links(seats: pa.RecordBatch, tiles: Iterable[Tile]) -> pa.RecordBa
     nodes, copies = seats["node"].to_numpy(), seats["copies"].to_numpy()
     found = [np.empty((3, 0), np.int64)]
     for left, right, linked in tiles:
-        left_roots, right_roots = _roots(linked)
+        left_roots, right_roots = _roots(linked | (left[:, None] == right))
         found.append(np.stack([nodes[left], linked @ copies[right], nodes[left[left_roots]]]))
         found.append(np.stack([nodes[right], np.einsum("i,ij", copies[left], linked), nodes[left[right_roots]]]))
     return pa.record_batch(list(np.concatenate(found, axis=1)), names=["node", "n_links", "root"])
