@@ -22,7 +22,7 @@ from chatlake.llm.arrays import offsets_of, owners_of
 from chatlake.llm.classes import distinct_items, linked_classes, with_classes
 from chatlake.llm.groups import map_groups
 from chatlake.llm.lattice import LatticeIndex
-from chatlake.llm.linking import LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
+from chatlake.llm.linking import BLOCK_ROWS, LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
 from chatlake.llm.tables import attach, store, stores_only_result
 from chatlake.session import task_rows
 
@@ -33,7 +33,7 @@ _SKETCH_DEVIATIONS = 4.6
 
 
 def embedding_classes(
-    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99, block_rows: int = 2048
+    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Link rows ``(vec_id, embedding)`` whose cosine, in double precision, is at least ``threshold``.
 

@@ -20,16 +20,22 @@ from chatlake.llm import minhash
 from chatlake.llm.arrays import joined_bytes, list_array, text_pieces, text_slices
 from chatlake.llm.classes import distinct_items, linked_classes, with_classes
 from chatlake.llm.groups import map_groups
-from chatlake.llm.linking import LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
+from chatlake.llm.linking import BLOCK_ROWS, LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
 from chatlake.llm.shingles import shingle_hashes
 from chatlake.llm.tables import given, shielded, store, stores_only_result, text_digest, unshielded
 from chatlake.operators.ranking import top_k
 
+TOLERANCE = 1e-5
+
 _BLOCK_SHINGLES = 1_000_000
 
 
 def jaccard_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-5, block_rows: int = 2048
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    tolerance: float = TOLERANCE,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link the documents whose shingle sets are at least ``threshold`` alike, and add three columns.
 
@@ -43,12 +49,7 @@ def jaccard_classes(
     different texts is settled by their digests, and rows equal in id and text link with each other and
     are kept or not together. No rows give no rows. Other columns pass through unless the three replace them.
     """
-    if not (0 < threshold <= 1 and 0 < tolerance < 1 and shingle_words > 0):
-        raise ValueError("threshold and tolerance lie between 0 and 1, and a shingle has at least one word")
-    texts = docs.where(F.col("text") != "").select(
-        F.col("doc_id").cast("bigint").alias("id"), text_digest("text").alias("digest"), "text"
-    )
-    classes = _find_classes(texts, threshold, shingle_words, tolerance, block_rows)
+    classes = _find_classes(docs, threshold, shingle_words, tolerance, block_rows)
     return with_classes(docs, "doc_id", text_digest("text"), classes)
 
 
@@ -57,17 +58,22 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 
     Of rows that are equal in id and text, the one that is least in its other columns stays.
     """
-    classed = jaccard_classes(shielded(docs, doc_id=F.col("doc_id"), text=F.col("text")), threshold, shingle_words)
-    alone = classed.where("n_links = 0")
-    leaders = classed.where("kept AND n_links > 0").withColumn("digest", text_digest("text"))
-    leaders = top_k(leaders, ["digest"], [given(name).cast("string") for name in docs.columns], 1, "rank")
-    return unshielded(alone).union(unshielded(leaders))
+    followers = _find_classes(docs, threshold, shingle_words, TOLERANCE, BLOCK_ROWS).where("digest != first.digest")
+    rows, has_text = shielded(docs, digest=text_digest("text")), F.nvl(given("text") != "", F.lit(False))
+    order = [given("doc_id").asc_nulls_last(), *(given(name).cast("string") for name in docs.drop("text").columns)]
+    distinct = top_k(rows.where(has_text), ["digest"], order, 1, "rank")
+    return unshielded(distinct.join(followers, "digest", "anti")).union(unshielded(rows.where(~has_text)))
 
 
 @stores_only_result
 def _find_classes(
-    texts: DataFrame, threshold: float, shingle_words: int, tolerance: float, block_rows: int
+    docs: DataFrame, threshold: float, shingle_words: int, tolerance: float, block_rows: int
 ) -> DataFrame:
+    if not (0 < threshold <= 1 and 0 < tolerance < 1 and shingle_words > 0):
+        raise ValueError("threshold and tolerance lie between 0 and 1, and a shingle has at least one word")
+    texts = docs.where(F.col("text") != "").select(
+        F.col("doc_id").cast("bigint").alias("id"), text_digest("text").alias("digest"), "text"
+    )
     sketch = partial(_sketch, shingle_words=shingle_words, band_rows=minhash.band_rows(threshold, tolerance))
     schema = "id bigint, digest binary, shingles bigint, buckets array<bigint>, sketch binary"
     items = distinct_items(texts.mapInArrow(sketch, schema), "shingles", "buckets", "sketch")

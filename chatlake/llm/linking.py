@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from chatlake.llm.groups import group_bounds
 from chatlake.llm.tables import attach, store
 
+BLOCK_ROWS = 2048
 TILE = ["left_home", "left_block", "right_home", "right_block"]
 LINKS = "node bigint, n_links bigint, root bigint"
 
