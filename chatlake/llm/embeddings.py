@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.functions.columns import once
 from chatlake.llm.arrays import offsets_of, owners_of
 from chatlake.llm.classes import distinct_items, linked_classes, with_classes
 from chatlake.llm.groups import map_groups
@@ -49,7 +50,7 @@ def embedding_classes(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall lie between 0 and 1")
     digest = _digest(F.col("embedding"))
-    usable = vectors.select(F.col("vec_id").cast("bigint").alias("id"), digest.alias("digest"), "embedding")
+    usable = vectors.select(F.col("vec_id").cast("bigint").alias("id"), once(digest).alias("digest"), "embedding")
     classes = _find_classes(usable.where(F.isnotnull("digest")), threshold, recall, block_rows)
     return with_classes(vectors, "vec_id", digest, classes)
 

@@ -17,8 +17,11 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from math import fsum
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chatlake.llm.tables import attach, shielded, store, unshielded
 from chatlake.session import shuffle_partitions
@@ -90,22 +93,24 @@ def mix_sources(
     slots = dict(zip(present, pfair_period([int(weights[names[source]]) for source in present])))
     period = max(sum(map(len, slots.values())), 1)
     quotas = _block_quotas(slots, totals, period, block_size, repeat)
-    sources = spark.createDataFrame(
+    sources = _small_table(
+        spark,
         [(source, totals[source], quotas[source] * block_size, len(slots[source])) for source in present],
         "source_no int, total bigint, quota bigint, weight bigint",
     )
-    turns = spark.createDataFrame(
+    turns = _small_table(
+        spark,
         [(source, turn, slot) for source in present for turn, slot in enumerate(slots[source])],
         "source_no int, turn bigint, slot_in_period bigint",
     )
 
-    uses = rows.join(F.broadcast(sources), "source_no").where("offset < quota")
+    uses = rows.join(sources, "source_no").where("offset < quota")
     uses = uses.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(quota - 1 - offset) div total"))))
     uses = uses.withColumn("offset", F.expr("epoch * total + offset"))
     uses = uses.withColumn("block", F.expr(f"offset div {block_size}")).withColumn("turn", F.expr("block % weight"))
     slot = F.expr(f"block div weight * {period} + slot_in_period")
     return unshielded(
-        uses.join(F.broadcast(turns), ["source_no", "turn"]),
+        uses.join(turns, ["source_no", "turn"]),
         position=slot * block_size + F.col("offset") % block_size,
         epoch=F.col("epoch"),
         block=F.col("block"),
@@ -120,6 +125,13 @@ def _size(size: Column | None) -> Column:
     return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("bigint")
 
 
+def _small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """Rows about the schedule, at most :data:`MAX_PERIOD`, to be broadcast. Through Arrow they need no Python task."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def _ceil_div(dividend: int, divisor: int) -> int:
     return -(-dividend // divisor)
 
@@ -129,8 +141,8 @@ def _shuffled(docs: DataFrame, names: Sequence[str | None], size: Column, seed:
     spark = docs.sparkSession
     draw = F.xxhash64(F.lit(seed), F.struct("*").cast("string"))
     rows = shielded(docs, source=F.col("source").cast("string"), size=size, draw=draw)
-    numbers = spark.createDataFrame(list(enumerate(names)), "source_no int, name string")
-    rows = rows.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+    numbers = _small_table(spark, list(enumerate(names)), "source_no int, name string")
+    rows = rows.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     bits = (shuffle_partitions(spark) * _STRETCHES_PER_TASK).bit_length()
     return rows.withColumn("stretch", F.shiftright("draw", 64 - bits))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.functions.columns import once
 from chatlake.llm.decontamination import mark_contamination
 from chatlake.llm.jaccard import drop_near_duplicates
 from chatlake.llm.mixing import mix_sources, tempered_weights
@@ -33,7 +34,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 200 bytes that occurs twice, recount ``n_chars``, and drop what is left without text."""
-    cut = mark_repeats(_id_and_text(docs)).withColumn("text", kept_text(F.col("text"), F.col("spans")))
+    cut = mark_repeats(_id_and_text(docs)).withColumn("text", once(kept_text(F.col("text"), F.col("spans"))))
     untouched, changes = F.size("spans") == 0, {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
