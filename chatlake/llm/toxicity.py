@@ -36,6 +36,8 @@ _FAMILY_HASHES = 4
 _FAMILY_SHINGLE_WORDS = 5
 _USUAL_WORDS = 500
 _Z = 2.0
+# How far from the corpus's share of toxic texts towards 1 a term's share must lie, by two standard errors.
+_FEATURE_LIFT, _PROBABLE_LIFT, _SURE_LIFT = 0.15, 0.3, 0.6
 
 
 @dataclass(frozen=True)
@@ -66,18 +68,20 @@ def train_toxicity_model(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = ENGLISH_VOTERS,
     max_rows: int = 30_000,
-    max_terms: int = 4096,
+    min_share: float = 0.001,
 ) -> ToxicityModel:
     """Learn from documents ``(doc_id, text)`` and from the labels ``(doc_id, toxic)`` of any of them.
 
-    Lexicons, vote patterns and term statistics are counted over all rows. The classifier has at most
-    ``max_terms`` terms and is fitted on at most ``max_rows`` different whole texts. Ids only connect
-    labels with texts. Labels other than 0 and 1, or of no given document, are ignored, and of
-    conflicting ones toxic wins. Without rows or any sign of toxicity the model scores everything 0.
+    Lexicons, vote patterns and term statistics are counted over all rows. A term is learned if at least
+    ``min_share`` of the toxic texts have it, so a model has at most the terms of an average such text
+    divided by that share. The classifier is fitted on at most ``max_rows`` different whole texts.
+
+    Ids only connect labels with texts. Labels other than 0 and 1, or of no given document, are ignored,
+    and of conflicting ones toxic wins. Without rows or any sign of toxicity the model scores everything 0.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     with scratch_scope(docs.sparkSession):
-        return _train(texts, _known_labels(texts, labels), voters, max_rows, max_terms)
+        return _train(texts, _known_labels(texts, labels), voters, max_rows, min_share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -90,8 +94,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _train(texts: DataFrame, known: DataFrame, voters: Sequence[Voter], max_rows: int, max_terms: int) -> ToxicityModel:
-    voters = [*voters, *_mine_voters(texts, known, max_terms)]
+def _train(
+    texts: DataFrame, known: DataFrame, voters: Sequence[Voter], max_rows: int, min_share: float
+) -> ToxicityModel:
+    voters = [*voters, *_mine_voters(texts, known, min_share)]
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"between 1 and {MAX_VOTERS} voters are needed, including the mined ones")
     label_model = _fit_voters(texts, known, voters)
@@ -103,7 +109,8 @@ def _train(texts: DataFrame, known: DataFrame, voters: Sequence[Voter], max_rows
         return posterior(batch), np.ones(len(batch.lengths))
 
     statistics = _term_statistics(texts.select("text"), unweighted)
-    terms = list(_best_terms(statistics, _above_chance(label_model.prior, 0.15), max_terms))
+    least_support = min_share * label_model.prior * texts.count()
+    terms = list(_telling_terms(statistics, _above_chance(label_model.prior, _FEATURE_LIFT), least_support))
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_pieces(batches):
@@ -126,18 +133,20 @@ def _known_labels(texts: DataFrame, labels: DataFrame | None) -> DataFrame:
     return store(typed.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
 
 
-def _mine_voters(texts: DataFrame, known: DataFrame, max_terms: int) -> list[Voter]:
+def _mine_voters(texts: DataFrame, known: DataFrame, min_share: float) -> list[Voter]:
     """Voters on the words and stems that labelled documents tie to toxicity, surely or at least probably."""
     if known.isEmpty():
         return []
     witnesses = store(_witness_weights(texts).join(known, "doc_id"))
-    (base_rate,) = witnesses.agg(F.sum(F.col("toxic") * F.col("weight")) / F.sum("weight")).first()
+    toxic, total = witnesses.agg(F.sum(F.col("toxic") * F.col("weight")), F.sum("weight")).first()
+    if not toxic:
+        return []
     statistics = _term_statistics(
         lookup_join(texts, witnesses, ["doc_id"]),
         lambda rows, _: (rows["toxic"].to_numpy(), rows["weight"].to_numpy()),
     )
-    probable = _best_terms(statistics, _above_chance(base_rate or 0, 0.3), max_terms)
-    sure = [term for term, precision in probable.items() if precision >= _above_chance(base_rate, 0.6)]
+    probable = _telling_terms(statistics, _above_chance(toxic / total, _PROBABLE_LIFT), min_share * toxic)
+    sure = [term for term, precision in probable.items() if precision >= _above_chance(toxic / total, _SURE_LIFT)]
     return [
         LexiconVoter("sure word", [term for term in sure if not term.endswith(STEM_MARK)]),
         LexiconVoter("sure stem", [term for term in sure if term.endswith(STEM_MARK)]),
@@ -201,12 +210,13 @@ def _above_chance(base_rate: float, lift: float) -> float:
     return base_rate + lift * (1 - base_rate)
 
 
-def _best_terms(statistics: DataFrame, least_precision: float, limit: int) -> dict[str, float]:
-    """The terms whose texts are most surely toxic, with the lower end of the Wilson interval for that share."""
+def _telling_terms(statistics: DataFrame, least_precision: float, least_support: float) -> dict[str, float]:
+    """The terms whose texts are surely enough toxic, with the lower end of the Wilson interval for that share."""
     toxic, total = F.col("toxic"), F.col("total")
     margin = _Z * F.sqrt(toxic * (total - toxic) / total + _Z**2 / 4)
-    rated = statistics.select("term", F.round((toxic + _Z**2 / 2 - margin) / (total + _Z**2), 6).alias("precision"))
-    return dict(rated.where(F.col("precision") >= least_precision).orderBy(F.desc("precision"), "term").take(limit))
+    precision = F.round((toxic + _Z**2 / 2 - margin) / (total + _Z**2), 6)
+    telling = statistics.where((toxic >= least_support) & (precision >= least_precision))
+    return dict(sorted(telling.select("term", precision).collect()))
 
 
 def _features(batch: Terms, terms: Sequence[str]) -> SparseRows:

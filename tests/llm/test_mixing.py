@@ -19,6 +19,7 @@ ROWS = [
     *((n, "hot", "x" * (n % 7)) for n in range(300)),
     *((n, "small", None) for n in range(300, 311)),
     *[(400, None, "twice")] * 2,
+    (400, None, "long " * 200_000),
     *((None, None, f"nameless {n}") for n in range(20)),
     (500, "unwanted", ""),
 ]
