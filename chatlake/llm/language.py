@@ -30,12 +30,16 @@ _BLANK_NON_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else ord("
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a column per language, and a row for each of the ``features`` that the penalty left."""
+    """``weights`` has a column per language, and a row for each of the ``features`` that the penalty left.
+
+    The weights were fitted on equal quotas; ``log_prior`` gives each language its share of the corpus back.
+    """
 
     languages: list[str]
     idf: np.ndarray
     features: np.ndarray
     weights: np.ndarray
+    log_prior: np.ndarray
     temperature: float
 
     def logits(self, rows: SparseRows) -> np.ndarray:
@@ -50,7 +54,7 @@ class LanguageModel:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         known = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         if self.languages and known.any():
-            chances = softmax(self.logits(_tf_idf(texts.filter(known), self.idf)))
+            chances = softmax(self.logits(_tf_idf(texts.filter(known), self.idf)) + self.log_prior)
             best[known], scores[known] = chances.argmax(axis=1), chances.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
@@ -71,7 +75,7 @@ def train_language_model(
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"a model has at most {MAX_LANGUAGES} languages")
     if not counts:
-        return LanguageModel([], np.ones(_FEATURES, np.float32), np.empty(0, int), np.empty((0, 0)), 1.0)
+        return LanguageModel([], np.ones(_FEATURES, np.float32), np.empty(0, int), np.empty((0, 0)), np.empty(0), 1.0)
     languages, idf = sorted(counts), _inverse_frequencies(labelled, sum(counts.values()))
 
     chosen = sample_texts(labelled, max(max_rows // len(languages), 1), by="lang")
@@ -87,7 +91,8 @@ def train_language_model(
     rows = rows._replace(features=(np.cumsum(seen, dtype=np.int32) - 1)[rows.features])
     weights = fit_ftrl(rows, np.eye(len(languages))[labels[~aside]], seen.sum(), 2.0, l1, l2, epochs)
     used = weights.any(axis=1)
-    model = partial(LanguageModel, languages, idf, np.flatnonzero(seen)[used], weights[used].astype(np.float32))
+    log_prior = np.log([counts[language] for language in languages] / np.bincount(labels))
+    model = partial(LanguageModel, languages, idf, np.flatnonzero(seen)[used], np.float32(weights[used]), log_prior)
     return model(fit_temperature(model(1.0).logits(SparseRows.from_arrow(sample.filter(aside))), labels[aside]))
 
 
