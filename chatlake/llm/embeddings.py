@@ -40,7 +40,7 @@ def embedding_classes(
 
     Adds ``n_links``, the number of other rows linked directly; ``class_id``, the smallest ``vec_id`` that
     links lead to; and ``kept``, which marks that row. No link is false. A true one is found with a chance
-    of about ``recall`` at the threshold, and more above it. A task compares blocks of about ``block_rows``.
+    of about ``recall`` at the threshold, and more above it. A task compares blocks of up to ``block_rows``.
 
     Every row comes back once. A vector that is null, empty or zero, or has a null or non-finite component,
     links with nothing, and vectors of different lengths do not link. Null ids sort last, a tie between

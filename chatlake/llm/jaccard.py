@@ -42,7 +42,7 @@ def jaccard_classes(
     ``n_links`` counts the other documents linked directly, ``class_id`` is the smallest ``doc_id``
     that links lead to, and ``kept`` marks that document. No link is false. A true one is missed
     with a chance of about ``tolerance`` at the threshold, and far less above it. A task compares
-    blocks of about ``block_rows`` texts; fewer, if they are long.
+    blocks of up to about ``block_rows`` texts; fewer, if they are long or other tasks would idle.
 
     Every row comes back once. Null and empty texts link with nothing and are kept. A text shorter
     than a shingle is one shingle, and long texts count whole. Null ids sort last, a tie between

@@ -10,20 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from math import sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.llm.groups import group_bounds
 from chatlake.llm.tables import attach, store
+from chatlake.session import shuffle_partitions
 
 BLOCK_ROWS = 2048
 TILE = ["left_home", "left_block", "right_home", "right_block"]
 LINKS = "node bigint, n_links bigint, root bigint"
 
+_FEWEST_BLOCK_ROWS = 32
 _LEFT, _BOTH, _RIGHT = -1, 0, 1
 
 
@@ -65,16 +68,31 @@ def _adopt_largest(entries: DataFrame, offers: DataFrame) -> DataFrame:
     return store(offered.withColumn("home", F.max("home").over(Window.partitionBy("node"))))
 
 
+def _block_counts(visits: DataFrame) -> DataFrame:
+    """Into how many blocks each side of a meeting is cut. No tile gets more than one task's share of all pairs."""
+
+    def size(on_side: Column) -> Column:
+        return F.struct(F.count_if(on_side).alias("nodes"), F.sum(F.when(on_side, F.col("load"))).alias("load"))
+
+    sizes = size(F.col("host")).alias("hosts"), size(~F.col("host")).alias("guests")
+    meetings = store(visits.groupBy("left_home", "right_home").agg(*sizes))
+    partners = F.when(F.col("guests.nodes") > 0, F.col("guests.nodes")).otherwise(F.col("hosts.nodes") / 2)
+    (pairs,) = meetings.agg(F.zeroifnull(F.sum(F.col("hosts.nodes") * partners))).first()
+    fair_rows = max(sqrt(pairs / shuffle_partitions(visits.sparkSession)), _FEWEST_BLOCK_ROWS)
+
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.greatest(side["load"], side["nodes"] / fair_rows))
+
+    others = F.when(F.col("guests.nodes") > 0, F.col("guests")).otherwise(F.col("hosts"))
+    return meetings.withColumns({"left_blocks": blocks(F.col("hosts")), "right_blocks": blocks(others)})
+
+
 def _cut_into_blocks(visits: DataFrame) -> DataFrame:
     host, at_home = F.col("host"), F.col("left_home") == F.col("right_home")
-    meetings = visits.groupBy("left_home", "right_home").agg(
-        F.ceil(F.sum(F.when(host, F.col("load")))).alias("left_blocks"),
-        F.ceil(F.sum(F.when(~host, F.col("load")))).alias("right_blocks"),
-    )
-    left_blocks, right_blocks = F.col("left_blocks"), F.coalesce("right_blocks", "left_blocks")
+    left_blocks, right_blocks = F.col("left_blocks"), F.col("right_blocks")
     own = F.pmod(F.xxhash64("node"), F.when(host, left_blocks).otherwise(right_blocks))
     faced_blocks = F.sequence(F.lit(0), F.when(host, right_blocks).otherwise(left_blocks) - 1)
-    seats = attach(visits, meetings, ["left_home", "right_home"]).withColumn("faced", F.explode(faced_blocks))
+    seats = visits.join(_block_counts(visits), ["left_home", "right_home"]).withColumn("faced", F.explode(faced_blocks))
     faced = F.col("faced")
     on_left = F.when(at_home, own <= faced).otherwise(host)
     return seats.select(

@@ -29,6 +29,13 @@ def test_nodes_that_share_any_buckets_meet_once_in_small_tiles(spark):
     assert set(met) >= {frozenset(pair) for nodes in buckets for pair in combinations(nodes, 2)}
 
 
+def test_one_family_gives_work_to_every_task(spark):
+    family = spark.range(1000).selectExpr("id AS node", "0L AS bucket", "0.0001D AS load")
+    sizes = [row["count"] for row in seat_in_tiles(family).groupBy(*TILE).count().collect()]
+    assert len(sizes) >= 8
+    assert max(sizes) < 600
+
+
 def test_a_group_never_spans_two_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3], [4])]
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, ["key"])] == [[1], [2, 2, 2], [3], [4]]
