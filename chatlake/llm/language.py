@@ -25,6 +25,8 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _GRAM_BASE = np.uint32(0x9E3779B1)
 _CALIBRATE_EVERY = 5
+# Enough to settle close calls, but never to outweigh clear evidence for a very rare language.
+_MAX_PRIOR_ODDS = 8
 _BLANK_NON_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 
 
@@ -47,14 +49,14 @@ class LanguageModel:
         places = np.full(_FEATURES, len(self.features), np.int32)
         places[self.features] = np.arange(len(self.features))
         weights = np.pad(self.weights, [(0, 1), (0, 0)])
-        return rows._replace(features=places[rows.features]).times(weights) / self.temperature
+        return (rows._replace(features=places[rows.features]).times(weights) + self.log_prior) / self.temperature
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text, and its probability."""
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         known = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         if self.languages and known.any():
-            chances = softmax(self.logits(_tf_idf(texts.filter(known), self.idf)) + self.log_prior)
+            chances = softmax(self.logits(_tf_idf(texts.filter(known), self.idf)))
             best[known], scores[known] = chances.argmax(axis=1), chances.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
@@ -91,7 +93,8 @@ def train_language_model(
     rows = rows._replace(features=(np.cumsum(seen, dtype=np.int32) - 1)[rows.features])
     weights = fit_ftrl(rows, np.eye(len(languages))[labels[~aside]], seen.sum(), 2.0, l1, l2, epochs)
     used = weights.any(axis=1)
-    log_prior = np.log([counts[language] for language in languages] / np.bincount(labels))
+    represented = [counts[language] for language in languages] / np.bincount(labels)
+    log_prior = np.log(np.maximum(represented / represented.max(), 1 / _MAX_PRIOR_ODDS))
     model = partial(LanguageModel, languages, idf, np.flatnonzero(seen)[used], np.float32(weights[used]), log_prior)
     return model(fit_temperature(model(1.0).logits(SparseRows.from_arrow(sample.filter(aside))), labels[aside]))
 
