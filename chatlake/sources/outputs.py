@@ -37,7 +37,7 @@ def replace_parquet(rows: DataFrame, target: str, compression: str | None = None
 def claim(spark: SparkSession, target: str) -> Folder:
     """Open an output folder. One that holds anything which the library did not put there is refused."""
     folder = Folder(spark, str(target).rstrip("/"))
-    names = folder.names("*")
+    names = folder.names("[^.]*")
     if not names:
         folder.create_text(_MARK, "The files of this folder are replaced by each run of the job that writes it.\n")
     elif _MARK not in names:
@@ -47,7 +47,7 @@ def claim(spark: SparkSession, target: str) -> Folder:
 
 def vacate(folder: Folder, keep: Collection[str] = ()) -> None:
     """Make room in a claimed folder by keeping its files as an earlier version."""
-    if names := [name for name in folder.names("*") if name not in (_MARK, *keep)]:
+    if names := [name for name in folder.names("[^.]*") if name not in (_MARK, *keep)]:
         earlier = earlier_version(folder.path)
         for name in names:
             folder.move(name, f"{earlier}/{name}")

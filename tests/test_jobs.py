@@ -143,6 +143,8 @@ def test_an_export_is_plain_sorted_gzip_parquet_and_replaces_the_one_before(unco
 
 def test_an_export_decodes_once_and_refuses_a_folder_of_somebody_else(spark, tmp_path):
     cells, reads = counting_reads(frame(spark, schemas.CELLS, [cell("one", "two")]), "payload")
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / ".draft-of-a-stopped-run").touch()
     assert export.export_messages(cells, tmp_path / "export").rows.count() == 2
     assert reads.value == 1
     with pytest.raises(ValueError, match="not empty"):
