@@ -116,7 +116,7 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     places = F.collect_list(F.struct("head", "start", "stop", "trigger", "only")).alias("places")
     wanted = contexts.groupBy(*_DOCUMENT).agg(places)
     pieces = bind(F.col("text").cast("binary"), lambda data: F.transform("places", lambda place: cut(data, place)))
-    return texts.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT).select(*_DOCUMENT, F.inline(pieces))
+    return texts.dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT).select(*_DOCUMENT, F.inline(pieces))
 
 
 def _sort_shards(batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
