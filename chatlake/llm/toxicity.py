@@ -216,7 +216,7 @@ def _telling_terms(statistics: DataFrame, least_precision: float, least_support:
     margin = _Z * F.sqrt(toxic * (total - toxic) / total + _Z**2 / 4)
     precision = F.round((toxic + _Z**2 / 2 - margin) / (total + _Z**2), 6)
     telling = statistics.where((toxic >= least_support) & (precision >= least_precision))
-    return dict(sorted(telling.select("term", precision).collect()))
+    return dict(sorted(store(telling.select("term", precision.alias("precision"))).collect()))
 
 
 def _features(batch: Terms, terms: Sequence[str]) -> SparseRows:
