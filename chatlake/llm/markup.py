@@ -16,12 +16,13 @@ import xxhash
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:-->|\Z))"
-    rf"|(script|style|title|textarea|iframe|noscript)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1[^>]*+>|\Z)"
+    rf"|(script|style|title|textarea|iframe|noscript)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1[^>]*+>?|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*+(?:>|\Z))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -108,7 +109,7 @@ class _Parser:
         self.suspects: list[Element] = []
 
     def add_text(self, text: str) -> None:
-        self.run.append(text := unescape(text))
+        self.run.append(text := unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
         if self.open_tags["a"]:
             self.linked += len(text)
 

@@ -30,6 +30,7 @@ _DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How text is split before byte pairs are merged.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PAIRS_AT_ONCE = 256
+_CHARACTERS_AT_ONCE = 400_000
 _RENDERED = (
     "prompt string, prompt_ids array<int>, chosen string, chosen_ids array<int>, chosen_mask array<tinyint>, "
     "rejected string, rejected_ids array<int>, rejected_mask array<tinyint>"
@@ -111,13 +112,19 @@ def _render_pages(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> It
 
 def _render(turn: dict, tokenizer: tiktoken.Encoding) -> _Rendered:
     role, text = turn["role"], turn["text"]
-    head = [tokenizer.encode_single_token(TURN_START), *tokenizer.encode_ordinary(f"{role}\n")]
-    body = [*tokenizer.encode_ordinary(text), tokenizer.encode_single_token(TURN_END)]
+    head = [tokenizer.encode_single_token(TURN_START), *_encode(f"{role}\n", tokenizer)]
+    body = [*_encode(text, tokenizer), tokenizer.encode_single_token(TURN_END)]
     tail = tokenizer.encode_ordinary("\n")
     mask = [0] * len(head) + [int(role == _TRAINED_ROLE)] * len(body) + [0] * len(tail)
     return _Rendered(f"{TURN_START}{role}\n{text}{TURN_END}\n", head + body + tail, mask)
 
 
+def _encode(text: str, tokenizer: tiktoken.Encoding) -> Iterator[int]:
+    """The ids of a text, a stretch at a time, because a million blanks in a row overflow the tokenizer's stack."""
+    stretches = (text[start : start + _CHARACTERS_AT_ONCE] for start in range(0, len(text), _CHARACTERS_AT_ONCE))
+    return chain.from_iterable(map(tokenizer.encode_ordinary, stretches))
+
+
 def _part_columns(part: str, pages: list[list[_Rendered]]) -> dict[str, pa.Array]:
     def joined(field: str, kind: pa.DataType) -> pa.Array:
         rows = [list(chain.from_iterable(getattr(turn, field) for turn in turns)) for turns in pages]

@@ -19,7 +19,7 @@ PAIRS = {
         [("assistant", "B"), ("user", "And?"), ("assistant", "C")],
     ),
     "only the role": ([], [("assistant", "Hi")], [("user", "Hi")]),
-    "one side goes on": (OPENING, [("assistant", "word " * 50_000)], []),
+    "one side goes on": (OPENING, [("assistant", "word " * 50_000 + "\n" * 1_100_000)], []),
     "equal": (OPENING, [], []),
     "one side missing": ([], [], [("assistant", "")]),
 }

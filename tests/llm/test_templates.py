@@ -72,9 +72,11 @@ def test_classes_nest_and_those_that_cross_or_lose_their_order_are_dropped():
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<a " * 100_000, ""),
+        ("x<script>" + "</script" * 500_000, "x"),
+        ("&#" + "9" * 6000 + ";x", "\N{REPLACEMENT CHARACTER}x"),
         (None, ""),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_a_page_by_itself(html, text):
     assert alone(html) == text
