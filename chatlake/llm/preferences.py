@@ -7,20 +7,23 @@ vocabulary's own and its end-of-text id. Inside a turn their spelling is ordinar
 from __future__ import annotations
 
 import os
+from array import array
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.tables import attach, store
+from chatlake.llm.arrays import list_array, offsets_of
+from chatlake.llm.tables import attach, text_digest
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PARTS = ("prompt", "chosen", "rejected")
@@ -37,12 +40,6 @@ _RENDERED = (
 )
 
 
-class _Rendered(NamedTuple):
-    text: str
-    ids: list[int]
-    mask: list[int]
-
-
 def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
     """A tokenizer with the two markers, from a file of byte-pair ranks; by default one in ``TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY)
@@ -52,29 +49,29 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding(file.stem, pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=markers)
 
 
-def split_at_fork(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Each distinct turn ``(conv_id, turn, role, text)`` of both sides once, with the :data:`PARTS` it belongs to.
+def split_at_fork(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) -> DataFrame:
+    """Per ``conv_id`` and ``page``, the distinct turns ``(turn, role, text)`` of each of the :data:`PARTS`, in order.
 
     Turns are matched by number. ``fork_turn`` is the first at which the sides differ in role or text, or
-    that only one has; null if they never differ. The turns before it are the ``prompt``.
+    that only one has; null if they never differ. The turns before it are the ``prompt``. Texts are shuffled
+    once: a page finds its own fork, and the pages of a longer conversation agree on theirs through digests.
     """
-
-    def side(turns: DataFrame, is_chosen: bool) -> DataFrame:
-        return turns.select(
-            "conv_id",
-            F.col("turn").cast("bigint"),
-            F.coalesce("role", F.lit("unknown")).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-            F.lit(is_chosen).alias("chosen"),
-        ).dropna()
-
-    sides = side(chosen, True).unionByName(side(rejected, False))
-    presence = F.max("chosen").alias("chosen"), F.max(~F.col("chosen")).alias("rejected")
-    turns = store(sides.groupBy("conv_id", "turn", "role", "text").agg(*presence))
-    forks = turns.where("chosen != rejected").groupBy("conv_id").agg(F.min("turn").alias("fork_turn"))
-    shared = F.isnull("fork_turn") | (F.col("turn") < F.col("fork_turn"))
-    parts = {"prompt": shared, "chosen": F.col("chosen") & ~shared, "rejected": F.col("rejected") & ~shared}
-    return attach(turns, forks, ["conv_id"], "left").withColumns(parts)
+    if turns_per_row < 1:
+        raise ValueError("a row holds at least one turn")
+    turns = _side(chosen, "chosen").unionByName(_side(rejected, "rejected"))
+    turns = turns.withColumn("page", F.expr(f"turn div {int(turns_per_row)}"))
+
+    paged = turns.groupBy("conv_id").agg((F.min("page") < F.max("page")).alias("paged")).where("paged")
+    digests = attach(turns, paged, ["conv_id"], "semi").withColumn("text", F.hex(text_digest("text")))
+    forks = _pages(digests).groupBy("conv_id").agg(F.min("fork_turn").alias("first_fork"))
+    fork = F.coalesce("first_fork", "fork_turn")
+    return attach(_pages(turns), forks, ["conv_id"], "left").select(
+        "conv_id",
+        "page",
+        fork.alias("fork_turn"),
+        F.filter("chosen", lambda turn: fork.isNull() | (turn["turn"] < fork)).alias("prompt"),
+        *(F.filter(side, lambda turn: turn["turn"] >= fork).alias(side) for side in ("chosen", "rejected")),
+    )
 
 
 def format_preferences(
@@ -91,47 +88,72 @@ def format_preferences(
     once, and different ones with one number follow in order of role and text. Other columns are ignored.
     No turns give no rows.
     """
-    turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text", *PARTS))).alias("turns")
-    page = F.expr(f"turn div {int(turns_per_row)}").alias("page")
-    pages = split_at_fork(chosen, rejected).groupBy("conv_id", page, "fork_turn")
-    pages = pages.agg(F.count_if("prompt").alias("n_prompt_turns"), turns)
+    pages = split_at_fork(chosen, rejected, turns_per_row).withColumn("n_prompt_turns", F.size("prompt").cast("bigint"))
     render = partial(_render_pages, tokenizer=chosen.sparkSession.sparkContext.broadcast(tokenizer))
-    return pages.mapInArrow(render, f"{pages.drop('turns').schema.toNullable().toDDL()}, {_RENDERED}")
+    return pages.mapInArrow(render, f"{pages.drop(*PARTS).schema.toNullable().toDDL()}, {_RENDERED}")
+
+
+def _side(turns: DataFrame, name: str) -> DataFrame:
+    return turns.select(
+        "conv_id",
+        F.col("turn").cast("bigint"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.lit(name).alias("side"),
+    ).dropna(subset=["conv_id", "turn"])
+
+
+def _pages(turns: DataFrame) -> DataFrame:
+    """The turns of each side of a page, and the ``fork_turn`` at which their common prefix ends."""
+
+    def in_order(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))).alias(side)
+
+    def where_different(one: Column, other: Column) -> Column:
+        return F.when(~one.eqNullSafe(other), F.least(one["turn"], other["turn"]))
+
+    pages = turns.groupBy("conv_id", "page").agg(in_order("chosen"), in_order("rejected"))
+    return pages.withColumn("fork_turn", F.array_min(F.zip_with("chosen", "rejected", where_different)))
 
 
 def _render_pages(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for first in range(0, len(whole), _PAIRS_AT_ONCE):
             batch = whole.slice(first, _PAIRS_AT_ONCE)
-            pages = [[(turn, _render(turn, tokenizer.value)) for turn in turns] for turns in batch["turns"].to_pylist()]
-            columns = {name: batch[name] for name in batch.column_names if name != "turns"}
+            columns = {name: batch[name] for name in batch.column_names if name not in PARTS}
             for part in PARTS:
-                columns |= _part_columns(part, [[rendered for turn, rendered in page if turn[part]] for page in pages])
+                columns |= _part_columns(part, batch[part], tokenizer.value)
             yield pa.record_batch(columns)
 
 
-def _render(turn: dict, tokenizer: tiktoken.Encoding) -> _Rendered:
-    role, text = turn["role"], turn["text"]
-    head = [tokenizer.encode_single_token(TURN_START), *_encode(f"{role}\n", tokenizer)]
-    body = [*_encode(text, tokenizer), tokenizer.encode_single_token(TURN_END)]
+def _part_columns(part: str, pages: pa.ListArray, tokenizer: tiktoken.Encoding) -> dict[str, pa.Array]:
+    """The text, the ids and, for a completion, the mask of one part of several pages."""
+    turns, counts = pages.flatten(), pc.list_value_length(pages).to_numpy()
+    roles, texts = turns.field("role"), turns.field("text")
+    rendered = pc.binary_join_element_wise(TURN_START, roles, "\n", texts, f"{TURN_END}\n", "")
+    ids, mask, offsets = _tokenize(roles.to_pylist(), texts.to_pylist(), tokenizer)
+    lengths = np.diff(offsets[offsets_of(counts)])
+    columns = {part: pc.binary_join(list_array(rendered, counts), ""), f"{part}_ids": list_array(ids, lengths)}
+    return columns if part == "prompt" else columns | {f"{part}_mask": list_array(mask, lengths)}
+
+
+def _tokenize(
+    roles: list[str], texts: list[str], tokenizer: tiktoken.Encoding
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and the mask of turns laid end to end, and the offsets of the turns in them."""
+    start, end = map(tokenizer.encode_single_token, (TURN_START, TURN_END))
+    heads = {role: [start, *_encode(f"{role}\n", tokenizer)] for role in set(roles)}
     tail = tokenizer.encode_ordinary("\n")
-    mask = [0] * len(head) + [int(role == _TRAINED_ROLE)] * len(body) + [0] * len(tail)
-    return _Rendered(f"{TURN_START}{role}\n{text}{TURN_END}\n", head + body + tail, mask)
+    ids, mask, offsets = array("i"), bytearray(), [0]
+    for role, text in zip(roles, texts):
+        body = [*_encode(text, tokenizer), end]
+        ids.fromlist(heads[role] + body + tail)
+        mask += bytes(len(heads[role])) + bytes([role == _TRAINED_ROLE]) * len(body) + bytes(len(tail))
+        offsets.append(len(ids))
+    return np.frombuffer(ids, np.int32), np.frombuffer(mask, np.int8), np.array(offsets)
 
 
 def _encode(text: str, tokenizer: tiktoken.Encoding) -> Iterator[int]:
     """The ids of a text, a stretch at a time, because a million blanks in a row overflow the tokenizer's stack."""
     stretches = (text[start : start + _CHARACTERS_AT_ONCE] for start in range(0, len(text), _CHARACTERS_AT_ONCE))
     return chain.from_iterable(map(tokenizer.encode_ordinary, stretches))
-
-
-def _part_columns(part: str, pages: list[list[_Rendered]]) -> dict[str, pa.Array]:
-    def joined(field: str, kind: pa.DataType) -> pa.Array:
-        rows = [list(chain.from_iterable(getattr(turn, field) for turn in turns)) for turns in pages]
-        return pa.array(rows, pa.list_(kind))
-
-    columns = {
-        part: pa.array(["".join(turn.text for turn in turns) for turns in pages], pa.string()),
-        f"{part}_ids": joined("ids", pa.int32()),
-    }
-    return columns if part == "prompt" else columns | {f"{part}_mask": joined("mask", pa.int8())}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import compress
+from itertools import compress, takewhile
+from random import Random
 
 import pytest
 
@@ -64,3 +65,23 @@ def test_odd_turns_and_pages(spark, tokenizer):
         (4, 3, "", rendered([("user", "y")])),
     ]
     assert format_preferences(chosen.limit(0), chosen.limit(0), tokenizer).collect() == []
+
+
+def test_pages_join_up_to_the_longest_common_prefix(session, tokenizer):
+    dice = Random(3)
+
+    def conversation(length: int) -> list:
+        return [(dice.choice(["user", "assistant"]), dice.choice("ab")) for _ in range(length)]
+
+    openings = [conversation(dice.randrange(9)) for _ in range(80)]
+    sides = [[opening + conversation(dice.randint(1, 5)) for opening in openings] for _ in range(2)]
+    turns = ([(n, at, *turn) for n, own in enumerate(side) for at, turn in enumerate(own)] for side in sides)
+    found = format_preferences(*(with_clashes(session, TURNS, side) for side in turns), tokenizer, turns_per_row=3)
+    rows = found.orderBy("page").collect()
+    for number, (chosen, rejected) in enumerate(zip(*sides)):
+        common = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(chosen, rejected))))
+        pages = [row for row in rows if row.conv_id == number]
+        assert {page.fork_turn for page in pages} == {None if chosen == rejected else common}
+        for part, own in {"prompt": chosen[:common], "chosen": chosen[common:], "rejected": rejected[common:]}.items():
+            assert "".join(page[part] for page in pages) == rendered(own)
+            assert "".join(tokenizer.decode(page[f"{part}_ids"]) for page in pages) == rendered(own)
