@@ -7,6 +7,9 @@
    the corpus, the less is left.
 4. Only that rest fetches its bytes. Each shard combines the suffix arrays of its dictionary and its
    parse, and reports the suffixes that differ from both neighbours. All others start a repeat.
+
+A line that very many documents share puts all their contexts under one head. Such a shard is split
+by longer heads until every piece fits a task, and the pieces are sorted like any other shard.
 """
 
 from __future__ import annotations
@@ -25,11 +28,14 @@ from chatlake.llm import prefix_free
 from chatlake.llm.arrays import joined_bytes, text_pieces
 from chatlake.llm.groups import map_groups
 from chatlake.llm.tables import attach, given, shielded, store, stores_only_result, unshielded
-from chatlake.session import task_rows
+from chatlake.session import shuffle_partitions, task_rows
 
 _DOCUMENT = ["id", "text_hash"]
 _RANGES = "id bigint, text_hash bigint, start int, stop int"
 _SPANS = "array<struct<start: int, stop: int>>"
+_BAND_SUFFIXES = 16
+# A shard of this size is sorted faster than it could be split.
+_SMALL_SHARD_ROWS = 512
 
 
 def mark_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
@@ -64,9 +70,8 @@ def _find_spans(texts: DataFrame, depth: int) -> DataFrame:
     schema = f"{_RANGES}, trigger int, head bigint, context bigint"
     parse = store(texts.mapInArrow(partial(_parse, depth=depth), schema))
     heads = parse.groupBy("head").count().where("count > 1")
-    crowded = (F.col("count") > task_rows(texts.sparkSession)).alias("crowded")
-    shared = store(attach(parse, heads.select("head", crowded), ["head"]))
-    return _spans(shared, store(_lone_ranges(_distinct_contexts(shared), texts, depth)), depth)
+    shared = store(attach(parse, heads.select("head"), ["head"], "semi"))
+    return _spans(shared, store(_lone_ranges(shared, texts, depth)), depth)
 
 
 def _parse(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -90,20 +95,27 @@ def _fingerprints(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndar
     return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
 
 
-def _distinct_contexts(shared: DataFrame) -> DataFrame:
-    """One occurrence of each context that shares its head with another, and whether it is the ``only`` one."""
-    place = [F.first(name).alias(name) for name in (*_DOCUMENT, "start", "stop", "trigger", "crowded")]
-    contexts = store(shared.groupBy("head", "context").agg(*place, (F.count("*") == 1).alias("only")))
-    heads = contexts.groupBy("head").agg(((F.count("*") > 1) & F.max("only")).alias("undecided"))
-    return store(attach(contexts.drop("context"), heads.where("undecided").select("head"), ["head"], "semi"))
+def _lone_ranges(shared: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
+    """The ranges of the phrases' suffixes that start no repeat. No shard keeps more than one task's share."""
+    spark, contexts = texts.sparkSession, _undecided_contexts(shared.withColumn("only", F.lit(True)))
+    total, largest = contexts.agg(F.count("*"), F.zeroifnull(F.max("shard_rows"))).first()
+    fair_rows = min(max(total // shuffle_partitions(spark), _SMALL_SHARD_ROWS), task_rows(spark))
+    sortable = _with_bytes(contexts, texts, depth)
+    if largest > fair_rows:
+        sortable = _split_shards(store(sortable), F.col("shard_rows") > fair_rows, depth)
+    return map_groups(sortable.drop("shard_rows"), ["head"], partial(_sort_shards, depth=depth), _RANGES)
+
 
+def _undecided_contexts(phrases: DataFrame) -> DataFrame:
+    """One occurrence of each context, whether it is the ``only`` one, and the ``shard_rows`` under its head.
 
-def _lone_ranges(contexts: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
-    """The ranges of suffixes, among those of the contexts, that start no repeat."""
-    sortable = _with_bytes(contexts.where(~F.col("crowded")), texts, depth)
-    lone = map_groups(sortable, ["head"], partial(_sort_shards, depth=depth), _RANGES)
-    crowded = contexts.where("crowded")
-    return lone if crowded.isEmpty() else lone.unionByName(_count_suffixes(_with_bytes(crowded, texts, depth), depth))
+    A shard in which every context repeats as a whole is left out, as it has no lone suffix.
+    """
+    place = [F.first(name).alias(name) for name in phrases.drop("head", "context", "only").columns]
+    only = ((F.count("*") == 1) & F.min("only")).alias("only")
+    contexts = store(phrases.groupBy("head", "context").agg(*place, only).drop("context"))
+    shards = contexts.groupBy("head").agg(F.count("*").alias("shard_rows"), F.max("only").alias("undecided"))
+    return store(attach(contexts, shards.where("undecided").drop("undecided"), ["head"]))
 
 
 def _with_bytes(contexts: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
@@ -113,7 +125,7 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
         continuation = F.substring(data, trigger + 1, stop - 1 + depth - trigger)
         return place.withField("phrase", phrase).withField("continuation", continuation)
 
-    places = F.collect_list(F.struct("head", "start", "stop", "trigger", "only")).alias("places")
+    places = F.collect_list(F.struct("head", "start", "stop", "trigger", "only", "shard_rows")).alias("places")
     wanted = contexts.groupBy(*_DOCUMENT).agg(places)
     pieces = bind(F.col("text").cast("binary"), lambda data: F.transform("places", lambda place: cut(data, place)))
     return texts.dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT).select(*_DOCUMENT, F.inline(pieces))
@@ -128,13 +140,39 @@ def _sort_shards(batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     return pa.record_batch({**documents, "start": positions[1::2], "stop": positions[::2]})
 
 
-def _count_suffixes(contexts: DataFrame, depth: int) -> DataFrame:
-    """Spread a shard that is too large for one task over all of them, suffix by suffix."""
-    each = contexts.withColumn("at", F.explode(F.sequence("start", F.col("stop") - 1)))
-    suffix = F.substring(F.concat("phrase", "continuation"), F.col("at") - F.col("start") + 1, depth)
-    place = [F.first(name).alias(name) for name in (*_DOCUMENT, "at")]
-    counted = each.groupBy(F.unhex(F.sha1(suffix))).agg(*place, ((F.count("*") == 1) & F.min("only")).alias("lone"))
-    return counted.where("lone").select(*_DOCUMENT, F.col("at").alias("start"), (F.col("at") + 1).alias("stop"))
+def _split_shards(contexts: DataFrame, crowded: Column, depth: int) -> DataFrame:
+    """Cut crowded shards into bands, and bands that are still crowded into single suffixes, each alone in its shard."""
+    bands = _undecided_contexts(_in_bands(contexts.where(crowded), _BAND_SUFFIXES, depth))
+    singles = _undecided_contexts(_in_bands(bands.where(crowded), 1, depth))
+    return contexts.where(~crowded).unionByName(bands.where(~crowded)).unionByName(singles)
+
+
+def _in_bands(contexts: DataFrame, width: int, depth: int) -> DataFrame:
+    """Divide each phrase's suffixes by their distance from the trigger, ``width`` distances to a band.
+
+    All suffixes of a band overlap in all but ``width - 1`` bytes. Those become its head, so equal suffixes still meet.
+    """
+    trigger, near = F.col("trigger"), F.col("band") * width
+    first, last = (F.floor(at / width).cast("int") for at in (trigger - F.col("stop") + 1, trigger - F.col("start")))
+    start, stop = F.greatest("start", trigger - near - width + 1), F.least("stop", trigger - near + 1)
+
+    def before(count: Column) -> Column:
+        return F.substring("phrase", F.length("phrase") - count + 1, count)
+
+    def after(count: Column) -> Column:
+        return F.substring("continuation", F.lit(1), count)
+
+    bands = contexts.withColumn("band", F.explode(F.sequence(first, last))).select(
+        *_DOCUMENT,
+        F.xxhash64("head", "band", before(near), after(depth - near - width + 1)).alias("head"),
+        start.alias("start"),
+        stop.alias("stop"),
+        "trigger",
+        "only",
+        before(trigger - start).alias("phrase"),
+        after(stop - 1 + depth - trigger).alias("continuation"),
+    )
+    return bands.withColumn("context", F.xxhash64("phrase", "continuation"))
 
 
 def _spans(shared: DataFrame, lone: DataFrame, depth: int) -> DataFrame:

@@ -12,9 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chatlake.llm import prefix_free
+from chatlake.llm import prefix_free, repeats
 from chatlake.llm.arrays import joined_bytes, ranges
+from chatlake.llm.groups import map_groups
 from chatlake.llm.repeats import kept_bytes, kept_text, mark_repeats
+from chatlake.session import task_rows
 from tests.llm.corpus import DOCS, edited, prose, repeated_spans, with_clashes, without_clashes
 from tests.support import assert_same_rows, frame
 
@@ -53,6 +55,23 @@ def test_spans_are_those_of_brute_force(session):
     assert_same_rows(found, [(*row, spans) for row, spans in expected])
 
 
+@pytest.mark.parametrize("min_bytes", [12, 200])
+def test_the_shard_of_a_line_in_every_document_is_split_and_stays_exact(strained, monkeypatch, min_bytes):
+    largest = []
+
+    def measured(shards, keys, *work):
+        largest.append(shards.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return map_groups(shards, keys, *work)
+
+    monkeypatch.setattr(repeats, "map_groups", measured)
+    dice = Random(2)
+    line = "".join(dice.choices("abcdefgh", k=190))
+    texts = [f"{prose(dice, dice.randrange(20))}{line}{prose(dice, dice.randrange(20))}" for _ in range(300)]
+    found = mark_repeats(frame(strained, DOCS, list(enumerate(texts))), min_bytes).drop("text")
+    assert_same_rows(found.collect(), list(enumerate(repeated_spans(texts, min_bytes))))
+    assert 0 < max(largest) <= task_rows(strained)
+
+
 def test_spans_that_touch_are_one_and_a_column_of_that_name_is_replaced(spark):
     rows = [(1, "0123456789abcdefghij", ""), (2, "0123456789", ""), (3, "abcdefghij-0123456789", "")]
     marked = mark_repeats(frame(spark, f"{DOCS}, spans string", rows), min_bytes=10).drop("text")
