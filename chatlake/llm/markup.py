@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate, takewhile
 
 import xxhash
 
@@ -43,6 +45,8 @@ _FURNITURE_NAMES = frozenset(
     consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# What follows these in a name, as in "has-sidebar" or "tag-social", does not say what the element itself is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
 
 
 @dataclass(slots=True, eq=False)
@@ -184,24 +188,33 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
         return "", tag in _FURNITURE, tag == "header"
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    hints = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PARTS.findall(" ".join(names)))) | _FURNITURE & {tag}
+    hints = _FURNITURE_NAMES.intersection(word for name in names for word in _own_words(name)) | _FURNITURE & {tag}
     hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
     return "".join(_NAME_PARTS.findall(names[0])) if names else "", bool(hints or hidden), hints == {"header"}
 
 
+def _own_words(name: str) -> Iterator[str]:
+    return takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_PARTS.findall(name)))
+
+
 def _mark_furniture(pieces: list[Piece], suspects: list[Element]) -> None:
-    """Mark what the suspects hold, unless one wraps a headline and most of the text, as a page-wide form does."""
-    if not suspects:
-        return
-    text_before, headlines_before = [0], [0]
-    for piece in pieces:
-        text_before.append(text_before[-1] + piece.plain * (piece.tag != "h1"))
-        headlines_before.append(headlines_before[-1] + (piece.tag in ("h1", "main")))
+    """Mark what the suspects hold, unless one wraps a headline and most of the text, as a page-wide form does.
+
+    Text in suspects without a headline does not count, so long comments cannot outweigh a short article.
+    """
+    headlines = list(accumulate((piece.tag in ("h1", "main") for piece in pieces), initial=0))
+    _mark(pieces, (element for element in suspects if headlines[element.stop] == headlines[element.start]))
+    if wrappers := [element for element in suspects if headlines[element.stop] > headlines[element.start]]:
+        counted = (0 if piece.tag == "h1" or piece.furniture else piece.plain for piece in pieces)
+        text = list(accumulate(counted, initial=0))
+        _mark(pieces, (element for element in wrappers if 2 * (text[element.stop] - text[element.start]) <= text[-1]))
+
+
+def _mark(pieces: list[Piece], elements: Iterable[Element]) -> None:
+    """Mark the pieces of elements that come in page order. Nested ones are not gone through again."""
     marked_until = 0
-    for element in suspects:
-        start, stop = element.start, element.stop
-        has_most_text = 2 * (text_before[stop] - text_before[start]) > text_before[-1]
-        if start >= marked_until and not (has_most_text and headlines_before[stop] > headlines_before[start]):
-            marked_until = stop
-            for piece in pieces[start:stop]:
+    for element in elements:
+        if element.start >= marked_until:
+            marked_until = element.stop
+            for piece in pieces[element.start : element.stop]:
                 piece.furniture = True

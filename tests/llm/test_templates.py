@@ -32,6 +32,11 @@ LAYOUTS = {
         {rest}<div class="x">{comments}</div></div>""",
     "split": """<body><h1>{title}</h1><div class="p">{first}</div><div class="q"><p>{other}</div>
         <div class="p">{rest}</div><div class="x">{comments}</div>""",
+    "blog": """<body><div class="page has-sidebar"><nav>{links}</nav><article class="post tag-social category-ads">
+        <h2>{title}</h2><div class="entry">{paragraphs}</div></article><div class="sidebar">{other}</div></div>
+        <div id="comments">{comments}</div>""",
+    "widgets": """<body><div class="widget">{links}</div><div class="widget story"><h1>{title}</h1>{paragraphs}</div>
+        <div class="comments">{comments}</div><footer>{other}</footer>""",
 }
 
 
@@ -74,9 +79,11 @@ def test_classes_nest_and_those_that_cross_or_lose_their_order_are_dropped():
         ("<a " * 100_000, ""),
         ("x<script>" + "</script" * 500_000, "x"),
         ("&#" + "9" * 6000 + ";x", "\N{REPLACEMENT CHARACTER}x"),
+        ('<div class="with-sidebar"><h2>a</h2><p>b c</div><div class="sidebar">d</div>', "a b c"),
+        ('<div class="widget"><h1>a</h1><p>b c</div><div class="comments">readers say much more</div>', "a b c"),
         (None, ""),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_a_page_by_itself(html, text):
     assert alone(html) == text
