@@ -25,7 +25,6 @@ from chatlake.llm.groups import map_groups
 from chatlake.llm.lattice import LatticeIndex
 from chatlake.llm.linking import BLOCK_ROWS, LINKS, TILE, Tile, seat_in_tiles, summarize_links, tiles_of
 from chatlake.llm.tables import attach, store, stores_only_result
-from chatlake.session import task_rows
 
 _SKETCH = [f"signs_{word}" for word in range(4)]
 _SKETCH_BITS = 64 * len(_SKETCH)
@@ -61,7 +60,8 @@ def _find_classes(vectors: DataFrame, threshold: float, recall: float, block_row
     index = LatticeIndex.for_search(items.count(), threshold, recall)
     schema = ", ".join(["node bigint, bucket bigint, resident boolean", *(f"{name} bigint" for name in _SKETCH)])
     entries = store(items.select("node", "embedding").mapInArrow(partial(_enter, index=index), schema))
-    seats = seat_in_tiles(store(_with_company(entries, threshold)).withColumn("load", F.lit(1 / block_rows)))
+    entries = store(_with_company(entries, threshold, block_rows))
+    seats = seat_in_tiles(entries.withColumn("load", F.lit(1 / block_rows)))
 
     seats = seats.join(items.select("node", "copies", "embedding"), "node")
     return linked_classes(items, map_groups(seats, TILE, partial(_verify, threshold=threshold), LINKS))
@@ -108,12 +108,15 @@ def _enter(batches: Iterator[pa.RecordBatch], index: LatticeIndex) -> Iterator[p
             yield pa.record_batch(entries | {name: words[vector] for name, words in zip(_SKETCH, sketches.T)})
 
 
-def _with_company(entries: DataFrame, threshold: float) -> DataFrame:
-    """The entries that have a like sketch in their cell, and all those of cells too large for one task."""
+def _with_company(entries: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """The entries that have a like sketch in their cell, and all those of cells larger than a block.
+
+    One task compares the sketches of a cell, in the square of its size. The larger cells are left to the tiles.
+    """
     flips = acos(threshold) / pi
     allowed = ceil(_SKETCH_BITS * flips + _SKETCH_DEVIATIONS * sqrt(_SKETCH_BITS * flips * (1 - flips)))
     cells = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.max("resident").alias("inhabited"))
-    crowded = (F.col("count") > task_rows(entries.sparkSession)).alias("crowded")
+    crowded = (F.col("count") > block_rows).alias("crowded")
     shared = store(attach(entries, cells.where("inhabited AND count > 1").select("bucket", crowded), ["bucket"]))
 
     own, other = (shared.where("NOT crowded").alias(name) for name in ("own", "other"))
