@@ -58,9 +58,7 @@ def embedding_classes(
 def _find_classes(vectors: DataFrame, threshold: float, recall: float, block_rows: int) -> DataFrame:
     items = distinct_items(vectors, "embedding")
     index = LatticeIndex.for_search(items.count(), threshold, recall)
-    schema = ", ".join(["node bigint, bucket bigint, resident boolean", *(f"{name} bigint" for name in _SKETCH)])
-    entries = store(items.select("node", "embedding").mapInArrow(partial(_enter, index=index), schema))
-    entries = store(_with_company(entries, threshold, block_rows))
+    entries = _with_company(items, index, threshold, block_rows)
     seats = seat_in_tiles(entries.withColumn("load", F.lit(1 / block_rows)))
 
     seats = seats.join(items.select("node", "copies", "embedding"), "node")
@@ -108,17 +106,25 @@ def _enter(batches: Iterator[pa.RecordBatch], index: LatticeIndex) -> Iterator[p
             yield pa.record_batch(entries | {name: words[vector] for name, words in zip(_SKETCH, sketches.T)})
 
 
-def _with_company(entries: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+@stores_only_result
+def _in_shared_cells(items: DataFrame, index: LatticeIndex, block_rows: int) -> DataFrame:
+    """The entries of the cells with a resident and anybody else, and whether the cell is ``crowded`` beyond a block."""
+    schema = ", ".join(["node bigint, bucket bigint, resident boolean", *(f"{name} bigint" for name in _SKETCH)])
+    entries = store(items.select("node", "embedding").mapInArrow(partial(_enter, index=index), schema))
+    cells = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.max("resident").alias("inhabited"))
+    crowded = (F.col("count") > block_rows).alias("crowded")
+    return attach(entries, cells.where("inhabited AND count > 1").select("bucket", crowded), ["bucket"])
+
+
+@stores_only_result
+def _with_company(items: DataFrame, index: LatticeIndex, threshold: float, block_rows: int) -> DataFrame:
     """The entries that have a like sketch in their cell, and all those of cells larger than a block.
 
     One task compares the sketches of a cell, in the square of its size. The larger cells are left to the tiles.
     """
     flips = acos(threshold) / pi
     allowed = ceil(_SKETCH_BITS * flips + _SKETCH_DEVIATIONS * sqrt(_SKETCH_BITS * flips * (1 - flips)))
-    cells = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.max("resident").alias("inhabited"))
-    crowded = (F.col("count") > block_rows).alias("crowded")
-    shared = store(attach(entries, cells.where("inhabited AND count > 1").select("bucket", crowded), ["bucket"]))
-
+    shared = _in_shared_cells(items, index, block_rows)
     own, other = (shared.where("NOT crowded").alias(name) for name in ("own", "other"))
     meet = F.expr("own.bucket = other.bucket AND own.node != other.node AND (own.resident OR other.resident)")
     distance = sum(F.expr(f"bit_count(own.{name} ^ other.{name})") for name in _SKETCH)
