@@ -11,6 +11,7 @@ from chatlake.analytics.records import complete
 from chatlake.functions.text import ascii_lower, words
 from chatlake.jobs.common import Written, purge, report
 from chatlake.operators.joins import lookup_join, materialize_measured
+from chatlake.sources.scratch import materialize, scratch_scope
 from chatlake.sources.table import Table
 
 # How soon further occurrences of a word stop adding to a score, and how much a message's length counts against it.
@@ -23,17 +24,22 @@ def build_text_index(chat: DataFrame, target: str) -> Written:
 
     The postings are sorted by word, so a search skips all others, and a frequent word spreads over
     many files. They are published last and name the version of the messages that they belong to.
+    Both are counted before they are sorted, so that a task's share does not grow with the chat.
     """
     postings, messages = _tables(chat.sparkSession, target)
     content = F.first(F.struct("bj_id", "user_id", "chat_text"))
-    stored = messages.stage(complete(chat, ["chat_id", "chat_text"], ["bj_id", "user_id"]), content)
+    records = complete(chat, ["chat_id", "chat_text"], ["bj_id", "user_id"])
+    stored = messages.stage(records, content, records.count())
 
-    split = messages.read(version=stored).select("chat_id", words(ascii_lower("chat_text")).alias("words"))
-    split = split.withColumn("length", F.size("words"))
-    counted = F.struct(F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in ("length", "place")))
-    staged = postings.stage(split.select("chat_id", "length", F.posexplode("words").alias("place", "word")), counted)
-    first_words = postings.read(version=staged).where("place = 0")
-    message_count, mean_length = first_words.agg(F.count("*"), F.avg("length")).first()
+    with scratch_scope(chat.sparkSession):
+        split = messages.read(version=stored).select("chat_id", words(ascii_lower("chat_text")).alias("words"))
+        split = materialize(split.withColumn("length", F.size("words"))).where("length > 0")
+        message_count, mean_length, word_count = split.agg(F.count("*"), F.avg("length"), F.sum("length")).first()
+        spoken = split.select("chat_id", "length", F.posexplode("words").alias("place", "word"))
+        counted = F.struct(
+            F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in ("length", "place"))
+        )
+        staged = postings.stage(spoken, counted, word_count)
 
     messages.publish(stored)
     postings.publish(staged, messages=messages.version().number, message_count=message_count, mean_length=mean_length)

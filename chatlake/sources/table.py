@@ -12,6 +12,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from math import ceil
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatlake.functions.times import DAY_MS, floor_div
+from chatlake.session import task_rows
 from chatlake.sources.files import Folder, fresh_name, write_parquet
 
 # The column that marks the new rows during a merge.
@@ -30,6 +32,8 @@ _DAY = "day_no"
 # Times outside the years 1970 to 2099 share one partition, which bounds the number of partitions.
 _LAST_DAY = 47481
 _UNDATED = -1
+# A sorted range holds this many times ``task_rows``: few enough to sort in memory, but no tiny file.
+_RANGE_SCALE = 3
 
 
 class Part(NamedTuple):
@@ -140,16 +144,18 @@ class Table:
         """Remove the superseded folders that this process wrote, and return the others."""
         return [path for path in self.superseded() if not self._data.remove_own(path[len(self._data.path) + 1 :])]
 
-    def stage(self, rows: DataFrame, resolve: Column | None = None) -> Version:
+    def stage(self, rows: DataFrame, resolve: Column | None = None, row_count: int | None = None) -> Version:
         """Write rows in the table's layout, without making them part of it yet.
 
         ``resolve`` aggregates the rows of each key into a struct of the other columns. One range
-        shuffle both groups the keys and orders the files, and cuts a hot day or bucket evenly.
+        shuffle both groups the keys and orders the files, and cuts a hot day or bucket evenly. Given
+        the ``row_count``, more rows make more ranges instead of larger ones, whatever the session's
+        number of shuffle partitions.
         """
         order = [*self._partitions, *self.key]
         rows = rows.withColumns(self._partitions)
         if order:
-            rows = rows.repartitionByRange(*order) if self.key else rows.hint("rebalance", *order)
+            rows = _in_ranges(rows, order, row_count) if self.key else rows.hint("rebalance", *order)
             if resolve is not None:
                 rows = rows.groupBy(*(name for name in rows.columns if name in order)).agg(resolve.alias("_resolved"))
                 rows = rows.select("*", "_resolved.*").drop("_resolved")
@@ -231,5 +237,13 @@ class Table:
         self._versions.create_text(_version_file(base.number + 1), json.dumps(content))
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str], row_count: int | None) -> DataFrame:
+    spark = rows.sparkSession
+    range_rows = task_rows(spark) * _RANGE_SCALE
+    if row_count is None or row_count <= range_rows:
+        return rows.repartitionByRange(*order)
+    return rows.repartitionByRange(max(ceil(row_count / range_rows), spark.sparkContext.defaultParallelism), *order)
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import struct
+from math import log
 from pathlib import Path
 from random import Random
 
@@ -15,6 +16,7 @@ from chatlake import schemas
 from chatlake.analytics.scans import scan
 from chatlake.functions.times import DAY_MS
 from chatlake.jobs import archive, delivery, export, indexing, ingest, load, migrate, offload, reports, retention
+from chatlake.jobs.search import build_text_index, search_chat
 from chatlake.sources import files
 from chatlake.sources.catalog import create_database, list_tables
 from chatlake.sources.logs import CHAT, GIFT
@@ -300,3 +302,21 @@ def test_scans_and_lookups_report_what_they_found(spark, caplog):
     previews = [f"'{user}' said 'from {user}'" for user in "abc"]
     assert caplog.messages == ["the scan found 4 cells", "the scan found no cells", *previews]
     assert caplog.records[1].levelname == "WARNING"
+
+
+@pytest.mark.parametrize(("count", "length"), [(1200, 2), (30, 80)], ids=["many messages", "long messages"])
+def test_more_chat_makes_more_index_ranges_instead_of_larger_ones(strained, tmp_path, count, length):
+    texts = [" ".join(["Hello", *(f"w{number}x{place}" for place in range(1, length))]) for number in range(count)]
+    records = [{"chat_id": number, "chat_text": text} for number, text in enumerate([*texts, "?!", None])]
+    index = build_text_index(frame(strained, schemas.CHAT_LOG, records + records[:3]), str(tmp_path))
+
+    assert index.row_count == count * length
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 100
+    scores = [hit.score for hit in search_chat(strained, str(tmp_path), ["hello"]).collect()]
+    assert scores == pytest.approx([log(1 + 0.5 / (count + 0.5))] * count)
+
+
+def test_chat_without_words_makes_an_empty_index(spark, tmp_path):
+    index = build_text_index(frame(spark, schemas.CHAT_LOG, [{"chat_id": 1, "chat_text": "?!"}]), str(tmp_path))
+    assert index.row_count == 0
+    assert search_chat(spark, str(tmp_path), ["hello"]).collect() == []
