@@ -1 +1 @@
-"""Models learned from the logs. Features are aggregated in Spark and fitted with Spark ML or plain joins."""
+"""Models learned from the logs. Features are aggregated in Spark and fitted with Spark ML, NumPy or plain joins."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from chatlake.analytics.records import complete
 from chatlake.functions.text import words
+from chatlake.models import dirichlet
 from chatlake.operators.joins import lookup_join
 from chatlake.operators.ranking import number_rows
 from chatlake.schemas import BROADCAST
@@ -57,15 +56,14 @@ def broadcast_topics(
         .groupBy(*BROADCAST)
         .agg(_sparse_vector(F.sort_array(F.collect_list(F.struct("term", "weight"))), term_count).alias("features"))
     )
-    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(documents)
-    mixed = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    shares = mixed.select(*BROADCAST, F.posexplode("mix").alias("topic", "share"))
+    model = dirichlet.fit(documents, topics, passes)
+    shares = dirichlet.with_mix(documents, model).select(*BROADCAST, F.posexplode("mix").alias("topic", "share"))
     return shares.withColumn("top_words", _labels(model, terms, label_words)[F.col("topic")])
 
 
-def _labels(model: LDAModel, terms: DataFrame, count: int) -> Column:
+def _labels(model: dirichlet.TopicModel, terms: DataFrame, count: int) -> Column:
     """For each topic, the names of its strongest terms."""
-    strongest = [topic.termIndices for topic in model.describeTopics(count).orderBy("topic").collect()]
+    strongest = (-model.term_weights).argsort(kind="stable")[:, :count].tolist()
     wanted = terms.where(F.col("term").isin({term for topic in strongest for term in topic}))
     names = dict(wanted.select("term", "name").collect())
     return F.lit([[names[term] for term in topic] for topic in strongest])

@@ -7,13 +7,17 @@ from itertools import chain, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 
 from chatlake.functions.times import DAY_MS, WEEK_MS
-from chatlake.models import donors, recommend, segments, topics
+from chatlake.models import dirichlet, donors, recommend, segments, topics
 from chatlake.plans import models
 from chatlake.plans.common import HISTORY_END_MS
 from chatlake.schemas import CHAT_LOG, GIFT_LOG
+from chatlake.sources.scratch import materialize
 from tests.support import assert_same_rows, connect, frame
 
 CUT_MS = 2000 * WEEK_MS
@@ -144,6 +148,31 @@ def test_a_topic_is_found_in_words_beyond_the_most_widespread_thousands(spark):
     assert all(sum(word.startswith("niche") for word in row.top_words) >= 4 for row in main)
 
 
+@pytest.mark.parametrize("count", [1, 60])
+def test_inference_in_blocks_gives_the_topics_and_mixes_of_spark_ml(spark, count):
+    dice = Random(0)
+    bags = [{term: dice.uniform(1, 4) for term in dice.sample(range(50), dice.randint(1, 40))} for _ in range(count)]
+    rows = [(number, Vectors.sparse(50, bag)) for number, bag in enumerate(bags)]
+    documents = materialize(spark.createDataFrame(rows, ["id", "features"]).coalesce(3))
+    expected = LDA(k=3, maxIter=5, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(documents)
+
+    model = dirichlet.fit(documents, topics=3, passes=5)
+    assert model.term_weights == pytest.approx(expected.topicsMatrix().toArray().T)
+    assert model.prior == pytest.approx(expected.estimatedDocConcentration().toArray())
+    mixes = {row.id: pytest.approx(list(row.topicDistribution)) for row in expected.transform(documents).collect()}
+    assert dict(dirichlet.with_mix(documents, model).collect()) == mixes
+
+
+def test_short_documents_share_a_block_and_a_long_one_does_not_pad_them():
+    terms = [list(range(length)) for length in [*range(1, 11)] * 50 + [2**16]]
+    batch = pa.record_batch({"indices": terms, "values": [[2.0] * len(row) for row in terms]})
+    blocks = list(dirichlet._blocks(batch, np.arange(len(terms)), topics=8))
+
+    assert [weights.shape for _, _, weights in blocks] == [(1, 2**16), (500, 10)]
+    found = {row: own[weights > 0].tolist() for block in blocks for row, own, weights in zip(*block)}
+    assert found == dict(enumerate(terms))
+
+
 def test_donor_scores_on_the_sample_logs(spark, data_root):
     rows = models.predict_next_week_donors(spark, str(data_root / "sf0.1")).collect()
     paid = f"FROM gift_log WHERE balloon_num > 0 AND now_time < {HISTORY_END_MS}"
