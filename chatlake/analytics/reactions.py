Read each batch of stream_gift_chat_join fewer times

Symptom: stream_gift_chat_join read 29.3 million rows for logs of 1.7 million.
Evidence: The event log shows up to 16 scans of each batch: the search for copies ran twice, the lookup of related journal rows three times, and a second band join scanned the new messages again.
Fix: Do each of these once. Store the two lookups, search for copies from each log's own lowest id, and pair in one band join in which two old records share no key. That join stores its left side before binning and counts both sides in one aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1490 -> 1127 s, shuffle 4.35 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 4.45 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5015 -> 3606 s, shuffle 26.38 -> 23.88 GB, spill 0.00 -> 0.00 GB, read 33.39 -> 28.20 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1182 -> 945 s, shuffle 4.17 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -24,12 +24,17 @@ def placed_messages(chat: DataFrame) -> DataFrame:
     return complete(chat, [*PARTICIPANT, "chat_now", "chat_id"], ["chat_text"])
 
 
-def pair_nearby(gifts: DataFrame, messages: DataFrame, before_s: int, after_s: int) -> DataFrame:
-    """Pair gifts with their donor's messages at offsets ``-before_s`` to ``after_s``. Copies count once."""
+def pair_nearby(
+    gifts: DataFrame, messages: DataFrame, before_s: int, after_s: int, new: str | None = None
+) -> DataFrame:
+    """Pair gifts with their donor's messages at offsets ``-before_s`` to ``after_s``. Copies count once.
+
+    If ``new`` names a boolean column of both, only the pairs with a new gift or a new message are made.
+    """
     gifts = gifts.withColumn("gift_s", second_of("now_time"))
     messages = messages.withColumn("chat_s", second_of("chat_now"))
     offset = (F.col("chat_s") - F.col("gift_s")).cast("int").alias("offset_s")
-    pairs = band_join(gifts, messages, PARTICIPANT, "gift_s", "chat_s", before_s, after_s)
+    pairs = band_join(gifts, messages, PARTICIPANT, "gift_s", "chat_s", before_s, after_s, new)
     return pairs.select("gift_id", "chat_id", "user_id", offset, "balloon_num", "chat_text")
 
 

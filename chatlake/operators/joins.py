@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from chatlake.functions.columns import present
 from chatlake.session import broadcast_bytes, shuffle_partitions, task_rows
 from chatlake.sources.scratch import materialize
 
@@ -82,11 +83,12 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     The pairs of a key that has more than one task's worth are cut into a grid of tiles.
     """
     spark, keys = left.sparkSession, list(keys)
-    counts = left.groupBy(*keys).agg(F.count("*").alias("_row"))
-    counts = counts.join(right.groupBy(*keys).agg(F.count("*").alias("_column")), keys)
+    both = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
+    sides = F.count_if("_left").alias("_row"), F.count_if(~F.col("_left")).alias("_column")
+    counts = both.where(present(*keys)).groupBy(*keys).agg(*sides)
     most = F.lit(shuffle_partitions(spark) * _SALTS_PER_TASK)
     tiles = {axis: F.least(F.ceil(F.col(axis) / tile_rows(spark)), most) for axis in ("_row", "_column")}
-    crowded = counts.where(F.col("_row") > task_rows(spark) / F.col("_column"))
+    crowded = counts.where(F.col("_row") > F.try_divide(F.lit(task_rows(spark)), "_column"))
     grids, size = materialize_measured(crowded.withColumns(tiles))
     if not size:
         return left.join(right, keys)

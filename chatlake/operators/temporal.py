@@ -17,20 +17,38 @@ _TIMELINE_ORDER = ("_at", "_side", "_id")
 
 
 def band_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_at: str, right_at: str, before: int, after: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_at: str,
+    right_at: str,
+    before: int,
+    after: int,
+    new: str | None = None,
 ) -> DataFrame:
     """Pair rows of one key for which ``-before <= right_at - left_at <= after``. Copies of a row count once.
 
     Time is cut into bins as wide as the band and joined on like a key; a crowded bin is spread over
     many tasks. Each left row goes to the two bins at most that its band touches, and right rows in no
     such bin are dropped first, so put the smaller table on the left.
+
+    If ``new`` names a boolean column of both sides, never null, only the pairs with a new row are made.
+    The result does not have that column.
     """
     width, bins = before + after + 1, [*keys, "_bin"]
     low, high = F.col(left_at) - before, F.col(left_at) + after
     touched = F.explode(F.sequence(floor_div(low, width), floor_div(high, width)))
-    left, size = materialize_measured(left.distinct().withColumn("_bin", touched))
-    right = lookup_join(right.withColumn("_bin", floor_div(right_at, width)), left, bins, "semi", at_most=size)
-    return spread_join(left, materialize(right.distinct()), bins).where(F.col(right_at).between(low, high)).drop("_bin")
+    left, size = materialize_measured(left.distinct())
+    left = left.withColumn("_bin", touched)
+    right = lookup_join(right.withColumn("_bin", floor_div(right_at, width)), left, bins, "semi", at_most=2 * size)
+    right = materialize(right.distinct())
+    if new:
+        # Each right row takes on the marks of the left rows that it should meet, so two old rows share no key.
+        partners = F.explode(F.when(F.col(new), F.lit([True, False])).otherwise(F.lit([True])))
+        pairs = spread_join(left, right.withColumn(new, partners), [*bins, new]).drop(new)
+    else:
+        pairs = spread_join(left, right, bins)
+    return pairs.where(F.col(right_at).between(low, high)).drop("_bin")
 
 
 def as_of_join(

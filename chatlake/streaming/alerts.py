@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlake.analytics.reactions import pair_nearby, placed_gifts, placed_messages
@@ -10,6 +11,7 @@ from chatlake.analytics.records import activity, complete
 from chatlake.functions.times import SECOND_MS
 from chatlake.operators.joins import lookup_join, measure
 from chatlake.schemas import PARTICIPANT
+from chatlake.sources.scratch import materialize
 from chatlake.sources.table import Table
 from chatlake.streaming.journal import admit
 from chatlake.streaming.runner import start
@@ -36,19 +38,19 @@ def stream_gift_context(
     A pair is made by the batch that brings the later of its two records, and so exactly once.
     """
 
-    def sides(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def sides(events: DataFrame, is_new: bool) -> tuple[DataFrame, DataFrame]:
         given = events.where("is_gift").withColumnsRenamed({"record_id": "gift_id", "time_ms": "now_time"})
         said = events.where("not is_gift").withColumnsRenamed({"record_id": "chat_id", "time_ms": "chat_now"})
-        return placed_gifts(given), placed_messages(said)
+        mark = {"is_new": F.lit(is_new)}
+        return placed_gifts(given).withColumns(mark), placed_messages(said).withColumns(mark)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        reach_ms = (seconds + 1) * SECOND_MS
-        admitted = admit(batch, batch_id, f"{target}/journal", ["record_id", "is_gift"], "time_ms", reach_ms)
-        new_gifts, new_messages = sides(admitted.fresh)
-        old_gifts, old_messages = sides(admitted.related(PARTICIPANT))
-        pairs = pair_nearby(new_gifts, new_messages.unionByName(old_messages), seconds, 0).unionByName(
-            pair_nearby(old_gifts, new_messages, seconds, 0)
-        )
+        reach_ms, logs = (seconds + 1) * SECOND_MS, [F.col("is_gift"), ~F.col("is_gift")]
+        admitted = admit(batch, batch_id, f"{target}/journal", ["record_id", "is_gift"], "time_ms", reach_ms, logs)
+        new_gifts, new_messages = sides(admitted.fresh, is_new=True)
+        old_gifts, old_messages = sides(materialize(admitted.related(PARTICIPANT)), is_new=False)
+        given, said = new_gifts.unionByName(old_gifts), new_messages.unionByName(old_messages)
+        pairs = pair_nearby(given, said, seconds, 0, new="is_new")
         Table(batch.sparkSession, target).append(pairs.drop("offset_s"), batch_id)
 
     return start(activity(placed_messages(chat), placed_gifts(gifts)), target, pair, every)

@@ -14,11 +14,12 @@ from itertools import pairwise
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chatlake.functions.times import HOUR_MS, floor_div
-from chatlake.operators.joins import lookup_join, total_bytes
+from chatlake.operators.joins import lookup_join, materialize_measured, measure, total_bytes
+from chatlake.session import broadcast_bytes
 from chatlake.sources.scratch import materialize
 from chatlake.sources.table import Table, day_partition
 
@@ -42,38 +43,64 @@ class Admitted(NamedTuple):
 
 
 def admit(
-    batch: DataFrame, batch_id: int, journal: str, identity: Sequence[str], time: str, reach_ms: int = 0
+    batch: DataFrame,
+    batch_id: int,
+    journal: str,
+    identity: Sequence[str],
+    time: str,
+    reach_ms: int = 0,
+    logs: Sequence[Column] = (),
 ) -> Admitted:
     """Append to the table ``journal`` the records whose ``identity`` it does not hold yet.
 
     Copies of a record have the same ``time``. If the first column of ``identity`` rises with
-    arrival, the search for them skips the journal's older files. ``earlier`` also covers the times
+    arrival, the search for them skips the journal's older files. Where it rises separately in several
+    logs, ``logs`` has a condition for each, and every record meets one. ``earlier`` also covers the times
     up to ``reach_ms``, less than a day, away from the batch's. A repeated batch gets the same answer.
     """
     table = Table(batch.sparkSession, journal, key=[time], dated_by=time)
     if not table.exists():
         table.clear(batch.schema)
 
-    batch = materialize(batch.distinct())
-    hours = _summarize_hours(batch, identity[0], time, reach_ms).collect()
+    batch, logs = materialize(batch.distinct()), logs or [F.lit(True)]
+    hours = _summarize_hours(batch, identity[0], logs, time, reach_ms).collect()
     size, days = sum(hour.size for hour in hours), {day for hour in hours for day in hour.days}
     earlier = table.read(lambda part: part.day in days and part.batch != batch_id)
     earlier = earlier.where(_within(time, sorted((hour.low, hour.high) for hour in hours if hour.low is not None)))
     if size:
-        # Finding the few known records first keeps the journal out of any shuffle.
-        candidates = earlier.where(F.col(identity[0]) >= min(hour.lowest_id for hour in hours))
-        known = lookup_join(candidates, batch, identity, "semi", at_most=size)
-        table.append(lookup_join(batch, known, identity, "anti", at_most=size).select(*batch.columns), batch_id)
+        candidates = earlier.where(_from_lowest_ids(identity[0], logs, hours)).select(*identity)
+        known, known_size = _known(candidates, batch, size)
+        table.append(lookup_join(batch, known, identity, "anti", at_most=known_size).select(*batch.columns), batch_id)
     return Admitted(table.read(lambda part: part.batch == batch_id), earlier, size)
 
 
-def _summarize_hours(batch: DataFrame, first_id: str, time: str, reach_ms: int) -> DataFrame:
+def _known(candidates: DataFrame, batch: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The identities to keep out of a batch of the measured ``size``, and a bound on their own size.
+
+    Narrowing the candidates to those in the batch usually leaves few enough to broadcast. It takes
+    a shuffle if the batch is large, so then it is done once, and only if they are not that few already.
+    """
+    limit = broadcast_bytes(batch.sparkSession)
+    if size > limit and (candidates_size := measure(candidates)) <= max(limit, 0):
+        return candidates, candidates_size
+    known = lookup_join(candidates, batch, candidates.columns, "semi", at_most=size)
+    return materialize_measured(known) if size > limit else (known, size)
+
+
+def _from_lowest_ids(first_id: str, logs: Sequence[Column], hours: Sequence[Row]) -> Column:
+    """True for the records whose id is at least the lowest that the ``hours`` have of the same log."""
+    by_log = zip(*(hour.lowest_ids for hour in hours), strict=True)
+    lowest = (min(set(ids) - {None}, default=None) for ids in by_log)
+    return reduce(or_, (log & (F.col(first_id) >= low) for log, low in zip(logs, lowest, strict=True)))
+
+
+def _summarize_hours(batch: DataFrame, first_id: str, logs: Sequence[Column], time: str, reach_ms: int) -> DataFrame:
     """A row per hour with records. Like the days, the hours beyond the calendar are lumped together."""
     low, high = (F.coalesce(F.try_add(time, F.lit(shift)), time) for shift in (-reach_ms, reach_ms))
     hour = F.when(day_partition(time) >= 0, floor_div(time, HOUR_MS))
     return batch.groupBy(hour, F.col(time) < 0).agg(
         total_bytes(batch).alias("size"),
-        F.min(first_id).alias("lowest_id"),
+        F.array(*(F.min(F.when(log, F.col(first_id))) for log in logs)).alias("lowest_ids"),
         F.min(low).alias("low"),
         F.max(high).alias("high"),
         F.concat(*(F.collect_set(day_partition(at)) for at in (low, time, high))).alias("days"),

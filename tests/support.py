@@ -100,6 +100,17 @@ def lines_table(spark, **files: list[str]):
     return frame(spark, schemas.LINES, rows)
 
 
+def stages_of(spark, action) -> list:
+    """The metrics of the stages that an action runs, also those of its streams."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return list(map(context.statusStore().lastStageAttempt, stages))
+
+
 def plan_of(rows) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:

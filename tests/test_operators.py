@@ -172,6 +172,16 @@ def test_joins_over_time(session):
     assert_same_rows(temporal.as_of_join(left.union(left), right, *ORDERS).collect(), latest)
 
 
+def test_a_band_join_can_leave_out_the_pairs_of_two_old_rows(session):
+    odd = [(None, 0, 300), ("hot", None, 301)]
+    lefts, rights = events(1, 90), events(2, 240)
+    left = frame(session, LEFT, 2 * lefts + odd).withColumn("new", F.col("left_id") % 3 == 0)
+    right = frame(session, RIGHT, 2 * rights + odd).withColumn("new", F.col("right_id") % 2 == 0)
+    pairs = [(*one, *other[1:]) for one, other in product(lefts, rights) if one[0] == other[0]]
+    expected = [pair for pair in pairs if -3 <= pair[3] - pair[1] <= 5 and 0 in (pair[2] % 3, pair[4] % 2)]
+    assert_same_rows(temporal.band_join(left, right, ["key"], "left_at", "right_at", 3, 5, "new").collect(), expected)
+
+
 def test_sliding_sums_cross_chunk_borders(spark):
     rows = [("hot", at, at % 7) for at in Random(0).sample(range(-400, 400), 600)]
 

@@ -13,12 +13,13 @@ import pytest
 from chatlake.functions.times import DAY_MS, MAX_TIME_MS, MINUTE_MS
 from chatlake.jobs.load import load_chat
 from chatlake.schemas import CHAT_LOG, GIFT_LOG, LINES, NICK_REQUESTS
+from chatlake.session import BROADCAST_BYTES
 from chatlake.sources.stores import CellStore, open_table, quarantine_of
 from chatlake.sources.table import Table
 from chatlake.streaming import alerts, spikes, stores, totals
 from chatlake.streaming.journal import admit
 from chatlake.streaming.runner import read_stream
-from tests.support import arrow_table, assert_same_rows, chat_line, chat_payload, frame, lines_table
+from tests.support import arrow_table, assert_same_rows, chat_line, chat_payload, frame, lines_table, stages_of
 
 ROOM = {"bj_id": "bj", "b_start_time": 0, "user_id": "ann", "user_nick": "Ann"}
 YEAR_MS = 365 * DAY_MS
@@ -167,6 +168,33 @@ def test_a_pair_across_midnight_comes_once_whichever_side_is_late(feed_for, run_
     assert_same_rows(feed.rows("gift_id", "chat_id"), [(1, 2), (2, 1)])
 
 
+@pytest.fixture
+def large_batches(spark, tmp_path):
+    """A feed of gifts and chat in which a few dozen records are too many to broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "1k")
+    return Feed(session, tmp_path, alerts.stream_gift_context, GIFT_LOG, CHAT_LOG)
+
+
+def test_pairing_reads_a_large_batch_few_times(spark, large_batches):
+    chat = [said(n, n * 1000) for n in range(2000)]
+    large_batches.deliver([gave(1, 105_000)], chat[:100]).run()
+    stages = stages_of(spark, large_batches.deliver([gave(2, 110_000)], chat[100:]).run)
+    expected = [(1, n) for n in range(85, 106)] + [(2, n) for n in range(90, 111)]
+    assert_same_rows(large_batches.rows("gift_id", "chat_id"), expected)
+    assert 1900 < sum(stage.inputRecords() for stage in stages) < 10 * 1900
+
+
+@pytest.mark.parametrize("copies", [2, 40])
+def test_a_large_batch_of_one_log_drops_late_copies_and_incomplete_records(large_batches, copies):
+    chat = [said(n, n) for n in range(60)]
+    large_batches.deliver([gave(50, 900, None), gave(50, 900, None), gave(51, None)], chat[:40]).run()
+    large_batches.deliver([], [*chat[40 - copies :], said(60, None), said(61, 5, user_id=None)]).run()
+    large_batches.deliver([], []).run()
+    pairs = large_batches.rows("gift_id", "chat_id", "balloon_num", "chat_text")
+    assert_same_rows(pairs, [(50, n, None, None) for n in range(60)])
+
+
 def test_a_watched_message_alerts_each_request_once(spark, feed_for, run_roughly):
     requests = frame(spark, NICK_REQUESTS, [(1, "Ann"), (2, "Ann"), (3, None), (4, "")])
     feed = feed_for(partial(alerts.stream_watch_list, requests=requests), CHAT_LOG)
