Shuffle the records of gift_room_reaction once

Symptom: gift_room_reaction shuffled 279 MB for 0.06 GB of logs.
Evidence: Five shuffles each carried 1.4 to 1.7 million rows (copies, counts per user and per room, two windows), as counting per second hardly shrinks sparse chat. Two joins then brought the gifts back.
Fix: Shuffle gifts and messages once, by broadcast and chunk of time, to a number of tasks that follows the rows, and drop copies and take both sums there. A broadcast with a crowded chunk is still counted per second first, so no task gets a hot key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 517 -> 355 s, shuffle 3.18 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.63 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 107 MB; at 6 GB of input CPU 1910 -> 993 s, shuffle 19.19 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.90 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 459 -> 316 s, shuffle 3.15 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.63 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 403 -> 107 MB.

@@ -3,16 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatlake.analytics.records import activity, complete
-from chatlake.functions.times import SECOND_MS, elapsed, second_of, start_of
-from chatlake.operators.temporal import as_of_join, band_join, count_onwards, range_sum, sliding
+from chatlake.functions.times import SECOND_MS, elapsed, floor_div, second_of, start_of
+from chatlake.operators.joins import lookup_join, materialize_measured
+from chatlake.operators.temporal import (
+    CHUNK,
+    PLACE,
+    as_of_join,
+    band_join,
+    chunk_length,
+    count_onwards,
+    range_sum,
+    sliding,
+)
 from chatlake.schemas import BROADCAST, PARTICIPANT
+from chatlake.session import task_rows
 from chatlake.sources.scratch import materialize
 
+# A broadcast is crowded if a task could not hold this many of its busiest chunk of time.
+_CHUNKS_PER_TASK = 8
+
 
 def placed_gifts(gifts: DataFrame) -> DataFrame:
     """The gifts whose donor, broadcast and time are known, with their amount."""
@@ -61,12 +76,54 @@ def donor_messages_onwards(chat: DataFrame, gifts: DataFrame, lookback_s: int =
 def room_reactions(chat: DataFrame, gifts: DataFrame, seconds: int = 20) -> DataFrame:
     """For every gift, how many messages the others wrote in the ``seconds`` before and after its own second.
 
-    Messages are counted per second and summed along the time axis, for the whole room and for the
-    donor alone; the reaction is the difference. No gift is ever paired with a message.
+    Messages are summed along the time axis, for the whole room and for the donor alone; the reaction
+    is the difference. No gift is ever paired with a message. The records are shuffled once, by
+    broadcast and chunk of time. Broadcasts that are too crowded for that are counted per second first.
     """
-    events = complete(activity(chat, gifts), [*PARTICIPANT, "time_ms"], ["is_gift", "record_id"])
+    events = activity(chat, placed_gifts(gifts))
+    events = complete(events, [*PARTICIPANT, "time_ms"], ["is_gift", "record_id", "balloon_num"])
+    events = events.withColumn("second", second_of("time_ms"))
+
+    chunk = floor_div("second", chunk_length(seconds, seconds)).alias("chunk")
+    chunks = materialize(events.groupBy(*BROADCAST, chunk).count())
+    is_crowded = F.col("count") > task_rows(chat.sparkSession) / _CHUNKS_PER_TASK
+    calm_rows, any_crowded = chunks.agg(F.sum(F.when(~is_crowded, F.col("count"))), F.bool_or(is_crowded)).first()
+    if not any_crowded:
+        return _reactions_from_records(events, seconds, calm_rows or 0)
+    rooms, size = materialize_measured(chunks.where(is_crowded).select(*BROADCAST).distinct())
+    calm, crowded = (lookup_join(events, rooms, BROADCAST, how, at_most=size) for how in ("anti", "semi"))
+    return _reactions_from_records(calm, seconds, calm_rows or 0).unionByName(_reactions_from_counts(crowded, seconds))
+
+
+def _reactions_from_records(events: DataFrame, seconds: int, row_count: int) -> DataFrame:
+    """Drop the copies and take both sums in one shuffle of at most ``row_count`` records."""
+    spark = events.sparkSession
+    # A task sorts its rows twice, by time and by user, so it gets half the usual number.
+    tasks = max(ceil(2 * row_count / task_rows(spark)), spark.sparkContext.defaultParallelism)
+    gift_ms = F.when(F.col("is_gift"), F.col("time_ms") % SECOND_MS).alias("gift_ms")
+    records = events.select(*PARTICIPANT, "second", "record_id", gift_ms, "balloon_num")
+
+    def sums(room: WindowSpec) -> dict[str, Column]:
+        by_record = room.orderBy(PLACE, "user_id", "record_id", "gift_ms", "balloon_num")
+        own = Window.partitionBy(*BROADCAST, CHUNK, "user_id").orderBy(PLACE)
+        return {
+            "is_first": F.row_number().over(by_record) == F.rank().over(by_record),
+            "messages": (F.col("is_first") & F.isnull("gift_ms")).cast("int"),
+            "gift_id": F.when(F.col("is_first") & F.isnotnull("gift_ms"), F.col("record_id")),
+            "room_before": range_sum("messages", room, -seconds, -1),
+            "room_after": range_sum("messages", room, 1, seconds),
+            "before_count": F.col("room_before") - range_sum("messages", own, -seconds, -1),
+            "after_count": F.col("room_after") - range_sum("messages", own, 1, seconds),
+        }
+
+    summed = sliding(records, BROADCAST, "second", seconds, seconds, sums, tasks)
+    return complete(summed, ["gift_id"], ["balloon_num", "before_count", "after_count"])
+
+
+def _reactions_from_counts(events: DataFrame, seconds: int) -> DataFrame:
+    """Count the messages per second first, which takes more shuffles but bounds the rows of every window."""
     per_user = materialize(
-        events.select(*PARTICIPANT, second_of("time_ms").alias("second"), "is_gift", "record_id")
+        events.select(*PARTICIPANT, "second", "is_gift", "record_id")
         .distinct()
         .groupBy(*PARTICIPANT, "second")
         .agg(F.count_if(~F.col("is_gift")).alias("messages"), F.max("is_gift").alias("has_gift"))
@@ -83,13 +140,12 @@ def room_reactions(chat: DataFrame, gifts: DataFrame, seconds: int = 20) -> Data
         return sliding(counts, keys, "second", seconds, seconds, sums).where("has_gift").select(*keys, "second", name)
 
     return (
-        placed_gifts(gifts)
+        events.where("is_gift")
         .distinct()
-        .withColumn("second", second_of("now_time"))
         .join(around_gifts(per_room, BROADCAST, "room"), [*BROADCAST, "second"])
         .join(around_gifts(per_user, PARTICIPANT, "own"), [*PARTICIPANT, "second"])
         .select(
-            "gift_id",
+            F.col("record_id").alias("gift_id"),
             "balloon_num",
             (F.col("room.before") - F.col("own.before")).alias("before_count"),
             (F.col("room.after") - F.col("own.after")).alias("after_count"),

@@ -13,6 +13,9 @@ from chatlake.operators.joins import lookup_join, materialize_measured, spread_j
 from chatlake.operators.ordered import ordered_groups, running_max, running_min, running_sum
 from chatlake.sources.scratch import materialize
 
+# The columns by which :func:`sliding` groups and orders the rows of a key.
+CHUNK, PLACE = "_chunk", "_place"
+
 _TIMELINE_ORDER = ("_at", "_side", "_id")
 
 
@@ -117,22 +120,33 @@ def sliding(
     before: int,
     after: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add window columns that look at most ``before`` back and ``after`` ahead on the integer axis ``at``.
 
     ``columns`` gets a window ordered along the axis and sets range frames on it; a column may build
     on earlier ones. The axis is cut into chunks, and rows near a border are lent to the next chunk.
     With one row per key and ``at``, that bounds every window partition, however hot the key.
+
+    Further windows over the keys, ``CHUNK`` and any other columns need no shuffle of their own.
+    ``tasks`` is the number of tasks to deal the chunks to; by default Spark decides.
     """
-    length = 32 * (before + after + 1)
+    length = chunk_length(before, after)
     place = F.pmod(F.col(at), F.lit(length))
     shifts = F.sequence(floor_div(place - after, length), floor_div(place + before, length))
     lent = rows.withColumn("_shift", F.explode(shifts)).withColumns(
-        {"_chunk": floor_div(at, length) + F.col("_shift"), "_place": place - F.col("_shift") * length}
+        {CHUNK: floor_div(at, length) + F.col("_shift"), PLACE: place - F.col("_shift") * length}
     )
-    for name, value in columns(Window.partitionBy(*keys, "_chunk").orderBy("_place")).items():
+    if tasks:
+        lent = lent.repartition(tasks, *keys, CHUNK)
+    for name, value in columns(Window.partitionBy(*keys, CHUNK).orderBy(PLACE)).items():
         lent = lent.withColumn(name, value)
-    return lent.where(F.col("_shift") == 0).drop("_shift", "_chunk", "_place")
+    return lent.where(F.col("_shift") == 0).drop("_shift", CHUNK, PLACE)
+
+
+def chunk_length(before: int, after: int) -> int:
+    """The length of the chunks into which :func:`sliding` cuts its axis."""
+    return 32 * (before + after + 1)
 
 
 def range_sum(value: str, window: WindowSpec, low: int, high: int) -> Column:
