Write the decontamination index without sorting it

Symptom: The decontamination query, benchmark_contamination, spilled 889 MB on 0.51 GB of documents.
Evidence: All of it came from the stage that builds the index, where each task sorted about 4 million postings by term and held up to 302 MB. Searches join on the term and never use that order.
Fix: Write the same postings as they are made, so that no task has to hold all of its own.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 457 -> 451 s, shuffle 0.04 -> 0.04 GB, spill 1.33 -> 0.00 GB, read 2.44 -> 3.25 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 604 -> 130 MB; at 6 GB of input CPU 3572 -> 2423 s, shuffle 0.86 -> 0.87 GB, spill 16.03 -> 0.00 GB, read 24.26 -> 32.56 GB, longest task 69 -> 36 s, peak JVM execution memory of a task 604 -> 253 MB; with hot keys, at 0.6 GB of input CPU 398 -> 308 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.92 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 470 -> 236 MB.

@@ -1,7 +1,8 @@
 """A positional inverted index with exact phrase and proximity search, in DataFrame operations only.
 
-The index is sharded by document, as in a search engine: every task sorts the postings of its own
-documents by term. Building it shuffles nothing, and the list of a frequent word is spread over all shards.
+The index is sharded by document, as in a search engine: every task writes the postings of its own
+documents as it makes them. Building it neither shuffles nor sorts, and the list of a frequent word is
+spread over all shards. A search fetches its lists by a join on the term, which needs no order in the files.
 """
 
 from __future__ import annotations
@@ -32,8 +33,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     Terms and documents are hashes. A collision only adds a candidate, which the search then rejects.
     """
     tokens = docs.select(document_key(), "text").select("document", F.posexplode(words("text")))
-    postings = tokens.select(F.xxhash64("col").alias("term"), "document", F.col("pos").alias("position"))
-    return postings.sortWithinPartitions("term")
+    return tokens.select(F.xxhash64("col").alias("term"), "document", F.col("pos").alias("position"))
 
 
 def find_phrases(index: DataFrame, docs: DataFrame, phrases: DataFrame, slop: int = 0, lists: int = 2) -> DataFrame:

@@ -72,6 +72,17 @@ def test_building_the_index_needs_neither_python_nor_a_shuffle(spark):
     assert not re.search("Python|Arrow|Exchange", plan_of(build_index(frame(spark, DOCS, [(1, "a b")]))))
 
 
+def test_the_index_has_every_word_without_holding_its_postings_in_a_task(spark):
+    rows = [(1, "a b a"), (1, "a b a"), (1, "c"), (None, "B"), (2, None), (3, ""), (4, "?!")]
+    index = build_index(frame(spark, DOCS, rows))
+    assert not re.search("Sort|Aggregate|Window", plan_of(index))
+
+    places = [(*row, word, at) for row in rows for at, word in enumerate(words_of(row[1]))]
+    postings = frame(spark, f"{DOCS}, word string, position int", places)
+    expected = postings.selectExpr("xxhash64(word)", "xxhash64(doc_id, text)", "position")
+    assert_same_rows(index.collect(), expected.collect())
+
+
 def test_empty_tables(spark):
     docs = frame(spark, f"{DOCS}, n_hit string", [(1, "a b", "replaced")])
     assert mark_contamination(docs, frame(spark, ITEMS, [])).collect() == [(1, "a b", 0, [], [])]
